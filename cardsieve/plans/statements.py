@@ -1,20 +1,22 @@
 """Loading the SQL statement of what a query returns.
 
 The statements are a second, independent wording of the queries, for tests and for readers who
-think in SQL. They expect the tables as views. ``{{name}}`` stands for another statement.
+think in SQL. They expect the tables as views. ``{{name}}`` stands for another statement, and
+``{{name argument}}`` for an expression in which ``@`` is the argument.
 """
 
 import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
+_INCLUDE = re.compile(r"\{\{(\w+) ?([^{}]*)\}\}")
 
 
-def statement(name: str) -> str:
+def statement(name: str, argument: str = "") -> str:
     """The complete text of the statement in ``<name>.sql``."""
     (path,) = _FOLDER.glob(f"*/{name}.sql")
-    text = path.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1])})", text)
+    text = path.read_text(encoding="utf-8").replace("@", argument)
+    return _INCLUDE.sub(lambda include: f"(\n{statement(*include.groups())})", text)
 
 
 def has_statement(name: str) -> bool:
