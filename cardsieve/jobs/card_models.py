@@ -98,6 +98,7 @@ def measure_latency(spark: SparkSession, cards: str, model_folder: str) -> DataF
         }
         for place, model in enumerate(sorted(MODELS, key=seconds.get), start=1)
     ]
+    log.info("Scoring times: %s", ranking)
     return frame_of(spark, ranking, _LATENCY)
 
 

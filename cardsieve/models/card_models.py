@@ -118,10 +118,7 @@ class CardModels:
     @property
     def thresholds(self) -> Thresholds:
         """The calibrated thresholds; even odds if the models came without metadata."""
-        return Thresholds(
-            lr=self.metadata.get("lr_threshold", EVEN_ODDS),
-            xgb=self.metadata.get("xgb_threshold", EVEN_ODDS),
-        )
+        return _thresholds(self.metadata)
 
     def score(self, cards: DataFrame) -> DataFrame:
         """Add the features and the three scores to stored cards or to a stream of messages."""
@@ -145,10 +142,22 @@ class CardModels:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, need_metadata: bool = True) -> "CardModels":
-        path = f"{folder}/{METADATA_FILE}"
-        if need_metadata:
-            files.require(spark, path, "Train the card models first: their metadata was")
-        metadata = files.read_document(spark, path) if files.exists(spark, path) else {}
+        has_metadata = need_metadata or files.exists(spark, f"{folder}/{METADATA_FILE}")
+        metadata = _metadata(spark, folder) if has_metadata else {}
         encoding = Encoding.load(spark, folder)
         loaders = (partial(_MODEL_CLASSES[model].load, f"{folder}/{model}") for model in MODELS)
         return cls(encoding, dict(zip(MODELS, side_by_side(spark, *loaders))), metadata)
+
+
+def _metadata(spark: SparkSession, folder: str) -> dict:
+    files.require(spark, f"{folder}/{METADATA_FILE}", "The metadata of trained card models")
+    return files.read_document(spark, f"{folder}/{METADATA_FILE}")
+
+
+def _thresholds(metadata: dict) -> Thresholds:
+    return Thresholds(**{m: metadata.get(f"{m}_threshold", EVEN_ODDS) for m in MODELS})
+
+
+def saved_thresholds(spark: SparkSession, folder: str) -> Thresholds:
+    """The thresholds of saved card models, without loading the models."""
+    return _thresholds(_metadata(spark, folder))

@@ -23,7 +23,7 @@ TreeModel = GBTClassificationModel | RandomForestClassificationModel
 
 # Tree learners run a job per tree level. Below the first size, tasks would be all overhead;
 # above the second, their binned rows would no longer fit in memory.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 2_500, 500_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 500_000
 
 # Declaring both classes saves MLlib a scan and gives two probabilities even if one is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}

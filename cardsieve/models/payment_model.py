@@ -54,6 +54,6 @@ class PaymentModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PaymentModel":
-        files.require(spark, f"{folder}/{MODEL_FILE}", "Train a payment model first: it was")
+        files.require(spark, f"{folder}/{MODEL_FILE}", "A trained payment model")
         kind = files.read_document(spark, f"{folder}/{MODEL_FILE}")["kind"]
         return cls(kind, Encoding.load(spark, folder), _MODEL_CLASSES[kind].load(f"{folder}/trees"))

@@ -85,7 +85,7 @@ def calibrated_thresholds(scored: DataFrame, label: str) -> Thresholds:
     return Thresholds(**dict(chosen.collect()))
 
 
-def weekly_backtest(scored: DataFrame, deployed: Thresholds = DEPLOYED) -> DataFrame:
+def weekly_backtest(scored: DataFrame, thresholds: Thresholds = DEPLOYED) -> DataFrame:
     """Each week's F1 at the threshold calibrated on all earlier weeks, and at the deployed one.
 
     Counts add up over weeks, so one sweep by week is enough; the windows then see one row per
@@ -93,7 +93,7 @@ def weekly_backtest(scored: DataFrame, deployed: Thresholds = DEPLOYED) -> DataF
     """
     monday = F.trunc(card_time(F.col("trans_date_trans_time")).cast("date"), "week")
     weeks = scored.withColumn("week_start", monday).dropna(subset="week_start")
-    grid = sorted({*GRID, EVEN_ODDS, *map(deployed.of, CALIBRATED_MODELS)})
+    grid = sorted({*GRID, EVEN_ODDS, *map(thresholds.of, CALIBRATED_MODELS)})
     earlier = (
         Window.partitionBy("model", "threshold")
         .orderBy("week_start")
@@ -102,7 +102,7 @@ def weekly_backtest(scored: DataFrame, deployed: Thresholds = DEPLOYED) -> DataF
     week = Window.partitionBy("week_start", "model")
     threshold = F.col("threshold")
     past_f1 = f1(*(F.sum(count).over(earlier) for count in ("tp", "fp", "fn")))
-    in_use = F.coalesce(*(F.when(F.col("model") == m, deployed.of(m)) for m in CALIBRATED_MODELS))
+    in_use = F.coalesce(*(F.when(F.col("model") == m, thresholds.of(m)) for m in CALIBRATED_MODELS))
     return (
         sweep(weeks, grid=grid, group_by=["week_start"])
         .withColumn("past_f1", F.when(threshold.isin(*GRID), past_f1))

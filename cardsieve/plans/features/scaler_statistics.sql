@@ -1,6 +1,7 @@
 WITH numbers AS (
-    SELECT slot, feature, value, coalesce(avg(value) OVER (PARTITION BY slot), 0) AS mean
-    FROM {{numeric_card_values card_train}}
+    SELECT row_id, slot, feature, value, coalesce(avg(value) OVER (PARTITION BY slot), 0) AS mean
+    FROM (SELECT unnest(range(15)) AS slot, unnest({{numeric_feature_names}}) AS feature)
+        LEFT JOIN {{numeric_card_values card_train}} USING (slot, feature)
 ), flag_slots AS (
     SELECT 14 + row_number() OVER (ORDER BY feature, value_index NULLS LAST) AS slot, *
     FROM (
@@ -9,11 +10,11 @@ WITH numbers AS (
     )
 ), flags AS (
     SELECT slot, s.feature, s.feature_value,
-        (c.feature_value IS NOT DISTINCT FROM s.feature_value)::DOUBLE AS value
-    FROM flag_slots s JOIN {{categorical_card_values card_train}} c USING (feature)
+        coalesce(c.feature_value = s.feature_value, false)::DOUBLE AS value
+    FROM flag_slots s LEFT JOIN {{categorical_card_values card_train}} c USING (feature)
 )
 SELECT slot::INTEGER AS slot, feature, NULL::VARCHAR AS feature_value,
-    count(*) - count(value) AS missing_rows, mean,
+    count(row_id) - count(value) AS missing_rows, mean,
     coalesce(stddev_samp(coalesce(value, mean)), 0) AS deviation
 FROM numbers GROUP BY slot, feature, mean
 UNION ALL

@@ -34,7 +34,7 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Stop with a clear error unless the path exists."""
     if not exists(spark, path):
-        raise MissingInputError(f"{what} not found at {path}")
+        raise MissingInputError(f"{what} was not found at {path}")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,3 +35,14 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    tables = dict.fromkeys(awkward.LAYOUTS, [])
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), tables, parts=1)
