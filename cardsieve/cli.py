@@ -96,6 +96,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(parameter.name)
     elif parameter.annotation == str | None:
         parser.add_argument(option)
+    elif parameter.annotation == int | None:
+        parser.add_argument(option, type=int)
     elif parameter.annotation is bool:
         parser.add_argument(option, action=argparse.BooleanOptionalAction)
     elif parameter.annotation is timedelta:

@@ -1,24 +1,23 @@
 """Reading numbers from untrusted text. Nothing here raises, with or without ANSI mode."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Stricter than a cast, which also takes 'NaN', 'inf', '0x1p3' and '4d'.
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
-_WHOLE_PART = r"\A *+([+-]?\d++)(?:\.\d*+)? *+\z"
+_WITHOUT_EXPONENT = r"\A *+[+-]?\d++(?:\.\d*+)? *+\z"
 
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, number)
+    # Naming the number twice in the test also makes Spark compute a costly one only once.
+    return F.when(number - number == 0, number)
 
 
 def finite_or_zero(number: Column) -> Column:
     """The number, or 0 for null, NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, number).otherwise(0.0)
+    return finite(number).otherwise(0.0)
 
 
 def nan_to_null(number: Column) -> Column:
@@ -28,7 +27,7 @@ def nan_to_null(number: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """The finite decimal number in a text, exponent and surrounding spaces allowed; else null."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
 
 
 def decimal_or_zero(text: Column) -> Column:
@@ -44,10 +43,9 @@ def whole_number(text: Column, kind: str = "bigint") -> Column:
 def truncated_or_zero(text: Column, kind: str = "bigint") -> Column:
     """The decimal number in a text cut towards zero; 0 if unreadable or out of range."""
     # Plain digits are read as they stand, since a double loses them beyond 2**53.
-    digits = F.regexp_extract(text, _WHOLE_PART, 1)
-    number = decimal_number(text)
-    value = F.when(digits != "", digits.try_cast(kind)).when(
-        F.abs(number) < 2.0**63, number.try_cast(kind)
+    digits, number = F.substring_index(text, ".", 1), text.try_cast("double")
+    value = F.when(text.rlike(_WITHOUT_EXPONENT), digits.try_cast(kind)).when(
+        text.rlike(_DECIMAL) & (F.abs(number) < 2.0**63), number.try_cast(kind)
     )
     return F.coalesce(value, F.lit(0).cast(kind))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -17,19 +17,32 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _TYPE_BY_START = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def is_json_object(payload: Column) -> Column:
-    """Whether a text is exactly one valid JSON object. Never null.
+def decode(payload: Column, layout: DataType) -> Column:
+    """The fields of a JSON object. A mistyped field is null and leaves the others intact."""
+    return F.from_json(payload, layout, _OPTIONS)
+
 
-    ``from_json`` ignores whatever follows the first value, so the text is read as the sole
-    item of a list. No field is kept, which makes this pass a cheap one.
+def read_strictly(payload: Column, layout: DataType) -> Column:
+    """A reading of a payload that notes any fault in it, for ``faultless``.
+
+    ``from_json`` ignores whatever follows the first value, so the payload is read as the
+    content of a list.
     """
-    items = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<>>", _OPTIONS)
-    return F.transform(items, lambda item: item.isNotNull()).eqNullSafe(F.array(F.lit(True)))
+    listed = F.concat(F.lit('{"items":['), payload, F.lit("]}"))
+    reading = StructType().add("items", ArrayType(layout)).add("fault", "string")
+    return F.from_json(listed, reading, _OPTIONS | {"columnNameOfCorruptRecord": "fault"})
 
 
-def decode(payload: Column, schema: StructType | str) -> Column:
-    """The fields of a JSON object. A mistyped field is null and leaves the others intact."""
-    return F.from_json(payload, schema, _OPTIONS)
+def faultless(reading: Column) -> Column:
+    """The object of a strict reading; null unless it is the only one and all its types fit."""
+    items = reading["items"]
+    return F.when(reading["fault"].isNull() & (F.size(items) == 1), F.get(items, 0))
+
+
+def is_json_object(payload: Column) -> Column:
+    """Whether a text is exactly one valid JSON object, whatever its fields hold. Never null."""
+    no_fields = StructType()
+    return read_strictly(payload, no_fields).eqNullSafe(read_strictly(F.lit("{}"), no_fields))
 
 
 def encode(*fields: Column | str) -> Column:
@@ -37,9 +50,13 @@ def encode(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), _OPTIONS)
 
 
-def field_types(payload: Column) -> Column:
-    """The top-level fields of a valid JSON object, in order, as (field_name, json_type)."""
-    marked = decode(F.regexp_replace(payload, _STRING_TOKEN, '"s$1"'), "map<string,string>")
+def mark_strings(payload: Column) -> Column:
+    """JSON text with an 's' before the content of each string, so that "7" and 7 stay apart."""
+    return F.regexp_replace(payload, _STRING_TOKEN, '"s$1"')
+
+
+def field_types(marked: Column) -> Column:
+    """The fields of a marked object, read as a map of texts, as (field_name, json_type)."""
 
     def describe(field: Column) -> Column:
         json_type = F.when(field["value"].isNull(), "null")

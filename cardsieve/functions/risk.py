@@ -53,7 +53,8 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     This is the angle between the two unit vectors, which stays accurate for antipodes, where
     the haversine form can take the root of a negative number.
     """
-    a, b, apart = F.radians(lat_a), F.radians(lat_b), F.radians(lon_b) - F.radians(lon_a)
+    a, b, start, end = (F.radians(degrees % 360) for degrees in (lat_a, lat_b, lon_a, lon_b))
+    apart = end - start
     east = F.cos(b) * F.sin(apart)
     north = F.cos(a) * F.sin(b) - F.sin(a) * F.cos(b) * F.cos(apart)
     along = F.sin(a) * F.sin(b) + F.cos(a) * F.cos(b) * F.cos(apart)

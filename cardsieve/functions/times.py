@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _CLOCK = rf"{_HOUR_MINUTE}:[0-5]\d"
-_ISO = rf"\A({_DAY}[T ]{_CLOCK}(?:\.\d{{1,9}})?)(?:Z|[+-]{_HOUR_MINUTE})?\z"
+_ISO = rf"\A{_DAY}[T ]{_CLOCK}(?:\.\d{{1,9}})?(?:Z|[+-]{_HOUR_MINUTE})?\z"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -23,11 +23,12 @@ def card_time(text: Column) -> Column:
 
 def iso_time(text: Column) -> Column:
     """The UTC time in ISO 8601 text with seconds, an optional fraction and zone; else null."""
-    local = F.regexp_extract(text, _ISO, 1).try_cast("timestamp_ntz")
-    sign = F.substring(text, -6, 1)
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.right(text, F.lit(2)).try_cast("int")
-    to_utc = F.when(sign == "+", -minutes).when(sign == "-", minutes).otherwise(0)
-    return F.timestamp_add("MINUTE", to_utc, local)
+    sign, hours, minutes = (F.substring(text, *part) for part in ((-6, 1), (-5, 2), (-2, 2)))
+    ahead = hours.try_cast("int") * 60 + minutes.try_cast("int")
+    local = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
+    shifted = F.timestamp_add("MINUTE", F.when(sign == "+", -ahead).otherwise(ahead), local)
+    time = F.when(sign.isin("+", "-"), shifted).otherwise(text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_ISO), time)
 
 
 def in_utc(instant: Column) -> Column:
@@ -36,9 +37,14 @@ def in_utc(instant: Column) -> Column:
     return F.expr(_EPOCH) + seconds.cast("decimal(18,6)").cast("interval second")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds between zoneless times. ``timestamp_diff`` would apply daylight saving."""
+    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def as_instant(time: Column) -> Column:
     """A zoneless UTC time as a zoned timestamp, which watermarks require."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time))
+    return F.timestamp_micros(micros_between(F.expr(_EPOCH), time))
 
 
 def utc_now() -> Column:

@@ -17,6 +17,7 @@ from cardsieve.operators import evaluation
 from cardsieve.operators.balance import labelled
 from cardsieve.operators.features import CARD_FEATURES, with_card_features
 from cardsieve.operators.frames import frame_of, records
+from cardsieve.operators.monitoring import SCORES
 from cardsieve.operators.thresholds import CALIBRATED_MODELS, GRID
 from cardsieve.schemas import INT, LONG, NUMBER, TEXT, layout
 from cardsieve.session import work_folder
@@ -29,7 +30,12 @@ TRAINING_INPUT = "The training table"
 
 _COEFFICIENT = layout(slot=INT, feature=TEXT, feature_value=TEXT, coefficient=NUMBER)
 _LATENCY = layout(
-    place=INT, model=TEXT, scored_rows=LONG, seconds=NUMBER, ms_per_row=NUMBER, rows_per_second=NUMBER
+    place=INT,
+    model=TEXT,
+    scored_rows=LONG,
+    seconds=NUMBER,
+    ms_per_row=NUMBER,
+    rows_per_second=NUMBER,
 )
 
 
@@ -85,7 +91,8 @@ def evaluate(spark: SparkSession, cards: str, model_folder: str, report: str) ->
 
 def measure_latency(spark: SparkSession, cards: str, model_folder: str) -> DataFrame:
     """How long each saved model takes to score a card table, fastest first."""
-    scores, seconds = _score_one_by_one(CardModels.load(spark, model_folder), read_cards(spark, cards))
+    models = CardModels.load(spark, model_folder)
+    scores, seconds = _score_one_by_one(models, read_cards(spark, cards))
     rows = scores.count() // len(MODELS)
     ranking = [
         {
@@ -107,8 +114,8 @@ def backfill(spark: SparkSession, cards: str, model_folder: str, output: str) ->
     models = CardModels.load(spark, model_folder)
     predictions = verdicts.predictions(models.thresholds)
     scored = models.score(read_cards(spark, cards)).withColumns(predictions)
-    scores = (f"{model}_score" for model in MODELS)
-    return overwrite_table(scored.select("row_id", "trans_num", LABEL, *scores, *predictions), output)
+    columns = ("row_id", "trans_num", LABEL, *SCORES, *predictions)
+    return overwrite_table(scored.select(*columns), output)
 
 
 def fit_encoding(spark: SparkSession, cards: str, model_folder: str) -> Encoding:
@@ -122,13 +129,8 @@ def fit_encoding(spark: SparkSession, cards: str, model_folder: str) -> Encoding
 def stage_vectors(spark: SparkSession, cards: str, model_folder: str, output: str) -> DataFrame:
     """Replace a table with each card's raw and scaled vector, as lists that any scorer can read."""
     encoding = Encoding.load(spark, model_folder)
-    vectors = with_card_features(read_cards(spark, cards)).select(
-        "row_id",
-        encoding.array(scaled=False).alias("features"),
-        encoding.array(scaled=True).alias("scaled_features"),
-        LABEL,
-    )
-    return overwrite_table(vectors, output)
+    vectors = encoding.with_arrays(with_card_features(read_cards(spark, cards)))
+    return overwrite_table(vectors.select("row_id", "features", "scaled_features", LABEL), output)
 
 
 def train_linear(

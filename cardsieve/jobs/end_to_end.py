@@ -1,7 +1,5 @@
 """The whole card system in one run: ingest, train, evaluate, replay and score."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.errors import MissingInputError
@@ -9,9 +7,7 @@ from cardsieve.jobs import card_models, ingest
 from cardsieve.models.card_models import METADATA_FILE, CardSettings
 from cardsieve.sources import files, tables
 from cardsieve.streaming import replay, scoring
-from cardsieve.streaming.running import DRAIN, Schedule
-
-log = logging.getLogger(__name__)
+from cardsieve.streaming.running import Schedule
 
 
 def run(
@@ -20,7 +16,7 @@ def run(
     output: str,
     run_time: str | None = None,
     settings: CardSettings = CardSettings(),
-    schedule: Schedule = DRAIN,
+    files_per_batch: int | None = None,
     retrain: bool = True,
 ) -> DataFrame:
     """Take delivered card files to live scores under ``output``, and return the predictions.
@@ -37,7 +33,8 @@ def run(
         if "test" in cards:
             card_models.evaluate(spark, cards["test"], models, f"{output}/model_comparison.json")
 
-    replay.replay_cards(spark, source, topic, f"{output}/producer_log", schedule, run_time).awaitTermination()
+    log, schedule = f"{output}/producer_log", Schedule(drain=True, files_per_batch=files_per_batch)
+    replay.replay_cards(spark, source, topic, log, schedule, run_time).awaitTermination()
     if files.exists(spark, topic):
         scoring.score_cards(spark, topic, models, predictions, schedule).awaitTermination()
     return tables.read_or_empty(spark, predictions, scoring.PREDICTION)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from cardsieve import schemas
 from cardsieve.functions.numbers import finite
 from cardsieve.functions.times import iso_time
 from cardsieve.operators import cleaning, messages
+from cardsieve.session import side_by_side
 from cardsieve.sinks.tables import append_table, overwrite_table
 from cardsieve.sources import tables
 from cardsieve.sources.topics import topic_at
@@ -32,13 +34,15 @@ def ingest_cards(
     raw_records = dict(lines.groupBy("dataset").agg(F.count_if(cleaning.is_record())).collect())
     for dataset in sorted(set(expected) - raw_records.keys()):
         log.warning("The delivery has no dataset %r; going on without it", dataset)
-    written = {}
-    for dataset, count in sorted(raw_records.items()):
-        written[dataset] = f"{output}/cards_{quote(dataset, safe='')}"
-        cards = cleaning.clean_cards(lines.where(F.col("dataset") == dataset))
-        overwrite_table(cards, written[dataset])
-        log.info("Dataset %r: %d raw records, cleaned into %s", dataset, count, written[dataset])
-    return written
+
+    def store(dataset: str) -> str:
+        path = f"{output}/cards_{quote(dataset, safe='')}"
+        overwrite_table(cleaning.clean_cards(lines.where(F.col("dataset") == dataset)), path)
+        log.info("Dataset %r: %d raw records, cleaned into %s", dataset, raw_records[dataset], path)
+        return path
+
+    datasets = sorted(raw_records)
+    return dict(zip(datasets, side_by_side(spark, *(partial(store, name) for name in datasets))))
 
 
 def append_payments(spark: SparkSession, source: str, base: str, table: str) -> str:

@@ -28,9 +28,8 @@ def build_features(spark: SparkSession, source: str, output: str) -> DataFrame:
     balance, scaled = side_by_side(
         spark, lambda: Balance.of(features, LABEL), lambda: ledger.standardised(features)
     )
-    weighted = scaled.select(
-        *scaled.drop(LABEL).columns, class_weight(LABEL, balance.fraud_weight).alias("class_weight"), LABEL
-    )
+    weight = class_weight(LABEL, balance.fraud_weight).alias("class_weight")
+    weighted = scaled.select(*scaled.drop(LABEL).columns, weight, LABEL)
     rows = split_stratified(weighted, LABEL, [["row_id"]], balance)
     train, test = side_by_side(
         spark,

@@ -93,19 +93,21 @@ def _boost(
     training: TrainingSet, test: DataFrame, folder: str, boosting: Boosting, fraud_weight: float
 ) -> tuple[PaymentModel, dict]:
     model, seconds = timed(lambda: PaymentModel.fit_boosted(training, boosting, fraud_weight))
-    settings = asdict(boosting) | {"fraud_weight": fraud_weight, "training_seconds": round(seconds, 2)}
-    return model, _publish(model, folder, training, test, settings)
+    run = {"fraud_weight": fraud_weight, "training_seconds": round(seconds, 2)}
+    return model, _publish(model, folder, training, test, asdict(boosting) | run)
 
 
 def train_boosted(
     spark: SparkSession, payments: str, model_folder: str, boosting: Boosting = PAYMENT_BOOSTING
 ) -> Trained:
     """Train boosted trees on stored payments, holding out exactly a fifth of each label."""
-    stored = tables.read_payments(spark, payments).withColumn("label", F.col("is_fraud").cast("int"))
+    label = F.col("is_fraud").cast("int")
+    stored = tables.read_payments(spark, payments).withColumn("label", label)
     balance = Balance.of(stored, "label").require_fraud()
     # Payments have no unique column. Copies draw the same lot, and their place in the file
     # decides only where the cut falls among them.
-    split = sampling.split_stratified(stored, "label", [PAYMENT.names, [tables.FILE_POSITION]], balance)
+    identities = [PAYMENT.names, [tables.FILE_POSITION]]
+    split = sampling.split_stratified(stored, "label", identities, balance)
     rows = features.with_payment_features(split)
     training = _training_set(_side(rows, "train"))
     weight = training.balance.pos_weight

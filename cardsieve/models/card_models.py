@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from cardsieve.functions.verdicts import EVEN_ODDS, MODELS, Thresholds
 from cardsieve.models.early_stopping import EarlyStopping, Round
 from cardsieve.models.encoding import Encoding, fit_card_encoding
-from cardsieve.models.learners import Boosting, Forest, Linear, TrainingSet, with_score
+from cardsieve.models.learners import (
+    Boosting,
+    Forest,
+    Linear,
+    TrainingSet,
+    TreeModel,
+    with_probability,
+)
 from cardsieve.operators.balance import labelled
 from cardsieve.operators.features import (
     CARD_CATEGORICAL,
@@ -21,6 +28,7 @@ from cardsieve.operators.features import (
     CARD_NUMERIC,
     with_card_features,
 )
+from cardsieve.operators.frames import computed_once
 from cardsieve.operators.sampling import split_by_transaction
 from cardsieve.operators.thresholds import calibrated_thresholds
 from cardsieve.session import checkpointed, side_by_side
@@ -97,7 +105,8 @@ class CardModels:
             lambda: settings.forest.fit(training, encoding.vector(scaled=False)),
             lambda: data.boost(settings)[0],
         )
-        models, seconds = zip(*side_by_side(cards.sparkSession, *(partial(timed, s) for s in steps)))
+        timed_steps = (partial(timed, step) for step in steps)
+        models, seconds = zip(*side_by_side(cards.sparkSession, *timed_steps))
         fitted = cls(encoding, dict(zip(MODELS, models)))
         thresholds = calibrated_thresholds(fitted.score_features(data.validation), "label")
         metadata = {
@@ -126,12 +135,16 @@ class CardModels:
 
     def score_features(self, rows: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
         """Add ``<model>_score`` to rows that have their features already."""
-        vectors = {"_raw": self.encoding.vector(False), "_scaled": self.encoding.vector(True)}
-        rows = rows.withColumns(vectors)
-        for model in models:
-            vector = "_scaled" if model == "lr" else "_raw"
-            rows = with_score(rows, self.models[model], vector, f"{model}_score")
-        return rows.drop(*vectors)
+        if any(isinstance(self.models[name], TreeModel) for name in models):
+            rows = computed_once(rows, "_vector", self.encoding.vector(scaled=False))
+        for name in models:
+            model = self.models[name]
+            if isinstance(model, LinearRegressionModel):
+                product = self.encoding.weighted_sum(model.coefficients.toArray().tolist())
+                rows = rows.withColumn(f"{name}_score", product + model.intercept)
+            else:
+                rows = with_probability(rows, model, "_vector", f"{name}_score")
+        return rows.drop("_vector")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the models in a folder. The metadata comes last, so it marks a complete set."""

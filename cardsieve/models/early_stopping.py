@@ -42,8 +42,9 @@ class EarlyStopping:
     ) -> tuple[GBTClassificationModel, list[Round]]:
         """The model of the best round, and the learning curve. ``validation`` needs a label."""
         examples = validation.select(vector.alias("features"), "label")
+        fraud_weight = training.balance.pos_weight
         for trees in [*(h for h in self.horizons if h < boosting.trees), boosting.trees]:
-            model = replace(boosting, trees=trees).fit(training, vector, training.balance.pos_weight)
+            model = replace(boosting, trees=trees).fit(training, vector, fraud_weight)
             curve = self.learning_curve(staged_pr_areas(model, examples))
             if self._exhausted(curve[-1]):
                 break
@@ -70,9 +71,10 @@ def staged_margins(model: GBTClassificationModel, examples: DataFrame) -> DataFr
     Every example passes through the trees once; its leaves' values are then added up.
     """
     # Leaves are numbered from left to right, the order in which a tree prints them.
+    trees = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
     leaf_values = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString)]
-        for tree, weight in zip(model.trees, model.treeWeights)
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+        for tree, weight in zip(trees, model.treeWeights, strict=True)
     ]
     outputs = {model.probabilityCol: "", model.rawPredictionCol: "", model.predictionCol: ""}
     leaves = model.transform(examples, {**outputs, model.leafCol: "leaves"})

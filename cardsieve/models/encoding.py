@@ -10,15 +10,17 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import groupby, islice
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.errors import UnusableInputError
+from cardsieve.functions import moments
 from cardsieve.operators import features
 from cardsieve.operators.categories import value_counts
-from cardsieve.operators.frames import constant, frame_of
+from cardsieve.operators.frames import computed_once, constant, frame_of
 from cardsieve.schemas import INT, LONG, NUMBER, TEXT, layout
 from cardsieve.session import side_by_side
 from cardsieve.sources import files
@@ -26,6 +28,8 @@ from cardsieve.sources import files
 # A text column with more values than this holds ids or junk, and is no category.
 MAX_VALUES = 50_000
 
+_NUMBERS = "array<double>"
+
 SLOT_LAYOUT = layout(
     slot=INT, feature=TEXT, feature_value=TEXT, missing_rows=LONG, mean=NUMBER, deviation=NUMBER
 )
@@ -33,7 +37,7 @@ SLOT_LAYOUT = layout(
 
 @dataclass(frozen=True)
 class Slot:
-    """One place in the vector. Scaled, it holds ``(value - centre) / unit``, or 0 without a unit."""
+    """One place in the vector. Scaled, it holds ``(value - centre) / unit``; 0 without a unit."""
 
     mean: float
     deviation: float
@@ -42,7 +46,7 @@ class Slot:
     unit: float = 1.0
 
     def scale(self, value):
-        return (value - self.centre) / self.unit if self.unit else 0.0
+        return (value - self.centre) * (1 / self.unit) if self.unit else 0.0
 
 
 @dataclass(frozen=True)
@@ -59,18 +63,39 @@ class Block:
     values: list[str]
     slots: list[Slot]
 
-    def array(self, scaled: bool) -> Column:
-        slots = self.slots if scaled else [replace(s, centre=0.0, unit=1.0) for s in self.slots]
-        if self.kind == "number":
-            return F.array(F.lit(slots[0].scale(F.coalesce(self.feature, F.lit(slots[0].mean)))))
+    def _place(self) -> Column:
+        """The place of a row's value in ``values``, from 1; any other value comes after them."""
         found = F.array_position(constant(self.values, "array<string>"), F.col(self.feature))
-        place = F.when(found > 0, found).otherwise(len(self.values) + 1).cast("int")
+        return F.pmod(found.cast("int") - 1, F.lit(len(self.values) + 1)) + 1
+
+    def number(self, scaled: bool) -> Column:
+        """The single slot of a 'number' or an 'index'."""
+        (slot,) = self.slots
         if self.kind == "index":
-            return F.array(F.lit(slots[0].scale(place - 1)))
-        cold, hot = (constant([s.scale(v) for s in slots], "array<double>") for v in (0.0, 1.0))
-        before, after = F.slice(cold, 1, place - 1), F.slice(cold, place + 1, len(slots))
+            value = (self._place() - 1).cast("double")
+        else:
+            value = F.coalesce(self.feature, F.lit(slot.mean))
+        return F.lit(slot.scale(value)) if scaled else value
+
+    def flags(self, scaled: bool) -> Column:
+        """The slots of a 'one_hot', cut out of constants: the code does not grow with them."""
+        place, width = self._place(), len(self.slots)
+        if not scaled or all((slot.centre, slot.unit) == (0, 1) for slot in self.slots):
+            ruler = constant([0.0] * width + [1.0] + [0.0] * width, _NUMBERS)
+            return F.slice(ruler, width + 2 - place, width)
+        cold, hot = (constant([s.scale(flag) for s in self.slots], _NUMBERS) for flag in (0, 1))
+        before, after = F.slice(cold, 1, place - 1), F.slice(cold, place + 1, width)
         return F.concat(before, F.slice(hot, place, 1), after)
 
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The scaled slots times their weights. For a 'one_hot' it is known for each value."""
+        if self.kind != "one_hot":
+            return self.number(scaled=True) * weights[0]
+        pairs = list(zip(self.slots, weights))
+        all_cold = sum(slot.scale(0) * weight for slot, weight in pairs)
+        sums = [all_cold + (slot.scale(1) - slot.scale(0)) * weight for slot, weight in pairs]
+        return F.element_at(constant([*sums, all_cold], _NUMBERS), self._place())
+
     def slot_values(self) -> list[str | None]:
         """The value that each slot stands for, if any."""
         values = self.values if self.kind == "one_hot" else []
@@ -93,11 +118,28 @@ class Encoding:
 
     def array(self, scaled: bool) -> Column:
         """The vector as a list of numbers without nulls."""
-        return F.concat(*(block.array(scaled) for block in self.blocks))
+        parts = []
+        for one_hot, blocks in groupby(self.blocks, key=lambda block: block.kind == "one_hot"):
+            if one_hot:
+                parts += [block.flags(scaled) for block in blocks]
+            else:
+                parts.append(F.array(*(block.number(scaled) for block in blocks)))
+        return F.concat(*parts)
+
+    def with_arrays(self, rows: DataFrame) -> DataFrame:
+        """Add the raw list as ``features`` and the scaled one as ``scaled_features``."""
+        rows = computed_once(rows, "features", self.array(scaled=False))
+        return rows.withColumn("scaled_features", self.array(scaled=True))
 
     def vector(self, scaled: bool) -> Column:
+        """The vector in MLlib's type."""
         return array_to_vector(self.array(scaled))
 
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The scaled vector's product with one weight per slot, without building the vector."""
+        rest = iter(weights)
+        return sum(b.weighted_sum(list(islice(rest, len(b.slots)))) for b in self.blocks)
+
     def slot_rows(self) -> list[dict]:
         """Every slot in vector order, in ``SLOT_LAYOUT``."""
         described = (
@@ -129,10 +171,13 @@ class _Profile:
     """What a training table's features look like, and the blocks that can be made of that."""
 
     def __init__(self, table: DataFrame, numeric: Sequence[str], categorical: Sequence[str]):
-        moments = (F.struct(F.count(n), F.avg(n), F.var_pop(n)).alias(n) for n in numeric)
+        figures = (
+            F.struct(F.count(n), moments.mean(n), moments.population_deviation(n)).alias(n)
+            for n in numeric
+        )
         self.moments, counts = side_by_side(
             table.sparkSession,
-            table.agg(F.count("*").alias("rows"), *moments).first,
+            table.agg(F.count("*").alias("rows"), *figures).first,
             value_counts(table, categorical).limit(MAX_VALUES + 1).collect,
         )
         if len(counts) > MAX_VALUES:
@@ -148,8 +193,9 @@ class _Profile:
         return Slot(*(x if math.isfinite(x) else 0.0 for x in (mean, deviation)), missing_rows)
 
     def number(self, feature: str) -> Block:
-        present, mean, variance = self.moments[feature]
-        slot = self._slot(mean or 0.0, (variance or 0.0) * present, self.rows - present)
+        present, mean, deviation = self.moments[feature]
+        squares = present * deviation * deviation if present else 0.0
+        slot = self._slot(mean or 0.0, squares, self.rows - present)
         return Block(feature, "number", [], [slot])
 
     def one_hot(self, feature: str, by_frequency: bool, spare_slot: bool = False) -> Block:

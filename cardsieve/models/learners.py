@@ -130,12 +130,8 @@ class Boosting:
         return learner.fit(training.examples(vector, fraud_weight or 1.0))
 
 
-def with_score(
-    frame: DataFrame, model: TreeModel | LinearRegressionModel, vector: str, into: str
-) -> DataFrame:
-    """Add a model's score of a vector column: the fraud probability, or the linear value."""
-    if isinstance(model, LinearRegressionModel):
-        return model.transform(frame, {model.featuresCol: vector, model.predictionCol: into})
+def with_probability(frame: DataFrame, model: TreeModel, vector: str, into: str) -> DataFrame:
+    """Add a tree model's fraud probability for a vector column."""
     columns = {
         model.featuresCol: vector,
         model.probabilityCol: into,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import EVEN_ODDS
 from cardsieve.models.encoding import Encoding, fit_boosted_encoding, fit_forest_encoding
-from cardsieve.models.learners import Boosting, Forest, TrainingSet, TreeModel, with_score
+from cardsieve.models.learners import Boosting, Forest, TrainingSet, TreeModel, with_probability
+from cardsieve.operators.frames import computed_once
 from cardsieve.sources import files
 
 MODEL_FILE = "model.json"
@@ -37,8 +38,8 @@ class PaymentModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the fraud probability, and ``prediction`` to rows with their features."""
-        vectors = rows.withColumn("_vector", self.encoding.vector(scaled=True))
-        scored = with_score(vectors, self.trees, "_vector", "score").drop("_vector")
+        vectors = computed_once(rows, "_vector", self.encoding.vector(scaled=True))
+        scored = with_probability(vectors, self.trees, "_vector", "score").drop("_vector")
         return scored.withColumn("prediction", (F.col("score") > EVEN_ODDS).cast("int"))
 
     def top_features(self, count: int) -> list[tuple[str, float]]:

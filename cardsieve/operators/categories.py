@@ -43,13 +43,13 @@ def default_category_map(spark: SparkSession) -> DataFrame:
 
 
 def with_category_group(
-    frame: DataFrame, category_map: DataFrame, category: str = "category", into: str = "merchant_category"
+    frame: DataFrame, category_map: DataFrame, into: str = "merchant_category"
 ) -> DataFrame:
     """Add the group of the lower-cased category. An unlisted category is its own group."""
     groups = category_map.select(
         F.col("category").alias("_listed"), F.col("merchant_category").alias("_group")
     )
-    lowered = F.lower(category)
+    lowered = F.lower("category")
     return (
         frame.join(broadcast_if_small(groups), lowered == F.col("_listed"), "left")
         .withColumn(into, F.coalesce("_group", lowered))

@@ -1,29 +1,60 @@
 """From delivered lines of CSV text to typed, deduplicated card rows."""
 
+import csv
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from cardsieve.functions.numbers import decimal_number, whole_number
-from cardsieve.functions.text import strip
-from cardsieve.operators.frames import named, one_per_key
+from cardsieve.functions.text import is_filled
+from cardsieve.operators.frames import computed_once, named, one_per_key
 from cardsieve.schemas import CARD, NUMBER, TEXT
 
-TRANSACTION_KEY = ("dataset", "trans_num")
+# The varied column comes first, since Spark sorts fastest by the start of the first key.
+TRANSACTION_KEY = ("trans_num", "dataset")
 
 _RAGGED = "_ragged_line"
-_CELLS = ", ".join(f"`{name}` string" for name in [*CARD.names, _RAGGED])
+_CELL_ORDER = "cell_order"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAGGED}
 
 
 def is_record() -> Column:
     """Whether a line holds a record, and is neither its file's header nor blank."""
-    return (F.col("line_no") > 1) & (strip(F.col("line")) != "")
+    return (F.col("line_no") > 1) & is_filled(F.col("line"))
+
+
+def cell_order(header: str) -> tuple[str, ...]:
+    """The card column that each cell under a header holds; other cells get a placeholder.
+
+    An unknown first cell is the row number. A header that names no amount says nothing useful,
+    so its cells are taken to be in the usual order.
+    """
+    names = [name.strip("\ufeff \t").lower() for name in next(csv.reader([header]), [])]
+    if "amt" not in names:
+        return tuple(CARD.names)
+    if names[0] not in CARD.names and "row_id" not in names:
+        names[0] = "row_id"
+    return tuple(
+        name if name in CARD.names and names.index(name) == place else f"_other_{place}"
+        for place, name in enumerate(names)
+    )
+
+
+def with_cell_order(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Note on the ``line`` column that its cells come in this order and not in the usual one."""
+    return lines.withMetadata("line", {_CELL_ORDER: list(order)})
 
 
 def _with_cells(lines: DataFrame, *keep: Column | str) -> DataFrame:
-    # Through a generator, so that a later filter on a cell does not parse the line again.
-    return lines.select(*keep, F.inline(F.array(F.from_csv("line", F.lit(_CELLS), _CSV_OPTIONS))))
+    order = [*lines.schema["line"].metadata.get(_CELL_ORDER, CARD.names), _RAGGED]
+    parsed = F.from_csv("line", ", ".join(f"`{name}` string" for name in order), _CSV_OPTIONS)
+    cells = (
+        f"_cells.{name}" if name in order else F.lit(None).cast("string").alias(name)
+        for name in [*CARD.names, _RAGGED]
+    )
+    return computed_once(lines, "_cells", parsed).select(*keep, *cells)
 
 
 def record_cells(lines: DataFrame) -> DataFrame:

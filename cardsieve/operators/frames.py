@@ -30,6 +30,16 @@ def stacked(rows: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
 
 
+def computed_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that later filters read instead of computing it again.
+
+    Spark copies a plain column's expression into every filter that it pushes down. No filter
+    passes a generator, which here yields exactly one row per row. A generator also starts a new
+    method in the generated code, and the JVM compiles only methods below 8,000 bytes.
+    """
+    return frame.withColumn(name, F.explode(F.array(costly)))
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a join side for broadcast if it is small; a larger one is shuffled as usual."""
     return F.broadcast(frame) if frame.limit(max_rows + 1).count() <= max_rows else frame

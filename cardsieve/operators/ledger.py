@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions import moments
 from cardsieve.functions.numbers import finite
 from cardsieve.operators.balance import labelled
 from cardsieve.operators.frames import named
@@ -45,12 +46,12 @@ def balance_features(ledger: DataFrame) -> DataFrame:
 
 def standardised(features: DataFrame) -> DataFrame:
     """Turn the ``SCALED`` columns into z-scores over all rows; a constant column becomes 0."""
-    moments = features.agg(
-        *(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in SCALED)
+    fitted = features.agg(
+        *(F.array(moments.mean(n), moments.population_deviation(n)).alias(n) for n in SCALED)
     ).first()
 
     def z_score(name: str) -> Column:
-        mean, deviation = moments[name]
+        mean, deviation = fitted[name]
         return (F.col(name) - (mean or 0.0)) / (deviation or 1.0)
 
     return features.withColumns({name: z_score(name) for name in SCALED})

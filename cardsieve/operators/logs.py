@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import decimal_number, ratio
-from cardsieve.functions.text import WHITE_SPACE, strip
+from cardsieve.functions.text import WHITE_SPACE_CLASS, is_filled, strip
 from cardsieve.functions.times import utc_now
-from cardsieve.operators.frames import named
+from cardsieve.operators.frames import computed_once, named
 from cardsieve.operators.ordering import top_rows
 
 PRODUCER = "producer"
@@ -21,7 +21,8 @@ VERDICT_FORMAT = "[%s] [%s] %s — $%.2f [%s] Prob: %.4f"
 # Complaints of the log collector itself, which say nothing about a service.
 COLLECTOR_NOISE = ("No such container", "Error response")
 
-_STAMP_PATTERN = rf"\A([^{WHITE_SPACE}]*Z)[{WHITE_SPACE}]"
+# A first word that ends in Z, and the white space after it.
+_STAMP_PATTERN = rf"\A[^{WHITE_SPACE_CLASS}]++(?<=Z)[{WHITE_SPACE_CLASS}]++"
 _TAIL_SPREAD = 256
 
 
@@ -49,35 +50,36 @@ def meaningful_lines(logs: DataFrame) -> DataFrame:
     """Stripped lines, without blank ones and the collector's complaints."""
     for noise in COLLECTOR_NOISE:
         logs = logs.where(~F.col("line").contains(noise))
-    return logs.withColumn("line", strip(F.col("line"))).where(F.col("line") != "")
+    return logs.where(is_filled(F.col("line"))).withColumn("line", strip(F.col("line")))
 
 
-def _records(lines: DataFrame, explode, *keep: str) -> DataFrame:
-    line, stamp, words = F.col("line"), F.col("stamp"), F.split("_sent", " ")
-    first_match = F.slice(F.regexp_extract_all(line, F.lit(SENT_PATTERN), 0), 1, 1)
+def _records(lines: DataFrame, *keep: str) -> DataFrame:
+    line, lead, sent = F.col("line"), F.col("_lead"), F.col("_sent")
+    words = F.when(sent != "", F.split(sent, " "))
     fields = {
-        "stamp": F.when(stamp != "", stamp),
-        "message": strip(F.substr(line, F.length(stamp) + 1)),
-        "kind": F.when(F.col("_sent").isNull(), "log").otherwise("transaction"),
+        "stamp": F.when(lead != "", strip(lead)),
+        "message": F.substr(line, F.length(lead) + 1),
+        "kind": F.when(sent == "", "log").otherwise("transaction"),
         "label": F.btrim(words[2], F.lit("[]")),
         "transaction_id": words[4],
         "amount": decimal_number(F.btrim(words[6], F.lit("$"))),
     }
     return (
-        lines.withColumn("_sent", explode(first_match))
-        .withColumn("stamp", F.regexp_extract(line, _STAMP_PATTERN, 1))
+        computed_once(lines, "_sent", F.regexp_extract(line, SENT_PATTERN, 0))
+        .withColumn("_lead", F.regexp_extract(line, _STAMP_PATTERN, 0))
         .select("line_id", "service", *keep, *named(fields))
     )
 
 
 def parse_lines(logs: DataFrame) -> DataFrame:
     """Each meaningful line as stamp and message, with the details of a sent transaction."""
-    return _records(meaningful_lines(logs), F.explode_outer)
+    return _records(meaningful_lines(logs))
 
 
 def sent_transactions(logs: DataFrame) -> DataFrame:
     """The parsed lines in which the producer reports a sent transaction."""
-    return _records(meaningful_lines(logs.where(F.col("service") == PRODUCER)), F.explode)
+    lines = meaningful_lines(logs.where(F.col("service") == PRODUCER))
+    return _records(lines).where(F.col("kind") == "transaction")
 
 
 def fraud_lines(logs: DataFrame) -> DataFrame:
@@ -110,8 +112,7 @@ def tails(logs: DataFrame, count: int = 80) -> DataFrame:
         newest_first = Window.partitionBy(*group).orderBy(F.desc("line_id"))
         lines = lines.withColumn("place", F.row_number().over(newest_first))
         lines = lines.where(F.col("place") <= count)
-    parsed = _records(lines, F.explode_outer, "place")
-    return parsed.select("service", "place", "line_id", "message", "kind")
+    return _records(lines, "place").select("service", "place", "line_id", "message", "kind")
 
 
 def recently_sent(logs: DataFrame, count: int = 50) -> DataFrame:

@@ -3,17 +3,19 @@
 Every function works on a stream as well as on a table.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, MapType, StructType, VariantType
 
 from cardsieve.functions import payloads
 from cardsieve.functions.numbers import decimal_or_zero, truncated_or_zero
 from cardsieve.functions.text import first_filled, says_true, stripped_or_empty
 from cardsieve.functions.times import iso_time
 from cardsieve.operators.categories import CATEGORY_GROUPS, with_category_group
-from cardsieve.operators.frames import named
-from cardsieve.schemas import CARD, CARD_MESSAGE, LOCATION, LONG, NUMBER, PAYMENT, TEXT
+from cardsieve.operators.frames import computed_once, named
+from cardsieve.schemas import CARD, CARD_MESSAGE, LONG, NUMBER, PAYMENT, TEXT, layout
 
 # Card exports carry neither a currency nor a country.
 CURRENCY, COUNTRY = "USD", "US"
@@ -82,17 +84,31 @@ def to_envelopes(rows: DataFrame, schema: StructType, message_id: str) -> DataFr
     return rows.select(F.col(message_id).alias("message_id"), payload.alias("payload"))
 
 
+def _with_object(envelopes: DataFrame, kind: DataType) -> DataFrame:
+    """Add ``_object``, the payload's fields, or null if it is no JSON object.
+
+    A sound message is parsed once. Only one with a fault is parsed again, to tell a mistyped
+    field, which becomes null, from broken JSON.
+    """
+    payload = F.col("payload")
+    read = envelopes.withColumn("_reading", payloads.read_strictly(payload, kind))
+    salvaged = F.when(payloads.is_json_object(payload), payloads.decode(payload, kind))
+    fields = F.coalesce(payloads.faultless(F.col("_reading")), salvaged)
+    return computed_once(read, "_object", fields).drop("_reading")
+
+
 def from_envelopes(envelopes: DataFrame, schema: StructType) -> DataFrame:
     """The typed fields of every message that is a JSON object; other messages are dropped."""
-    payload = F.col("payload")
-    # Through a generator, so that a later filter on a field does not parse the payload again.
-    fields = F.when(payloads.is_json_object(payload), F.array(payloads.decode(payload, schema)))
-    return envelopes.select("message_id", "received_at", F.inline(fields))
+    objects = _with_object(envelopes, schema).where(F.col("_object").isNotNull())
+    return objects.select("message_id", "received_at", "_object.*")
 
 
-def read_card_messages(envelopes: DataFrame) -> DataFrame:
-    """The card messages that name their transaction."""
-    return from_envelopes(envelopes, CARD_MESSAGE).where(F.col("transaction_id").isNotNull())
+def read_card_messages(
+    envelopes: DataFrame, fields: Collection[str] = tuple(CARD_MESSAGE.names)
+) -> DataFrame:
+    """The card messages that name their transaction, with its id and the wanted fields."""
+    wanted = StructType([f for f in CARD_MESSAGE if f.name in {"transaction_id", *fields}])
+    return from_envelopes(envelopes, wanted).where(F.col("transaction_id").isNotNull())
 
 
 def read_payment_messages(envelopes: DataFrame) -> DataFrame:
@@ -100,19 +116,16 @@ def read_payment_messages(envelopes: DataFrame) -> DataFrame:
     return from_envelopes(envelopes, PAYMENT)
 
 
-def _keeping_text_types(schema: StructType) -> str:
+def _keeping_text_types(kind: DataType) -> DataType:
     """A layout in which text fields are variants, since a text field accepts any JSON type."""
-    kinds = {TEXT: "variant"} | ({} if schema is LOCATION else {LOCATION: _LOCATION_AS_SENT})
-    fields = (f"`{f.name}`: {kinds.get(f.dataType) or f.dataType.simpleString()}" for f in schema)
-    return f"struct<{', '.join(fields)}>"
-
-
-_LOCATION_AS_SENT = _keeping_text_types(LOCATION)
+    if isinstance(kind, StructType):
+        return layout(**{field.name: _keeping_text_types(field.dataType) for field in kind})
+    return VariantType() if kind == TEXT else kind
 
 
 def validate_payments(envelopes: DataFrame) -> DataFrame:
     """Add ``problems``, the fields that break the payment schema, and ``is_valid``."""
-    payload, sent = F.col("payload"), F.col("_sent")
+    sent = F.col("_object")
 
     def text(field: Column) -> Column:
         return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
@@ -137,14 +150,13 @@ def validate_payments(envelopes: DataFrame) -> DataFrame:
         "is_fraud": sent["is_fraud"].isNotNull(),
     } | {name: place.isNull() | rule for name, rule in place_rules.items()}
     failures = (F.when(~rules[name].eqNullSafe(True), name) for name in sorted(rules))
-    decoded = payloads.decode(payload, _keeping_text_types(PAYMENT))
+    problems = F.when(sent.isNull(), "payload").otherwise(F.concat_ws(",", *failures))
     return (
-        envelopes.select("*", F.explode(F.array(F.when(payloads.is_json_object(payload), decoded))))
-        .withColumnRenamed("col", "_sent")
+        _with_object(envelopes, _keeping_text_types(PAYMENT))
         .withColumn("_timestamp", text(sent["timestamp"]))
-        .withColumn("problems", F.when(sent.isNull(), "payload").otherwise(F.concat_ws(",", *failures)))
+        .transform(computed_once, "problems", problems)
         .withColumn("is_valid", F.col("problems") == "")
-        .drop("_sent", "_timestamp")
+        .drop("_object", "_timestamp")
     )
 
 
@@ -154,11 +166,13 @@ def field_drift(envelopes: DataFrame, schema: StructType = CARD_MESSAGE) -> Data
     Nearly all messages have the same fields, so they are counted by shape first and only the
     few shapes are taken apart.
     """
+    marked = envelopes.withColumn("payload", payloads.mark_strings(F.col("payload")))
     shapes = (
-        envelopes.where(payloads.is_json_object(F.col("payload")))
+        _with_object(marked, MapType(TEXT, TEXT))
+        .where(F.col("_object").isNotNull())
         .groupBy(
             F.col("received_at").cast("date").alias("received_date"),
-            payloads.field_types(F.col("payload")).alias("fields"),
+            payloads.field_types(F.col("_object")).alias("fields"),
         )
         .agg(F.count("*").alias("messages"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions import verdicts
 from cardsieve.functions.numbers import nan_to_null
-from cardsieve.functions.times import iso_time
+from cardsieve.functions.times import iso_time, micros_between
 from cardsieve.functions.verdicts import AGREEMENTS, DEPLOYED, LIVE_LABEL, MODELS, Thresholds
 from cardsieve.operators import logs as log_lines
 from cardsieve.operators.frames import named, one_per_key, stacked
@@ -131,7 +131,8 @@ def send_rate(messages: DataFrame) -> DataFrame:
         "per_second": sent / SEND_WINDOW_SECONDS,
     }
     windows = messages.groupBy(F.window("received_at", f"{SEND_WINDOW_SECONDS} seconds"))
-    return windows.agg(*named(figures)).select(F.col("window.start").alias("window_start"), *figures)
+    start = F.col("window.start").alias("window_start")
+    return windows.agg(*named(figures)).select(start, *figures)
 
 
 def score_updates(scored: DataFrame) -> DataFrame:
@@ -184,7 +185,7 @@ def delivery_mismatches(logs: DataFrame, scored: DataFrame) -> DataFrame:
 
 def scoring_delays(logs: DataFrame, scored: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per day of sending, the wait until the first scoring: exact maximum, estimated quantiles."""
-    delay = F.timestamp_diff("MICROSECOND", "sent_at", "scored_at")
+    delay = micros_between(F.col("sent_at"), F.col("scored_at"))
     quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), accuracy)
     return (
         _deliveries(logs, scored)

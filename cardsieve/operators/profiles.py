@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions import risk
+from cardsieve.functions.moments import sample_deviation
 from cardsieve.functions.numbers import finite
 from cardsieve.operators.balance import labelled
 from cardsieve.operators.categories import DEFAULT_GROUP, feature_values, with_category_group
@@ -125,7 +126,7 @@ def feature_drift(train: DataFrame, messages: DataFrame) -> DataFrame:
         per_feature = stacked({"feature": F.lit(n), "moments": F.col(n)} for n in CARD_NUMERIC)
         return totals.select(*group_by, per_feature).select(*group_by, "feature", "moments.*")
 
-    trained = moments(train, [], train_mean=F.avg, train_deviation=F.stddev_samp)
+    trained = moments(train, [], train_mean=F.avg, train_deviation=sample_deviation)
     live = moments(
         messages.withColumn("received_date", F.col("received_at").cast("date")),
         ["received_date"],

@@ -62,6 +62,7 @@ class Catalog:
         versions = []
         for path in map(self.path, trained_on):
             files.require(self.spark, path, "The training table")
-            versions += [path, files.bytes_under(self.spark, path), files.modified_at(self.spark, path)]
+            size, changed = files.bytes_under(self.spark, path), files.modified_at(self.spark, path)
+            versions.append((path, size, changed))
         digest = hashlib.sha256(repr(versions).encode()).hexdigest()[:16]
         return f"{application_folder(self.spark)}/models/{name}-{digest}"

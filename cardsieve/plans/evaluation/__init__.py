@@ -1,94 +0,0 @@
-"""Queries that judge the deployed models, their thresholds and the alert rule."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from cardsieve.jobs import reports
-from cardsieve.operators import curves, evaluation, thresholds
-from cardsieve.plans.catalog import Catalog
-from cardsieve.session import work_folder
-
-
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Catalog(spark, data_dir).scored()
-
-
-def _areas(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    areas = curves.exact_areas(curves.long_scores(_scored(spark, data_dir)))
-    return curves.for_every_model(areas.select("model", *columns))
-
-
-def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's confusion matrix and rates."""
-    return evaluation.model_rates(_scored(spark, data_dir))
-
-
-def weighted_f1_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's precision, recall and F1 per class, and their support-weighted F1."""
-    return evaluation.per_class_report(_scored(spark, data_dir))
-
-
-def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's chance of ranking a fraud above a legit row, over all such pairs."""
-    return _areas(spark, data_dir, "fraud_rows", "legit_rows", "roc_auc")
-
-
-def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's mean precision at the scores of its frauds: the measure for rare fraud."""
-    return _areas(spark, data_dir, "fraud_rows", "distinct_scores", "pr_auc")
-
-
-def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's recall, precision and false alarms at every one of its scores."""
-    return curves.curve_points(curves.long_scores(_scored(spark, data_dir)))
-
-
-def binned_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's ROC and trapezoid precision-recall area, estimated without sorting scores."""
-    return curves.binned_areas(_scored(spark, data_dir))
-
-
-def model_comparison_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three models side by side on six metrics; also written as a JSON report."""
-    report = f"{work_folder(spark, 'report')}/comparison.json"
-    return reports.compare_stored_scores(spark, Catalog(spark, data_dir).path("scored_txns"), report)
-
-
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' places by recall, precision, F1 and average precision."""
-    return evaluation.leaderboard(evaluation.model_metrics(_scored(spark, data_dir)))
-
-
-def segment_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each model errs: by category, state, merchant and amount bucket."""
-    return evaluation.segment_quality(_scored(spark, data_dir))
-
-
-def rule_quality_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the alert rule finds fraud among stored payments, per amount bucket and in all."""
-    return evaluation.rule_quality(Catalog(spark, data_dir).payments())
-
-
-def rule_and_vote_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six alert policies made of the rule and the models' votes, on the same traffic."""
-    catalog = Catalog(spark, data_dir)
-    return evaluation.policy_quality(catalog.scored(), catalog.category_map())
-
-
-def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The F1 of the linear and boosted scores along the threshold grid, and the best of each."""
-    return thresholds.calibrate(_scored(spark, data_dir))
-
-
-def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether recalibrating every week on the past would have beaten the deployed thresholds."""
-    return thresholds.weekly_backtest(_scored(spark, data_dir))
-
-
-def best_threshold_full_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's best F1 threshold among all its scores, which the grid may miss."""
-    return thresholds.best_of_all_scores(_scored(spark, data_dir))
-
-
-def alert_budget_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thresholds at which each model raises only as many alerts as analysts can handle."""
-    return thresholds.budget_thresholds(_scored(spark, data_dir))

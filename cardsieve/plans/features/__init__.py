@@ -1,80 +0,0 @@
-"""Queries that derive features and turn them into model inputs."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from cardsieve.jobs import card_models, ledger
-from cardsieve.models.encoding import fit_boosted_encoding, fit_forest_encoding
-from cardsieve.operators import categories, features, profiles
-from cardsieve.operators.features import CARD_CATEGORICAL, CARD_FEATURES, PAYMENT_FEATURES
-from cardsieve.plans.catalog import Catalog
-from cardsieve.session import work_folder
-
-
-def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 18 features of each training card, without anything that names the holder."""
-    cards = features.with_card_features(Catalog(spark, data_dir).cards())
-    return cards.select("row_id", *CARD_FEATURES, "is_fraud")
-
-
-def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight features of each stored payment."""
-    payments = features.with_payment_features(Catalog(spark, data_dir).payments())
-    return payments.select("transaction_id", *PAYMENT_FEATURES, "label")
-
-
-def card_flat_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight payment features of each training card."""
-    catalog = Catalog(spark, data_dir)
-    return features.cards_as_payments(catalog.cards(), catalog.category_map())
-
-
-def external_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight payment features of another firm's export, its columns found by name."""
-    return features.foreign_as_payments(Catalog(spark, data_dir).external())
-
-
-def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of each category, gender and state, commonest first."""
-    cards = features.with_card_defaults(Catalog(spark, data_dir).cards())
-    return categories.frequency_index(cards, CARD_CATEGORICAL)
-
-
-def bucket_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amount buckets in alphabetical and in true order, with their rows and frauds."""
-    return profiles.bucket_indexes(Catalog(spark, data_dir).payments())
-
-
-def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every slot of the card vector with its training mean and deviation."""
-    cards = Catalog(spark, data_dir).path("card_train")
-    return card_models.fit_encoding(spark, cards, work_folder(spark, "encoding")).describe(spark)
-
-
-def stage_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out cards as raw and scaled vectors, by the encoding of the training cards."""
-    catalog, folder = Catalog(spark, data_dir), work_folder(spark, "vectors")
-    card_models.fit_encoding(spark, catalog.path("card_train"), folder)
-    return card_models.stage_vectors(spark, catalog.path("card_test"), folder, f"{folder}/table")
-
-
-def payment_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's input vector of each complete payment."""
-    complete = features.complete_payments(Catalog(spark, data_dir).payments())
-    rows = features.with_payment_features(complete)
-    vector = fit_forest_encoding(rows).array(scaled=True)
-    return rows.select("transaction_id", "label", vector.alias("features"))
-
-
-def flat_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosted payment model's input vector of each held-out card."""
-    catalog = Catalog(spark, data_dir)
-    groups = catalog.category_map()
-    encoding = fit_boosted_encoding(features.cards_as_payments(catalog.cards(), groups))
-    held_out = features.cards_as_payments(catalog.cards("card_test"), groups)
-    return held_out.select("row_id", "label", encoding.array(scaled=True).alias("features"))
-
-
-def ledger_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaled, weighted and split balance features of transfers and cash-outs, as stored."""
-    source = Catalog(spark, data_dir).path("wallet_ledger")
-    return ledger.build_features(spark, source, work_folder(spark, "ledger"))

@@ -20,8 +20,9 @@ FROM (
         CASE WHEN regexp_full_match(dob, '\d{4}-\d\d-\d\d') THEN TRY_CAST(dob AS DATE) END AS born,
         {{finite lat}} AS cardholder_latitude, {{finite long}} AS cardholder_longitude,
         {{finite merch_lat}} AS merchant_latitude, {{finite merch_long}} AS merchant_longitude,
-        pow(sin(radians(merchant_latitude - cardholder_latitude) / 2), 2)
-            + cos(radians(cardholder_latitude)) * cos(radians(merchant_latitude))
-            * pow(sin(radians(merchant_longitude - cardholder_longitude) / 2), 2) AS half_chord
+        pow(sin(radians(merchant_latitude % 360 - cardholder_latitude % 360) / 2), 2)
+            + cos(radians(cardholder_latitude % 360)) * cos(radians(merchant_latitude % 360))
+            * pow(sin(radians(merchant_longitude % 360 - cardholder_longitude % 360) / 2), 2)
+            AS half_chord
     FROM @
 )

@@ -1,80 +0,0 @@
-"""Queries that load, replay and check delivered data."""
-
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from cardsieve import schemas
-from cardsieve.jobs import ingest
-from cardsieve.operators import cleaning, messages
-from cardsieve.operators.frames import frame_of
-from cardsieve.plans.catalog import Catalog
-from cardsieve.session import work_folder
-from cardsieve.sources.topics import topic_at
-from cardsieve.streaming import merging, replay
-from cardsieve.streaming.running import DRAIN
-
-# A fixed run time for records without a time, which makes the replays repeatable.
-CARD_RUN_TIME = "2025-01-01 00:00:00"
-PAYMENT_RUN_TIME = "2025-01-01T00:00:00+00:00"
-
-
-def ingest_card_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, deduplicated tables made of the delivered card files, as they were stored."""
-    lines = Catalog(spark, data_dir).path("card_csv_lines")
-    written = ingest.ingest_cards(spark, lines, work_folder(spark, "cards"))
-    stored = [spark.read.schema(schemas.CLEAN_CARD).parquet(path) for path in written.values()]
-    return reduce(DataFrame.union, stored) if stored else frame_of(spark, [], schemas.CLEAN_CARD)
-
-
-def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of each delivered file's records during ingestion."""
-    return cleaning.audit_files(Catalog(spark, data_dir).card_lines())
-
-
-def ingest_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean cards with their number of copies, merged from the lines as a stream."""
-    lines, table = Catalog(spark, data_dir).path("card_csv_lines"), work_folder(spark, "merged")
-    merging.merge_cards(spark, lines, table, DRAIN).awaitTermination()
-    return merging.read_merged_cards(spark, table)
-
-
-def append_payments_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, frauds and money per date, after loading the payments into a partitioned table."""
-    load = Catalog(spark, data_dir).path("payment_history")
-    table = ingest.append_payments(spark, load, work_folder(spark, "tables"), "payments")
-    return ingest.payments_per_date(spark, table)
-
-
-def _as_received(spark: SparkSession, topic: str, schema: StructType) -> DataFrame:
-    received = messages.from_envelopes(topic_at(topic).read(spark), schema)
-    return received.withColumnRenamed("message_id", "line_id").drop("received_at")
-
-
-def replay_flat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out records as flat card messages, read back from the topic."""
-    lines, folder = Catalog(spark, data_dir).path("card_csv_lines"), work_folder(spark, "replay")
-    topic = f"{folder}/topic"
-    replay.replay_cards(spark, lines, topic, f"{folder}/log", DRAIN, CARD_RUN_TIME).awaitTermination()
-    return _as_received(spark, topic, schemas.CARD_MESSAGE)
-
-
-def replay_nested_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out records as nested payment messages, read back from the topic."""
-    catalog, folder = Catalog(spark, data_dir), work_folder(spark, "replay")
-    replay.replay_payments(
-        spark,
-        catalog.path("card_csv_lines"),
-        f"{folder}/topic",
-        f"{folder}/log",
-        run_time=PAYMENT_RUN_TIME,
-        category_map=catalog.path("category_map"),
-    ).awaitTermination()
-    return _as_received(spark, f"{folder}/topic", schemas.PAYMENT)
-
-
-def validate_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each payment message keeps to the schema; those that do not are quarantined."""
-    topic = Catalog(spark, data_dir).path("payment_messages")
-    return ingest.quarantine_payments(spark, topic, work_folder(spark, "quarantine"))

@@ -1,62 +0,0 @@
-"""Queries behind the dashboard, over the scored table and the service logs."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from cardsieve.functions.verdicts import LIVE_LABEL
-from cardsieve.operators import logs, monitoring
-from cardsieve.operators.monitoring import CORRECT, FRAUD_BATCHES, LIVE_BATCHES, PREDICTIONS
-from cardsieve.plans.catalog import Catalog
-
-
-def monitor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures: all logged traffic, and the models' agreement on the newest batches."""
-    catalog = Catalog(spark, data_dir)
-    return monitoring.headline_figures(catalog.logs(), catalog.newest_scored(LIVE_BATCHES))
-
-
-def fraud_caught_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 newest transactions that any model flagged."""
-    return monitoring.fraud_feed(Catalog(spark, data_dir).newest_scored(FRAUD_BATCHES))
-
-
-def live_prediction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 newest scored transactions with all three verdicts."""
-    return monitoring.live_feed(Catalog(spark, data_dir).newest_scored(LIVE_BATCHES))
-
-
-def score_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scored row's three predictions, whether they were right, and their agreement."""
-    judged = monitoring.with_verdicts(Catalog(spark, data_dir).scored())
-    return judged.select("transaction_id", "batch_id", LIVE_LABEL, *PREDICTIONS, *CORRECT, "agreement")
-
-
-def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed and flagged rows per scoring batch, with running totals."""
-    return monitoring.batch_totals(Catalog(spark, data_dir).scored())
-
-
-def parse_service_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log lines as records, with label, id and amount of each sent transaction."""
-    return logs.parse_lines(Catalog(spark, data_dir).logs())
-
-
-def service_log_tails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 80 meaningful lines of each service."""
-    return logs.tails(Catalog(spark, data_dir).logs())
-
-
-def recently_sent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 50 transactions that the producer logged as sent."""
-    return logs.recently_sent(Catalog(spark, data_dir).logs())
-
-
-def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that were lost, doubled or scored without having been logged."""
-    catalog = Catalog(spark, data_dir)
-    return monitoring.delivery_mismatches(catalog.logs(), catalog.scored())
-
-
-def scoring_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how long transactions waited between being sent and being scored."""
-    catalog = Catalog(spark, data_dir)
-    return monitoring.scoring_delays(catalog.logs(), catalog.scored())

@@ -1,46 +0,0 @@
-"""Queries that test what the features and models assume about their data."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from cardsieve.operators import categories, ledger, messages, profiles
-from cardsieve.plans.catalog import Catalog
-
-
-def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, which fields of the card topic were as expected, missing, retyped or new."""
-    return messages.field_drift(Catalog(spark, data_dir).card_envelopes())
-
-
-def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how far each numeric feature of live cards has moved from its training mean."""
-    catalog = Catalog(spark, data_dir)
-    return profiles.feature_drift(catalog.cards(), catalog.card_messages())
-
-
-def category_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where training and the scoring of foreign tables put a category into different groups."""
-    catalog = Catalog(spark, data_dir)
-    groups = catalog.category_map()
-    return categories.grouping_differences(catalog.external(), "merchant_category", groups)
-
-
-def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions in both card exports, which would flatter an evaluation."""
-    catalog = Catalog(spark, data_dir)
-    return profiles.shared_transactions(catalog.cards("card_train"), catalog.cards("card_test"))
-
-
-def ledger_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which ledger types hold fraud, and how often their balances fail to add up."""
-    return ledger.type_profile(Catalog(spark, data_dir).ledger())
-
-
-def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fraud and legit amounts are spread per category group, to judge the bucket edges by."""
-    catalog = Catalog(spark, data_dir)
-    return profiles.amount_distribution(catalog.cards(), catalog.category_map())
-
-
-def merchant_card_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cards each merchant saw, and how many of them were defrauded there."""
-    return profiles.merchant_reach(Catalog(spark, data_dir).cards())

@@ -5,16 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.plans import (
-    evaluation,
-    features,
-    ingest,
-    monitoring,
-    quality,
-    sampling,
-    streams,
-    training,
-)
+from cardsieve.plans.evaluation import queries as evaluation
+from cardsieve.plans.features import queries as features
+from cardsieve.plans.ingest import queries as ingest
+from cardsieve.plans.monitoring import queries as monitoring
+from cardsieve.plans.quality import queries as quality
+from cardsieve.plans.sampling import queries as sampling
+from cardsieve.plans.streams import queries as streams
+from cardsieve.plans.training import queries as training
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -1,77 +0,0 @@
-"""Queries that count classes, split tables and draw samples."""
-
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cardsieve.operators import balance, sampling
-from cardsieve.plans.catalog import Catalog
-
-HEAD_ROWS = 50_000
-SAMPLE_ROWS = 500
-
-
-def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class counts of every labelled table, and the weights that would even them out."""
-    catalog = Catalog(spark, data_dir)
-    sources = {
-        "card_train": (catalog.cards("card_train"), "is_fraud"),
-        "card_test": (catalog.cards("card_test"), "is_fraud"),
-        "payment_history": (catalog.payments(), "is_fraud"),
-        "wallet_ledger": (catalog.ledger(), "isfraud"),
-    }
-    rows = (
-        balance.class_balance(table, label).select(F.lit(name).alias("source"), "*")
-        for name, (table, label) in sources.items()
-    )
-    return reduce(DataFrame.union, rows)
-
-
-def split_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training card's side of a split that reruns, new data and resends cannot move."""
-    cards = sampling.split_by_transaction(Catalog(spark, data_dir).cards())
-    return cards.select("row_id", "trans_num", "is_fraud", "split")
-
-
-def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled card's side of a split that holds out exactly a fifth of each label."""
-    cards = Catalog(spark, data_dir).cards()
-    classes = balance.Balance.of(cards, "is_fraud")
-
-    def per_label(count) -> Column:
-        fraud, legit = count(classes.fraud_rows), count(classes.legit_rows)
-        return F.when(F.col("is_fraud") == 1, fraud).otherwise(legit).cast("bigint")
-
-    return sampling.split_stratified(cards, "is_fraud", [["row_id"]], classes).select(
-        "row_id",
-        "is_fraud",
-        per_label(int).alias("label_rows"),
-        per_label(sampling.held_out_rows).alias("label_test_rows"),
-        "split",
-    )
-
-
-def split_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and fraud share on both sides of the stratified split, counted from the rows."""
-    return balance.split_report(split_stratified(spark, data_dir), "is_fraud")
-
-
-def downsample_legit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shuffled training sample of every fraud and a bounded draw of the legit cards."""
-    cards = Catalog(spark, data_dir).cards().select("row_id", "is_fraud")
-    sample = sampling.shuffled(sampling.downsample_legit(cards, "is_fraud"))
-    return sample.select("place", "row_id", "is_fraud")
-
-
-def head_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first rows of the held-out export, for a quick evaluation."""
-    first = sampling.head(Catalog(spark, data_dir).cards("card_test"), HEAD_ROWS)
-    inputs = ("trans_date_trans_time", "category", "amt", "lat", "long", "is_fraud")
-    return first.select("row_id", "place", *inputs)
-
-
-def random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random draw from another firm's export, for a quick evaluation."""
-    drawn = sampling.random_rows(Catalog(spark, data_dir).external(), SAMPLE_ROWS)
-    return drawn.select("place", "row_id", "txn_ref", "transaction_amount", "class")

@@ -1,120 +0,0 @@
-"""Queries that run a streaming job over a table until it has caught up, and return its output."""
-
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from cardsieve.functions.verdicts import LIVE_LABEL, MODELS
-from cardsieve.operators import messages
-from cardsieve.operators.features import PAYMENT_FEATURES
-from cardsieve.plans.catalog import Catalog
-from cardsieve.plans.training import saved_card_models, saved_payment_model
-from cardsieve.schemas import ENRICHED_PAYMENT
-from cardsieve.session import work_folder
-from cardsieve.sources.tables import read_or_empty
-from cardsieve.sources.topics import topic_at
-from cardsieve.streaming import merging, monitors, resends, routing, scoring
-from cardsieve.streaming.running import DRAIN
-
-
-def _drain(
-    job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, table: str, *inputs: str
-) -> str:
-    """Run a job over a table into a new folder, and return that folder."""
-    output = work_folder(spark, job.__name__)
-    job(spark, Catalog(spark, data_dir).path(table), *inputs, output, DRAIN).awaitTermination()
-    return output
-
-
-def stream_parse_flat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card topic landed as a typed table, without its junk messages."""
-    return spark.read.parquet(_drain(routing.land_cards, spark, data_dir, "card_messages"))
-
-
-def stream_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live payments that break the alert rule, with their derived fields."""
-    return spark.read.parquet(_drain(routing.flag_payments, spark, data_dir, "payment_messages"))
-
-
-def stream_enriched_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live payment with its derived fields, as a consumer of the second topic reads it."""
-    topic = _drain(routing.republish_payments, spark, data_dir, "payment_messages")
-    return messages.from_envelopes(topic_at(topic).read(spark), ENRICHED_PAYMENT).drop("received_at")
-
-
-def stream_fraud_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The producer's log lines that announce a fraud."""
-    return spark.read.parquet(_drain(routing.follow_fraud_lines, spark, data_dir, "service_logs"))
-
-
-def stream_score_three_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live card message with the three saved models' scores and verdicts."""
-    models = saved_card_models(Catalog(spark, data_dir))
-    table = _drain(scoring.score_cards, spark, data_dir, "card_messages", models)
-    purchase = ("trans_date_trans_time", "amt", "merchant", "category", "city", "state")
-    verdicts = (f"{m}_{part}" for m in MODELS for part in ("score", "prediction", "correct"))
-    predictions = read_or_empty(spark, table, scoring.PREDICTION)
-    return predictions.select("message_id", "transaction_id", *purchase, LIVE_LABEL, *verdicts)
-
-
-def stream_score_single_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live payment with its features and the saved boosted model's verdict."""
-    model = saved_payment_model(Catalog(spark, data_dir))
-    output = _drain(scoring.score_payments, spark, data_dir, "payment_messages", model)
-    verdict = ("is_fraud", "fraud_probability", "flagged_fraud")
-    scores = spark.read.parquet(f"{output}/scores")
-    return scores.select("message_id", "transaction_id", *PAYMENT_FEATURES, *verdict)
-
-
-def stream_live_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final counts of sent, fraud and legit transactions in the producer's log."""
-    folder = _drain(monitors.count_traffic, spark, data_dir, "service_logs")
-    return monitors.read_figures(spark, folder, monitors.TRAFFIC_FIGURES)
-
-
-def stream_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final tally of how often the models agree, and how much fraud each case holds."""
-    folder = _drain(monitors.tally_agreement, spark, data_dir, "scored_txns")
-    return monitors.read_figures(spark, folder, monitors.AGREEMENT_FIGURES)
-
-
-def stream_send_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card topic's message rate and fraud share per ten seconds."""
-    table = _drain(monitors.track_send_rate, spark, data_dir, "card_messages")
-    return monitors.send_rate_table(spark, table).read()
-
-
-def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's precision and recall per purchase day, late rows included."""
-    table = _drain(monitors.track_daily_quality, spark, data_dir, "scored_txns")
-    return monitors.daily_quality_table(spark, table).read()
-
-
-def unseen_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories, genders and states in live traffic that training never saw."""
-    cards = Catalog(spark, data_dir).path("card_train")
-    table = _drain(monitors.watch_unseen_values, spark, data_dir, "card_messages", cards)
-    return monitors.unseen_values_table(spark, table).read()
-
-
-def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One message per transaction, however much later it was sent again."""
-    return spark.read.parquet(_drain(resends.pass_once, spark, data_dir, "card_messages"))
-
-
-def stream_dedupe_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that were 'passed' with ids remembered for a day, or set aside as 'late'."""
-    output = _drain(resends.pass_once_within, spark, data_dir, "card_messages")
-    passed, late = (
-        read_or_empty(spark, f"{output}/{name}", resends.PASSED).withColumn("outcome", F.lit(name))
-        for name in ("passed", "late")
-    )
-    return passed.union(late)
-
-
-def stream_upsert_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's newest scores, and how often it was scored."""
-    table = _drain(merging.upsert_scores, spark, data_dir, "scored_txns")
-    return merging.latest_scores_table(spark, table).read()

@@ -1,170 +0,0 @@
-"""Queries that train models and apply them.
-
-A training query always trains, and saves its model for this application. A query that applies
-a model loads the saved one, and trains it first only if these tables have none yet.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cardsieve.functions.rates import COUNTS, STANDARD_RATES
-from cardsieve.jobs import card_models, end_to_end, payment_models
-from cardsieve.models.card_models import METADATA_FILE, CardModels, split_cards
-from cardsieve.models.payment_model import MODEL_FILE
-from cardsieve.operators.evaluation import AREAS
-from cardsieve.operators.frames import frame_of
-from cardsieve.operators.monitoring import SCORES
-from cardsieve.plans.catalog import Catalog
-from cardsieve.plans.ingest import CARD_RUN_TIME
-from cardsieve.schemas import FLAG, INT, NUMBER, TEXT, layout
-from cardsieve.session import work_folder
-from cardsieve.sources import files
-
-IMPORTANT_FEATURES = 8
-
-_PAYMENT_SCORES = ("transaction_id", "label", "split", "score", "prediction")
-
-
-def _card_folder(catalog: Catalog) -> str:
-    return catalog.model_folder("cards", "card_train")
-
-
-def _payment_folder(catalog: Catalog) -> str:
-    return catalog.model_folder("payments", "payment_history")
-
-
-def _flat_folder(catalog: Catalog) -> str:
-    return catalog.model_folder("cards-as-payments", "card_train", "category_map")
-
-
-def _train_cards(catalog: Catalog) -> CardModels:
-    return card_models.train(catalog.spark, catalog.path("card_train"), _card_folder(catalog))
-
-
-def _train_payments(catalog: Catalog) -> payment_models.Trained:
-    payments = catalog.path("payment_history")
-    return payment_models.train_boosted(catalog.spark, payments, _payment_folder(catalog))
-
-
-def _train_flat(catalog: Catalog, held_out: str | None) -> payment_models.Trained:
-    cards, groups = catalog.path("card_train"), catalog.path("category_map")
-    folder = _flat_folder(catalog)
-    return payment_models.train_boosted_on_cards(catalog.spark, cards, held_out, folder, groups)
-
-
-def saved_card_models(catalog: Catalog) -> str:
-    """The folder of the three card models."""
-    folder = _card_folder(catalog)
-    if not files.exists(catalog.spark, f"{folder}/{METADATA_FILE}"):
-        _train_cards(catalog)
-    return folder
-
-
-def saved_payment_model(catalog: Catalog) -> str:
-    """The folder of the boosted model of stored payments."""
-    folder = _payment_folder(catalog)
-    if not files.exists(catalog.spark, f"{folder}/{MODEL_FILE}"):
-        _train_payments(catalog)
-    return folder
-
-
-def saved_flat_model(catalog: Catalog) -> str:
-    """The folder of the boosted model of cards mapped onto payment features."""
-    folder = _flat_folder(catalog)
-    if not files.exists(catalog.spark, f"{folder}/{MODEL_FILE}"):
-        _train_flat(catalog, held_out=None)
-    return folder
-
-
-def train_three_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled training card with its split, the new models' scores and their thresholds."""
-    catalog = Catalog(spark, data_dir)
-    models = _train_cards(catalog)
-    return models.score(split_cards(catalog.cards())).select(
-        "row_id",
-        "is_fraud",
-        "split",
-        *SCORES,
-        F.lit(models.thresholds.lr).alias("lr_threshold"),
-        F.lit(models.thresholds.xgb).alias("xgb_threshold"),
-    )
-
-
-def evaluate_three_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each saved card model does on the held-out export."""
-    catalog, report = Catalog(spark, data_dir), f"{work_folder(spark, 'report')}/comparison.json"
-    rows = card_models.evaluate(spark, catalog.path("card_test"), saved_card_models(catalog), report)
-    sizes = ("test_rows", "test_fraud_rows")
-    return rows.select("model", *sizes, "threshold", *COUNTS, *STANDARD_RATES, *AREAS)
-
-
-def score_held_out_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved card models' scores and predictions for every held-out card."""
-    catalog, table = Catalog(spark, data_dir), work_folder(spark, "scores")
-    return card_models.backfill(spark, catalog.path("card_test"), saved_card_models(catalog), table)
-
-
-def inference_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved card models ranked by how fast they score the held-out cards."""
-    catalog = Catalog(spark, data_dir)
-    return card_models.measure_latency(spark, catalog.path("card_test"), saved_card_models(catalog))
-
-
-def fit_linear_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear baseline's intercept and its weight for every slot of the card vector."""
-    cards = Catalog(spark, data_dir).path("card_train")
-    return card_models.train_linear(spark, cards, work_folder(spark, "linear"))
-
-
-def boosted_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosted card model's validation curve, and which of its trees are kept."""
-    cards = Catalog(spark, data_dir).path("card_train")
-    curve = card_models.train_boosted(spark, cards, work_folder(spark, "boosted"))
-    rows = [step._asdict() | {"kept": step.round_no <= curve[-1].best_round} for step in curve]
-    schema = layout(round_no=INT, validation_pr_auc=NUMBER, best_round=INT, kept=FLAG)
-    return frame_of(spark, rows, schema)
-
-
-def train_forest_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complete, labelled payment with its split and the new forest's verdict."""
-    payments = Catalog(spark, data_dir).path("payment_history")
-    trained = payment_models.train_forest(spark, payments, work_folder(spark, "forest"))
-    return trained.scored.select(*_PAYMENT_SCORES)
-
-
-def train_boosted_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled payment with its split and the new boosted model's verdict."""
-    return _train_payments(Catalog(spark, data_dir)).scored.select(*_PAYMENT_SCORES)
-
-
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inputs that matter most to the boosted model of stored payments."""
-    top = _train_payments(Catalog(spark, data_dir)).model.top_features(IMPORTANT_FEATURES)
-    rows = [
-        {"place": place, "feature": name, "importance": share}
-        for place, (name, share) in enumerate(top, start=1)
-    ]
-    return frame_of(spark, rows, layout(place=INT, feature=TEXT, importance=NUMBER))
-
-
-def train_boosted_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each held-out card with the verdict of a new boosted model of the eight payment features."""
-    catalog = Catalog(spark, data_dir)
-    trained = _train_flat(catalog, catalog.path("card_test"))
-    return trained.scored.select("row_id", "label", "score", "prediction")
-
-
-def score_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row of another firm's export with the saved eight-feature card model's verdict."""
-    catalog, table = Catalog(spark, data_dir), work_folder(spark, "scores")
-    model = saved_flat_model(catalog)
-    return payment_models.score_foreign_table(spark, catalog.path("external_txns"), model, table)[0]
-
-
-def files_to_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live scores of the held-out records, after running every stage from the raw lines."""
-    lines = Catalog(spark, data_dir).path("card_csv_lines")
-    predictions = end_to_end.run(spark, lines, work_folder(spark, "system"), CARD_RUN_TIME)
-    return predictions.withColumnRenamed("message_id", "line_id").select(
-        "line_id", "transaction_id", "amt", "actual_is_fraud", *SCORES, "fraud_votes", "agreement"
-    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.errors import JobError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_ACTIONS_AT_ONCE = 8
 
 # Defaults of the command line. The master and executor sizes are left to spark-submit.
 DEFAULT_SETTINGS = {
@@ -66,6 +67,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsieve.errors import UnusableInputError
+from cardsieve.operators.cleaning import cell_order, with_cell_order
 from cardsieve.operators.frames import broadcast_if_small
 from cardsieve.schemas import CARD_LINE, LOG_LINE
 from cardsieve.session import checkpointed
@@ -64,18 +66,31 @@ def _text(load: Callable[[str], DataFrame], paths: Mapping[str, str], tag: str)
     return reduce(DataFrame.unionByName, parts).withColumnRenamed("value", "line")
 
 
+def _read_text(spark: SparkSession) -> Callable[[str], DataFrame]:
+    return spark.read.option("recursiveFileLookup", True).text
+
+
+def _card_text(load: Callable[[str], DataFrame], paths: Mapping[str, str]) -> DataFrame:
+    """Card lines that know their cells' order, by the header of one file per dataset."""
+    lines = _text(load, paths, "dataset")
+    headers = (_read_text(lines.sparkSession)(path).first() for path in paths.values())
+    orders = {cell_order(header.value) for header in headers if header}
+    if len(orders) > 1:
+        raise UnusableInputError(f"The headers of {' and '.join(paths)} differ; load them apart.")
+    return with_cell_order(lines, *orders) if orders else lines
+
+
 def read_card_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of headed CSV files, given as a file, folder or pattern per dataset."""
-    return with_line_numbers(_text(spark.read.text, paths, "dataset")).select(*CARD_LINE.names)
+    return with_line_numbers(_card_text(_read_text(spark), paths)).select(*CARD_LINE.names)
 
 
 def read_log_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of plain log files, given as a file, folder or pattern per service."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    return with_line_numbers(_text(reader.text, paths, "service")).select(*LOG_LINE.names)
+    return with_line_numbers(_text(_read_text(spark), paths, "service")).select(*LOG_LINE.names)
 
 
-def _follow_text(spark: SparkSession, files_per_batch: int | None):
+def _follow_text(spark: SparkSession, files_per_batch: int | None) -> Callable[[str], DataFrame]:
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -110,4 +125,4 @@ def stream_card_files(
     """New CSV files as a stream; lines of later batches get higher ids."""
     for dataset, path in paths.items():
         files.require(spark, path, f"The {dataset} delivery")
-    return LineStream(_text(_follow_text(spark, files_per_batch), paths, "dataset"))
+    return LineStream(_card_text(_follow_text(spark, files_per_batch), paths))

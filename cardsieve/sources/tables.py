@@ -119,7 +119,9 @@ def read_log_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     if isinstance(source, str):
         return read_or_empty(spark, source, schemas.LOG_LINE)
     present = {name: path for name, path in source.items() if files.exists(spark, path)}
-    return lines.read_log_files(spark, present) if present else frame_of(spark, [], schemas.LOG_LINE)
+    if not present:
+        return frame_of(spark, [], schemas.LOG_LINE)
+    return lines.read_log_files(spark, present)
 
 
 def read_newest_scores(spark: SparkSession, path: str, batches: int) -> DataFrame:
@@ -145,7 +147,10 @@ def stream_table(
     With ``partitioned``, folder names like ``batch_id=7`` supply columns of the schema.
     """
     files.require(spark, path, "The input")
-    reader = spark.readStream.schema(schema)
+    # Spark moves a folder's column to the end once it appears, which breaks a stream that began
+    # on an empty table unless the column stood there already.
+    batch_id_last = sorted(schema, key=lambda field: field.name == "batch_id")
+    reader = spark.readStream.schema(StructType(batch_id_last))
     if not partitioned or files.is_file(spark, path):
         reader = reader.option("recursiveFileLookup", True)
     if files_per_batch:

@@ -9,8 +9,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions.verdicts import DEPLOYED, Thresholds
+from cardsieve.functions.verdicts import DEPLOYED, LIVE_LABEL, Thresholds
 from cardsieve.operators import evaluation, logs, monitoring, profiles
+from cardsieve.operators.features import CARD_CATEGORICAL
 from cardsieve.operators.frames import records
 from cardsieve.schemas import SCORED
 from cardsieve.session import checkpointed
@@ -76,7 +77,7 @@ def track_send_rate(
     spark: SparkSession, topic: str, table: str, schedule: Schedule = ENDLESS
 ) -> StreamingQuery:
     """Keep the card topic's rate and fraud share per window in ``send_rate_table``."""
-    windows = monitoring.send_rate(card_stream(spark, topic, schedule))
+    windows = monitoring.send_rate(card_stream(spark, topic, schedule, LIVE_LABEL))
     return _keep_current(windows, send_rate_table(spark, table).upsert, table, schedule)
 
 
@@ -116,5 +117,5 @@ def watch_unseen_values(
         if count := stored.count():
             log.warning("Batch %d has %d values that training never saw", batch_id, count)
 
-    values = profiles.live_values(card_stream(spark, topic, schedule))
+    values = profiles.live_values(card_stream(spark, topic, schedule, *CARD_CATEGORICAL))
     return _keep_current(values, upsert, table, schedule)

@@ -46,7 +46,7 @@ def _replay(
             sent, frauds = rows.agg(F.count("*"), F.count_if(is_fraud)).first()
         so_far = totals.add(batch_id, {"sent": sent, "frauds": frauds})
         share = 100 * so_far["frauds"] / max(so_far["sent"], 1)
-        log.info("Sent %d messages so far, %d fraud (%.2f%%)", so_far["sent"], so_far["frauds"], share)
+        log.info("Sent %d messages, %d fraud (%.2f%%)", so_far["sent"], so_far["frauds"], share)
 
     replayed = stream.frame.where(F.col("dataset") == REPLAYED_DATASET)
     return schedule.start(replayed.writeStream.foreachBatch(send), log_folder, SCORING_SECONDS)

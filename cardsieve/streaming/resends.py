@@ -45,7 +45,7 @@ def pass_once(
     spark: SparkSession, topic: str, table: str, schedule: Schedule = ENDLESS
 ) -> StreamingQuery:
     """Append the first copy of each transaction to a table, remembering every id for good."""
-    messages = card_stream(spark, topic, schedule).select(*PASSED.names)
+    messages = card_stream(spark, topic, schedule, *PASSED.names).select(*PASSED.names)
     first = _first_copies(messages, lambda rows, key: rows.dropDuplicates(key))
     return schedule.append(first, table, LANDING_SECONDS)
 
@@ -65,13 +65,15 @@ def pass_once_within(
     """
     micros = horizon // timedelta(microseconds=1)
     arrival = as_instant(F.col("received_at"))
-    messages = card_stream(spark, topic, schedule).select(*PASSED.names)
+    messages = card_stream(spark, topic, schedule, *PASSED.names).select(*PASSED.names)
+    timed = messages.withColumn("_arrival", arrival)
     first = _first_copies(
-        messages.withColumn("_arrival", arrival).withWatermark("_arrival", f"{micros} microseconds"),
+        timed.withWatermark("_arrival", f"{micros} microseconds"),
         lambda rows, key: rows.dropDuplicatesWithinWatermark(key),
     )
     # Every message also goes round the deduplication, which shows the ones it held back.
-    both = first.withColumn("passed", F.lit(True)).union(messages.withColumn("passed", F.lit(False)))
+    unjudged = messages.withColumn("passed", F.lit(False))
+    both = first.withColumn("passed", F.lit(True)).union(unjudged)
     totals, passed = Totals(spark, output), F.col("passed")
 
     def store(batch: DataFrame, batch_id: int) -> None:

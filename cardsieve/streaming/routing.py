@@ -6,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.operators import logs, messages
 from cardsieve.operators.features import enrich_payments
-from cardsieve.schemas import ENRICHED_PAYMENT
+from cardsieve.schemas import CARD_MESSAGE, ENRICHED_PAYMENT
 from cardsieve.sources import tables
 from cardsieve.sources.topics import topic_at
 from cardsieve.streaming.running import ENDLESS, LANDING_SECONDS, MONITOR_SECONDS, Schedule
 
 
-def card_stream(spark: SparkSession, topic: str, schedule: Schedule) -> DataFrame:
-    """The typed messages of a card topic."""
-    return messages.read_card_messages(topic_at(topic).stream(spark, schedule.files_per_batch))
+def card_stream(spark: SparkSession, topic: str, schedule: Schedule, *fields: str) -> DataFrame:
+    """The typed messages of a card topic. Naming the needed fields saves parsing the others."""
+    envelopes = topic_at(topic).stream(spark, schedule.files_per_batch)
+    return messages.read_card_messages(envelopes, fields or CARD_MESSAGE.names)
 
 
 def payment_stream(spark: SparkSession, topic: str, schedule: Schedule) -> DataFrame:
@@ -44,7 +45,8 @@ def republish_payments(
     """Publish every payment with its derived fields to a second topic."""
     enriched = enrich_payments(payment_stream(spark, topic, schedule))
     outgoing = messages.to_envelopes(enriched, ENRICHED_PAYMENT, "message_id")
-    return schedule.start(topic_at(enriched_topic).writer(outgoing), enriched_topic, LANDING_SECONDS)
+    writer = topic_at(enriched_topic).writer(outgoing)
+    return schedule.start(writer, enriched_topic, LANDING_SECONDS)
 
 
 def follow_fraud_lines(

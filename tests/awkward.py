@@ -72,16 +72,19 @@ ISO_TIMES = CARD_TIMES + [
     "2024-10-01T00:10:00.5+05:30",
     "2024-12-31T22:00:00-08:00",
     "2024-10-01T04:00:00-00:45",
+    "2024-10-01T04:00:00.12345+23:59",
     "2024-10-01T04:00:00.1234567890Z",
     "2024-10-01T04:00:00+0530",
     "2024-10-01T04:00:00z",
     "2024-10-01T04:00",
 ]
 NUMBER_TEXTS = ["7", "+7", "-3.9", " 81.32 ", "\t5", "1.2e+01", ".5", "5.", "512.8", "$4.20"]
-NUMBER_TEXTS += ["4,20", "NaN", "inf", "1e999", "0x10", "4d", "1_000", "٣", "3000000000", "1e30", ""]
+NUMBER_TEXTS += ["4,20", "NaN", "inf", "1e999", "0x10", "4d", "1_000", "٣"]
+NUMBER_TEXTS += ["3000000000", "1e30", ""]
 JUNK_PAYLOADS = [None, "", " ", "ping", "null", "[]", "7", '"text"', '{"transaction_id": "cut']
 JUNK_PAYLOADS += ['{"transaction_id": "a"} junk', '{"transaction_id": "a"}{}', "{}", "[{}]"]
 JUNK_PAYLOADS += ["{'transaction_id': 'a'}", ' {"transaction_id": ""}\n', '{"Transaction_ID": "a"}']
+JUNK_PAYLOADS += ['{"transaction_id": "a"}]', '{"transaction_id": "a"},{}', '{"amt": tru, "a": 1}']
 WRONG_TYPES = [None, "12", "NaN", 12, 2.5, 2**40, True, [1], {"a": {"b": 1}}]
 LOG_MESSAGES = [
     "[Producer] Sent [FRAUD] transaction {id} — $12.50",
@@ -196,7 +199,7 @@ class Maker:
         ]
 
     def external(self) -> dict:
-        numbers = ("transaction_amount", "latitude", "longitude", "merch_lat", "merch_long", "class")
+        numbers = "transaction_amount latitude longitude merch_lat merch_long class".split()
         return {name: self.pick([*NUMBER_TEXTS, None]) for name in numbers} | {
             "txn_ref": self.transaction(),
             "date": "2024-01-01",
@@ -271,5 +274,6 @@ def write_tables(folder: Path, tables: dict[str, list[dict]], parts: int = 3) ->
     """Store each table as a folder of several files."""
     for name, rows in tables.items():
         for part in range(parts):
-            write_rows(folder / f"{name}.parquet" / f"{part}.parquet", rows[part::parts], LAYOUTS[name])
+            path = folder / f"{name}.parquet" / f"{part}.parquet"
+            write_rows(path, rows[part::parts], LAYOUTS[name])
     return str(folder)

@@ -4,7 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward
+from tests import awkward, learnable
+
+# Tests run many short jobs, for which the JVM's optimising compiler never pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -42,6 +46,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    return awkward.write_tables(tmp_path_factory.mktemp("learnable"), learnable.tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     tables = dict.fromkeys(awkward.LAYOUTS, [])

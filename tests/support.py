@@ -1,6 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -33,6 +36,30 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def column(rows: list[dict], name: str) -> list:
+    return [row[name] for row in rows]
+
+
+def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -97,6 +124,13 @@ def average_precision(scores: list[float], labels: list[int]) -> float:
     return sum(precisions) / len(precisions) if precisions else 0.0
 
 
+def confusion(predictions: list[int], labels: list[int]) -> dict[str, int]:
+    """The confusion matrix, row by row."""
+    pairs = list(zip(predictions, labels))
+    cases = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
+    return {name: pairs.count(case) for name, case in cases.items()}
+
+
 def is_quantile(value, values: list, level: float, slack: float) -> bool:
     """Whether a value is one of the values and has about ``level`` of them below it."""
     below = sum(other < value for other in values) / len(values)
