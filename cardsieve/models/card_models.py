@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.verdicts import EVEN_ODDS, MODELS, Thresholds
 from cardsieve.models.early_stopping import EarlyStopping, Round
 from cardsieve.models.encoding import Encoding, fit_card_encoding
-from cardsieve.models.learners import (
-    Boosting,
-    Forest,
-    Linear,
-    TrainingSet,
-    TreeModel,
-    with_probability,
-)
+from cardsieve.models.learners import Boosting, Forest, Linear, TrainingSet, with_probability
 from cardsieve.operators.balance import labelled
 from cardsieve.operators.features import (
     CARD_CATEGORICAL,
@@ -28,7 +21,7 @@ from cardsieve.operators.features import (
     CARD_NUMERIC,
     with_card_features,
 )
-from cardsieve.operators.frames import computed_once
+from cardsieve.operators.frames import fenced
 from cardsieve.operators.sampling import split_by_transaction
 from cardsieve.operators.thresholds import calibrated_thresholds
 from cardsieve.session import checkpointed, side_by_side
@@ -135,8 +128,7 @@ class CardModels:
 
     def score_features(self, rows: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
         """Add ``<model>_score`` to rows that have their features already."""
-        if any(isinstance(self.models[name], TreeModel) for name in models):
-            rows = computed_once(rows, "_vector", self.encoding.vector(scaled=False))
+        rows = fenced(rows.withColumn("_vector", self.encoding.vector(scaled=False)))
         for name in models:
             model = self.models[name]
             if isinstance(model, LinearRegressionModel):

@@ -20,7 +20,7 @@ from cardsieve.errors import UnusableInputError
 from cardsieve.functions import moments
 from cardsieve.operators import features
 from cardsieve.operators.categories import value_counts
-from cardsieve.operators.frames import computed_once, constant, frame_of
+from cardsieve.operators.frames import constant, fenced, frame_of
 from cardsieve.schemas import INT, LONG, NUMBER, TEXT, layout
 from cardsieve.session import side_by_side
 from cardsieve.sources import files
@@ -128,7 +128,7 @@ class Encoding:
 
     def with_arrays(self, rows: DataFrame) -> DataFrame:
         """Add the raw list as ``features`` and the scaled one as ``scaled_features``."""
-        rows = computed_once(rows, "features", self.array(scaled=False))
+        rows = fenced(rows.withColumn("features", self.array(scaled=False)))
         return rows.withColumn("scaled_features", self.array(scaled=True))
 
     def vector(self, scaled: bool) -> Column:

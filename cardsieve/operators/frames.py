@@ -34,12 +34,20 @@ def computed_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that later filters read instead of computing it again.
 
     Spark copies a plain column's expression into every filter that it pushes down. No filter
-    passes a generator, which here yields exactly one row per row. A generator also starts a new
-    method in the generated code, and the JVM compiles only methods below 8,000 bytes.
+    passes a generator, which here yields exactly one row per row.
     """
     return frame.withColumn(name, F.explode(F.array(costly)))
 
 
+def fenced(frame: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow in a generated method of their own.
+
+    Spark fuses a run of projections into one Java method, and the JVM only interprets a method
+    beyond 8,000 bytes, ten times slower or worse. A one-row generator ends the method.
+    """
+    return computed_once(frame, "_fence", F.lit(True)).drop("_fence")
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a join side for broadcast if it is small; a larger one is shuffled as usual."""
     return F.broadcast(frame) if frame.limit(max_rows + 1).count() <= max_rows else frame
