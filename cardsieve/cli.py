@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.errors import JobError
@@ -19,7 +19,7 @@ from cardsieve.jobs import card_models, end_to_end, ingest, ledger, payment_mode
 from cardsieve.models.card_models import saved_thresholds
 from cardsieve.plans.registry import named_queries
 from cardsieve.session import build_session
-from cardsieve.sinks.tables import overwrite_table
+from cardsieve.sinks.tables import create_table
 from cardsieve.sources.tables import LineSource
 from cardsieve.streaming import merging, monitors, replay, resends, routing, scoring
 from cardsieve.streaming.running import Schedule
@@ -27,16 +27,13 @@ from cardsieve.streaming.running import Schedule
 STREAM_FAILED, BAD_INPUT = 1, 2
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
-    """Run a named query over a folder of tables; show its first rows, or store all of them."""
+def run_query(spark: SparkSession, name: str, folder: str, output: str | None = None) -> DataFrame:
+    """Run a named query over a folder of tables; with ``output``, store its rows there."""
     queries = named_queries()
     if name not in queries:
         raise JobError(f"No query is named {name!r}. There are: {', '.join(sorted(queries))}")
-    result = queries[name](spark, data_dir)
-    if output:
-        overwrite_table(result, output)
-    else:
-        result.show(truncate=60)
+    result = queries[name](spark, folder)
+    return create_table(result, output) if output else result
 
 
 JOBS: dict[str, Callable] = {
@@ -146,6 +143,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         outcome = JOBS[name](spark, **given)
         if isinstance(outcome, StreamingQuery):
             outcome.awaitTermination()
+        elif isinstance(outcome, DataFrame):
+            outcome.show(truncate=60)
     except JobError as error:
         print(f"cardsieve {name}: {error}", file=sys.stderr)
         return BAD_INPUT

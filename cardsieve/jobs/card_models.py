@@ -21,7 +21,7 @@ from cardsieve.operators.monitoring import SCORES
 from cardsieve.operators.thresholds import CALIBRATED_MODELS, GRID
 from cardsieve.schemas import INT, LONG, NUMBER, TEXT, layout
 from cardsieve.session import work_folder
-from cardsieve.sinks.tables import overwrite_table
+from cardsieve.sinks.tables import create_table, overwrite_table
 from cardsieve.sources.tables import read_cards
 
 log = logging.getLogger(__name__)
@@ -59,13 +59,13 @@ def _score_one_by_one(models: CardModels, cards: DataFrame) -> tuple[DataFrame,
     """
     folder = work_folder(cards.sparkSession, "scoring")
     features = with_card_features(cards).select(F.col(LABEL).alias("label"), *CARD_FEATURES)
-    features = overwrite_table(features, f"{folder}/features")
+    features = create_table(features, f"{folder}/features")
     parts, seconds = [], {}
     for model in MODELS:
         scores = models.score_features(features, [model]).select(
             F.lit(model).alias("model"), F.col(f"{model}_score").alias("score"), "label"
         )
-        stored, seconds[model] = timed(partial(overwrite_table, scores, f"{folder}/{model}"))
+        stored, seconds[model] = timed(partial(create_table, scores, f"{folder}/{model}"))
         parts.append(stored)
     return reduce(DataFrame.union, parts), seconds
 
@@ -110,12 +110,12 @@ def measure_latency(spark: SparkSession, cards: str, model_folder: str) -> DataF
 
 
 def backfill(spark: SparkSession, cards: str, model_folder: str, output: str) -> DataFrame:
-    """Replace a table with the saved models' scores and predictions for stored cards."""
+    """Write a new table of the saved models' scores and predictions for stored cards."""
     models = CardModels.load(spark, model_folder)
     predictions = verdicts.predictions(models.thresholds)
     scored = models.score(read_cards(spark, cards)).withColumns(predictions)
     columns = ("row_id", "trans_num", LABEL, *SCORES, *predictions)
-    return overwrite_table(scored.select(*columns), output)
+    return create_table(scored.select(*columns), output)
 
 
 def fit_encoding(spark: SparkSession, cards: str, model_folder: str) -> Encoding:

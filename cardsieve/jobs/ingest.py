@@ -13,7 +13,7 @@ from cardsieve.functions.numbers import finite
 from cardsieve.functions.times import iso_time
 from cardsieve.operators import cleaning, messages
 from cardsieve.session import side_by_side
-from cardsieve.sinks.tables import append_table, overwrite_table
+from cardsieve.sinks.tables import append_table, create_table, overwrite_table
 from cardsieve.sources import tables
 from cardsieve.sources.topics import topic_at
 
@@ -73,7 +73,7 @@ def quarantine_payments(spark: SparkSession, topic: str, quarantine: str) -> Dat
     """Store the messages that break the payment schema, and return every message's verdict."""
     envelopes = topic_at(topic).read(spark)
     invalid = messages.validate_payments(envelopes).where(~F.col("is_valid"))
-    stored = overwrite_table(invalid.select(*schemas.ENVELOPE.names, "problems"), quarantine)
+    stored = create_table(invalid.select(*schemas.ENVELOPE.names, "problems"), quarantine)
     log.info("Quarantined %d payment messages in %s", stored.count(), quarantine)
     # The verdicts follow from the quarantine, so no payload is parsed a second time.
     problems = stored.select("message_id", "problems")

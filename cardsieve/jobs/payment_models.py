@@ -16,7 +16,7 @@ from cardsieve.operators.frames import records
 from cardsieve.operators.ordering import top_rows
 from cardsieve.schemas import PAYMENT
 from cardsieve.session import side_by_side, work_folder
-from cardsieve.sinks.tables import overwrite_table
+from cardsieve.sinks.tables import create_table
 from cardsieve.sources import files, tables
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def _publish(
     scores = model.score(test).select("label", "score", "prediction")
 
     def measure() -> dict:
-        stored = overwrite_table(scores, work_folder(spark, "test-scores"))
+        stored = create_table(scores, work_folder(spark, "test-scores"))
         return evaluation.scorer_metrics(stored, "label", "score", "prediction")
 
     metrics, _ = side_by_side(spark, measure, lambda: model.save(spark, folder))
@@ -165,7 +165,7 @@ def score_foreign_table(
             "predicted_fraud",
         )
     )
-    stored, seconds = timed(lambda: overwrite_table(scored, output))
+    stored, seconds = timed(lambda: create_table(scored, output))
     flags, labels, preview = side_by_side(
         spark,
         lambda: Balance.of(stored, "predicted_fraud"),

@@ -1,9 +1,10 @@
-"""Parquet tables that are replaced, appended to, or filled batch by batch."""
+"""Parquet tables that are created, replaced, appended to, or filled batch by batch."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from cardsieve.errors import JobError
 from cardsieve.sources import files
 
 COMMIT_MARKER = "_SUCCESS"
@@ -14,10 +15,21 @@ def _writer(frame: DataFrame, mode: str) -> DataFrameWriter:
     return frame.write.mode(mode).option(marker, True)
 
 
+def _stored(frame: DataFrame, path: str, mode: str) -> DataFrame:
+    _writer(frame, mode).parquet(path, compression="snappy")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def create_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Snappy Parquet table where nothing lies yet, and return its rows as stored."""
+    if files.exists(frame.sparkSession, path):
+        raise JobError(f"{path} exists already; name a new location.")
+    return _stored(frame, path, "errorifexists")
+
+
 def overwrite_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace a Snappy Parquet table, and return its rows as they are now stored."""
-    _writer(frame, "overwrite").parquet(path, compression="snappy")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _stored(frame, path, "overwrite")
 
 
 def append_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
@@ -69,11 +70,14 @@ def read_table(
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table that a stream fills: empty, not missing, until the first batch is written."""
-    if files.is_file(spark, path) or (
-        files.exists(spark, path) and spark.read.schema(schema).parquet(path).inputFiles()
-    ):
-        return read_table(spark, path, schema)
-    return frame_of(spark, [], schema)
+    if not files.exists(spark, path):
+        return frame_of(spark, [], schema)
+    try:
+        return conform(spark.read.parquet(path), schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return frame_of(spark, [], schema)
 
 
 def read_cards(spark: SparkSession, path: str, what: str = "The card table") -> DataFrame:

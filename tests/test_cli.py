@@ -39,9 +39,11 @@ def test_a_stream_is_drained_with_its_own_checkpoint(spark, awkward_dir, tmp_pat
     assert (tmp_path / "checkpoint" / "commits" / "2").exists()
 
 
-def test_a_named_query_is_stored(spark, awkward_dir, tmp_path):
-    assert cli.main(["query", "bucket_index", awkward_dir, "--output", str(tmp_path)]) == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path)), stated_rows(awkward_dir, "bucket_index"))
+def test_a_named_query_is_stored_but_replaces_nothing(spark, awkward_dir, tmp_path):
+    table = f"{tmp_path}/table"
+    assert cli.main(["query", "bucket_index", awkward_dir, "--output", table]) == 0
+    assert cli.main(["query", "split_stable", awkward_dir, "--output", table]) == cli.BAD_INPUT
+    assert_same_rows(spark.read.parquet(table), stated_rows(awkward_dir, "bucket_index"))
 
 
 def test_bad_input_is_explained(tmp_path, capsys):

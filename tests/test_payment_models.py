@@ -102,7 +102,7 @@ def test_training_refuses_payments_without_fraud(spark, tmp_path, train):
 
 def test_a_labelled_foreign_table_is_scored_and_judged(spark, catalog, folder, boosted, tmp_path):
     table = catalog.path("external_txns")
-    scored, report = payment_models.score_foreign_table(spark, table, folder, str(tmp_path))
+    scored, report = payment_models.score_foreign_table(spark, table, folder, f"{tmp_path}/out")
     rows = rows_of(scored)
     flagged = sorted(row["row_id"] for row in rows if row["risk_score"] > 0.5)
     assert (report["rows"], report["flagged_rows"]) == (catalog.external().count(), len(flagged))

@@ -119,14 +119,15 @@ def test_a_late_load_adds_to_old_dates_and_touches_no_file(spark, awkward_dir, t
 
 
 def test_the_quarantine_holds_invalid_messages_unchanged(spark, awkward_dir, tmp_path):
-    ingest.quarantine_payments(spark, f"{awkward_dir}/payment_messages.parquet", str(tmp_path))
+    quarantine = f"{tmp_path}/quarantine"
+    ingest.quarantine_payments(spark, f"{awkward_dir}/payment_messages.parquet", quarantine)
     sent = {row["message_id"]: row for row in stored_rows(awkward_dir, "payment_messages")}
     expected = [
         sent[verdict["message_id"]] | {"problems": verdict["problems"]}
         for verdict in stated_rows(awkward_dir, "validate_payment_messages")
         if not verdict["is_valid"]
     ]
-    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert_same_rows(spark.read.parquet(quarantine), expected)
 
 
 def test_a_half_written_batch_is_replaced_and_a_complete_one_is_kept(spark, tmp_path):
@@ -169,7 +170,9 @@ def test_the_dashboard_document_holds_figures_and_lists(spark, awkward_dir, tmp_
     assert_same_rows(content["live_predictions"], stated_rows(awkward_dir, "live_prediction_feed"))
 
 
-def test_the_dashboard_shows_zeros_before_anything_has_run(spark, tmp_path):
+@pytest.mark.parametrize("present", ["other", "scores/_checkpoint", "scores/batch_id=0/_temporary"])
+def test_the_dashboard_shows_zeros_before_anything_is_scored(spark, tmp_path, present):
+    (tmp_path / present).mkdir(parents=True)
     log = {"producer": f"{tmp_path}/log"}
     reports.refresh_dashboard(spark, log, f"{tmp_path}/scores", f"{tmp_path}/now.json")
     content = json.loads((tmp_path / "now.json").read_text())
