@@ -39,6 +39,8 @@ def run_query(spark: SparkSession, name: str, folder: str, output: str | None =
 JOBS: dict[str, Callable] = {
     "run-all": end_to_end.run,
     "ingest": ingest.ingest_cards,
+    "audit": ingest.audit_cards,
+    "ingest-logs": ingest.ingest_logs,
     "append-payments": ingest.append_payments,
     "quarantine-payments": ingest.quarantine_payments,
     "ledger-features": ledger.build_features,

@@ -55,16 +55,14 @@ def mark_strings(payload: Column) -> Column:
     return F.regexp_replace(payload, _STRING_TOKEN, '"s$1"')
 
 
-def field_types(marked: Column) -> Column:
-    """The fields of a marked object, read as a map of texts, as (field_name, json_type)."""
-
-    def describe(field: Column) -> Column:
-        json_type = F.when(field["value"].isNull(), "null")
-        for start, name in _TYPE_BY_START.items():
-            json_type = json_type.when(field["value"].startswith(start), name)
-        return F.struct(
-            F.substr(field["key"], F.lit(2)).alias("field_name"),
-            json_type.otherwise("number").alias("json_type"),
-        )
-
-    return F.transform(F.map_entries(marked), describe)
+def unmarked(text: Column) -> Column:
+    """A marked string as it was sent."""
+    return F.substr(text, F.lit(2))
+
+
+def json_type(marked: Column) -> Column:
+    """The JSON type of a marked value that was read as text. Its first character is enough."""
+    name = F.when(marked.isNull(), "null")
+    for start, kind in _TYPE_BY_START.items():
+        name = name.when(marked.startswith(start), kind)
+    return name.otherwise("number")

@@ -23,7 +23,7 @@ RULE_CATEGORIES = ("electronics", "travel")
 
 def is_night(hour: Column) -> Column:
     """Whether an hour of the day lies in the night; null without an hour."""
-    return ~hour.between(NIGHT_UNTIL + 1, NIGHT_FROM - 1)
+    return (hour >= NIGHT_FROM) | (hour <= NIGHT_UNTIL)
 
 
 def is_weekend(time: Column) -> Column:

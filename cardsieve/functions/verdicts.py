@@ -30,6 +30,7 @@ class Thresholds:
     xgb: float = EVEN_ODDS
 
     def of(self, model: str) -> float:
+        """The threshold of a model by its name."""
         return getattr(self, model)
 
 

@@ -138,7 +138,8 @@ def train_linear(
 ) -> DataFrame:
     """Fit and save the linear baseline alone, and return its weight for every slot."""
     encoding = fit_encoding(spark, cards, model_folder)
-    training = TrainingSet.of(with_card_features(read_cards(spark, cards)), LABEL, CARD_FEATURES)
+    rows = with_card_features(read_cards(spark, cards))
+    training = TrainingSet.as_stored(rows, LABEL, CARD_FEATURES)
     model = linear.fit(training, encoding.vector(scaled=True))
     model.write().overwrite().save(f"{model_folder}/lr")
     weights = zip(encoding.slot_rows(), model.coefficients.toArray().tolist())

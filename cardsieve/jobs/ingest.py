@@ -1,4 +1,4 @@
-"""Loading delivered card files and payments into stored tables."""
+"""Loading delivered card files, payments and logs into stored tables."""
 
 import logging
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardsieve import schemas
 from cardsieve.functions.numbers import finite
 from cardsieve.functions.times import iso_time
-from cardsieve.operators import cleaning, messages
+from cardsieve.operators import cleaning, logs, messages
 from cardsieve.session import side_by_side
 from cardsieve.sinks.tables import append_table, create_table, overwrite_table
 from cardsieve.sources import tables
@@ -45,6 +45,16 @@ def ingest_cards(
     return dict(zip(datasets, side_by_side(spark, *(partial(store, name) for name in datasets))))
 
 
+def audit_cards(spark: SparkSession, source: tables.LineSource, output: str) -> DataFrame:
+    """Write a new table of what ingestion does with the records of each delivered file."""
+    return create_table(cleaning.audit_files(tables.read_card_lines(spark, source)), output)
+
+
+def ingest_logs(spark: SparkSession, log_source: tables.LineSource, output: str) -> DataFrame:
+    """Write a new table of parsed log lines, with the details of each sent transaction."""
+    return create_table(logs.parse_lines(tables.read_log_lines(spark, log_source)), output)
+
+
 def append_payments(spark: SparkSession, source: str, base: str, table: str) -> str:
     """Add a load of payments to the table ``base/table``, partitioned by their UTC date."""
     payments = tables.read_table(spark, source, schemas.PAYMENT, "The payment load")

@@ -45,7 +45,7 @@ def _check(stored: DataFrame) -> None:
     all_coded, scaling = side_by_side(
         stored.sparkSession,
         stored.where(F.col("type").isNull()).isEmpty,
-        lambda: records(ledger.scaling_check(stored)),
+        lambda: records(ledger.scaled_moments(stored)),
     )
     if not all_coded:
         raise UnusableInputError("A kept ledger type has no code.")

@@ -39,6 +39,8 @@ _MODEL_CLASSES = {
 
 @dataclass(frozen=True)
 class CardSettings:
+    """How the three models are trained."""
+
     linear: Linear = Linear()
     forest: Forest = Forest(row_share=0.8)
     boosting: Boosting = Boosting(trees=300)
@@ -55,6 +57,7 @@ class CardData:
 
     @classmethod
     def of(cls, cards: DataFrame) -> "CardData":
+        """Split stored cards and derive the features of both sides."""
         rows, held_out = with_card_features(split_cards(cards)), F.col("split") == "validation"
         validation = rows.where(held_out).select(F.col(LABEL).alias("label"), *CARD_FEATURES)
         training, validation = side_by_side(
@@ -65,6 +68,7 @@ class CardData:
         return cls(training, validation, fit_card_encoding(training.rows))
 
     def boost(self, settings: CardSettings) -> tuple[GBTClassificationModel, list[Round]]:
+        """The boosted model of the best validation round, and its learning curve."""
         vector = self.encoding.vector(scaled=False)
         return settings.stopping.fit(settings.boosting, self.training, self.validation, vector)
 
@@ -147,6 +151,7 @@ class CardModels:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, need_metadata: bool = True) -> "CardModels":
+        """The models saved in a folder. Live scoring may go without their metadata."""
         has_metadata = need_metadata or files.exists(spark, f"{folder}/{METADATA_FILE}")
         metadata = _metadata(spark, folder) if has_metadata else {}
         encoding = Encoding.load(spark, folder)

@@ -5,6 +5,7 @@ So trees are grown up to a horizon, every prefix of them is measured on the vali
 only if the curve still rises is a longer model grown. The result is cut at its best round.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ from cardsieve.operators.frames import constant
 
 
 class Round(NamedTuple):
+    """A point of the learning curve, with the best round up to it."""
+
     round_no: int
     validation_pr_auc: float
     best_round: int
@@ -28,14 +31,22 @@ class Round(NamedTuple):
 
 @dataclass(frozen=True)
 class EarlyStopping:
-    """Stop ``patience`` rounds after the best one.
-
-    Short ``horizons`` are tried before the full number of trees. They save most of the work when
-    the curve peaks early, and are wasted when it does not: leave them out for such data.
-    """
+    """Stop ``patience`` rounds after the best one."""
 
     patience: int = 20
-    horizons: tuple[int, ...] = (64, 128)
+    first_horizon: int | None = None
+
+    def horizons(self, frauds: int, most: int) -> list[int]:
+        """How many trees each attempt grows.
+
+        Few frauds give a noisy curve that peaks early, so a short attempt saves most of the
+        work. With many it would be wasted, and large data goes straight to the full number.
+        """
+        trees, attempts = self.first_horizon or self.patience + 1 + math.isqrt(frauds), []
+        while 2 * trees <= most:
+            attempts.append(trees)
+            trees *= 2
+        return [*attempts, most]
 
     def fit(
         self, boosting: Boosting, training: TrainingSet, validation: DataFrame, vector: Column
@@ -43,7 +54,7 @@ class EarlyStopping:
         """The model of the best round, and the learning curve. ``validation`` needs a label."""
         examples = validation.select(vector.alias("features"), "label")
         fraud_weight = training.balance.pos_weight
-        for trees in [*(h for h in self.horizons if h < boosting.trees), boosting.trees]:
+        for trees in self.horizons(training.balance.fraud_rows, boosting.trees):
             model = replace(boosting, trees=trees).fit(training, vector, fraud_weight)
             curve = self.learning_curve(staged_pr_areas(model, examples))
             if self._exhausted(curve[-1]):

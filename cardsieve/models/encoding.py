@@ -20,7 +20,7 @@ from cardsieve.errors import UnusableInputError
 from cardsieve.functions import moments
 from cardsieve.operators import features
 from cardsieve.operators.categories import value_counts
-from cardsieve.operators.frames import constant, fenced, frame_of
+from cardsieve.operators.frames import constant, feature_values, fenced, frame_of, named
 from cardsieve.schemas import INT, LONG, NUMBER, TEXT, layout
 from cardsieve.session import side_by_side
 from cardsieve.sources import files
@@ -46,6 +46,7 @@ class Slot:
     unit: float = 1.0
 
     def scale(self, value):
+        """The scaled form of a number, or of a column of numbers."""
         return (value - self.centre) * (1 / self.unit) if self.unit else 0.0
 
 
@@ -102,6 +103,7 @@ class Block:
         return [*values, *[None] * (len(self.slots) - len(values))]
 
     def rescaled(self, centred: bool, unit=lambda slot: slot.deviation) -> "Block":
+        """This block with each slot divided by its ``unit``, after centring it if asked."""
         slots = [replace(s, centre=s.mean if centred else 0.0, unit=unit(s)) for s in self.slots]
         return replace(self, slots=slots)
 
@@ -155,13 +157,16 @@ class Encoding:
         return [feature if value is None else f"{feature}_{value}" for feature, value in parts]
 
     def describe(self, spark: SparkSession) -> DataFrame:
+        """The slots as a table."""
         return frame_of(spark, self.slot_rows(), SLOT_LAYOUT)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the encoding in a model folder."""
         files.write_document(spark, f"{folder}/encoding.json", asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encoding":
+        """The encoding saved in a model folder."""
         files.require(spark, f"{folder}/encoding.json", "The fitted encoding")
         blocks = files.read_document(spark, f"{folder}/encoding.json")["blocks"]
         return cls([Block(**{**b, "slots": [Slot(**s) for s in b["slots"]]}) for b in blocks])
@@ -171,18 +176,22 @@ class _Profile:
     """What a training table's features look like, and the blocks that can be made of that."""
 
     def __init__(self, table: DataFrame, numeric: Sequence[str], categorical: Sequence[str]):
-        figures = (
-            F.struct(F.count(n), moments.mean(n), moments.population_deviation(n)).alias(n)
-            for n in numeric
-        )
-        self.moments, counts = side_by_side(
+        value = F.col("feature_value")
+        figures = {
+            "rows": F.count("*"),
+            "present": F.count(value),
+            "mean": moments.mean(value),
+            "deviation": moments.population_deviation(value),
+        }
+        numbers, counts = side_by_side(
             table.sparkSession,
-            table.agg(F.count("*").alias("rows"), *figures).first,
+            feature_values(table, numeric).groupBy("feature").agg(*named(figures)).collect,
             value_counts(table, categorical).limit(MAX_VALUES + 1).collect,
         )
         if len(counts) > MAX_VALUES:
             raise UnusableInputError(f"{categorical} have over {MAX_VALUES} values between them.")
-        self.rows = self.moments["rows"]
+        self.rows = numbers[0].rows if numbers else 0
+        self.numbers = {row.feature: row for row in numbers if row.present}
         self.counts: dict[str, dict[str, int]] = defaultdict(dict)
         for feature, value, rows in counts:
             self.counts[feature][value] = rows
@@ -193,9 +202,11 @@ class _Profile:
         return Slot(*(x if math.isfinite(x) else 0.0 for x in (mean, deviation)), missing_rows)
 
     def number(self, feature: str) -> Block:
-        present, mean, deviation = self.moments[feature]
-        squares = present * deviation * deviation if present else 0.0
-        slot = self._slot(mean or 0.0, squares, self.rows - present)
+        if found := self.numbers.get(feature):
+            squares = found.present * found.deviation * found.deviation
+            slot = self._slot(found.mean, squares, self.rows - found.present)
+        else:
+            slot = self._slot(0.0, 0.0, missing_rows=self.rows)
         return Block(feature, "number", [], [slot])
 
     def one_hot(self, feature: str, by_frequency: bool, spare_slot: bool = False) -> Block:

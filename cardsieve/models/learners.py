@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.errors import UnusableInputError
-from cardsieve.operators.balance import Balance, class_weight
+from cardsieve.operators.balance import Balance, class_weight, labelled
+from cardsieve.operators.frames import fenced
 from cardsieve.operators.sampling import SEED
 from cardsieve.session import checkpointed
 
@@ -31,31 +32,38 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature rows, evenly spread, in a fixed order and safe from lost executors."""
+    """Labelled rows with only their features, so that nothing else can leak into a model."""
 
     rows: DataFrame
     balance: Balance
 
+    @classmethod
+    def as_stored(cls, table: DataFrame, label: str, features: tuple[str, ...]) -> "TrainingSet":
+        """The rows where they lie: enough for least squares, which only sums over them."""
+        balance = Balance.of(table, label)
+        if balance.labelled_rows == 0:
+            raise UnusableInputError("Cannot train: no row is labelled 0 or 1.")
+        rows = labelled(table, label).select(F.col(label).alias("label"), *features)
+        return cls(fenced(rows), balance)
+
     @classmethod
     def of(cls, table: DataFrame, label: str, features: tuple[str, ...]) -> "TrainingSet":
-        """Keep only the label and the features, so that nothing else can leak into a model.
+        """The rows evenly spread, in a fixed order and safe from lost executors.
 
         MLlib draws each tree's rows by their position, so the order is part of the model. The
         checkpoint fixes it, and spares the learners' repeated passes from deriving features.
         """
-        balance = Balance.of(table, label)
-        count = balance.labelled_rows
-        if count == 0:
-            raise UnusableInputError("Cannot train: no row is labelled 0 or 1.")
+        stored = cls.as_stored(table, label, features)
+        rows, count = stored.rows, stored.balance.labelled_rows
         cores = table.sparkSession.sparkContext.defaultParallelism
         tasks = max(
             min(math.ceil(count / MIN_ROWS_PER_TASK), cores), math.ceil(count / MAX_ROWS_PER_TASK)
         )
-        rows = table.where(F.col(label).isin(0, 1)).select(F.col(label).alias("label"), *features)
         spread = rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
-        return cls(checkpointed(spread), balance)
+        return cls(checkpointed(spread), stored.balance)
 
     def examples(self, vector: Column, fraud_weight: float, legit_weight: float = 1.0) -> DataFrame:
+        """The columns ``features``, ``label`` and ``weight`` that MLlib reads."""
         return self.rows.select(
             vector.alias("features"),
             F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),

@@ -18,12 +18,15 @@ _MODEL_CLASSES = {"forest": RandomForestClassificationModel, "boosted": GBTClass
 
 @dataclass(frozen=True)
 class PaymentModel:
+    """An encoding and the 'forest' or 'boosted' trees that read it."""
+
     kind: str
     encoding: Encoding
     trees: TreeModel
 
     @classmethod
     def fit_forest(cls, training: TrainingSet, forest: Forest) -> "PaymentModel":
+        """Fit the encoding and a class-weighted forest."""
         encoding = fit_forest_encoding(training.rows)
         return cls("forest", encoding, forest.fit(training, encoding.vector(scaled=True)))
 
@@ -31,6 +34,7 @@ class PaymentModel:
     def fit_boosted(
         cls, training: TrainingSet, boosting: Boosting, fraud_weight: float
     ) -> "PaymentModel":
+        """Fit the encoding and boosted trees in which a fraud counts ``fraud_weight`` times."""
         encoding = fit_boosted_encoding(training.rows)
         trees = boosting.fit(training, encoding.vector(scaled=True), fraud_weight)
         return cls("boosted", encoding, trees)
@@ -54,6 +58,7 @@ class PaymentModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PaymentModel":
+        """The model saved in a folder."""
         files.require(spark, f"{folder}/{MODEL_FILE}", "A trained payment model")
         kind = files.read_document(spark, f"{folder}/{MODEL_FILE}")["kind"]
         return cls(kind, Encoding.load(spark, folder), _MODEL_CLASSES[kind].load(f"{folder}/trees"))

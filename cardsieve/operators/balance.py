@@ -71,6 +71,7 @@ class Balance:
 
     @classmethod
     def of(cls, frame: DataFrame, label: str) -> "Balance":
+        """Count a table's classes, in one scan of the label."""
         return cls(**class_balance(frame, label).first().asDict())
 
     @property

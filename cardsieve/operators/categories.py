@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.frames import broadcast_if_small, frame_of, stacked
+from cardsieve.operators.frames import broadcast_if_small, feature_values, frame_of
 from cardsieve.operators.ordering import with_range_band, with_running_totals
 from cardsieve.schemas import CATEGORY_MAP
 
@@ -82,12 +82,6 @@ def grouping_differences(frame: DataFrame, category: str, category_map: DataFram
     )
 
 
-def feature_values(frame: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
-    """One row of (feature, feature_value) for each of some text columns of each row."""
-    pairs = ({"feature": F.lit(name), "feature_value": F.col(name)} for name in features)
-    return frame.select(stacked(pairs), *keep)
-
-
 def value_counts(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """How many rows have each value of each feature, in one pass."""
     values = feature_values(frame, features)

@@ -30,6 +30,15 @@ def stacked(rows: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))
 
 
+def feature_values(frame: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
+    """One row of (feature, feature_value) for each of some columns of each row.
+
+    Grouping these by feature is faster than aggregating the columns side by side: Spark
+    generates no code for an aggregate of more than 100 values.
+    """
+    return frame.unpivot(list(keep), list(features), "feature", "feature_value")
+
+
 def computed_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that later filters read instead of computing it again.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import moments
 from cardsieve.functions.numbers import finite
 from cardsieve.operators.balance import labelled
-from cardsieve.operators.frames import named
+from cardsieve.operators.frames import feature_values, named
 
 LABEL = "isfraud"
 
@@ -44,26 +44,22 @@ def balance_features(ledger: DataFrame) -> DataFrame:
     )
 
 
+def scaled_moments(features: DataFrame) -> DataFrame:
+    """The mean and population deviation of each ``SCALED`` column: 0 and 1 after scaling."""
+    value = F.col("feature_value")
+    figures = {"mean": moments.mean(value), "deviation": moments.population_deviation(value)}
+    return feature_values(features, SCALED).groupBy("feature").agg(*named(figures))
+
+
 def standardised(features: DataFrame) -> DataFrame:
     """Turn the ``SCALED`` columns into z-scores over all rows; a constant column becomes 0."""
-    fitted = features.agg(
-        *(F.array(moments.mean(n), moments.population_deviation(n)).alias(n) for n in SCALED)
-    ).first()
+    fitted = {row.feature: row[1:] for row in scaled_moments(features).dropna().collect()}
 
     def z_score(name: str) -> Column:
         mean, deviation = fitted[name]
-        return (F.col(name) - (mean or 0.0)) / (deviation or 1.0)
-
-    return features.withColumns({name: z_score(name) for name in SCALED})
+        return (F.col(name) - mean) / (deviation or 1.0)
 
-
-def scaling_check(features: DataFrame) -> DataFrame:
-    """Each scaled column's mean and population deviation, which should be 0 and 1."""
-    return (
-        features.unpivot([], list(SCALED), "feature", "value")
-        .groupBy("feature")
-        .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
-    )
+    return features.withColumns({name: z_score(name) for name in fitted})
 
 
 def type_profile(ledger: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ _TAIL_SPREAD = 256
 def _stamped(message: Column) -> Column:
     stamp = F.date_format(utc_now(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     # A line break inside a field must not start a line of its own.
-    return F.concat_ws(" ", stamp, F.translate(message, "\r\n", "  ")).alias("line")
+    return F.concat_ws(" ", stamp, F.regexp_replace(message, "[\r\n]", " ")).alias("line")
 
 
 def sent_lines(messages: DataFrame, is_fraud: Column, amount: str) -> DataFrame:

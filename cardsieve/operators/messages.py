@@ -56,7 +56,7 @@ def payment_messages(
     cells: DataFrame, category_map: DataFrame, run_time: str, restamp: bool = False
 ) -> DataFrame:
     """CSV cells as nested payments. A missing time, or with ``restamp`` any, is ``run_time``."""
-    purchased = F.translate("trans_date_trans_time", " ", "T")
+    purchased = F.replace("trans_date_trans_time", F.lit(" "), F.lit("T"))
     card_user = F.when(F.col("cc_num") != "", F.concat(F.lit("user_"), "cc_num"))
     location = {
         "city": F.col("city"),
@@ -172,16 +172,18 @@ def field_drift(envelopes: DataFrame, schema: StructType = CARD_MESSAGE) -> Data
         .where(F.col("_object").isNotNull())
         .groupBy(
             F.col("received_at").cast("date").alias("received_date"),
-            payloads.field_types(F.col("_object")).alias("fields"),
+            F.map_keys("_object").alias("names"),
+            F.transform(F.map_values("_object"), lambda value: value.substr(1, 1)).alias("starts"),
         )
         .agg(F.count("*").alias("messages"))
     )
     # Of a repeated name the last counts, so the list is searched from its end.
-    names, types = F.reverse("fields.field_name"), F.reverse("fields.json_type")
+    names, starts = F.reverse(F.transform("names", payloads.unmarked)), F.reverse("starts")
     place = F.array_position(names, F.col("field_name")).cast("int")
+    sent_as = F.when(place > 0, payloads.json_type(F.get(starts, place - 1))).otherwise("absent")
     counts = (
         shapes.withColumn("field_name", F.explode(F.array_union(names, F.lit(schema.names))))
-        .withColumn("json_type", F.coalesce(F.get(types, place - 1), F.lit("absent")))
+        .withColumn("json_type", sent_as)
         .groupBy("received_date", "field_name", "json_type")
         .agg(F.sum("messages").alias("message_count"))
     )

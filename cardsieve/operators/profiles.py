@@ -7,14 +7,14 @@ from cardsieve.functions import risk
 from cardsieve.functions.moments import sample_deviation
 from cardsieve.functions.numbers import finite
 from cardsieve.operators.balance import labelled
-from cardsieve.operators.categories import DEFAULT_GROUP, feature_values, with_category_group
+from cardsieve.operators.categories import DEFAULT_GROUP, with_category_group
 from cardsieve.operators.features import (
     CARD_CATEGORICAL,
     CARD_NUMERIC,
     with_card_defaults,
     with_card_features,
 )
-from cardsieve.operators.frames import named, stacked
+from cardsieve.operators.frames import feature_values, named
 
 AMOUNT_QUANTILES = {"p25": 0.25, "p50": 0.50, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 VALUE_KEY = ["feature", "feature_value"]
@@ -116,23 +116,18 @@ def feature_drift(train: DataFrame, messages: DataFrame) -> DataFrame:
     ``shift`` is in training standard deviations. Each side is reduced to its moments before
     the two meet, and the training side to one row per feature.
     """
-
-    def moments(rows: DataFrame, group_by: list[str], **aggregates) -> DataFrame:
-        figures = {
-            name: F.struct(*named({key: of(F.col(name)) for key, of in aggregates.items()}))
-            for name in CARD_NUMERIC
-        }
-        totals = with_card_features(rows).groupBy(*group_by).agg(*named(figures))
-        per_feature = stacked({"feature": F.lit(n), "moments": F.col(n)} for n in CARD_NUMERIC)
-        return totals.select(*group_by, per_feature).select(*group_by, "feature", "moments.*")
-
-    trained = moments(train, [], train_mean=F.avg, train_deviation=sample_deviation)
-    live = moments(
-        messages.withColumn("received_date", F.col("received_at").cast("date")),
-        ["received_date"],
-        live_rows=lambda _: F.count("*"),
-        live_missing=lambda values: F.count("*") - F.count(values),
-        live_mean=F.avg,
+    value, rows = F.col("feature_value"), F.count("*")
+    trained = (
+        feature_values(with_card_features(train), CARD_NUMERIC)
+        .groupBy("feature")
+        .agg(F.avg(value).alias("train_mean"), sample_deviation(value).alias("train_deviation"))
+    )
+    dated = messages.withColumn("received_date", F.col("received_at").cast("date"))
+    figures = {"live_rows": rows, "live_missing": rows - F.count(value), "live_mean": F.avg(value)}
+    live = (
+        feature_values(with_card_features(dated), CARD_NUMERIC, "received_date")
+        .groupBy("received_date", "feature")
+        .agg(*named(figures))
     )
     shift = F.try_divide(F.col("live_mean") - F.col("train_mean"), F.col("train_deviation"))
     joined = live.join(F.broadcast(trained), "feature")

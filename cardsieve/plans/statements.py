@@ -20,4 +20,5 @@ def statement(name: str, argument: str = "") -> str:
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL states a query's result; it cannot for models, draws and estimates."""
     return any(_FOLDER.glob(f"*/{name}.sql"))

@@ -85,9 +85,11 @@ class LatestValues(KeyedTable):
 
     @classmethod
     def keyed_by(cls, spark: SparkSession, path: str, *keys: str) -> "LatestValues":
+        """The table at a path, with these key columns."""
         return cls(spark, path, lambda rows: one_per_key(rows, keys, F.max_by, F.col(UPDATED_IN)))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch, which the aggregate has reduced to one row per key already."""
         dated = rows.withColumn(UPDATED_IN, F.lit(batch_id).cast("bigint"))
         return self._store_changes(dated, batch_id)
 

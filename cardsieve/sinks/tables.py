@@ -44,6 +44,7 @@ def append_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def batch_folder(path: str, batch_id: int) -> str:
+    """Where a micro-batch lies. Readers see the folder's number as the column batch_id."""
     return f"{path}/batch_id={batch_id}"
 
 

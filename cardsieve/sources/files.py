@@ -38,11 +38,13 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
     store, location = _locate(spark, path)
     return store.isFile(location)
 
 
 def bytes_under(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
     store, location = _locate(spark, path)
     return store.getContentSummary(location).getLength()
 

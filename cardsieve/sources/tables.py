@@ -165,6 +165,7 @@ def stream_table(
 def stream_card_lines(
     spark: SparkSession, source: LineSource, files_per_batch: int | None = None
 ) -> lines.LineStream:
+    """Delivered card lines as a stream."""
     if isinstance(source, str):
         return lines.LineStream(stream_table(spark, source, schemas.CARD_LINE, files_per_batch))
     return lines.stream_card_files(spark, source, files_per_batch)
@@ -173,6 +174,7 @@ def stream_card_lines(
 def stream_log_lines(
     spark: SparkSession, source: LineSource, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Log lines as a stream."""
     if isinstance(source, str):
         return stream_table(spark, source, schemas.LOG_LINE, files_per_batch)
     return lines.stream_log_files(spark, source, files_per_batch)

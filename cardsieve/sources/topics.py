@@ -26,15 +26,19 @@ class FolderTopic:
     path: str
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+        """Present and future messages, from the start of the topic."""
         return stream_table(spark, self.path, ENVELOPE, files_per_batch, partitioned=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The messages published so far."""
         return read_or_empty(spark, self.path, ENVELOPE)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that publishes a stream of messages."""
         return self._stamped(messages).writeStream.format("parquet").option("path", self.path)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
+        """Publish one micro-batch of messages."""
         append_batch(self._stamped(messages), self.path, batch_id)
 
     @staticmethod
@@ -65,6 +69,7 @@ class KafkaTopic:
 
     @staticmethod
     def envelopes(records: DataFrame) -> DataFrame:
+        """Kafka's records as envelopes."""
         partition = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)
         return records.select(
             (partition + F.col("offset")).alias("message_id"),
@@ -74,6 +79,7 @@ class KafkaTopic:
 
     @staticmethod
     def records(messages: DataFrame) -> DataFrame:
+        """Envelopes as Kafka's records. The id is the key, so it spreads them evenly."""
         key = F.col("message_id").cast("string")
         return messages.select(key.alias("key"), F.col("payload").alias("value"))
 

@@ -16,6 +16,7 @@ from cardsieve.streaming.running import ENDLESS, LANDING_SECONDS, Schedule
 
 
 def latest_scores_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``upsert_scores`` keeps."""
     return KeyedTable(spark, path, monitoring.latest_scores)
 
 

@@ -70,6 +70,7 @@ def tally_agreement(
 
 
 def send_rate_table(spark: SparkSession, path: str) -> LatestValues:
+    """The table that ``track_send_rate`` keeps."""
     return LatestValues.keyed_by(spark, path, "window_start")
 
 
@@ -82,6 +83,7 @@ def track_send_rate(
 
 
 def daily_quality_table(spark: SparkSession, path: str) -> LatestValues:
+    """The table that ``track_daily_quality`` keeps."""
     return LatestValues.keyed_by(spark, path, "txn_date", "model")
 
 
@@ -99,6 +101,7 @@ def track_daily_quality(
 
 
 def unseen_values_table(spark: SparkSession, path: str) -> LatestValues:
+    """The table that ``watch_unseen_values`` keeps."""
     return LatestValues.keyed_by(spark, path, *profiles.VALUE_KEY)
 
 

@@ -78,17 +78,19 @@ def pass_once_within(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         newest = F.lit(totals.before(batch_id).get("newest_arrival_us")).cast("bigint")
-        late = ~passed & (F.unix_micros(arrival) <= newest - micros)
-        with held(batch.groupBy(*PASSED.names).agg(F.max(passed).alias("passed"))) as judged:
-            counts = judged.agg(
-                F.count("*").alias("received"),
+        stale = F.unix_micros(arrival) <= newest - micros
+        with held(batch):
+            counts = batch.agg(
+                F.count_if(~passed).alias("received"),
                 F.count_if(passed).alias("passed"),
-                F.count_if(late).alias("late"),
+                (F.count_if(stale & ~passed) - F.count_if(stale & passed)).alias("late"),
                 F.greatest(F.max(F.unix_micros(arrival)), newest).alias("newest"),
             ).first()
-            for name, outcome in (("passed", passed), ("late", late)):
+            kept = batch.where(passed)
+            late = batch.where(stale).join(kept.where(stale), "message_id", "left_anti")
+            for name, rows in (("passed", kept), ("late", late)):
                 if counts[name]:
-                    append_batch(judged.where(outcome).drop("passed"), f"{output}/{name}", batch_id)
+                    append_batch(rows.select(*PASSED.names), f"{output}/{name}", batch_id)
         figures = {name: counts[name] for name in ("received", "passed", "late")}
         totals.add(batch_id, figures, newest_arrival_us=counts["newest"])
         log.info("Batch %d: %s; the others were resends", batch_id, figures)

@@ -28,6 +28,7 @@ class Schedule:
     checkpoint: str | None = None
 
     def start(self, writer: DataStreamWriter, output: str, default_seconds: int) -> StreamingQuery:
+        """Start a stream that writes to ``output``, or resume it from its checkpoint."""
         if self.checkpoint is None and output.startswith("kafka:"):
             raise JobError("A stream that writes to Kafka needs a checkpoint location.")
         writer = writer.option("checkpointLocation", self.checkpoint or f"{output}/_checkpoint")
@@ -63,6 +64,7 @@ class Totals:
     folder: str
 
     def current(self) -> dict:
+        """The figures after the last batch."""
         return self._stored()["totals"]
 
     def before(self, batch_id: int) -> dict:

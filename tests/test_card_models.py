@@ -39,7 +39,7 @@ from tests.support import (
 SMALL = CardSettings(
     forest=Forest(trees=10, depth=5),
     boosting=Boosting(trees=8, depth=3),
-    stopping=EarlyStopping(patience=3, horizons=(3,)),
+    stopping=EarlyStopping(patience=3, first_horizon=3),
 )
 
 
@@ -187,6 +187,13 @@ def test_only_the_trees_up_to_the_best_round_are_saved(spark, catalog, tmp_path)
     assert GBTClassificationModel.load(f"{tmp_path}/xgb").getNumTrees == last.best_round
 
 
+@pytest.mark.parametrize(
+    ("frauds", "attempts"), [(100, [31, 62, 124, 300]), (10_000, [121, 300]), (20_000, [300])]
+)
+def test_only_small_data_gets_short_attempts(frauds, attempts):
+    assert EarlyStopping().horizons(frauds, most=300) == attempts
+
+
 @pytest.mark.parametrize(
     ("areas", "best_rounds"),
     [

@@ -121,7 +121,7 @@ def test_message_handling_runs_as_compiled_code(spark, awkward_dir, explain):
 def test_encoding_and_scoring_run_as_compiled_code(spark, awkward_dir, explain):
     catalog, stump = Catalog(spark, awkward_dir), Boosting(trees=1, depth=1)
     cards = features.with_card_features(catalog.cards())
-    training = TrainingSet.of(cards, "is_fraud", features.CARD_FEATURES)
+    training = TrainingSet.as_stored(cards, "is_fraud", features.CARD_FEATURES)
     encoding = fit_card_encoding(training.rows)
     raw, scaled = encoding.vector(scaled=False), encoding.vector(scaled=True)
     fitted = {

@@ -79,6 +79,22 @@ def test_files_are_merged_as_they_arrive(spark, tmp_path):
     assert_same_rows(merging.read_merged_cards(spark, table).drop("line_id", "dataset"), expected)
 
 
+def test_the_audit_counts_cells_by_the_header(spark, tmp_path):
+    delivered = write_lines(tmp_path / "a.csv", [*wider_export([*CARDS, CARDS[0]]), "", "9,short"])
+    (audit,) = ingest.audit_cards(spark, {"train": delivered}, f"{tmp_path}/audit").collect()
+    assert tuple(audit) == ("train", "a.csv", 8, 1, 1, 6, 1)
+
+
+def test_plain_log_files_are_parsed_in_line_order(spark, tmp_path):
+    sent = "[Producer] Sent [FRAUD] transaction a-1 — $12.50"
+    log = write_lines(tmp_path / "producer.log", ["started", "", f"2024-07-01T00:00:00Z {sent}\r"])
+    parsed = ingest.ingest_logs(spark, {"producer": log}, f"{tmp_path}/table").orderBy("line_id")
+    assert list(map(tuple, parsed.collect())) == [
+        (0, "producer", None, "started", "log", None, None, None),
+        (2, "producer", "2024-07-01T00:00:00Z", sent, "transaction", "FRAUD", "a-1", 12.5),
+    ]
+
+
 def test_unusable_deliveries_are_refused(spark, tmp_path):
     usual = write_lines(tmp_path / "usual.csv", learnable.csv_lines(CARDS))
     wider = write_lines(tmp_path / "wider.csv", wider_export(CARDS))
