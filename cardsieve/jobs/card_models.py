@@ -140,7 +140,7 @@ def train_linear(
     encoding = fit_encoding(spark, cards, model_folder)
     rows = with_card_features(read_cards(spark, cards))
     training = TrainingSet.as_stored(rows, LABEL, CARD_FEATURES)
-    model = linear.fit(training, encoding.vector(scaled=True))
+    model = linear.fit(training, encoding.scaled_vector())
     model.write().overwrite().save(f"{model_folder}/lr")
     weights = zip(encoding.slot_rows(), model.coefficients.toArray().tolist())
     rows = [

@@ -69,7 +69,7 @@ class CardData:
 
     def boost(self, settings: CardSettings) -> tuple[GBTClassificationModel, list[Round]]:
         """The boosted model of the best validation round, and its learning curve."""
-        vector = self.encoding.vector(scaled=False)
+        vector = self.encoding.indexed_vector()
         return settings.stopping.fit(settings.boosting, self.training, self.validation, vector)
 
 
@@ -86,7 +86,7 @@ def timed(step: Callable[[], object]) -> tuple[object, float]:
 
 @dataclass(frozen=True)
 class CardModels:
-    """The linear model reads the scaled vector and the tree models the raw one."""
+    """The linear model reads the scaled vector and the tree models the indexed one."""
 
     encoding: Encoding
     models: dict
@@ -98,8 +98,8 @@ class CardModels:
         data = CardData.of(cards)
         training, encoding = data.training, data.encoding
         steps = (
-            lambda: settings.linear.fit(training, encoding.vector(scaled=True)),
-            lambda: settings.forest.fit(training, encoding.vector(scaled=False)),
+            lambda: settings.linear.fit(training, encoding.scaled_vector()),
+            lambda: settings.forest.fit(training, encoding.indexed_vector()),
             lambda: data.boost(settings)[0],
         )
         timed_steps = (partial(timed, step) for step in steps)
@@ -132,7 +132,7 @@ class CardModels:
 
     def score_features(self, rows: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
         """Add ``<model>_score`` to rows that have their features already."""
-        rows = fenced(rows.withColumn("_vector", self.encoding.vector(scaled=False)))
+        rows = fenced(rows.withColumn("_vector", self.encoding.indexed_vector()))
         for name in models:
             model = self.models[name]
             if isinstance(model, LinearRegressionModel):

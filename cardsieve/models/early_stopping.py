@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cardsieve.models.learners import Boosting, TrainingSet
 from cardsieve.operators.curves import exact_areas
 from cardsieve.operators.frames import constant
+from cardsieve.operators.ordering import cut_points
 
 
 class Round(NamedTuple):
@@ -105,7 +106,9 @@ def staged_margins(model: GBTClassificationModel, examples: DataFrame) -> DataFr
 
 def staged_pr_areas(model: GBTClassificationModel, examples: DataFrame) -> list[float]:
     """The exact average precision of the first 1, 2, ... trees; 0 without a fraud to find."""
-    areas = exact_areas(staged_margins(model, examples), "round_no")
+    few = examples.sample(1 / model.getNumTrees, seed=0)
+    cuts = cut_points(staged_margins(model, few), "score")
+    areas = exact_areas(staged_margins(model, examples), "round_no", cuts)
     # Rounded, so that the order of a distributed sum cannot pass for an improvement.
     by_round = dict(areas.select("round_no", F.round("pr_auc", 12)).collect())
     return [by_round.get(round_no, 0.0) for round_no in range(1, model.getNumTrees + 1)]

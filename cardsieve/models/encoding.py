@@ -69,14 +69,15 @@ class Block:
         found = F.array_position(constant(self.values, "array<string>"), F.col(self.feature))
         return F.pmod(found.cast("int") - 1, F.lit(len(self.values) + 1)) + 1
 
+    def value(self) -> Column:
+        """The feature as one unscaled number; for a text, its place in ``values`` from 0."""
+        if self.kind == "number":
+            return F.coalesce(self.feature, F.lit(self.slots[0].mean))
+        return (self._place() - 1).cast("double")
+
     def number(self, scaled: bool) -> Column:
         """The single slot of a 'number' or an 'index'."""
-        (slot,) = self.slots
-        if self.kind == "index":
-            value = (self._place() - 1).cast("double")
-        else:
-            value = F.coalesce(self.feature, F.lit(slot.mean))
-        return F.lit(slot.scale(value)) if scaled else value
+        return F.lit(self.slots[0].scale(self.value())) if scaled else self.value()
 
     def flags(self, scaled: bool) -> Column:
         """The slots of a 'one_hot', cut out of constants: the code does not grow with them."""
@@ -133,9 +134,17 @@ class Encoding:
         rows = fenced(rows.withColumn("features", self.array(scaled=False)))
         return rows.withColumn("scaled_features", self.array(scaled=True))
 
-    def vector(self, scaled: bool) -> Column:
-        """The vector in MLlib's type."""
-        return array_to_vector(self.array(scaled))
+    def scaled_vector(self) -> Column:
+        """The scaled vector in MLlib's type."""
+        return array_to_vector(self.array(scaled=True))
+
+    def indexed_vector(self) -> Column:
+        """One unscaled number per feature, for trees.
+
+        They split on a category's index about as well as on its 0/1 slots, and their time and
+        memory then do not grow with the number of values.
+        """
+        return array_to_vector(F.array(*(block.value() for block in self.blocks)))
 
     def weighted_sum(self, weights: Sequence[float]) -> Column:
         """The scaled vector's product with one weight per slot, without building the vector."""

@@ -28,7 +28,7 @@ class PaymentModel:
     def fit_forest(cls, training: TrainingSet, forest: Forest) -> "PaymentModel":
         """Fit the encoding and a class-weighted forest."""
         encoding = fit_forest_encoding(training.rows)
-        return cls("forest", encoding, forest.fit(training, encoding.vector(scaled=True)))
+        return cls("forest", encoding, forest.fit(training, encoding.scaled_vector()))
 
     @classmethod
     def fit_boosted(
@@ -36,12 +36,12 @@ class PaymentModel:
     ) -> "PaymentModel":
         """Fit the encoding and boosted trees in which a fraud counts ``fraud_weight`` times."""
         encoding = fit_boosted_encoding(training.rows)
-        trees = boosting.fit(training, encoding.vector(scaled=True), fraud_weight)
+        trees = boosting.fit(training, encoding.scaled_vector(), fraud_weight)
         return cls("boosted", encoding, trees)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the fraud probability, and ``prediction`` to rows with their features."""
-        vectors = rows.withColumn("_vector", self.encoding.vector(scaled=True))
+        vectors = rows.withColumn("_vector", self.encoding.scaled_vector())
         scored = with_probability(vectors, self.trees, "_vector", "score").drop("_vector")
         return scored.withColumn("prediction", (F.col("score") > EVEN_ODDS).cast("int"))
 

@@ -33,9 +33,13 @@ def band_count(spark: SparkSession) -> int:
 
 
 def cut_points(frame: DataFrame, column: str) -> list[float]:
-    """Values that cut a number column into bands of about equal size, found in one scan."""
+    """Values that cut a number column into bands of about equal size.
+
+    They only spread the work and cannot change a result, so a tenth of the rows is enough.
+    """
     bands = band_count(frame.sparkSession)
-    return frame.approxQuantile(column, [step / bands for step in range(1, bands)], 0.25 / bands)
+    levels = [step / bands for step in range(1, bands)]
+    return frame.sample(0.1, seed=0).approxQuantile(column, levels, 0.25 / bands)
 
 
 def with_value_band(

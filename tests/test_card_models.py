@@ -20,7 +20,7 @@ from cardsieve.models.card_models import (
 from cardsieve.models.early_stopping import EarlyStopping, first_trees, staged_pr_areas
 from cardsieve.models.encoding import fit_card_encoding
 from cardsieve.models.learners import Boosting, Forest, with_probability
-from cardsieve.operators.features import with_card_features
+from cardsieve.operators.features import CARD_FEATURES, with_card_features
 from cardsieve.operators.monitoring import PREDICTIONS, SCORES
 from cardsieve.operators.thresholds import GRID
 from cardsieve.plans.catalog import Catalog
@@ -83,7 +83,7 @@ def test_reloaded_models_score_as_before_and_ignore_ids_and_labels(catalog, mode
 
 def test_the_linear_score_equals_that_of_the_scaled_vector(catalog, models):
     scored = models.score(catalog.cards("card_test"))
-    vectors = scored.withColumn("features", models.encoding.vector(scaled=True))
+    vectors = scored.withColumn("features", models.encoding.scaled_vector())
     both = models.models["lr"].transform(vectors)
     rows = rows_of(both.select("lr_score", "prediction"))
     assert column(rows, "lr_score") == pytest.approx(column(rows, "prediction"))
@@ -96,7 +96,8 @@ def test_thresholds_come_from_validation_rows_and_counts_from_train_rows(catalog
         merits = [f1_at(validation, f"{model}_score", threshold) for threshold in GRID]
         assert models.thresholds.of(model) == GRID[merits.index(max(merits))]
     assert models.metadata["train_rows"] == len(rows) - len(validation)
-    assert models.metadata["feature_count"] == models.models["rf"].numFeatures
+    assert models.metadata["feature_count"] == models.models["lr"].numFeatures
+    assert models.models["rf"].numFeatures == models.models["xgb"].numFeatures == len(CARD_FEATURES)
 
 
 def test_the_comparison_report_describes_the_scores(spark, catalog, folder, backfilled, tmp_path):
@@ -170,7 +171,7 @@ def test_the_linear_fit_is_close_to_exact_least_squares(spark, catalog):
 
 def test_staged_areas_equal_those_of_the_cut_models(spark, catalog):
     data = CardData.of(catalog.cards())
-    vector = data.encoding.vector(scaled=False)
+    vector = data.encoding.indexed_vector()
     model = Boosting(trees=4, depth=3).fit(data.training, vector, fraud_weight=4.0)
     examples = data.validation.select(vector.alias("features"), "label")
     for trees, area in enumerate(staged_pr_areas(model, examples), start=1):

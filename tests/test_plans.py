@@ -123,7 +123,7 @@ def test_encoding_and_scoring_run_as_compiled_code(spark, awkward_dir, explain):
     cards = features.with_card_features(catalog.cards())
     training = TrainingSet.as_stored(cards, "is_fraud", features.CARD_FEATURES)
     encoding = fit_card_encoding(training.rows)
-    raw, scaled = encoding.vector(scaled=False), encoding.vector(scaled=True)
+    raw, scaled = encoding.indexed_vector(), encoding.scaled_vector()
     fitted = {
         "lr": Linear().fit(training, scaled),
         "rf": Forest(trees=1, depth=1).fit(training, raw),
