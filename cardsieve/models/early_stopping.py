@@ -43,7 +43,8 @@ class EarlyStopping:
         Few frauds give a noisy curve that peaks early, so a short attempt saves most of the
         work. With many it would be wasted, and large data goes straight to the full number.
         """
-        trees, attempts = self.first_horizon or self.patience + 1 + math.isqrt(frauds), []
+        likely_peak = 1 + int(1.5 * math.sqrt(frauds))
+        trees, attempts = self.first_horizon or likely_peak + self.patience, []
         while 2 * trees <= most:
             attempts.append(trees)
             trees *= 2

@@ -33,9 +33,13 @@ def _stamped(message: Column) -> Column:
 
 
 def sent_lines(messages: DataFrame, is_fraud: Column, amount: str) -> DataFrame:
-    """One producer log line per replayed message."""
+    """One producer log line per replayed message.
+
+    ``SENT_PATTERN`` knows no minus sign, so a refund is marked after its amount.
+    """
     label = F.when(is_fraud, "FRAUD").otherwise("legit")
-    return messages.select(_stamped(F.format_string(SENT_FORMAT, label, "transaction_id", amount)))
+    sent = F.format_string(SENT_FORMAT, label, "transaction_id", F.abs(amount))
+    return messages.select(_stamped(F.concat_ws(" ", sent, F.when(F.col(amount) < 0, "(refund)"))))
 
 
 def verdict_lines(scored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.errors import UnusableInputError
@@ -27,18 +27,21 @@ _BITS_PER_BATCH = 40
 
 def with_origin(rows: DataFrame) -> DataFrame:
     """Note the file and split of each row of a file scan, for ``with_line_numbers``."""
-    return rows.withColumns(
-        {
-            "file_name": F.col("_metadata.file_name"),
-            "_file": F.col("_metadata.file_path"),
-            "_split": F.col("_metadata.file_block_start"),
-        }
-    )
+    origin = {
+        "file_name": F.col("_metadata.file_name"),
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+    }
+    # Counting right at the scan lets a later filter on the dataset skip the other files.
+    return rows.withColumns(origin if rows.isStreaming else origin | _tick())
+
+
+def _tick() -> dict[str, Column]:
+    return {"_tick": F.monotonically_increasing_id()}
 
 
 def with_line_numbers(rows: DataFrame, first_id: int = 0) -> DataFrame:
     """Add ``line_no``, from 1 within each file, and ``line_id``, over all files in path order."""
-    rows = rows.withColumn("_tick", F.monotonically_increasing_id())
     size = F.col("size")
     in_file = Window.partitionBy("_file").orderBy("_split")
     in_delivery = Window.orderBy("_file", "_split")
@@ -115,7 +118,7 @@ class LineStream:
 
     def numbered(self, batch: DataFrame, batch_id: int) -> DataFrame:
         if "line_id" not in batch.columns:
-            batch = with_line_numbers(batch, batch_id << _BITS_PER_BATCH)
+            batch = with_line_numbers(batch.withColumns(_tick()), batch_id << _BITS_PER_BATCH)
         return batch.select(*CARD_LINE.names)
 
 

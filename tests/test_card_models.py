@@ -189,7 +189,7 @@ def test_only_the_trees_up_to_the_best_round_are_saved(spark, catalog, tmp_path)
 
 
 @pytest.mark.parametrize(
-    ("frauds", "attempts"), [(100, [31, 62, 124, 300]), (10_000, [121, 300]), (20_000, [300])]
+    ("frauds", "attempts"), [(100, [36, 72, 144, 300]), (2500, [96, 300]), (10_000, [300])]
 )
 def test_only_small_data_gets_short_attempts(frauds, attempts):
     assert EarlyStopping().horizons(frauds, most=300) == attempts

@@ -57,6 +57,13 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_pa
     assert all(row["line"] == f"{row['file_name'][0]}{row['line_no']}" for row in rows)
 
 
+def test_one_dataset_is_read_without_scanning_the_other(spark, tmp_path):
+    source = {name: write_lines(tmp_path / f"{name}.csv", "xyz") for name in ("a", "b")}
+    second = lines.read_card_files(spark, source).where(F.col("dataset") == "b")
+    assert [path.rsplit("/", 1)[1] for path in second.inputFiles()] == ["b.csv"]
+    assert sorted(second.select("line_id", "line_no").collect()) == [(3, 1), (4, 2), (5, 3)]
+
+
 @pytest.mark.parametrize("export", [learnable.csv_lines, wider_export])
 def test_ingesting_files_twice_leaves_the_same_cards(spark, tmp_path, caplog, export):
     delivered = write_lines(tmp_path / "train.csv", export([*CARDS, CARDS[0] | {"amt": 1.0}]))

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.errors import MissingInputError
@@ -17,7 +18,15 @@ from cardsieve.sources.topics import topic_at
 from cardsieve.streaming import merging, monitors, replay, resends, routing
 from cardsieve.streaming.running import DRAIN, Schedule, Totals
 from tests import awkward
-from tests.support import assert_same_rows, column, rows_of, stated_rows, stored_rows, write_rows
+from tests.support import (
+    assert_same_rows,
+    column,
+    frame,
+    rows_of,
+    stated_rows,
+    stored_rows,
+    write_rows,
+)
 
 
 def read_parquet(spark, output):
@@ -131,6 +140,14 @@ def test_the_replay_sends_logs_and_counts_each_record_once(spark, learnable_dir,
     assert Totals(spark, log).current() == {"sent": len(expected), "frauds": frauds}
 
 
+def test_a_logged_refund_still_counts_as_sent(spark):
+    refund = frame(spark, [{"transaction_id": "a", "amt": -4.2}], schemas.CARD_MESSAGE)
+    origin = {"line_id": F.lit(0), "service": F.lit(logs.PRODUCER)}
+    logged = logs.sent_lines(refund, F.lit(False), "amt").withColumns(origin)
+    (sent,) = rows_of(logs.sent_transactions(logged))
+    assert sent["message"] == "[Producer] Sent [legit] transaction a — $4.20 (refund)"
+
+
 def test_replayed_payments_can_all_take_the_run_time(spark, awkward_dir, tmp_path):
     lines, topic = f"{awkward_dir}/card_csv_lines.parquet", f"{tmp_path}/topic"
     replay.replay_payments(
