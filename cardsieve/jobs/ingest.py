@@ -1,9 +1,10 @@
 """Loading delivered card files, payments and logs into stored tables."""
 
+import hashlib
 import logging
+import re
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ DATASETS = ("train", "test")
 UNKNOWN_DATE = "unknown"
 
 
+def _table_name(dataset: str) -> str:
+    """A dataset's folder. The name comes from the data, so an unusual one is hashed."""
+    plain = re.fullmatch(r"[a-z0-9_-]{1,64}", dataset)
+    return f"cards_{dataset if plain else hashlib.sha256(dataset.encode()).hexdigest()}"
+
+
 def ingest_cards(
     spark: SparkSession, source: tables.LineSource, output: str, expected: Sequence[str] = DATASETS
 ) -> dict[str, str]:
@@ -36,7 +43,7 @@ def ingest_cards(
         log.warning("The delivery has no dataset %r; going on without it", dataset)
 
     def store(dataset: str) -> str:
-        path = f"{output}/cards_{quote(dataset, safe='')}"
+        path = f"{output}/{_table_name(dataset)}"
         overwrite_table(cleaning.clean_cards(lines.where(F.col("dataset") == dataset)), path)
         log.info("Dataset %r: %d raw records, cleaned into %s", dataset, raw_records[dataset], path)
         return path

@@ -77,6 +77,18 @@ def test_ingesting_files_twice_leaves_the_same_cards(spark, tmp_path, caplog, ex
     assert "no dataset 'test'" in caplog.text
 
 
+def test_odd_dataset_names_get_safe_folders_of_their_own(spark, tmp_path):
+    names, record = ["../up", "Train", "train", "é *" * 900], learnable.csv_lines(CARDS)[1]
+    delivered = [
+        {"line_id": number, "dataset": name, "line_no": 2, "line": record}
+        for number, name in enumerate(names)
+    ]
+    source = write_rows(tmp_path / "lines.parquet", delivered, schemas.CARD_LINE)
+    ingest.ingest_cards(spark, source, f"{tmp_path}/tables")
+    stored = rows_of(spark.read.parquet(f"{tmp_path}/tables/cards_*"))
+    assert sorted(column(stored, "dataset")) == names
+
+
 def test_files_are_merged_as_they_arrive(spark, tmp_path):
     source, table = {"train": f"{tmp_path}/files"}, f"{tmp_path}/table"
     for name, cards in (("z", CARDS[:4]), ("a", [CARDS[0] | {"amt": 1.0}, *CARDS[4:]])):
