@@ -65,6 +65,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a frame once into a table in the shared folder, and go on from that table.
+
+    Like a checkpoint it outlives executors. It is also compressed, can be read by column, and
+    tells the planner its size.
+    """
+    spark = frame.sparkSession
+    path = work_folder(spark, purpose)
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
