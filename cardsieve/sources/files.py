@@ -43,6 +43,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its path in full, with the scheme of its file system."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+    return store.makeQualified(location).toString()
+
+
 def bytes_under(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     store, location = _locate(spark, path)
