@@ -32,6 +32,7 @@ SMOOTHING = 0.1
 HEAD_WORDS = 1 << 17
 _MAX_HEAD_WORD_BYTES = 64
 _MIN_OWN_COUNT = 20
+_MOVED_AT_ONCE = 64
 
 # Unit 0, alone in class 0, is the end of a text and also the context of the first word.
 _AFFIX_UNITS = 4096
@@ -134,16 +135,37 @@ class Contexts:
         as_first = _x_log_x(without + after[:, None, :]) - base
         as_second = _x_log_x(without + before[:, :, None]) - base
         as_first[:, diagonal, diagonal] = as_second[:, diagonal, diagonal] = 0
-        inside, sizes = without[:, diagonal, diagonal], without.sum(axis=2)
+        inside, sizes = without[:, diagonal, diagonal], without.sum(axis=2) + before
         as_both = _x_log_x(inside + before + after + repeats[:, None]) - _x_log_x(inside)
         grown = _x_log_x(sizes + (after.sum(axis=1) + repeats)[:, None]) - _x_log_x(sizes)
         return as_first.sum(axis=2) + as_second.sum(axis=1) + as_both - 2 * grown
 
+    def exchanged(self, class_of_unit: np.ndarray, movable: np.ndarray) -> np.ndarray:
+        """The classes after each of some units has moved to its best one.
+
+        The heaviest move first and one by one, and later ones see the class pairs that result.
+        """
+        pairs, moved = self.class_pairs(class_of_unit), class_of_unit.copy()
+        movable = movable[np.argsort(-self.after[movable].sum(axis=1), kind="stable")]
+        cuts = [*range(1, _MOVED_AT_ONCE), *range(_MOVED_AT_ONCE, len(movable), _MOVED_AT_ONCE)]
+        for units in filter(len, np.split(movable, cuts)):
+            best = 1 + self.gains(moved, pairs, units)[:, 1:].argmax(axis=1)
+            for sign, own in ((-1, moved[units]), (1, best)):
+                np.add.at(pairs, own, sign * self.after[units])
+                np.add.at(pairs.T, own, sign * self.before[units])
+                np.add.at(pairs, (own, own), sign * self.repeats[units])
+            moved[units] = best
+        return moved
+
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _likelihood(pairs: np.ndarray) -> float:
+    return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
+
+
 def _contexts(sequences: DataFrame, class_of_unit: np.ndarray, classes: int) -> Contexts:
     names = [f"n{column}" for column in range(2 * classes + 1)]
     fields = ", ".join(f"{name} long" for name in ["unit", *names])
@@ -156,20 +178,22 @@ def _contexts(sequences: DataFrame, class_of_unit: np.ndarray, classes: int) ->
 
 def _cluster(sequences: DataFrame, classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, and the counts of class pairs under that assignment."""
-    # At first the most frequent words have a class each, and all other units share one.
-    class_of_unit = np.ones(_UNITS, np.int16)
+    class_of_unit = (1 + np.arange(_UNITS) % (classes - 1)).astype(np.int16)
     class_of_unit[0] = 0
-    class_of_unit[_FIRST_WORD_UNIT : _FIRST_WORD_UNIT + classes - 2] = np.arange(2, classes)
-    contexts = _contexts(sequences, class_of_unit, classes)
+    contexts, turns = _contexts(sequences, class_of_unit, classes), 2
+    pairs = contexts.class_pairs(class_of_unit)
+    seen = np.flatnonzero(contexts.after[1:].any(axis=1)) + 1
     for step in range(steps):
-        pairs, moved = contexts.class_pairs(class_of_unit), class_of_unit.copy()
-        # If all units moved at once, neighbours could swap classes for ever.
-        movable = np.flatnonzero(contexts.after[1:].any(axis=1))[step % 2 :: 2] + 1
-        for units in np.array_split(movable, 1 + len(movable) * classes**2 // (1 << 16)):
-            moved[units] = 1 + contexts.gains(class_of_unit, pairs, units)[:, 1:].argmax(axis=1)
-        if (moved != class_of_unit).any():
-            class_of_unit, contexts = moved, _contexts(sequences, moved, classes)
-    return class_of_unit, contexts.class_pairs(class_of_unit)
+        moved = contexts.exchanged(class_of_unit, seen[step % turns :: turns])
+        if (moved == class_of_unit).all():
+            continue
+        recounted = _contexts(sequences, moved, classes)
+        if _likelihood(new_pairs := recounted.class_pairs(moved)) > _likelihood(pairs):
+            class_of_unit, contexts, pairs = moved, recounted, new_pairs
+        else:
+            # Neighbours that moved together spoiled each other's gain, so fewer move at once.
+            turns *= 2
+    return class_of_unit, pairs
 
 
 def _with_class(words: DataFrame, head: Broadcast, class_of_unit: np.ndarray) -> DataFrame:
@@ -200,8 +224,8 @@ def fit_class_model(
 
     A null text is empty and repeated rows count each time. No rows give a model that knows no word.
     """
-    if not 2 <= classes <= 1024:
-        raise ValueError("There must be 2 to 1024 classes.")
+    if not 2 <= classes <= 256:
+        raise ValueError("There must be 2 to 256 classes.")
     texts = docs.select(utf8().alias("text"))
     counted = map_batches(texts, _count_words, "word binary, count long")
     counts = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
