@@ -98,18 +98,19 @@ def balanced_map(
 
 
 def _level(owners: list[int], sizes: Sequence[int], loads: list[int], allowed_gap: float) -> None:
-    """Move the slot that best halves the gap between the extreme shards, while one narrows it."""
+    """Move slots between the extreme shards, each the one that brings either nearest the mean."""
     held = [[] for _ in loads]
     for size, slot in sorted((size, slot) for slot, size in enumerate(sizes) if size):
         held[owners[slot]].append((size, slot))
-    givers = set(range(len(loads)))
+    givers, mean = set(range(len(loads))), sum(loads) / len(loads)
     while givers:
         heavy, light = max(givers, key=loads.__getitem__), loads.index(min(loads))
         if (gap := loads[heavy] - loads[light]) <= allowed_gap:
             return
-        middle = bisect_left(held[heavy], (gap / 2, 0))
+        wanted = min(loads[heavy] - mean, mean - loads[light])
+        middle = bisect_left(held[heavy], (wanted, 0))
         nearest = held[heavy][max(middle - 1, 0) : middle + 1]
-        size, slot = min(nearest, key=lambda entry: abs(2 * entry[0] - gap))
+        size, slot = min(nearest, key=lambda entry: abs(entry[0] - wanted))
         if size >= gap:
             givers.remove(heavy)
             continue
