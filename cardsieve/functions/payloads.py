@@ -1,8 +1,10 @@
 """Reading and writing JSON messages."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -11,6 +13,9 @@ _OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A field name that no sender can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 # JSON types by the first character of a value; a string is marked with 's' beforehand.
@@ -25,18 +30,23 @@ def decode(payload: Column, layout: DataType) -> Column:
 def read_strictly(payload: Column, layout: DataType) -> Column:
     """A reading of a payload that notes any fault in it, for ``faultless``.
 
-    ``from_json`` ignores whatever follows the first value, so the payload is read as the
-    content of a list.
+    ``from_json`` ignores whatever follows the first value, so the payload is read as the middle
+    item of a list, between two seals. One that closes the list, or opens another, loses a seal.
     """
-    listed = F.concat(F.lit('{"items":['), payload, F.lit("]}"))
+    seal = f'{{"{_SEAL}":""}}'
+    listed = F.concat(F.lit(f'{{"items":[{seal},'), payload, F.lit(f",{seal}]}}"))
+    if isinstance(layout, StructType):
+        layout = StructType([*layout, StructField(_SEAL, StringType())])
     reading = StructType().add("items", ArrayType(layout)).add("fault", "string")
     return F.from_json(listed, reading, _OPTIONS | {"columnNameOfCorruptRecord": "fault"})
 
 
-def faultless(reading: Column) -> Column:
+def faultless(reading: Column, layout: DataType) -> Column:
     """The object of a strict reading; null unless it is the only one and all its types fit."""
     items = reading["items"]
-    return F.when(reading["fault"].isNull() & (F.size(items) == 1), F.get(items, 0))
+    sealed = F.get(items, 0)[_SEAL].isNotNull() & F.get(items, 2)[_SEAL].isNotNull()
+    item = F.get(items, 1).dropFields(_SEAL) if isinstance(layout, StructType) else F.get(items, 1)
+    return F.when(reading["fault"].isNull() & (F.size(items) == 3) & sealed, item)
 
 
 def is_json_object(payload: Column) -> Column:

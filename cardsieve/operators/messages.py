@@ -93,7 +93,7 @@ def _with_object(envelopes: DataFrame, kind: DataType) -> DataFrame:
     payload = F.col("payload")
     read = envelopes.withColumn("_reading", payloads.read_strictly(payload, kind))
     salvaged = F.when(payloads.is_json_object(payload), payloads.decode(payload, kind))
-    fields = F.coalesce(payloads.faultless(F.col("_reading")), salvaged)
+    fields = F.coalesce(payloads.faultless(F.col("_reading"), kind), salvaged)
     return computed_once(read, "_object", fields).drop("_reading")
 
 
