@@ -18,6 +18,7 @@ from cardsieve.operators.balance import labelled
 from cardsieve.operators.frames import frame_of, named, stacked
 from cardsieve.operators.ordering import cut_points, with_running_totals, with_value_band
 from cardsieve.schemas import TEXT, layout
+from cardsieve.session import stored
 
 SCORE_COLUMNS = {model: f"{model}_score" for model in MODELS}
 
@@ -36,21 +37,20 @@ def _class_counts() -> list[Column]:
     return [F.count_if(label == 1).alias("frauds"), F.count_if(label == 0).alias("legits")]
 
 
-def operating_points(
-    scores: DataFrame, group: str = "model", cuts: Sequence[float] | None = None
-) -> DataFrame:
-    """Per group and distinct score: the rows at it, and ``tp`` and ``fp`` at or above it.
+def operating_points(scores: DataFrame, group: str = "model") -> DataFrame:
+    """For a few groups, per distinct score: the rows at it, and ``tp`` and ``fp`` at or above it.
 
-    ``cuts`` between the bands save a scan, which matters if the scores are costly to compute.
+    The scores are read and counted once; bands and totals come from the stored counts.
     """
-    cuts = cut_points(scores, "score") if cuts is None else cuts
-    counts = scores.groupBy(group, "score").agg(*_class_counts())
+    counts = stored(scores.groupBy(group, "score").agg(*_class_counts()), "score-counts")
+    cuts = cut_points(counts, "score")
     return with_running_totals(
         with_value_band(counts, "score", cuts, descending=True),
         {"point_no": F.lit(1), "tp": F.col("frauds"), "fp": F.col("legits")},
         order_by=[F.desc("score")],
         group_by=[group],
         overall={"fraud_rows": "tp", "legit_rows": "fp"},
+        few_groups=True,
     )
 
 
@@ -83,9 +83,7 @@ def _share(part: Column, whole: Column) -> Column:
     return F.least(ratio(part, whole), F.lit(1.0))
 
 
-def exact_areas(
-    scores: DataFrame, group: str = "model", cuts: Sequence[float] | None = None
-) -> DataFrame:
+def exact_areas(scores: DataFrame, group: str = "model") -> DataFrame:
     """Per group: class counts, the ROC area, and the average precision as ``pr_auc``."""
     figures = {
         "fraud_rows": F.sum("frauds"),
@@ -94,7 +92,7 @@ def exact_areas(
         "roc_auc": _roc_area(),
         "pr_auc": _share(F.sum(F.col("frauds") * _precision()), F.sum("frauds")),
     }
-    return operating_points(scores, group, cuts).groupBy(group).agg(*named(figures))
+    return operating_points(scores, group).groupBy(group).agg(*named(figures))
 
 
 def for_every_model(figures: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:

@@ -20,6 +20,7 @@ from cardsieve.session import checkpointed
 BAND = "_band"
 MAX_BANDS = 16_384
 _SEARCH_BITS = 11
+_LISTED_KEYS = 20_000
 _ALL_KEYS = (-(2**63), 2**63 - 1)
 
 
@@ -70,12 +71,14 @@ def with_running_totals(
     order_by: Sequence[Column | str],
     group_by: Sequence[str] = (),
     overall: Mapping[str, str] | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add sums over each group's rows up to and including the current one.
 
     ``banded`` needs a band that rises with ``order_by``. ``totals`` names the values to sum;
     a total of ``lit(1)`` is the row's rank. ``overall`` asks for further columns with the
     whole group's sum of a total. Equal keys should be aggregated first, since they share a band.
+    With no groups or a fixed few, the totals per band are bounded and so are broadcast.
     """
     keys = [*group_by, BAND]
     group = Window.partitionBy(*group_by)
@@ -96,30 +99,42 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {n: F.col(starts[n]) + F.sum(value).over(so_far) for n, value in totals.items()}
+    if few_groups or not group_by:
+        offsets = F.broadcast(offsets)
     return banded.join(offsets, keys).withColumns(running).drop(BAND, *starts.values())
 
 
 class _Cut:
     """The search for the key that has exactly ``wanted`` rows of one group at or below it."""
 
-    def __init__(self, group: Column, keys: Sequence[Column], wanted: int):
+    def __init__(self, group: Column, keys: Sequence[Column], wanted: int, rows: int | None):
         self.scope, self.keys, self.wanted = group, list(keys), wanted
-        self.low, self.high = _ALL_KEYS
-        self.chosen = F.lit(False)
+        self.low, self.high = self.likely = _ALL_KEYS
+        self.rows, self.chosen = rows or math.inf, F.lit(False)
+        if rows:
+            # The cut among evenly spread keys lies within six deviations of its expected place.
+            share, spread = wanted / rows, 6 * math.sqrt(wanted + 1) / rows
+            edges = (max(share - spread, 0), min(share + spread, 1))
+            self.likely = tuple(min(int(edge * 2**64), 2**64 - 1) - 2**63 for edge in edges)
 
     def candidates(self) -> Column:
         return self.scope & self.keys[0].between(self.low, self.high)
 
     def band(self) -> Column:
-        width = max((self.high - self.low).bit_length() - _SEARCH_BITS, 0)
-        return F.shiftright(self.keys[0], width)
+        """Fine bands in the likely range and one on either side; single keys if few are left."""
+        if self.rows <= _LISTED_KEYS:
+            return self.keys[0]
+        low, high = self.likely
+        width = max((high - low).bit_length() - _SEARCH_BITS, 0)
+        return F.shiftright(F.least(F.greatest(self.keys[0], F.lit(low)), F.lit(high)), width)
 
     def narrow(self, bands: list[tuple[int, int, int]]) -> None:
         """Take whole bands (lowest key, highest key, rows) and close in on the one that is cut."""
         key = self.keys[0]
         for low, high, rows in sorted(bands):
             if rows > self.wanted:
-                self.low, self.high = low, high
+                self.low, self.high = self.likely = low, high
+                self.rows = rows
                 if low == high:
                     self._break_tie()
                 return
@@ -137,20 +152,27 @@ class _Cut:
             raise UnusableInputError("Rows cannot be counted off: their ids are not unique.")
         self.chosen |= self.scope & (key < self.low)
         self.scope &= key == self.low
-        self.low, self.high = _ALL_KEYS
+        self.low, self.high = self.likely = _ALL_KEYS
 
 
 def among_lowest(
-    frame: DataFrame, keys: Sequence[Column], quotas: Mapping[Hashable, int], group: Column
+    frame: DataFrame,
+    keys: Sequence[Column],
+    quotas: Mapping[Hashable, int],
+    group: Column,
+    hashed_rows: Mapping[Hashable, int] | None = None,
 ) -> Column:
     """A condition that holds for exactly the ``quotas[g]`` rows of group g with the lowest keys.
 
     ``keys`` are 64-bit integers that together are unique. No row is shuffled or sorted: each
     scan counts rows in about 2,000 key ranges per group and the next looks only at the range
-    with the cut, so a trillion rows take four or five scans of the key. Later steps can then
-    apply the condition anywhere as a plain filter.
+    with the cut. Later steps can then apply the condition anywhere as a plain filter.
+
+    If the keys are hashes, pass each group's size as ``hashed_rows``. The first scan then looks
+    closely where the cut is expected, so that a trillion rows take two scans instead of five.
     """
-    cuts = [_Cut(group.eqNullSafe(value), keys, wanted) for value, wanted in quotas.items()]
+    sizes = hashed_rows or {}
+    cuts = [_Cut(group.eqNullSafe(g), keys, wanted, sizes.get(g)) for g, wanted in quotas.items()]
     while searching := [cut for cut in cuts if cut.wanted > 0]:
         places = (
             F.when(cut.scope, F.array(F.lit(number), cut.band(), cut.keys[0]))

@@ -72,7 +72,7 @@ def split_stratified(
     frame = labelled(frame, label)
     lots = [draw("stratify", seed, *columns) for columns in identities]
     quotas = {value: held_out_rows(rows, share) for value, rows in balance.rows_by_label.items()}
-    held_out = among_lowest(frame, lots, quotas, F.col(label))
+    held_out = among_lowest(frame, lots, quotas, F.col(label), balance.rows_by_label)
     kept = {value: rows - quotas[value] for value, rows in balance.rows_by_label.items()}
     for side, counts in (("train", kept), ("test", quotas)):
         rows, frauds = sum(counts.values()), counts[1]
@@ -92,7 +92,8 @@ def downsample_legit(
     balance = Balance.of(frame, label)
     all_rows = balance.labelled_rows + balance.unlabelled_rows
     quota = min(balance.legit_rows, max_rows, -(-all_rows * max_percent // 100))
-    drawn = among_lowest(frame, [draw("downsample", seed, row_id)], {0: quota}, F.col(label))
+    lots = [draw("downsample", seed, row_id)]
+    drawn = among_lowest(frame, lots, {0: quota}, F.col(label), balance.rows_by_label)
     return frame.where((F.col(label) == 1) | drawn)
 
 

@@ -60,3 +60,13 @@ def test_no_band_holds_much_of_a_lopsided_column(spark):
     banded = ordering.with_value_band(values, "score", ordering.cut_points(values, "score"))
     largest = banded.groupBy(ordering.BAND).count().agg(F.max("count")).first()[0]
     assert largest < 2 * 20_000 / ordering.band_count(spark)
+
+
+@pytest.mark.parametrize(("key", "most_scans"), [("xxhash64(id)", 2), ("id", 9), ("-id", 9)])
+def test_hashed_keys_take_two_scans_and_a_wrong_guess_only_more(spark, monkeypatch, key, most_scans):
+    scans, narrow = [], ordering._Cut.narrow
+    monkeypatch.setattr(ordering._Cut, "narrow", lambda *both: scans.append(narrow(*both)))
+    table = spark.range(30_000_000)
+    chosen = ordering.among_lowest(table, [F.expr(key)], {1: 6_000_001}, F.lit(1), {1: 30_000_000})
+    assert table.where(chosen).count() == 6_000_001
+    assert len(scans) <= most_scans
