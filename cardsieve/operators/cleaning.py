@@ -2,6 +2,7 @@
 
 import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from cardsieve.schemas import CARD, NUMBER, TEXT
 # The varied column comes first, since Spark sorts fastest by the start of the first key.
 TRANSACTION_KEY = ("trans_num", "dataset")
 
+ORDER_NO = "cell_order_no"
+
 _RAGGED = "_ragged_line"
-_CELL_ORDER = "cell_order"
+_CELL_ORDERS = "cell_orders"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAGGED}
 
 
@@ -42,13 +45,13 @@ def cell_order(header: str) -> tuple[str, ...]:
     )
 
 
-def with_cell_order(lines: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Note on the ``line`` column that its cells come in this order and not in the usual one."""
-    return lines.withMetadata("line", {_CELL_ORDER: list(order)})
+def with_cell_orders(lines: DataFrame, orders: Sequence[Sequence[str]]) -> DataFrame:
+    """Note the orders in which cells come. Of several, each line names its own as ``ORDER_NO``."""
+    return lines.withMetadata("line", {_CELL_ORDERS: [",".join(order) for order in orders]})
 
 
-def _with_cells(lines: DataFrame, *keep: Column | str) -> DataFrame:
-    order = [*lines.schema["line"].metadata.get(_CELL_ORDER, CARD.names), _RAGGED]
+def _parsed(lines: DataFrame, order: Sequence[str], keep: Sequence[Column | str]) -> DataFrame:
+    order = [*order, _RAGGED]
     parsed = F.from_csv("line", ", ".join(f"`{name}` string" for name in order), _CSV_OPTIONS)
     cells = (
         f"_cells.{name}" if name in order else F.lit(None).cast("string").alias(name)
@@ -57,6 +60,18 @@ def _with_cells(lines: DataFrame, *keep: Column | str) -> DataFrame:
     return computed_once(lines, "_cells", parsed).select(*keep, *cells)
 
 
+def _with_cells(lines: DataFrame, *keep: Column | str) -> DataFrame:
+    noted = lines.schema["line"].metadata.get(_CELL_ORDERS, [])
+    orders = [order.split(",") for order in noted] or [CARD.names]
+    if len(orders) == 1:
+        return _parsed(lines, orders[0], keep)
+    parts = (
+        _parsed(lines.where(F.col(ORDER_NO) == number), order, keep)
+        for number, order in enumerate(orders)
+    )
+    return reduce(DataFrame.union, parts)
+
+
 def record_cells(lines: DataFrame) -> DataFrame:
     """The 21 cells of every record as text. Empty and absent cells are null."""
     return _with_cells(lines.where(is_record()), "line_id", "dataset").drop(_RAGGED)

@@ -33,13 +33,14 @@ def _stamped(message: Column) -> Column:
 
 
 def sent_lines(messages: DataFrame, is_fraud: Column, amount: str) -> DataFrame:
-    """One producer log line per replayed message.
-
-    ``SENT_PATTERN`` knows no minus sign, so a refund is marked after its amount.
-    """
+    """One producer log line per replayed message, with its id and amount as they are."""
     label = F.when(is_fraud, "FRAUD").otherwise("legit")
-    sent = F.format_string(SENT_FORMAT, label, "transaction_id", F.abs(amount))
-    return messages.select(_stamped(F.concat_ws(" ", sent, F.when(F.col(amount) < 0, "(refund)"))))
+    return messages.select(_stamped(F.format_string(SENT_FORMAT, label, "transaction_id", amount)))
+
+
+def reads_as_sent(line: Column) -> Column:
+    """Whether ``parse_lines`` finds a transaction in a line; it cannot in that of a refund."""
+    return line.rlike(SENT_PATTERN) & ~line.rlike("|".join(COLLECTOR_NOISE))
 
 
 def verdict_lines(scored: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def meaningful_lines(logs: DataFrame) -> DataFrame:
     return logs.where(is_filled(F.col("line"))).withColumn("line", strip(F.col("line")))
 
 
-def _records(lines: DataFrame, *keep: str) -> DataFrame:
+def _records(lines: DataFrame) -> DataFrame:
+    keep = [name for name in lines.columns if name != "line"]
     line, lead, sent = F.col("line"), F.col("_lead"), F.col("_sent")
     words = F.when(sent != "", F.split(sent, " "))
     fields = {
@@ -71,7 +73,7 @@ def _records(lines: DataFrame, *keep: str) -> DataFrame:
     return (
         computed_once(lines, "_sent", F.regexp_extract(line, SENT_PATTERN, 0))
         .withColumn("_lead", F.regexp_extract(line, _STAMP_PATTERN, 0))
-        .select("line_id", "service", *keep, *named(fields))
+        .select(*keep, *named(fields))
     )
 
 
@@ -116,7 +118,7 @@ def tails(logs: DataFrame, count: int = 80) -> DataFrame:
         newest_first = Window.partitionBy(*group).orderBy(F.desc("line_id"))
         lines = lines.withColumn("place", F.row_number().over(newest_first))
         lines = lines.where(F.col("place") <= count)
-    return _records(lines, "place").select("service", "place", "line_id", "message", "kind")
+    return _records(lines).select("service", "place", "line_id", "message", "kind")
 
 
 def recently_sent(logs: DataFrame, count: int = 50) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.errors import MissingInputError
 from cardsieve.operators.frames import one_per_key
-from cardsieve.sinks.tables import COMMIT_MARKER, batch_folder, overwrite_table
+from cardsieve.sinks.tables import COMMIT_MARKER, batch_folder, batch_of, overwrite_table
 from cardsieve.sources import files
 
 UPDATED_IN = "updated_in_batch"
@@ -48,7 +48,7 @@ class KeyedTable:
         """Fold all changes into a new snapshot, which readers then use without a shuffle."""
         _, changes = self._current_folders()
         if changes:
-            folder = batch_folder(f"{self.path}/snapshots", _batch_of(changes[-1]))
+            folder = batch_folder(f"{self.path}/snapshots", batch_of(changes[-1]))
             overwrite_table(KeyedTable.read(self), folder)
 
     def superseded_folders(self) -> list[str]:
@@ -72,12 +72,12 @@ class KeyedTable:
 
     def _complete(self, part: str) -> list[str]:
         markers = files.matching(self.spark, f"{self.path}/{part}/batch_id=*/{COMMIT_MARKER}")
-        return sorted((marker.rsplit("/", 1)[0] for marker in markers), key=_batch_of)
+        return sorted((marker.rsplit("/", 1)[0] for marker in markers), key=batch_of)
 
     def _current_folders(self) -> tuple[list[str], list[str]]:
         snapshot = self._complete("snapshots")[-1:]
-        covered = _batch_of(snapshot[0]) if snapshot else -1
-        return snapshot, [f for f in self._complete("changes") if _batch_of(f) > covered]
+        covered = batch_of(snapshot[0]) if snapshot else -1
+        return snapshot, [f for f in self._complete("changes") if batch_of(f) > covered]
 
 
 class LatestValues(KeyedTable):
@@ -95,7 +95,3 @@ class LatestValues(KeyedTable):
 
     def read(self) -> DataFrame:
         return super().read().drop(UPDATED_IN)
-
-
-def _batch_of(folder: str) -> int:
-    return int(folder.rsplit("=", 1)[1])

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cardsieve.errors import JobError
 from cardsieve.sources import files
 
 COMMIT_MARKER = "_SUCCESS"
+ARCHIVE_MARKER = "_ARCHIVED"
+NEWEST_FILE = "_newest.json"
+NEWEST_BATCHES = 32
 
 
 def _writer(frame: DataFrame, mode: str) -> DataFrameWriter:
@@ -48,12 +51,25 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def batch_of(folder: str) -> int:
+    """The number of a batch folder."""
+    return int(folder.rsplit("=", 1)[1])
+
+
+def note_newest(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Add a stored batch to the table's short list, which spares readers a listing of all."""
+    pointer = f"{path}/{NEWEST_FILE}"
+    noted = files.read_document(spark, pointer) if files.exists(spark, pointer) else []
+    files.write_document(spark, pointer, sorted({*noted, batch_id})[-NEWEST_BATCHES:])
+
+
 def append_batch(frame: DataFrame, path: str, batch_id: int, text: bool = False) -> None:
     """Store one micro-batch in its own folder, as Parquet or as lines of text.
 
     After a failure Spark hands over the last batch again. A half-written folder is then
     replaced, and a complete one is left alone: new file names would look like new rows to a
-    stream that follows this table.
+    stream that follows this table. Batch numbers mean this only within one checkpoint, so
+    ``Schedule`` admits one stream to each output.
     """
     folder = batch_folder(path, batch_id)
     if files.exists(frame.sparkSession, f"{folder}/{COMMIT_MARKER}"):

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from cardsieve.errors import MissingInputError
+from cardsieve.errors import JobError, MissingInputError
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,6 +50,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft file its final path."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location.getParent())
+    if not store.rename(_locate(spark, draft)[1], location):
+        raise JobError(f"{draft} could not be published as {path}")
+
+
 def bytes_under(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     store, location = _locate(spark, path)

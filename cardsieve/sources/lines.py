@@ -1,10 +1,11 @@
 """Text files as tables of numbered lines: card deliveries and service logs.
 
 Spark splits a large file among many tasks, and no task knows its lines' numbers. They are
-recovered from one count per split, so the lines themselves are never shuffled or sorted.
+recovered from one count per split, so the lines themselves are never sorted. A second scan might
+split the files differently, so they are scanned once and everything else reads the stored copy.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.errors import UnusableInputError
-from cardsieve.operators.cleaning import cell_order, with_cell_order
-from cardsieve.operators.frames import broadcast_if_small
+from cardsieve.operators.cleaning import ORDER_NO, cell_order, with_cell_orders
+from cardsieve.operators.frames import constant
+from cardsieve.operators.ordering import with_range_band, with_running_totals
 from cardsieve.schemas import CARD_LINE, LOG_LINE
-from cardsieve.session import checkpointed
+from cardsieve.session import stored
 from cardsieve.sources import files
 
-# A million splits of 128 MB cover more than 100 TB; beyond that the join shuffles.
-_BROADCAST_SPLITS = 1_000_000
+# Each header layout is parsed by a branch of its own in the plan.
+MAX_HEADERS = 100
 
 # In a stream, a line's id is its batch number followed by this many bits for its place in it.
 _BITS_PER_BATCH = 40
@@ -27,40 +29,38 @@ _BITS_PER_BATCH = 40
 
 def with_origin(rows: DataFrame) -> DataFrame:
     """Note the file and split of each row of a file scan, for ``with_line_numbers``."""
-    origin = {
-        "file_name": F.col("_metadata.file_name"),
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-    }
-    # Counting right at the scan lets a later filter on the dataset skip the other files.
-    return rows.withColumns(origin if rows.isStreaming else origin | _tick())
-
-
-def _tick() -> dict[str, Column]:
-    return {"_tick": F.monotonically_increasing_id()}
-
-
-def with_line_numbers(rows: DataFrame, first_id: int = 0) -> DataFrame:
-    """Add ``line_no``, from 1 within each file, and ``line_id``, over all files in path order."""
-    size = F.col("size")
-    in_file = Window.partitionBy("_file").orderBy("_split")
-    in_delivery = Window.orderBy("_file", "_split")
-    splits = (
-        rows.groupBy("_file", "_split")
-        .agg(F.count("*").alias("size"), F.min("_tick").alias("first_tick"))
-        .select(
-            "_file",
-            "_split",
-            (F.sum(size).over(in_file) - size - F.col("first_tick") + 1).alias("_to_no"),
-            (F.sum(size).over(in_delivery) - size - F.col("first_tick")).alias("_to_id"),
-        )
+    origin = {name: F.col(f"_metadata.{name}") for name in ("file_name", "file_path", "file_size")}
+    return rows.withColumns(origin | {"_split": F.col("_metadata.file_block_start")})
+
+
+def path_order(path: Column | str) -> Column:
+    """A key that sorts paths with their numbers by value, so that part-9 precedes part-10."""
+    padded = F.regexp_replace(path, "[0-9]+", "0" * 19 + "$0")
+    return F.regexp_replace(padded, "0*([0-9]{20,})", "$1")
+
+
+def with_line_numbers(rows: DataFrame, first_id: int = 0, lead: Sequence[str] = ()) -> DataFrame:
+    """Add ``line_no``, from 1 within each file, and ``line_id``, over all files.
+
+    Files are ordered by the ``lead`` columns and then by path.
+    """
+    rows = stored(rows.withColumn("_tick", F.monotonically_increasing_id()), "lines")
+    file, size = [*lead, "file_path"], F.col("size")
+    order = [*map(F.col, lead), path_order("file_path"), F.col("file_path"), F.col("_split")]
+    splits = rows.groupBy(*file, "_split").agg(
+        F.count("*").alias("size"), F.min("_tick").alias("first_tick")
     )
-    splits = broadcast_if_small(checkpointed(splits), _BROADCAST_SPLITS)
+    splits = with_running_totals(with_range_band(splits, order), {"so_far": size}, order)
+    in_file = F.sum(size).over(Window.partitionBy(*file).orderBy("_split"))
+    to_start = -size - F.col("first_tick")
+    shifts = (in_file + to_start + 1).alias("_to_no"), (F.col("so_far") + to_start).alias("_to_id")
+    offsets = stored(splits.select(*file, "_split", *shifts), "line-offsets")
+    to_id = F.coalesce("_to_id", F.raise_error("A stored line belongs to no counted split."))
     return (
-        rows.join(splits, ["_file", "_split"])
+        rows.join(offsets, [*file, "_split"], "left")
         .withColumn("line_no", F.col("_tick") + F.col("_to_no"))
-        .withColumn("line_id", F.col("_tick") + F.col("_to_id") + first_id)
-        .drop("_file", "_split", "_tick", "_to_no", "_to_id")
+        .withColumn("line_id", F.col("_tick") + to_id + first_id)
+        .drop("_split", "_tick", "_to_no", "_to_id")
     )
 
 
@@ -73,59 +73,94 @@ def _read_text(spark: SparkSession) -> Callable[[str], DataFrame]:
     return spark.read.option("recursiveFileLookup", True).text
 
 
-def _card_text(load: Callable[[str], DataFrame], paths: Mapping[str, str]) -> DataFrame:
-    """Card lines that know their cells' order, by the header of one file per dataset."""
-    lines = _text(load, paths, "dataset")
-    headers = (_read_text(lines.sparkSession)(path).first() for path in paths.values())
-    orders = {cell_order(header.value) for header in headers if header}
-    if len(orders) > 1:
-        raise UnusableInputError(f"The headers of {' and '.join(paths)} differ; load them apart.")
-    return with_cell_order(lines, *orders) if orders else lines
+def _follow_text(spark: SparkSession, files_per_batch: int | None) -> Callable[[str], DataFrame]:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text
 
 
-def read_card_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The lines of headed CSV files, given as a file, folder or pattern per dataset."""
-    return with_line_numbers(_card_text(_read_text(spark), paths)).select(*CARD_LINE.names)
+def _card_lines(text: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Numbered card lines that know the order of their cells by their own file's header."""
+    lines = with_line_numbers(text, batch_id << _BITS_PER_BATCH, ["dataset"])
+    header = F.when(F.lower("line").contains("amt"), F.col("line")).otherwise("").alias("header")
+    headers = lines.where(F.col("line_no") == 1).select("dataset", "file_path", header)
+    examples = headers.groupBy("header").agg(F.min("file_path")).limit(MAX_HEADERS + 1).collect()
+    if len(examples) > MAX_HEADERS:
+        raise UnusableInputError(
+            f"The files have over {MAX_HEADERS} headers, one in {examples[-1][1]}; load them apart."
+        )
+    orders = sorted({cell_order(row.header) for row in examples})
+    if len(orders) <= 1:
+        return with_cell_orders(lines.select(*CARD_LINE.names), orders)
+    numbers = {row.header: orders.index(cell_order(row.header)) for row in examples}
+    order_no = constant(numbers, "map<string, int>")[F.col("header")].alias(ORDER_NO)
+    by_file = stored(headers.select("dataset", "file_path", order_no), "headers")
+    lines = lines.join(by_file, ["dataset", "file_path"]).select(*CARD_LINE.names, ORDER_NO)
+    return with_cell_orders(lines, orders)
 
 
-def read_log_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The lines of plain log files, given as a file, folder or pattern per service."""
-    return with_line_numbers(_text(_read_text(spark), paths, "service")).select(*LOG_LINE.names)
+def _log_lines(text: DataFrame, batch_id: int = 0) -> DataFrame:
+    return with_line_numbers(text, batch_id << _BITS_PER_BATCH, ["service"])
 
 
-def _follow_text(spark: SparkSession, files_per_batch: int | None) -> Callable[[str], DataFrame]:
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text
+def read_card_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The lines of headed CSV files, given as a file, folder or pattern per dataset."""
+    return _card_lines(_text(_read_text(spark), paths, "dataset"))
 
 
-def stream_log_files(
-    spark: SparkSession, paths: Mapping[str, str], files_per_batch: int | None = None
-) -> DataFrame:
-    """New log files as a stream. A stream has no last line to count from, so line_id is null."""
-    for service, path in paths.items():
-        files.require(spark, path, f"The log of {service}")
-    lines = _text(_follow_text(spark, files_per_batch), paths, "service")
-    return lines.withColumn("line_id", F.lit(None).cast("bigint")).select(*LOG_LINE.names)
+def read_log_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The lines of plain log files, given as a file, folder or pattern per service."""
+    return _log_lines(_text(_read_text(spark), paths, "service")).select(*LOG_LINE.names)
 
 
 @dataclass(frozen=True)
 class LineStream:
-    """A stream of card lines; ``numbered`` turns one of its batches into a table of lines."""
+    """A stream of lines. Those of text files get their ids only within a batch."""
 
     frame: DataFrame
+    number: Callable[[DataFrame, int], DataFrame] | None = None
 
     def numbered(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        if "line_id" not in batch.columns:
-            batch = with_line_numbers(batch.withColumns(_tick()), batch_id << _BITS_PER_BATCH)
-        return batch.select(*CARD_LINE.names)
+        """One batch as a table of lines; lines of later batches get higher ids."""
+        return self.number(batch, batch_id) if self.number else batch
+
+
+def _refuse_single_file(spark: SparkSession, path: str) -> None:
+    if files.is_file(spark, path):
+        raise UnusableInputError(
+            f"{path} is a single file, which cannot be followed as it grows. Name a folder into"
+            " which new, complete files are rolled."
+        )
+
+
+def stream_log_files(
+    spark: SparkSession, paths: Mapping[str, str] | str, files_per_batch: int | None = None
+) -> LineStream:
+    """Rolled log files as a stream, from a folder per service or from one folder of such.
+
+    Spark reads each file once, so a file must be complete when it appears.
+    """
+    follow = _follow_text(spark, files_per_batch)
+    for path in [paths] if isinstance(paths, str) else paths.values():
+        files.require(spark, path, "The log")
+        _refuse_single_file(spark, path)
+    if not isinstance(paths, str):
+        return LineStream(_text(follow, paths, "service"), _log_lines)
+    folder = F.replace(F.split_part("file_path", F.lit("/"), F.lit(-2)), F.lit("+"), F.lit("%2B"))
+    text = with_origin(follow(paths)).withColumn("service", F.url_decode(folder))
+    return LineStream(text.withColumnRenamed("value", "line"), _log_lines)
 
 
 def stream_card_files(
-    spark: SparkSession, paths: Mapping[str, str], files_per_batch: int | None = None
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    files_per_batch: int | None = None,
+    endless: bool = False,
 ) -> LineStream:
-    """New CSV files as a stream; lines of later batches get higher ids."""
+    """New CSV files as a stream. A single file can only be drained."""
     for dataset, path in paths.items():
         files.require(spark, path, f"The {dataset} delivery")
-    return LineStream(_card_text(_follow_text(spark, files_per_batch), paths))
+        if endless:
+            _refuse_single_file(spark, path)
+    return LineStream(_text(_follow_text(spark, files_per_batch), paths, "dataset"), _card_lines)

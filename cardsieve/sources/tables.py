@@ -1,7 +1,7 @@
 """Stored tables in Parquet or headed CSV."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from cardsieve.functions.times import in_utc
 from cardsieve.operators.categories import default_category_map
 from cardsieve.operators.frames import frame_of
 from cardsieve.operators.monitoring import newest_batches
+from cardsieve.sinks.tables import ARCHIVE_MARKER, NEWEST_FILE, batch_folder, batch_of
 from cardsieve.sources import files, lines
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 LineSource = str | Mapping[str, str]
 
 FILE_POSITION = "_file_position"
+ROW_IN_FILE = "_row_in_file"
 
 
 def conform(frame: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
@@ -93,10 +95,11 @@ def read_cards(spark: SparkSession, path: str, what: str = "The card table") ->
 
 
 def read_payments(spark: SparkSession, path: str) -> DataFrame:
-    """Stored payments, with a hash of each row's place in its file to tell copies apart."""
+    """Stored payments. Each row's number in its file, and a hash of both, tell copies apart."""
     files.require(spark, path, "The payment table")
     position = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(FILE_POSITION)
-    return conform(spark.read.parquet(path), schemas.PAYMENT, position)
+    row_in_file = F.col("_metadata.row_index").alias(ROW_IN_FILE)
+    return conform(spark.read.parquet(path), schemas.PAYMENT, position, row_in_file)
 
 
 def read_category_map(spark: SparkSession, path: str | None) -> DataFrame:
@@ -128,15 +131,55 @@ def read_log_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     return lines.read_log_files(spark, present)
 
 
+def read_batches(spark: SparkSession, path: str, batch_ids: Sequence[int]) -> DataFrame:
+    """Some batch folders of the scored table; no other folder is opened or listed."""
+    if not batch_ids:
+        return frame_of(spark, [], schemas.SCORED)
+    reader = spark.read.schema(schemas.SCORED).option("basePath", path)
+    return reader.parquet(*(batch_folder(path, n) for n in batch_ids)).select(*schemas.SCORED.names)
+
+
+def archived_folders(spark: SparkSession, path: str) -> list[str]:
+    """The batch folders whose rows the archive has taken over. They are safe to expire."""
+    markers = files.matching(spark, f"{path}/batch_id=*/{ARCHIVE_MARKER}")
+    return [marker.rsplit("/", 1)[0] for marker in markers]
+
+
+def live_batches(spark: SparkSession, path: str) -> list[int]:
+    """The batch folders of the scored table that have not been archived, in rising order."""
+    folders = set(files.matching(spark, f"{path}/batch_id=*")) - set(archived_folders(spark, path))
+    return sorted(map(batch_of, folders))
+
+
+def read_live_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table of batch folders that have not moved to the archive."""
+    return read_batches(spark, path, live_batches(spark, path))
+
+
+def newest_filled(spark: SparkSession, path: str, batch_ids: list[int], count: int) -> list[int]:
+    """The last ``count`` of some rising batches that have rows, opening as few as it takes."""
+    opened = count
+    while True:
+        ids = read_batches(spark, path, batch_ids[-opened:]).select("batch_id").distinct()
+        filled = sorted(row.batch_id for row in ids.collect())
+        if len(filled) >= count or opened >= len(batch_ids):
+            return filled[-count:]
+        opened *= 2
+
+
 def read_newest_scores(spark: SparkSession, path: str, batches: int) -> DataFrame:
-    """The newest batches of the scored table; of batch folders only the last few are opened."""
-    folders = files.matching(spark, f"{path}/batch_id=*")
-    if len(folders) <= batches + 1:
-        return newest_batches(read_or_empty(spark, path, schemas.SCORED), batches)
-    folders.sort(key=lambda folder: int(folder.rsplit("=", 1)[1]))
-    # One more than asked for, since the newest folder may still be being written.
-    recent = spark.read.option("basePath", path).parquet(*folders[-batches - 1 :])
-    return newest_batches(conform(recent, schemas.SCORED), batches)
+    """The rows of the scored table's highest batch ids.
+
+    The live scorer keeps a list of its newest batches. Only without one that is long enough are
+    the table's folders listed.
+    """
+    pointer = f"{path}/{NEWEST_FILE}"
+    noted = files.read_document(spark, pointer) if files.exists(spark, pointer) else []
+    if len(noted) >= batches:
+        return read_batches(spark, path, noted[-batches:])
+    if listed := sorted(map(batch_of, files.matching(spark, f"{path}/batch_id=*"))):
+        return read_batches(spark, path, newest_filled(spark, path, listed, batches))
+    return newest_batches(read_or_empty(spark, path, schemas.SCORED), batches)
 
 
 def stream_table(
@@ -163,18 +206,21 @@ def stream_table(
 
 
 def stream_card_lines(
-    spark: SparkSession, source: LineSource, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: LineSource,
+    files_per_batch: int | None = None,
+    endless: bool = False,
 ) -> lines.LineStream:
     """Delivered card lines as a stream."""
     if isinstance(source, str):
         return lines.LineStream(stream_table(spark, source, schemas.CARD_LINE, files_per_batch))
-    return lines.stream_card_files(spark, source, files_per_batch)
+    return lines.stream_card_files(spark, source, files_per_batch, endless)
 
 
 def stream_log_lines(
     spark: SparkSession, source: LineSource, files_per_batch: int | None = None
-) -> DataFrame:
+) -> lines.LineStream:
     """Log lines as a stream."""
     if isinstance(source, str):
-        return stream_table(spark, source, schemas.LOG_LINE, files_per_batch)
+        return lines.LineStream(stream_table(spark, source, schemas.LOG_LINE, files_per_batch))
     return lines.stream_log_files(spark, source, files_per_batch)

@@ -3,6 +3,7 @@
 Both deliver and accept envelopes of ``message_id``, ``received_at`` and JSON ``payload``.
 """
 
+import uuid
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
@@ -13,15 +14,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from cardsieve.functions.times import in_utc, utc_now
 from cardsieve.schemas import ENVELOPE
 from cardsieve.sinks.tables import append_batch
+from cardsieve.sources import files
 from cardsieve.sources.tables import read_or_empty, stream_table
 
 # Offsets are unique only within a partition, so the partition leads the id.
 _OFFSET_BITS = 48
 
+# The job property in which Spark names the running stream; it lasts as long as the checkpoint.
+_QUERY_ID = "sql.streaming.queryId"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as files. Publishing is exactly-once."""
+    """A topic kept as files, with a folder per producing stream. Publishing is exactly-once."""
 
     path: str
 
@@ -35,15 +40,22 @@ class FolderTopic:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of messages."""
-        return self._stamped(messages).writeStream.format("parquet").option("path", self.path)
+        return messages.writeStream.foreachBatch(self.publish)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Publish one micro-batch of messages."""
-        append_batch(self._stamped(messages), self.path, batch_id)
-
-    @staticmethod
-    def _stamped(messages: DataFrame) -> DataFrame:
-        return messages.select("message_id", utc_now().alias("received_at"), "payload")
+        """Publish one micro-batch of messages; outside a stream, each call is a new producer.
+
+        The first producer's ids stand. Those of others are hashed with their producer, so that
+        ids stay unique when the same records are sent again.
+        """
+        spark, first = messages.sparkSession, f"{self.path}/_first_producer.json"
+        producer = spark.sparkContext.getLocalProperty(_QUERY_ID) or str(uuid.uuid4())
+        if not files.exists(spark, first):
+            files.write_document(spark, first, producer)
+        if files.read_document(spark, first) != producer:
+            messages = messages.withColumn("message_id", F.xxhash64(F.lit(producer), "message_id"))
+        stamped = messages.select("message_id", utc_now().alias("received_at"), "payload")
+        append_batch(stamped, f"{self.path}/producer={producer}", batch_id)
 
 
 @dataclass(frozen=True)

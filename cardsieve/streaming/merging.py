@@ -38,7 +38,7 @@ def merge_cards(
     spark: SparkSession, source: tables.LineSource, table: str, schedule: Schedule = ENDLESS
 ) -> StreamingQuery:
     """Merge card lines into a table as they arrive; ``read_merged_cards`` reads it."""
-    stream = tables.stream_card_lines(spark, source, schedule.files_per_batch)
+    stream = tables.stream_card_lines(spark, source, schedule.files_per_batch, not schedule.drain)
     first_copies = _first_copies_table(spark, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -21,6 +21,11 @@ log = logging.getLogger(__name__)
 # Only data that no model has learnt from makes a fair replay.
 REPLAYED_DATASET = "test"
 
+_REPORT = (
+    "Sent %(sent)d messages, %(frauds)d fraud (%(share).2f%%). The log parser will not count"
+    " %(unread_lines)d of them: refunds, and ids outside its alphabet."
+)
+
 
 def _replay(
     spark: SparkSession,
@@ -35,18 +40,19 @@ def _replay(
 ) -> StreamingQuery:
     if not isinstance(source, str) and REPLAYED_DATASET in source:
         source = {REPLAYED_DATASET: source[REPLAYED_DATASET]}
-    stream = tables.stream_card_lines(spark, source, schedule.files_per_batch)
+    stream = tables.stream_card_lines(spark, source, schedule.files_per_batch, not schedule.drain)
     destination, totals = topic_at(topic), Totals(spark, log_folder)
     is_fraud = F.col(label).cast("boolean")
 
     def send(batch: DataFrame, batch_id: int) -> None:
         with held(build(cleaning.record_cells(stream.numbered(batch, batch_id)))) as rows:
             destination.publish(messages.to_envelopes(rows, schema, "line_id"), batch_id)
-            append_batch(logs.sent_lines(rows, is_fraud, amount), log_folder, batch_id, text=True)
+            lines = logs.sent_lines(rows, is_fraud, amount)
+            append_batch(lines, log_folder, batch_id, text=True)
             sent, frauds = rows.agg(F.count("*"), F.count_if(is_fraud)).first()
-        so_far = totals.add(batch_id, {"sent": sent, "frauds": frauds})
-        share = 100 * so_far["frauds"] / max(so_far["sent"], 1)
-        log.info("Sent %d messages, %d fraud (%.2f%%)", so_far["sent"], so_far["frauds"], share)
+            unread = lines.where(~logs.reads_as_sent(F.col("line"))).count()
+        so_far = totals.add(batch_id, {"sent": sent, "frauds": frauds, "unread_lines": unread})
+        log.info(_REPORT, so_far | {"share": 100 * so_far["frauds"] / max(so_far["sent"], 1)})
 
     replayed = stream.frame.where(F.col("dataset") == REPLAYED_DATASET)
     return schedule.start(replayed.writeStream.foreachBatch(send), log_folder, SCORING_SECONDS)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.operators import logs, messages
 from cardsieve.operators.features import enrich_payments
 from cardsieve.schemas import CARD_MESSAGE, ENRICHED_PAYMENT
+from cardsieve.sinks.tables import append_batch
 from cardsieve.sources import tables
 from cardsieve.sources.topics import topic_at
 from cardsieve.streaming.running import ENDLESS, LANDING_SECONDS, MONITOR_SECONDS, Schedule
@@ -46,12 +47,18 @@ def republish_payments(
     enriched = enrich_payments(payment_stream(spark, topic, schedule))
     outgoing = messages.to_envelopes(enriched, ENRICHED_PAYMENT, "message_id")
     writer = topic_at(enriched_topic).writer(outgoing)
-    return schedule.start(writer, enriched_topic, LANDING_SECONDS)
+    return schedule.start(writer, enriched_topic, LANDING_SECONDS, shared=True)
 
 
 def follow_fraud_lines(
     spark: SparkSession, log_source: tables.LineSource, table: str, schedule: Schedule = ENDLESS
 ) -> StreamingQuery:
-    """Append the producer's fraud announcements to a table as its log grows."""
-    lines = tables.stream_log_lines(spark, log_source, schedule.files_per_batch)
-    return schedule.append(logs.fraud_lines(lines), table, MONITOR_SECONDS)
+    """Append the producer's fraud announcements to a table as its log gains files."""
+    stream = tables.stream_log_lines(spark, log_source, schedule.files_per_batch)
+    if stream.number is None:
+        return schedule.append(logs.fraud_lines(stream.frame), table, MONITOR_SECONDS)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        append_batch(logs.fraud_lines(stream.numbered(batch, batch_id)), table, batch_id)
+
+    return schedule.start(stream.frame.writeStream.foreachBatch(store), table, MONITOR_SECONDS)

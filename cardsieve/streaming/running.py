@@ -1,5 +1,6 @@
 """When a stream runs, and what it remembers of earlier batches."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,31 @@ from cardsieve.sources import files
 # Default seconds between the batches of landing, scoring and monitoring streams.
 LANDING_SECONDS, SCORING_SECONDS, MONITOR_SECONDS = 10, 5, 3
 
+_WRITER_FILE = "_writer.json"
+_TRACES_OF_BATCHES = ("_totals.json", "_spark_metadata", "changes", "batch_id=*")
+
+
+def _claim(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Tie an output to one checkpoint, by a token that both keep.
+
+    Every checkpoint numbers its batches from 0. Under another one, sinks would take new batches
+    for repeats of those that they hold, and skip them.
+    """
+    mine, theirs = (f"{folder}/{_WRITER_FILE}" for folder in (checkpoint, output))
+    if not files.exists(spark, mine):
+        files.write_document(spark, mine, {"writer": uuid.uuid4().hex})
+    token = files.read_document(spark, mine)
+    claimed = files.exists(spark, theirs) and files.read_document(spark, theirs)
+    filled = any(files.exists(spark, f"{output}/{trace}") for trace in _TRACES_OF_BATCHES)
+    resumes = files.exists(spark, f"{checkpoint}/metadata") and claimed in (False, token)
+    if filled and not resumes:
+        raise JobError(
+            f"{output} was written by a stream with another checkpoint than {checkpoint}."
+            " Resume that one, or name a new output."
+        )
+    if claimed != token:
+        files.write_document(spark, theirs, token)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -27,11 +53,19 @@ class Schedule:
     files_per_batch: int | None = None
     checkpoint: str | None = None
 
-    def start(self, writer: DataStreamWriter, output: str, default_seconds: int) -> StreamingQuery:
-        """Start a stream that writes to ``output``, or resume it from its checkpoint."""
+    def start(
+        self, writer: DataStreamWriter, output: str, default_seconds: int, shared: bool = False
+    ) -> StreamingQuery:
+        """Start a stream that writes to ``output``, or resume it from its checkpoint.
+
+        Only a ``shared`` output, such as a topic, may have been written by another stream.
+        """
         if self.checkpoint is None and output.startswith("kafka:"):
             raise JobError("A stream that writes to Kafka needs a checkpoint location.")
-        writer = writer.option("checkpointLocation", self.checkpoint or f"{output}/_checkpoint")
+        checkpoint = self.checkpoint or f"{output}/_checkpoint"
+        if not shared:
+            _claim(SparkSession.active(), output, checkpoint)
+        writer = writer.option("checkpointLocation", checkpoint)
         if self.drain:
             return writer.trigger(availableNow=True).start()
         milliseconds = round(1000 * (self.seconds or default_seconds))

@@ -12,8 +12,8 @@ from cardsieve.models.card_models import CardModels
 from cardsieve.models.payment_model import PaymentModel
 from cardsieve.operators import logs, monitoring
 from cardsieve.operators.features import with_payment_features
-from cardsieve.schemas import INT, LONG, SCORED, TEXT, layout
-from cardsieve.sinks.tables import append_batch
+from cardsieve.schemas import FLAG, INT, LONG, NUMBER, SCORED, TEXT, layout
+from cardsieve.sinks.tables import append_batch, note_newest
 from cardsieve.streaming.routing import card_stream, payment_stream
 from cardsieve.streaming.running import ENDLESS, SCORING_SECONDS, Schedule, Totals, held
 
@@ -30,6 +30,23 @@ PREDICTION = StructType(
     ).fields
 )
 
+# What is shown of a scored payment.
+PAYMENT_SCORE = layout(
+    message_id=LONG,
+    transaction_id=TEXT,
+    amount=NUMBER,
+    hour_of_day=INT,
+    is_night_int=INT,
+    geo_risk_score=NUMBER,
+    lat=NUMBER,
+    lon=NUMBER,
+    merchant_category=TEXT,
+    amount_bucket=TEXT,
+    is_fraud=FLAG,
+    fraud_probability=NUMBER,
+    flagged_fraud=FLAG,
+)
+
 
 def _report(totals: Totals, batch_id: int, processed: int, flagged: int) -> None:
     so_far = totals.add(batch_id, {"processed": processed, "flagged": flagged})
@@ -55,6 +72,7 @@ def score_cards(
             processed, flagged = counts.first()
             if processed:
                 append_batch(batch, table, batch_id)
+                note_newest(spark, table, batch_id)
         _report(totals, batch_id, processed, flagged)
 
     return schedule.start(predictions.writeStream.foreachBatch(store), table, SCORING_SECONDS)
