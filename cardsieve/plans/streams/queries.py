@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.verdicts import LIVE_LABEL, MODELS
@@ -108,11 +107,7 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that were 'passed' with ids remembered for a day, or set aside as 'late'."""
     output = _drain(resends.pass_once_within, spark, data_dir, "card_messages")
-    passed, late = (
-        read_or_empty(spark, f"{output}/{name}", resends.PASSED).withColumn("outcome", F.lit(name))
-        for name in ("passed", "late")
-    )
-    return passed.union(late)
+    return resends.read_outcomes(spark, output)
 
 
 def stream_upsert_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,31 @@
 """Passing each card transaction on once, although replays and retries send it again.
 
 Streaming deduplication shuffles every row to its id's task. A retry loop can make one id a
-third of the traffic, so ids are first deduplicated in several salted groups, which lets at most
-one copy per group through to the second step.
+third of the traffic, so each task first thins out the copies that it reads together. That step
+has no state and no shuffle; the state store keeps one entry per id.
 """
 
 import logging
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.times import as_instant
 from cardsieve.schemas import CARD_MESSAGE, ENVELOPE
 from cardsieve.sinks.tables import append_batch
+from cardsieve.sources.tables import read_or_empty
 from cardsieve.streaming.routing import card_stream
 from cardsieve.streaming.running import ENDLESS, LANDING_SECONDS, Schedule, Totals, held
 
 log = logging.getLogger(__name__)
 
-SALTS = 256
 DEFAULT_HORIZON = timedelta(hours=24)
 
 # What is passed on of a message: nothing that identifies the cardholder.
@@ -35,10 +39,18 @@ PASSED = StructType(
 )
 
 
-def _first_copies(messages: DataFrame, deduplicate) -> DataFrame:
-    salted = messages.withColumn("_salt", F.pmod(F.xxhash64("message_id"), F.lit(SALTS)))
-    thinned = deduplicate(salted, ["transaction_id", "_salt"])
-    return deduplicate(thinned, ["transaction_id"]).select(*PASSED.names)
+def _thinned(messages: DataFrame, order: list[str], ends: list[str]) -> DataFrame:
+    """Of the copies of an id in each run of rows, only the 'min' or 'max' in an order."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([(name, "ascending") for name in order])
+            places = pa.table({"id": batch["transaction_id"], "place": range(len(batch))})
+            picked = places.group_by("id").aggregate([("place", end) for end in ends])
+            for end in ends:
+                yield batch.take(picked[f"place_{end}"].combine_chunks())
+
+    return messages.mapInArrow(thin, messages.schema)
 
 
 def pass_once(
@@ -46,10 +58,48 @@ def pass_once(
 ) -> StreamingQuery:
     """Append the first copy of each transaction to a table, remembering every id for good."""
     messages = card_stream(spark, topic, schedule, *PASSED.names).select(*PASSED.names)
-    first = _first_copies(messages, lambda rows, key: rows.dropDuplicates(key))
+    first = _thinned(messages, ["received_at"], ["min"]).dropDuplicates(["transaction_id"])
     return schedule.append(first, table, LANDING_SECONDS)
 
 
+def _admitted(arrivals: DataFrame, horizon_ms: int) -> DataFrame:
+    """The message_id of each copy that passes.
+
+    The watermark is compared with arrival times directly, so it makes no difference when Spark
+    gets round to evicting an id's entry.
+    """
+
+    def judge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        watermark = state.getCurrentWatermarkMs()
+        if state.exists and state.get[0] > watermark:
+            state.setTimeoutTimestamp(state.get[0])
+            return
+        ends = []
+        for part in parts:
+            copies = [*ends, *zip(part["arrival_ms"].tolist(), part["message_id"].tolist())]
+            ends = [min(copies), max(copies)]
+        if on_time := [copy for copy in ends if copy[0] > watermark]:
+            arrival_ms, message_id = on_time[0]
+            state.update((arrival_ms,))
+            state.setTimeoutTimestamp(arrival_ms)
+            yield pd.DataFrame({"message_id": [message_id]})
+        else:
+            state.remove()
+
+    return (
+        _thinned(arrivals, ["arrival_ms", "message_id"], ["min", "max"])
+        .withColumn("arrival", F.timestamp_millis("arrival_ms"))
+        .withWatermark("arrival", f"{horizon_ms} milliseconds")
+        .groupBy("transaction_id")
+        .applyInPandasWithState(
+            judge, "message_id long", "arrival_ms long", "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+
+
 def pass_once_within(
     spark: SparkSession,
     topic: str,
@@ -59,40 +109,46 @@ def pass_once_within(
 ) -> StreamingQuery:
     """As ``pass_once`` into ``output/passed``, but forgetting ids after ``horizon``.
 
-    The state then stops growing. A message that arrived more than the horizon before the
-    newest one of an earlier batch can no longer be judged. Spark would drop it silently; here
-    it is set aside in ``output/late``.
+    One watermark decides everything: the newest arrival of all earlier batches, less the horizon.
+    An id is remembered while its passed copy lies after it. A message at or before it can no longer
+    be judged, and is set aside in ``output/late``. Of an unremembered id, a batch passes the
+    earliest copy, or the newest if that one is late.
     """
-    micros = horizon // timedelta(microseconds=1)
-    arrival = as_instant(F.col("received_at"))
+    horizon_ms = horizon // timedelta(milliseconds=1)
+    arrival_ms = F.unix_millis(as_instant(F.col("received_at")))
     messages = card_stream(spark, topic, schedule, *PASSED.names).select(*PASSED.names)
-    timed = messages.withColumn("_arrival", arrival)
-    first = _first_copies(
-        timed.withWatermark("_arrival", f"{micros} microseconds"),
-        lambda rows, key: rows.dropDuplicatesWithinWatermark(key),
-    )
-    # Every message also goes round the deduplication, which shows the ones it held back.
-    unjudged = messages.withColumn("passed", F.lit(False))
-    both = first.withColumn("passed", F.lit(True)).union(unjudged)
-    totals, passed = Totals(spark, output), F.col("passed")
+    arrivals = messages.select("transaction_id", "message_id", arrival_ms.alias("arrival_ms"))
+    # Only ids and times go through the state; the messages themselves go round it.
+    admitted = _admitted(arrivals, horizon_ms).withColumn("admits", F.lit(True))
+    both = messages.unionByName(admitted, allowMissingColumns=True)
+    totals, is_message = Totals(spark, output), F.isnull("admits")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        newest = F.lit(totals.before(batch_id).get("newest_arrival_us")).cast("bigint")
-        stale = F.unix_micros(arrival) <= newest - micros
+        newest = totals.before(batch_id).get("newest_arrival_ms", horizon_ms)
+        is_late = arrival_ms <= newest - horizon_ms
         with held(batch):
             counts = batch.agg(
-                F.count_if(~passed).alias("received"),
-                F.count_if(passed).alias("passed"),
-                (F.count_if(stale & ~passed) - F.count_if(stale & passed)).alias("late"),
-                F.greatest(F.max(F.unix_micros(arrival)), newest).alias("newest"),
+                F.count_if(is_message).alias("received"),
+                F.count_if(~is_message).alias("passed"),
+                F.count_if(is_late).alias("late"),
+                F.greatest(F.max(arrival_ms), F.lit(newest)).alias("newest"),
             ).first()
-            kept = batch.where(passed)
-            late = batch.where(stale).join(kept.where(stale), "message_id", "left_anti")
-            for name, rows in (("passed", kept), ("late", late)):
+            ids = batch.where(~is_message).select("message_id")
+            passed = batch.where(is_message).join(ids, "message_id", "left_semi")
+            for name, rows in (("passed", passed), ("late", batch.where(is_late))):
                 if counts[name]:
                     append_batch(rows.select(*PASSED.names), f"{output}/{name}", batch_id)
         figures = {name: counts[name] for name in ("received", "passed", "late")}
-        totals.add(batch_id, figures, newest_arrival_us=counts["newest"])
+        totals.add(batch_id, figures, newest_arrival_ms=counts["newest"])
         log.info("Batch %d: %s; the others were resends", batch_id, figures)
 
     return schedule.start(both.writeStream.foreachBatch(store), output, LANDING_SECONDS)
+
+
+def read_outcomes(spark: SparkSession, output: str) -> DataFrame:
+    """The messages that ``pass_once_within`` stored, with the ``outcome`` 'passed' or 'late'."""
+    passed, late = (
+        read_or_empty(spark, f"{output}/{name}", PASSED).withColumn("outcome", F.lit(name))
+        for name in ("passed", "late")
+    )
+    return passed.union(late)

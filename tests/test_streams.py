@@ -1,15 +1,15 @@
 """Streams give the same result whatever the batches, restarts and repeated batches."""
 
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from cardsieve import schemas
-from cardsieve.errors import MissingInputError
+from cardsieve.errors import JobError, MissingInputError
 from cardsieve.operators import logs, messages
 from cardsieve.plans.ingest.queries import CARD_RUN_TIME
 from cardsieve.plans.streams.queries import stream_dedupe_messages, stream_dedupe_within_horizon
@@ -17,7 +17,7 @@ from cardsieve.sources import tables
 from cardsieve.sources.topics import topic_at
 from cardsieve.streaming import merging, monitors, replay, resends, routing
 from cardsieve.streaming.running import DRAIN, Schedule, Totals
-from tests import awkward
+from tests import awkward, learnable
 from tests.support import (
     assert_same_rows,
     column,
@@ -137,15 +137,60 @@ def test_the_replay_sends_logs_and_counts_each_record_once(spark, learnable_dir,
     assert sorted(column(logged, "transaction_id")) == sorted(column(expected, "transaction_id"))
     assert sorted(column(logged, "amount")) == sorted(column(expected, "amt"))
     frauds = sum(column(expected, "actual_is_fraud"))
-    assert Totals(spark, log).current() == {"sent": len(expected), "frauds": frauds}
+    assert Totals(spark, log).current() == {"sent": len(expected), "frauds": frauds, "unread_lines": 0}
 
 
-def test_a_logged_refund_still_counts_as_sent(spark):
-    refund = frame(spark, [{"transaction_id": "a", "amt": -4.2}], schemas.CARD_MESSAGE)
-    origin = {"line_id": F.lit(0), "service": F.lit(logs.PRODUCER)}
-    logged = logs.sent_lines(refund, F.lit(False), "amt").withColumns(origin)
-    (sent,) = rows_of(logs.sent_transactions(logged))
-    assert sent["message"] == "[Producer] Sent [legit] transaction a — $4.20 (refund)"
+def card_file(folder: Path, cards: list[dict]) -> dict[str, str]:
+    (folder / "test.csv").write_text("\n".join(learnable.csv_lines(cards)))
+    return {"test": f"{folder}/test.csv"}
+
+
+def test_the_replay_logs_refunds_as_they_are_and_counts_unreadable_lines(spark, tmp_path):
+    plain, refund, odd = learnable.clean_cards(seed=1, count=3)
+    cards = [plain, refund | {"trans_num": "a", "amt": -4.2}, odd | {"trans_num": "b_c"}]
+    log = f"{tmp_path}/log"
+    replay.replay_cards(spark, card_file(tmp_path, cards), f"{tmp_path}/t", log).awaitTermination()
+    logged = rows_of(logs.parse_lines(tables.read_log_lines(spark, {"producer": log})))
+    assert sorted(column(logged, "kind")) == ["log", "log", "transaction"]
+    assert any(row["message"].endswith("transaction a — $-4.20") for row in logged)
+    assert Totals(spark, log).current()["unread_lines"] == 2
+
+
+def test_a_topic_takes_the_messages_of_several_producers(spark, tmp_path):
+    source, topic = card_file(tmp_path, learnable.clean_cards(seed=1, count=10)), f"{tmp_path}/topic"
+    for log in ("first", "second", "second"):
+        replay.replay_cards(spark, source, topic, f"{tmp_path}/{log}").awaitTermination()
+        forget_last_commit(f"{tmp_path}/{log}")
+    routing.land_cards(spark, topic, f"{tmp_path}/landed", DRAIN).awaitTermination()
+    for received in (topic_at(topic).read(spark), spark.read.parquet(f"{tmp_path}/landed")):
+        ids = column(rows_of(received), "message_id")
+        assert len(ids) == len(set(ids)) == 20
+
+
+@pytest.mark.parametrize("name", ["stream_rule_flags", "stream_upsert_latest_scores"])
+def test_a_table_refuses_a_stream_with_another_checkpoint(spark, awkward_dir, tmp_path, name):
+    job, table, read = JOBS[name]
+    source, output = f"{awkward_dir}/{table}.parquet", f"{tmp_path}/output"
+    other = Schedule(drain=True, checkpoint=f"{tmp_path}/other")
+    job(spark, source, output, DRAIN).awaitTermination()
+    for _ in ("a new checkpoint", "a used one"):
+        with pytest.raises(JobError, match="another checkpoint"):
+            job(spark, source, output, other)
+        job(spark, source, f"{tmp_path}/elsewhere", other).awaitTermination()
+    job(spark, source, output, DRAIN).awaitTermination()
+    assert_same_rows(read(spark, output), stated_rows(awkward_dir, name))
+
+
+def test_a_payload_cannot_pass_for_an_object_by_closing_brackets(spark):
+    # Deliberately broken payloads, made up for this test.
+    endings = ["]}", "]} junk", '],"x":[1', '],"items":[{"transaction_id":"b"}', ",{}", ",{}]}", " "]
+    payloads = ['{"transaction_id":"a"}' + ending for ending in endings]
+    rows = [{"message_id": n, "payload": payload} for n, payload in enumerate(payloads)]
+    envelopes = frame(spark, rows, schemas.ENVELOPE)
+    assert column(rows_of(messages.read_card_messages(envelopes)), "message_id") == [6]
+    problems = column(rows_of(messages.validate_payments(envelopes)), "problems")
+    assert [problem == "payload" for problem in problems] == [True] * 6 + [False]
+    assert set(column(rows_of(messages.field_drift(envelopes)), "message_count")) == {1}
 
 
 def test_replayed_payments_can_all_take_the_run_time(spark, awkward_dir, tmp_path):
@@ -175,15 +220,19 @@ def test_resends_are_still_known_after_a_crash(spark, awkward_dir, tmp_path):
         return resends.pass_once(spark, topic, table, DRAIN)
 
     table = run_with_a_crash(start, awkward_dir, "card_messages", tmp_path)
-    assert_one_message_per_transaction(rows_of(spark.read.parquet(table)), awkward_dir)
+    passed = rows_of(spark.read.parquet(table))
+    assert_one_message_per_transaction(passed, awkward_dir)
+    assert spark.read.format("statestore").load(f"{table}/_checkpoint").count() == len(passed)
 
 
-def test_ids_are_forgotten_after_the_horizon_and_late_messages_are_set_aside(spark, tmp_path):
+@pytest.mark.parametrize("restarts", [True, False])
+def test_ids_are_forgotten_and_late_messages_are_set_aside(spark, tmp_path, restarts):
     # Each delivery maps message ids to their transaction and hour of arrival.
     deliveries = [
         {1: ("a", 0), 2: ("b", 1)},
         {3: ("a", 2), 4: ("c", 100)},
         {5: ("a", 101), 6: ("c", 102), 7: ("d", 3)},
+        {8: ("e", 78), 9: ("e", 79), 10: ("a", 90), **{n: ("hot", n) for n in range(100, 124)}},
     ]
     topic, output = tmp_path / "topic", f"{tmp_path}/output"
     for number, delivery in enumerate(deliveries):
@@ -196,10 +245,13 @@ def test_ids_are_forgotten_after_the_horizon_and_late_messages_are_set_aside(spa
             for message_id, (transaction, hour) in delivery.items()
         ]
         write_rows(topic / f"{number}.parquet", envelopes, schemas.ENVELOPE)
-        resends.pass_once_within(spark, str(topic), output, DRAIN).awaitTermination()
+        os.utime(topic / f"{number}.parquet", (number + 1e9, number + 1e9))
+        if restarts or delivery is deliveries[-1]:
+            schedule = Schedule(drain=True, files_per_batch=1)
+            resends.pass_once_within(spark, str(topic), output, schedule).awaitTermination()
     passed, late = (rows_of(spark.read.parquet(f"{output}/{name}")) for name in ("passed", "late"))
-    assert sorted(column(passed, "message_id")) == [1, 2, 4, 5]
-    assert column(late, "message_id") == [7]
+    assert sorted(column(passed, "message_id")) == [1, 2, 4, 5, 9, 100]
+    assert sorted(column(late, "message_id")) == [7, 8]
 
 
 def test_figures_follow_batch_folders_while_the_stream_runs(spark, tmp_path):
