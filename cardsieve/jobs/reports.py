@@ -1,19 +1,35 @@
 """The JSON documents that a dashboard serves."""
 
 import logging
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cardsieve.functions.rates import COUNTS
+from cardsieve.errors import JobError, MissingInputError
+from cardsieve.functions.rates import COUNTS, STANDARD_RATES
 from cardsieve.functions.verdicts import DEPLOYED, MODELS, Thresholds
 from cardsieve.operators import evaluation, logs, monitoring
 from cardsieve.operators.frames import frame_of, records
-from cardsieve.schemas import SCORED
+from cardsieve.schemas import LONG, NUMBER, SCORED, TEXT, layout
 from cardsieve.sources import files, tables
 
 log = logging.getLogger(__name__)
 
+COMPARISON_FILE = "model_comparison.json"
+
+# The document holds the log tails of this many lines, and says if there are more services.
+MAX_TAIL_LINES = 8000
+
 _SIZES = ("test_rows", "test_fraud_rows")
+_COMPARED = layout(
+    model=TEXT,
+    **dict.fromkeys(_SIZES, LONG),
+    threshold=NUMBER,
+    **dict.fromkeys(COUNTS, LONG),
+    **dict.fromkeys([*STANDARD_RATES, *evaluation.AREAS], NUMBER),
+)
 
 
 def write_comparison(spark: SparkSession, path: str, metrics: list[dict]) -> None:
@@ -30,6 +46,30 @@ def write_comparison(spark: SparkSession, path: str, metrics: list[dict]) -> Non
     log.info("Wrote the model comparison to %s: %s", path, report)
 
 
+def read_comparison(spark: SparkSession, report: str, model: str | None = None) -> DataFrame:
+    """Show the stored held-out comparison of all three models, or of one. Nothing is scored."""
+    if model not in (None, *MODELS):
+        raise JobError(f"No model is named {model!r}. There are: {', '.join(MODELS)}")
+    try:
+        files.require(spark, report, "The report")
+        content = files.read_document(spark, report)
+        sections = {name: content["models"][name] for name in ([model] if model else MODELS)}
+        sizes = {size: content[size] for size in _SIZES}
+        rows = [s | s["confusion_matrix"] | sizes | {"model": m} for m, s in sections.items()]
+    except (MissingInputError, ValueError, KeyError, TypeError) as error:
+        message = f"There is no readable comparison at {report}; run the evaluation first."
+        raise MissingInputError(message) from error
+    seconds = layout(training_seconds=NUMBER, scoring_seconds=NUMBER)
+    fraud_pct = F.try_divide(100 * F.col("test_fraud_rows").cast("decimal(19, 0)"), "test_rows")
+    return frame_of(spark, rows, StructType([*_COMPARED, *seconds])).select(
+        *_COMPARED.names,
+        F.coalesce(F.round(fraud_pct, 4).cast("double"), F.lit(0.0)).alias("test_fraud_pct"),
+        F.round(100 * F.col("recall"), 2).alias("fraud_catch_rate"),
+        F.coalesce("training_seconds", F.lit(0.0)).alias("training_time"),
+        F.coalesce("scoring_seconds", F.lit(0.0)).alias("inference_time"),
+    )
+
+
 def compare_stored_scores(
     spark: SparkSession, scored: str, report: str, thresholds: Thresholds = DEPLOYED
 ) -> DataFrame:
@@ -46,8 +86,12 @@ def refresh_dashboard(
     scored: str,
     document: str,
     thresholds: Thresholds = DEPLOYED,
+    comparison: str | None = None,
 ) -> None:
-    """Replace one document with the headline figures and the lists of the live screens."""
+    """Replace one document with the headline figures, the live lists and the model comparison.
+
+    The comparison is read from ``model_comparison.json`` beside the document unless it is named.
+    """
     lines = tables.read_log_lines(spark, log_source)
     longer = tables.read_newest_scores(spark, scored, monitoring.FRAUD_BATCHES)
     recent = monitoring.newest_batches(longer, monitoring.LIVE_BATCHES)
@@ -55,8 +99,15 @@ def refresh_dashboard(
         "fraud_caught": monitoring.fraud_feed(longer, thresholds),
         "live_predictions": monitoring.live_feed(recent, thresholds),
         "recently_sent": logs.recently_sent(lines),
-        "log_tails": logs.tails(lines),
     }
     content = records(monitoring.headline_figures(lines, recent, thresholds))[0]
     content |= {name: records(rows.orderBy("place")) for name, rows in lists.items()}
+    tails = records(logs.tails(lines).orderBy("service", "place").limit(MAX_TAIL_LINES + 1))
+    content |= {"log_tails": tails[:MAX_TAIL_LINES], "more_log_tails": len(tails) > MAX_TAIL_LINES}
+    try:
+        report = comparison or posixpath.join(posixpath.dirname(document), COMPARISON_FILE)
+        content["model_comparison"] = records(read_comparison(spark, report))
+    except MissingInputError as error:
+        log.warning("%s", error)
+        content |= {"model_comparison": [], "notice": str(error)}
     files.write_document(spark, document, content)

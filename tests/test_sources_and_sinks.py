@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.errors import JobError, MissingInputError, UnusableInputError
+from cardsieve.functions.rates import STANDARD_RATES
+from cardsieve.functions.verdicts import MODELS
 from cardsieve.jobs import ingest, reports
 from cardsieve.operators import cleaning
+from cardsieve.operators.evaluation import AREAS
 from cardsieve.session import CHECKPOINT_SETTING, checkpointed, work_folder
 from cardsieve.sinks.keyed import KeyedTable
-from cardsieve.sinks.tables import append_batch
+from cardsieve.sinks.tables import append_batch, note_newest
 from cardsieve.sources import lines, tables
 from cardsieve.sources.topics import FolderTopic, KafkaTopic, topic_at
 from cardsieve.streaming import merging, routing
-from cardsieve.streaming.running import DRAIN
+from cardsieve.streaming.running import DRAIN, Schedule
 from tests import learnable
 from tests.support import (
     assert_same_rows,
@@ -57,13 +60,51 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_pa
     assert all(row["line"] == f"{row['file_name'][0]}{row['line_no']}" for row in rows)
 
 
-def test_one_dataset_is_read_without_scanning_the_other(spark, tmp_path):
+def test_no_line_is_lost_if_the_split_size_changes_before_the_lines_are_used(spark, tmp_path):
+    path = write_lines(tmp_path / "a.log", map(str, range(3000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = lines.read_log_files(spark, {"producer": path})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        rows = rows_of(table)
+    assert sorted((row["line_id"], row["line"]) for row in rows) == [(n, str(n)) for n in range(3000)]
+
+
+def test_files_are_ordered_by_the_value_of_their_numbers(spark, tmp_path):
+    for number in (100, 9, 10):
+        write_lines(tmp_path / f"part-{number}.log", [str(number)])
+    table = lines.read_log_files(spark, {"producer": str(tmp_path)})
+    assert column(rows_of(table.orderBy("line_id")), "line") == ["9", "10", "100"]
+
+
+def test_the_filter_for_one_dataset_reaches_the_stored_lines(spark, tmp_path, capsys):
     source = {name: write_lines(tmp_path / f"{name}.csv", "xyz") for name in ("a", "b")}
     second = lines.read_card_files(spark, source).where(F.col("dataset") == "b")
-    assert [path.rsplit("/", 1)[1] for path in second.inputFiles()] == ["b.csv"]
+    second.explain("formatted")
+    assert "EqualTo(dataset,b)" in capsys.readouterr().out
+    assert not any(path.endswith(".csv") for path in second.inputFiles())
     assert sorted(second.select("line_id", "line_no").collect()) == [(3, 1), (4, 2), (5, 3)]
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_lines(tmp_path / "files" / "a.csv", learnable.csv_lines(CARDS[:2]))
+    write_lines(tmp_path / "files" / "b.csv", wider_export(CARDS[2:]))
+    written = ingest.ingest_cards(spark, {"train": f"{tmp_path}/files"}, f"{tmp_path}/tables")
+    assert_same_rows(spark.read.parquet(written["train"]).drop("line_id", "dataset"), CARDS)
+
+
+def test_a_stream_that_starts_on_an_empty_folder_reads_later_headers(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    source, table = {"train": f"{tmp_path}/files"}, f"{tmp_path}/table"
+    stream = merging.merge_cards(spark, source, table, Schedule(seconds=0.1))
+    try:
+        write_lines(tmp_path / "next.csv", wider_export(CARDS))
+        (tmp_path / "next.csv").rename(tmp_path / "files" / "a.csv")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(merging.read_merged_cards(spark, table).select(*schemas.CARD.names), CARDS)
+
+
 @pytest.mark.parametrize("export", [learnable.csv_lines, wider_export])
 def test_ingesting_files_twice_leaves_the_same_cards(spark, tmp_path, caplog, export):
     delivered = write_lines(tmp_path / "train.csv", export([*CARDS, CARDS[0] | {"amt": 1.0}]))
@@ -116,9 +157,8 @@ def test_plain_log_files_are_parsed_in_line_order(spark, tmp_path):
 
 def test_unusable_deliveries_are_refused(spark, tmp_path):
     usual = write_lines(tmp_path / "usual.csv", learnable.csv_lines(CARDS))
-    wider = write_lines(tmp_path / "wider.csv", wider_export(CARDS))
-    with pytest.raises(UnusableInputError, match="headers of train and test differ"):
-        tables.read_card_lines(spark, {"train": usual, "test": wider})
+    with pytest.raises(UnusableInputError, match="single file"):
+        merging.merge_cards(spark, {"train": usual}, f"{tmp_path}/table")
     with pytest.raises(MissingInputError, match="No card files"):
         tables.read_card_lines(spark, {"train": f"{tmp_path}/absent.csv"})
     with pytest.raises(UnusableInputError, match="oldbalanceorg"):
@@ -193,7 +233,25 @@ def test_the_dashboard_opens_only_the_newest_batch_folders(spark, tmp_path):
         write_rows(tmp_path / f"batch_id={batch_id}" / "rows.parquet", [{}], stored)
     newest = tables.read_newest_scores(spark, str(tmp_path), batches=2)
     assert sorted(column(rows_of(newest), "batch_id")) == [11, 12]
-    assert len(newest.inputFiles()) == 3
+    assert len(newest.inputFiles()) == 2
+
+
+def test_empty_batch_folders_do_not_shorten_the_newest_batches(spark, tmp_path):
+    stored = schemas.layout(transaction_id=schemas.TEXT)
+    for batch_id in range(9):
+        write_rows(tmp_path / f"batch_id={batch_id}" / "rows.parquet", [{}] * (batch_id < 6), stored)
+    (tmp_path / "batch_id=9" / "_temporary").mkdir(parents=True)
+    newest = tables.read_newest_scores(spark, str(tmp_path), batches=5)
+    assert sorted(column(rows_of(newest), "batch_id")) == [1, 2, 3, 4, 5]
+
+
+def test_the_list_of_newest_batches_spares_a_listing(spark, tmp_path, monkeypatch):
+    for batch_id in (0, 1, 4, 4):
+        append_batch(frame(spark, [{}], "transaction_id string"), str(tmp_path), batch_id)
+        note_newest(spark, str(tmp_path), batch_id)
+    monkeypatch.delattr(tables.files, "matching")
+    newest = tables.read_newest_scores(spark, str(tmp_path), batches=2)
+    assert sorted(column(rows_of(newest), "batch_id")) == [1, 4]
 
 
 def test_the_dashboard_document_holds_figures_and_lists(spark, awkward_dir, tmp_path):
@@ -212,9 +270,37 @@ def test_the_dashboard_shows_zeros_before_anything_is_scored(spark, tmp_path, pr
     reports.refresh_dashboard(spark, log, f"{tmp_path}/scores", f"{tmp_path}/now.json")
     content = json.loads((tmp_path / "now.json").read_text())
     assert content["total_seen"] == content["total_processed"] == 0
+    assert "run the evaluation first" in content.pop("notice")
     assert all(value in (0, []) for value in content.values())
 
 
+def test_the_dashboard_shows_the_last_stored_comparison(spark, tmp_path):
+    report = f"{tmp_path}/{reports.COMPARISON_FILE}"
+    figures = dict.fromkeys(["threshold", *STANDARD_RATES, *AREAS], 0.5) | {"recall": 0.6667}
+    figures |= {"tp": 2, "fp": 0, "tn": 381, "fn": 1, "test_rows": 384, "test_fraud_rows": 3}
+    for seconds in (1.0, 2.5):
+        times = {"training_seconds": seconds, "scoring_seconds": 0.25}
+        reports.write_comparison(spark, report, [figures | times | {"model": m} for m in MODELS])
+    shown = figures | {"test_fraud_pct": 0.7813, "fraud_catch_rate": 66.67}
+    shown |= {"training_time": 2.5, "inference_time": 0.25}
+    assert rows_of(reports.read_comparison(spark, report, "rf")) == [shown | {"model": "rf"}]
+    reports.refresh_dashboard(spark, {}, f"{tmp_path}/scores", f"{tmp_path}/now.json")
+    content = json.loads((tmp_path / "now.json").read_text())
+    assert content["model_comparison"] == [shown | {"model": model} for model in MODELS]
+    # A deliberately cut report, made up for this test.
+    (tmp_path / "cut.json").write_text('{"models": {')
+    with pytest.raises(MissingInputError, match="evaluation first"):
+        reports.read_comparison(spark, f"{tmp_path}/cut.json")
+
+
+def test_kafka_gets_its_options_and_keyed_records(spark):
+    topic = topic_at("kafka://broker:9092/cards?startingOffsets=latest")
+    both = {"kafka.bootstrap.servers": "broker:9092", "startingOffsets": "latest"}
+    assert (topic._reading, topic._writing) == (both | {"subscribe": "cards"}, both | {"topic": "cards"})
+    envelopes = frame(spark, [{"message_id": 7, "payload": "{}"}], schemas.ENVELOPE)
+    assert rows_of(topic.records(envelopes)) == [{"key": "7", "value": "{}"}]
+
+
 def test_kafka_records_become_envelopes_with_unique_ids(spark):
     at = datetime(2024, 11, 1, 12, tzinfo=UTC)
     rows = [{"partition": n, "offset": 5, "timestamp": at, "value": "é".encode()} for n in (0, 1)]
