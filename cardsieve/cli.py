@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.errors import JobError
-from cardsieve.jobs import card_models, end_to_end, ingest, ledger, payment_models, reports
+from cardsieve.jobs import archive, card_models, end_to_end, ingest, ledger, payment_models, reports
 from cardsieve.models.card_models import saved_thresholds
 from cardsieve.plans.registry import named_queries
 from cardsieve.session import build_session
 from cardsieve.sinks.tables import create_table
 from cardsieve.sources.tables import LineSource
-from cardsieve.streaming import merging, monitors, replay, resends, routing, scoring
+from cardsieve.streaming import log_lines, merging, monitors, replay, resends, routing, scoring
 from cardsieve.streaming.running import Schedule
 
 STREAM_FAILED, BAD_INPUT = 1, 2
@@ -38,6 +38,7 @@ def run_query(spark: SparkSession, name: str, folder: str, output: str | None =
 
 JOBS: dict[str, Callable] = {
     "run-all": end_to_end.run,
+    "run-payments": end_to_end.run_payments,
     "ingest": ingest.ingest_cards,
     "audit": ingest.audit_cards,
     "ingest-logs": ingest.ingest_logs,
@@ -57,6 +58,8 @@ JOBS: dict[str, Callable] = {
     "train-flat-boosted": payment_models.train_boosted_on_cards,
     "score-table": payment_models.score_foreign_table,
     "compare-scores": reports.compare_stored_scores,
+    "show-comparison": reports.read_comparison,
+    "archive-scores": archive.archive_scores,
     "refresh-dashboard": reports.refresh_dashboard,
     "replay-cards": replay.replay_cards,
     "replay-payments": replay.replay_payments,
@@ -64,6 +67,7 @@ JOBS: dict[str, Callable] = {
     "flag-payments": routing.flag_payments,
     "republish-payments": routing.republish_payments,
     "follow-fraud-lines": routing.follow_fraud_lines,
+    "follow-logs": log_lines.follow_logs,
     "score-cards": scoring.score_cards,
     "score-payments": scoring.score_payments,
     "pass-once": resends.pass_once,
@@ -95,7 +99,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(parameter.name)
     elif parameter.annotation == str | None:
         parser.add_argument(option)
-    elif parameter.annotation == int | None:
+    elif parameter.annotation in (int, int | None):
         parser.add_argument(option, type=int)
     elif parameter.annotation is bool:
         parser.add_argument(option, action=argparse.BooleanOptionalAction)

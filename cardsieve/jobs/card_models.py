@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import verdicts
 from cardsieve.functions.verdicts import MODELS
 from cardsieve.jobs.reports import write_comparison
+from cardsieve.models import versions
 from cardsieve.models.card_models import LABEL, CardData, CardModels, CardSettings, timed
 from cardsieve.models.early_stopping import Round
 from cardsieve.models.encoding import Encoding, fit_card_encoding
@@ -16,17 +17,18 @@ from cardsieve.models.learners import Linear, TrainingSet
 from cardsieve.operators import evaluation
 from cardsieve.operators.balance import labelled
 from cardsieve.operators.features import CARD_FEATURES, with_card_features
-from cardsieve.operators.frames import frame_of, records
+from cardsieve.operators.frames import constant, frame_of, records
 from cardsieve.operators.monitoring import SCORES
 from cardsieve.operators.thresholds import CALIBRATED_MODELS, GRID
 from cardsieve.schemas import INT, LONG, NUMBER, TEXT, layout
-from cardsieve.session import work_folder
+from cardsieve.session import stored
 from cardsieve.sinks.tables import create_table, overwrite_table
 from cardsieve.sources.tables import read_cards
 
 log = logging.getLogger(__name__)
 
 TRAINING_INPUT = "The training table"
+WARM_UP_SHARE = 0.1
 
 _COEFFICIENT = layout(slot=INT, feature=TEXT, feature_value=TEXT, coefficient=NUMBER)
 _LATENCY = layout(
@@ -52,22 +54,25 @@ def train(
     return models
 
 
-def _score_one_by_one(models: CardModels, cards: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """A long table of (model, score, label), and each model's seconds for scoring it.
-
-    Features are stored first, so the times are the models' own and no row is scored twice.
-    """
-    folder = work_folder(cards.sparkSession, "scoring")
+def _stored_features(cards: DataFrame) -> DataFrame:
+    """Features are stored before scoring is timed, so that the times are the models' own."""
     features = with_card_features(cards).select(F.col(LABEL).alias("label"), *CARD_FEATURES)
-    features = create_table(features, f"{folder}/features")
-    parts, seconds = [], {}
+    return stored(features, "features")
+
+
+def _scores_of(model: str, models: CardModels, features: DataFrame) -> DataFrame:
+    return models.score_features(features, [model]).select(
+        F.lit(model).alias("model"), F.col(f"{model}_score").alias("score"), "label"
+    )
+
+
+def _score_one_by_one(models: CardModels, cards: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """A stored long table of (model, score, label), and each model's seconds for making it."""
+    features, parts, seconds = _stored_features(cards), {}, {}
     for model in MODELS:
-        scores = models.score_features(features, [model]).select(
-            F.lit(model).alias("model"), F.col(f"{model}_score").alias("score"), "label"
-        )
-        stored, seconds[model] = timed(partial(create_table, scores, f"{folder}/{model}"))
-        parts.append(stored)
-    return reduce(DataFrame.union, parts), seconds
+        scores = _scores_of(model, models, features)
+        parts[model], seconds[model] = timed(partial(stored, scores, "scores"))
+    return reduce(DataFrame.union, parts.values()), seconds
 
 
 def evaluate(spark: SparkSession, cards: str, model_folder: str, report: str) -> DataFrame:
@@ -92,8 +97,13 @@ def evaluate(spark: SparkSession, cards: str, model_folder: str, report: str) ->
 def measure_latency(spark: SparkSession, cards: str, model_folder: str) -> DataFrame:
     """How long each saved model takes to score a card table, fastest first."""
     models = CardModels.load(spark, model_folder)
-    scores, seconds = _score_one_by_one(models, read_cards(spark, cards))
-    rows = scores.count() // len(MODELS)
+    features, seconds = _stored_features(read_cards(spark, cards)), {}
+    for model in MODELS:
+        # The first pass warms up the generated code; the second is timed. Neither writes a row.
+        for part in (features.sample(WARM_UP_SHARE, seed=0), features):
+            discard = _scores_of(model, models, part).write.format("noop").mode("overwrite")
+            _, seconds[model] = timed(discard.save)
+    rows = features.count()
     ranking = [
         {
             "place": place,
@@ -121,14 +131,15 @@ def backfill(spark: SparkSession, cards: str, model_folder: str, output: str) ->
 def fit_encoding(spark: SparkSession, cards: str, model_folder: str) -> Encoding:
     """Fit the card encoding on all rows of a table, labelled or not, and save it."""
     encoding = fit_card_encoding(with_card_features(read_cards(spark, cards, TRAINING_INPUT)))
-    encoding.save(spark, model_folder)
+    with versions.new_version(spark, model_folder) as version:
+        encoding.save(spark, version)
     log.info("Saved an encoding of %d slots in %s", encoding.width, model_folder)
     return encoding
 
 
 def stage_vectors(spark: SparkSession, cards: str, model_folder: str, output: str) -> DataFrame:
     """Replace a table with each card's raw and scaled vector, as lists that any scorer can read."""
-    encoding = Encoding.load(spark, model_folder)
+    encoding = Encoding.load(spark, versions.current(spark, model_folder, "The fitted encoding"))
     vectors = encoding.with_arrays(with_card_features(read_cards(spark, cards)))
     return overwrite_table(vectors.select("row_id", "features", "scaled_features", LABEL), output)
 
@@ -137,17 +148,18 @@ def train_linear(
     spark: SparkSession, cards: str, model_folder: str, linear: Linear = Linear()
 ) -> DataFrame:
     """Fit and save the linear baseline alone, and return its weight for every slot."""
-    encoding = fit_encoding(spark, cards, model_folder)
-    rows = with_card_features(read_cards(spark, cards))
-    training = TrainingSet.as_stored(rows, LABEL, CARD_FEATURES)
-    model = linear.fit(training, encoding.scaled_vector())
-    model.write().overwrite().save(f"{model_folder}/lr")
-    weights = zip(encoding.slot_rows(), model.coefficients.toArray().tolist())
-    rows = [
-        {"slot": -1, "feature": "intercept", "coefficient": model.intercept},
-        *(slot | {"coefficient": weight} for slot, weight in weights),
-    ]
-    return frame_of(spark, rows, _COEFFICIENT)
+    rows = with_card_features(read_cards(spark, cards, TRAINING_INPUT))
+    encoding = fit_card_encoding(rows)
+    model = linear.fit(TrainingSet.as_stored(rows, LABEL, CARD_FEATURES), encoding)
+    with versions.new_version(spark, model_folder) as version:
+        model.save(f"{version}/lr")
+        encoding.save(spark, version)
+    fitted = model.coefficients.toArray().tolist()
+    weights, intercept = encoding.for_scaled_slots(fitted, model.intercept)
+    first = {"slot": -1, "feature": "intercept", "coefficient": intercept}
+    weight = F.get(constant(weights, "array<double>"), "slot")
+    slots = encoding.describe(spark).select("slot", "feature", "feature_value", weight)
+    return frame_of(spark, [first], _COEFFICIENT).union(slots)
 
 
 def train_boosted(
@@ -156,7 +168,8 @@ def train_boosted(
     """Fit and save the boosted card model alone, and return its learning curve."""
     data = CardData.of(read_cards(spark, cards, TRAINING_INPUT))
     model, curve = data.boost(settings)
-    model.write().overwrite().save(f"{model_folder}/xgb")
-    data.encoding.save(spark, model_folder)
+    with versions.new_version(spark, model_folder) as version:
+        model.save(f"{version}/xgb")
+        data.encoding.save(spark, version)
     log.info("Stopped after %d trees and kept %d", len(curve), model.getNumTrees)
     return curve

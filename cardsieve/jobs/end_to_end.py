@@ -1,13 +1,27 @@
-"""The whole card system in one run: ingest, train, evaluate, replay and score."""
+"""Whole systems in one run: ingest, train, evaluate, replay and score."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.errors import MissingInputError
-from cardsieve.jobs import card_models, ingest
-from cardsieve.models.card_models import METADATA_FILE, CardSettings
+from cardsieve.jobs import card_models, ingest, payment_models
+from cardsieve.jobs.reports import COMPARISON_FILE
+from cardsieve.models import versions
+from cardsieve.models.card_models import CardSettings
+from cardsieve.models.learners import Boosting
 from cardsieve.sources import files, tables
 from cardsieve.streaming import replay, scoring
-from cardsieve.streaming.running import Schedule
+from cardsieve.streaming.running import Schedule, Totals
+
+log = logging.getLogger(__name__)
+
+
+def _ingested(spark: SparkSession, source: tables.LineSource, output: str) -> dict[str, str]:
+    cards = ingest.ingest_cards(spark, source, f"{output}/tables")
+    if "train" not in cards:
+        raise MissingInputError("The delivery has no dataset 'train' to learn from.")
+    return cards
 
 
 def run(
@@ -25,16 +39,45 @@ def run(
     with that run's models, so that one table of predictions comes from one set of models.
     """
     models, topic, predictions = (f"{output}/{name}" for name in ("models", "topic", "predictions"))
-    if retrain or not files.exists(spark, f"{models}/{METADATA_FILE}"):
-        cards = ingest.ingest_cards(spark, source, f"{output}/tables")
-        if "train" not in cards:
-            raise MissingInputError("The delivery has no dataset 'train' to learn from.")
+    if retrain or not versions.is_saved(spark, models):
+        cards = _ingested(spark, source, output)
         card_models.train(spark, cards["train"], models, settings)
         if "test" in cards:
-            card_models.evaluate(spark, cards["test"], models, f"{output}/model_comparison.json")
+            card_models.evaluate(spark, cards["test"], models, f"{output}/{COMPARISON_FILE}")
 
-    log, schedule = f"{output}/producer_log", Schedule(drain=True, files_per_batch=files_per_batch)
-    replay.replay_cards(spark, source, topic, log, schedule, run_time).awaitTermination()
+    sent, schedule = f"{output}/producer_log", Schedule(drain=True, files_per_batch=files_per_batch)
+    replay.replay_cards(spark, source, topic, sent, schedule, run_time).awaitTermination()
     if files.exists(spark, topic):
         scoring.score_cards(spark, topic, models, predictions, schedule).awaitTermination()
     return tables.read_or_empty(spark, predictions, scoring.PREDICTION)
+
+
+def run_payments(
+    spark: SparkSession,
+    source: tables.LineSource,
+    output: str,
+    run_time: str | None = None,
+    category_map: str | None = None,
+    boosting: Boosting = payment_models.CARD_BOOSTING,
+    files_per_batch: int | None = None,
+    retrain: bool = True,
+) -> DataFrame:
+    """Take delivered card files to stored payment alerts under ``output``; return all scores.
+
+    The eight-feature model learns from the 'train' files, and scores the 'test' records as they
+    are replayed as payments. Alerts go to ``output/live/flagged``. Resuming works as in ``run``.
+    """
+    model, topic, live = (f"{output}/{name}" for name in ("model", "topic", "live"))
+    if retrain or not versions.is_saved(spark, model):
+        cards = _ingested(spark, source, output)
+        payment_models.train_boosted_on_cards(
+            spark, cards["train"], cards.get("test"), model, category_map, boosting
+        )
+
+    sent, schedule = f"{output}/producer_log", Schedule(drain=True, files_per_batch=files_per_batch)
+    replaying = replay.replay_payments(spark, source, topic, sent, schedule, run_time, category_map)
+    replaying.awaitTermination()
+    if files.exists(spark, topic):
+        scoring.score_payments(spark, topic, model, live, schedule).awaitTermination()
+    log.info("In all: %s", Totals(spark, sent).current() | Totals(spark, live).current())
+    return tables.read_or_empty(spark, f"{live}/scores", scoring.PAYMENT_SCORE)

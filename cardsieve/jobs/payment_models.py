@@ -39,8 +39,8 @@ class Trained:
     scored: DataFrame
 
 
-def _training_set(rows: DataFrame) -> TrainingSet:
-    training = TrainingSet.of(rows, "label", PAYMENT_FEATURES)
+def _training_set(rows: DataFrame, *identity: str) -> TrainingSet:
+    training = TrainingSet.of(rows, "label", PAYMENT_FEATURES, identity)
     log.info("Training on %s", training.balance)
     return training
 
@@ -62,6 +62,7 @@ def _publish(
         "settings": settings,
         "train_rows": training.balance.labelled_rows,
         "train_fraud_rows": training.balance.fraud_rows,
+        "training_partitions": training.partitions,
         **metrics,
         "top_features": [name for name, _ in model.top_features(TOP_FEATURES)],
     }
@@ -82,7 +83,7 @@ def train_forest(
     split = sampling.split_by_chance(complete, PAYMENT.names, "test")
     rows = labelled(features.with_payment_features(split), "label")
     log.info("Complete payments: %s", Balance.of(rows, "label").require_fraud())
-    training = _training_set(_side(rows, "train"))
+    training = _training_set(_side(rows, "train"), "transaction_id", tables.ROW_IN_FILE)
     model, seconds = timed(lambda: PaymentModel.fit_forest(training, forest))
     settings = asdict(forest) | {"training_seconds": round(seconds, 2)}
     summary = _publish(model, model_folder, training, _side(rows, "test"), settings)
@@ -109,7 +110,7 @@ def train_boosted(
     identities = [PAYMENT.names, [tables.FILE_POSITION]]
     split = sampling.split_stratified(stored, "label", identities, balance)
     rows = features.with_payment_features(split)
-    training = _training_set(_side(rows, "train"))
+    training = _training_set(_side(rows, "train"), "transaction_id", tables.ROW_IN_FILE)
     weight = training.balance.pos_weight
     model, summary = _boost(training, _side(rows, "test"), model_folder, boosting, weight)
     return Trained(model, summary, model.score(rows))
@@ -132,7 +133,7 @@ def train_boosted_on_cards(
     held_out = tables.read_cards(spark, held_out_cards) if held_out_cards else known.limit(0)
     sample = sampling.downsample_legit(known, "is_fraud")
     test = features.cards_as_payments(held_out, groups)
-    training = _training_set(features.cards_as_payments(sample, groups))
+    training = _training_set(features.cards_as_payments(sample, groups), "row_id")
     weight = round(training.balance.require_fraud().capped_pos_weight, 2)
     model, summary = _boost(training, test, model_folder, boosting, weight)
     return Trained(model, summary, model.score(test))

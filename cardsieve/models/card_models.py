@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import EVEN_ODDS, MODELS, Thresholds
+from cardsieve.models import versions
 from cardsieve.models.early_stopping import EarlyStopping, Round
 from cardsieve.models.encoding import Encoding, fit_card_encoding
 from cardsieve.models.learners import Boosting, Forest, Linear, TrainingSet, with_probability
@@ -30,6 +31,7 @@ from cardsieve.sources import files
 LABEL = "is_fraud"
 METADATA_FILE = "metadata.json"
 
+_SAVED = "A set of trained card models"
 _MODEL_CLASSES = {
     "lr": LinearRegressionModel,
     "rf": RandomForestClassificationModel,
@@ -59,17 +61,17 @@ class CardData:
     def of(cls, cards: DataFrame) -> "CardData":
         """Split stored cards and derive the features of both sides."""
         rows, held_out = with_card_features(split_cards(cards)), F.col("split") == "validation"
-        validation = rows.where(held_out).select(F.col(LABEL).alias("label"), *CARD_FEATURES)
+        validation = rows.where(held_out).repartition("row_id")
         training, validation = side_by_side(
             cards.sparkSession,
-            lambda: TrainingSet.of(rows.where(~held_out), LABEL, CARD_FEATURES),
-            lambda: checkpointed(validation.repartition(F.xxhash64(*CARD_FEATURES))),
+            lambda: TrainingSet.of(rows.where(~held_out), LABEL, CARD_FEATURES, ["row_id"]),
+            lambda: checkpointed(validation.select(F.col(LABEL).alias("label"), *CARD_FEATURES)),
         )
         return cls(training, validation, fit_card_encoding(training.rows))
 
     def boost(self, settings: CardSettings) -> tuple[GBTClassificationModel, list[Round]]:
         """The boosted model of the best validation round, and its learning curve."""
-        vector = self.encoding.indexed_vector()
+        vector = self.encoding.tree_vector()
         return settings.stopping.fit(settings.boosting, self.training, self.validation, vector)
 
 
@@ -86,7 +88,7 @@ def timed(step: Callable[[], object]) -> tuple[object, float]:
 
 @dataclass(frozen=True)
 class CardModels:
-    """The linear model reads the scaled vector and the tree models the indexed one."""
+    """The linear model reads the encoding's sparse vector and the tree models its tree vector."""
 
     encoding: Encoding
     models: dict
@@ -98,8 +100,8 @@ class CardModels:
         data = CardData.of(cards)
         training, encoding = data.training, data.encoding
         steps = (
-            lambda: settings.linear.fit(training, encoding.scaled_vector()),
-            lambda: settings.forest.fit(training, encoding.indexed_vector()),
+            lambda: settings.linear.fit(training, encoding),
+            lambda: settings.forest.fit(training, encoding.tree_vector()),
             lambda: data.boost(settings)[0],
         )
         timed_steps = (partial(timed, step) for step in steps)
@@ -113,6 +115,7 @@ class CardModels:
             "train_rows": training.balance.labelled_rows,
             "train_fraud_rows": training.balance.fraud_rows,
             "train_legit_rows": training.balance.legit_rows,
+            "training_partitions": training.partitions,
             "fraud_weight": training.balance.pos_weight,
             "boosted_trees": fitted.models["xgb"].getNumTrees,
             "training_seconds": {model: round(s, 2) for model, s in zip(MODELS, seconds)},
@@ -132,26 +135,29 @@ class CardModels:
 
     def score_features(self, rows: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
         """Add ``<model>_score`` to rows that have their features already."""
-        rows = fenced(rows.withColumn("_vector", self.encoding.indexed_vector()))
+        rows = fenced(rows.withColumn("_vector", self.encoding.tree_vector()))
         for name in models:
             model = self.models[name]
             if isinstance(model, LinearRegressionModel):
                 product = self.encoding.weighted_sum(model.coefficients.toArray().tolist())
-                rows = rows.withColumn(f"{name}_score", product + model.intercept)
+                score = {f"{name}_score": product + model.intercept}
+                rows = self.encoding.with_columns(rows, score)
             else:
                 rows = with_probability(rows, model, "_vector", f"{name}_score")
         return rows.drop("_vector")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the models in a folder. The metadata comes last, so it marks a complete set."""
-        writers = {name: model.write().overwrite() for name, model in self.models.items()}
-        side_by_side(spark, *(partial(w.save, f"{folder}/{name}") for name, w in writers.items()))
-        self.encoding.save(spark, folder)
-        files.write_document(spark, f"{folder}/{METADATA_FILE}", self.metadata)
+        """Replace the models in a folder, all at once."""
+        with versions.new_version(spark, folder) as version:
+            saves = (partial(model.save, f"{version}/{name}") for name, model in self.models.items())
+            side_by_side(spark, *saves)
+            self.encoding.save(spark, version)
+            files.write_document(spark, f"{version}/{METADATA_FILE}", self.metadata)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, need_metadata: bool = True) -> "CardModels":
         """The models saved in a folder. Live scoring may go without their metadata."""
+        folder = versions.current(spark, folder, _SAVED)
         has_metadata = need_metadata or files.exists(spark, f"{folder}/{METADATA_FILE}")
         metadata = _metadata(spark, folder) if has_metadata else {}
         encoding = Encoding.load(spark, folder)
@@ -170,4 +176,4 @@ def _thresholds(metadata: dict) -> Thresholds:
 
 def saved_thresholds(spark: SparkSession, folder: str) -> Thresholds:
     """The thresholds of saved card models, without loading the models."""
-    return _thresholds(_metadata(spark, folder))
+    return _thresholds(_metadata(spark, versions.current(spark, folder, _SAVED)))

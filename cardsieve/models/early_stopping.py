@@ -1,25 +1,25 @@
 """Boosting until the validation precision-recall area stops improving.
 
 MLlib can only stop on the loss, at its first setback, and cannot continue a finished model.
-So trees are grown up to a horizon, every prefix of them is measured on the validation rows, and
-only if the curve still rises is a longer model grown. The result is cut at its best round.
+So a short model is grown first, and the full one only if the curve has not stopped by its end.
+Prefixes of the trees are measured on the validation rows, a few at a time and no further than
+the stop. The result is cut at its best round.
 """
 
-import math
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.models.learners import Boosting, TrainingSet
 from cardsieve.operators.curves import exact_areas
-from cardsieve.operators.frames import constant
-from cardsieve.operators.ordering import cut_points
+from cardsieve.session import stored
+
+ROUNDS_AT_ONCE = 20
 
 
 class Round(NamedTuple):
@@ -35,20 +35,11 @@ class EarlyStopping:
     """Stop ``patience`` rounds after the best one."""
 
     patience: int = 20
-    first_horizon: int | None = None
-
-    def horizons(self, frauds: int, most: int) -> list[int]:
-        """How many trees each attempt grows.
+    first_horizon: int = 60
 
-        Few frauds give a noisy curve that peaks early, so a short attempt saves most of the
-        work. With many it would be wasted, and large data goes straight to the full number.
-        """
-        likely_peak = 1 + int(1.5 * math.sqrt(frauds))
-        trees, attempts = self.first_horizon or likely_peak + self.patience, []
-        while 2 * trees <= most:
-            attempts.append(trees)
-            trees *= 2
-        return [*attempts, most]
+    def horizons(self, most: int) -> list[int]:
+        """How many trees each attempt grows, on data of any size."""
+        return sorted({min(self.first_horizon, most), most})
 
     def fit(
         self, boosting: Boosting, training: TrainingSet, validation: DataFrame, vector: Column
@@ -56,18 +47,18 @@ class EarlyStopping:
         """The model of the best round, and the learning curve. ``validation`` needs a label."""
         examples = validation.select(vector.alias("features"), "label")
         fraud_weight = training.balance.pos_weight
-        for trees in self.horizons(training.balance.fraud_rows, boosting.trees):
+        for trees in self.horizons(boosting.trees):
             model = replace(boosting, trees=trees).fit(training, vector, fraud_weight)
             curve = self.learning_curve(staged_pr_areas(model, examples))
             if self._exhausted(curve[-1]):
                 break
         return first_trees(validation.sparkSession, model, curve[-1].best_round), curve
 
-    def learning_curve(self, areas: Sequence[float]) -> list[Round]:
+    def learning_curve(self, areas: Iterable[float]) -> list[Round]:
         """The rounds up to the stop. Only a strictly higher area makes a new best round."""
         curve, best = [], 1
         for round_no, area in enumerate(areas, start=1):
-            if area > areas[best - 1]:
+            if curve and area > curve[best - 1].validation_pr_auc:
                 best = round_no
             curve.append(Round(round_no, area, best))
             if self._exhausted(curve[-1]):
@@ -78,41 +69,28 @@ class EarlyStopping:
         return last.round_no - last.best_round >= self.patience
 
 
-def staged_margins(model: GBTClassificationModel, examples: DataFrame) -> DataFrame:
-    """One row of (round_no, score, label) per example and round: the sum of the trees so far.
+def staged_pr_areas(
+    model: GBTClassificationModel, examples: DataFrame, at_once: int = ROUNDS_AT_ONCE
+) -> Iterator[float]:
+    """The exact average precision of the first 1, 2, ... trees; 0 without a fraud to find.
 
-    Every example passes through the trees once; its leaves' values are then added up.
+    Each group of rounds starts from the stored margins of the one before, so every example
+    passes through every tree once, and only if that round's area is asked for.
     """
-    # Leaves are numbered from left to right, the order in which a tree prints them.
-    trees = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
-    leaf_values = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, model.treeWeights, strict=True)
-    ]
-    outputs = {model.probabilityCol: "", model.rawPredictionCol: "", model.predictionCol: ""}
-    leaves = model.transform(examples, {**outputs, model.leafCol: "leaves"})
-    steps = F.zip_with(
-        vector_to_array(F.col("leaves")),
-        constant(leaf_values, "array<array<double>>"),
-        lambda leaf, values: values[leaf.cast("int")],
-    )
-    margins = F.aggregate(
-        steps,
-        F.array(F.lit(0.0)).cast("array<double>"),
-        lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step),
-    )
-    staged = leaves.select(F.posexplode(margins).alias("round_no", "score"), "label")
-    return staged.where(F.col("round_no") > 0)
-
-
-def staged_pr_areas(model: GBTClassificationModel, examples: DataFrame) -> list[float]:
-    """The exact average precision of the first 1, 2, ... trees; 0 without a fraud to find."""
-    few = examples.sample(1 / model.getNumTrees, seed=0)
-    cuts = cut_points(staged_margins(model, few), "score")
-    areas = exact_areas(staged_margins(model, examples), "round_no", cuts)
-    # Rounded, so that the order of a distributed sum cannot pass for an improvement.
-    by_round = dict(areas.select("round_no", F.round("pr_auc", 12)).collect())
-    return [by_round.get(round_no, 0.0) for round_no in range(1, model.getNumTrees + 1)]
+    rounds = list(enumerate(zip(model.trees, model.treeWeights)))
+    rows = examples.withColumn("margins", F.array(F.lit(0.0)))
+    for first in range(0, len(rounds), at_once):
+        steps = []
+        for number, (tree, weight) in rounds[first : first + at_once]:
+            rows = tree.setPredictionCol(f"tree_{number}").transform(rows)
+            steps.append(F.col(f"tree_{number}") * weight)
+        _, *margins = accumulate(steps, initial=F.element_at("margins", -1))
+        rows = rows.select("features", "label", F.array(*margins).alias("margins"))
+        rows = stored(rows, "margins")
+        staged = rows.select(F.posexplode("margins").alias("step", "score"), "label")
+        # Rounded, so that the order of a distributed sum cannot pass for an improvement.
+        areas = dict(exact_areas(staged, "step").select("step", F.round("pr_auc", 12)).collect())
+        yield from (areas.get(step, 0.0) for step in range(len(steps)))
 
 
 def first_trees(

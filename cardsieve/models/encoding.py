@@ -1,32 +1,34 @@
 """From features to the number vectors that models read.
 
 An encoding is fitted in two narrow scans, one for moments and one for value counts; the
-moments of all 0/1 slots follow from the counts. It is a small JSON document and turns into
-plain column expressions. Unlike a chain of indexer, one-hot encoder and scaler, it accepts
-empty texts and all-null columns, and one missing value cannot turn a mean into NaN.
+moments of all 0/1 slots follow from the counts. Unlike a chain of indexer, one-hot encoder and
+scaler, it accepts empty texts and all-null columns, and one missing value cannot turn a mean
+into NaN.
+
+Its JSON document lists the commonest values of each text feature. A feature may have any number
+more: they stay in a vocabulary table, and rows find their slot by a join.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from itertools import groupby, islice
+from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate, groupby
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.errors import UnusableInputError
 from cardsieve.functions import moments
 from cardsieve.operators import features
-from cardsieve.operators.categories import value_counts
+from cardsieve.operators.categories import frequency_index, value_counts
 from cardsieve.operators.frames import constant, feature_values, fenced, frame_of, named
 from cardsieve.schemas import INT, LONG, NUMBER, TEXT, layout
-from cardsieve.session import side_by_side
+from cardsieve.session import side_by_side, stored
 from cardsieve.sources import files
 
-# A text column with more values than this holds ids or junk, and is no category.
-MAX_VALUES = 50_000
+LISTED_VALUES = 100
 
 _NUMBERS = "array<double>"
 
@@ -37,76 +39,107 @@ SLOT_LAYOUT = layout(
 
 @dataclass(frozen=True)
 class Slot:
-    """One place in the vector. Scaled, it holds ``(value - centre) / unit``; 0 without a unit."""
+    """One place in the vector. Scaled, it holds ``(value - centre) / unit``; 0 without a unit.
+
+    Values that are equally frequent have equal slots, which are kept as one with ``repeats``.
+    """
 
     mean: float
     deviation: float
     missing_rows: int = 0
     centre: float = 0.0
     unit: float = 1.0
+    repeats: int = 1
 
     def scale(self, value):
         """The scaled form of a number, or of a column of numbers."""
         return (value - self.centre) * (1 / self.unit) if self.unit else 0.0
 
 
+def _flags(place: Column, width: int) -> Column:
+    """``width`` zeros with a 1 at a place, cut out of a constant: the code does not grow."""
+    return F.slice(constant([0.0] * width + [1.0] + [0.0] * width, _NUMBERS), width + 1 - place, width)
+
+
 @dataclass(frozen=True)
 class Block:
     """The slots of one feature.
 
-    A 'number' has one slot, which takes the mean if the value is null. An 'index' has one slot
-    with the value's place in ``values``. A 'one_hot' has a 0/1 slot for each of ``values``,
-    and may have one more for any other value.
+    A 'number' has one slot, which takes the mean if the value is null. A text feature has
+    ``size`` training values with places from 0, and any other value comes after them. An 'index'
+    has one slot with that place. A 'one_hot' has a 0/1 slot for each training value, and may
+    have one more for all others. ``listed`` gives the places of the commonest values.
     """
 
     feature: str
     kind: str
-    values: list[str]
-    slots: list[Slot]
+    runs: list[Slot]
+    size: int = 0
+    listed: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def width(self) -> int:
+        return sum(slot.repeats for slot in self.runs)
 
-    def _place(self) -> Column:
-        """The place of a row's value in ``values``, from 1; any other value comes after them."""
-        found = F.array_position(constant(self.values, "array<string>"), F.col(self.feature))
-        return F.pmod(found.cast("int") - 1, F.lit(len(self.values) + 1)) + 1
+    @property
+    def slots(self) -> list[Slot]:
+        return [slot for slot in self.runs for _ in range(slot.repeats)]
 
-    def value(self) -> Column:
-        """The feature as one unscaled number; for a text, its place in ``values`` from 0."""
-        if self.kind == "number":
-            return F.coalesce(self.feature, F.lit(self.slots[0].mean))
-        return (self._place() - 1).cast("double")
+    @property
+    def joined_place(self) -> str | None:
+        """The column into which a row's place is joined, unless all values are listed."""
+        return f"_place_of_{self.feature}" if self.size > len(self.listed) else None
+
+    def _place_in_list(self) -> Column:
+        found = F.array_position(constant(list(self.listed), "array<string>"), F.col(self.feature))
+        return F.pmod(found.cast("int") - 1, F.lit(len(self.listed) + 1))
+
+    def place(self) -> Column:
+        """The place of a row's value."""
+        if self.joined_place:
+            return F.coalesce(self.joined_place, F.lit(self.size))
+        return self._place_in_list()
 
     def number(self, scaled: bool) -> Column:
         """The single slot of a 'number' or an 'index'."""
-        return F.lit(self.slots[0].scale(self.value())) if scaled else self.value()
+        (slot,) = self.runs
+        if self.kind == "number":
+            value = F.coalesce(self.feature, F.lit(slot.mean))
+        else:
+            value = self.place().cast("double")
+        return F.lit(slot.scale(value)) if scaled else value
 
     def flags(self, scaled: bool) -> Column:
-        """The slots of a 'one_hot', cut out of constants: the code does not grow with them."""
-        place, width = self._place(), len(self.slots)
-        if not scaled or all((slot.centre, slot.unit) == (0, 1) for slot in self.slots):
-            ruler = constant([0.0] * width + [1.0] + [0.0] * width, _NUMBERS)
-            return F.slice(ruler, width + 2 - place, width)
+        """The slots of a 'one_hot'."""
+        place, width = self.place(), self.width
+        if not scaled or all((slot.centre, slot.unit) == (0, 1) for slot in self.runs):
+            return _flags(place, width)
         cold, hot = (constant([s.scale(flag) for s in self.slots], _NUMBERS) for flag in (0, 1))
-        before, after = F.slice(cold, 1, place - 1), F.slice(cold, place + 1, width)
-        return F.concat(before, F.slice(hot, place, 1), after)
+        before, after = F.slice(cold, 1, place), F.slice(cold, place + 2, width)
+        return F.concat(before, F.slice(hot, place + 1, 1), after)
+
+    def listed_flags(self) -> Column:
+        """A 0/1 slot for each listed value."""
+        return _flags(self._place_in_list(), len(self.listed))
 
     def weighted_sum(self, weights: Sequence[float]) -> Column:
-        """The scaled slots times their weights. For a 'one_hot' it is known for each value."""
+        """The block's part of the sparse vector, times its weights."""
         if self.kind != "one_hot":
             return self.number(scaled=True) * weights[0]
-        pairs = list(zip(self.slots, weights))
-        all_cold = sum(slot.scale(0) * weight for slot, weight in pairs)
-        sums = [all_cold + (slot.scale(1) - slot.scale(0)) * weight for slot, weight in pairs]
-        return F.element_at(constant([*sums, all_cold], _NUMBERS), self._place())
+        return F.get(constant([*weights, 0.0], _NUMBERS), self.place())
 
-    def slot_values(self) -> list[str | None]:
-        """The value that each slot stands for, if any."""
-        values = self.values if self.kind == "one_hot" else []
-        return [*values, *[None] * (len(self.slots) - len(values))]
+    def described(self) -> list[tuple[int, str | None, Slot]]:
+        """The place, value and moments of each slot that is not left to the vocabulary table."""
+        if self.kind != "one_hot":
+            return [(0, None, self.runs[0])]
+        slots, spare = self.slots, dict.fromkeys(range(self.size, self.width))
+        values = {place: value for value, place in self.listed.items()} | spare
+        return [(place, value, slots[place]) for place, value in values.items()]
 
     def rescaled(self, centred: bool, unit=lambda slot: slot.deviation) -> "Block":
         """This block with each slot divided by its ``unit``, after centring it if asked."""
-        slots = [replace(s, centre=s.mean if centred else 0.0, unit=unit(s)) for s in self.slots]
-        return replace(self, slots=slots)
+        runs = [replace(s, centre=s.mean if centred else 0.0, unit=unit(s)) for s in self.runs]
+        return replace(self, runs=runs)
 
 
 @dataclass(frozen=True)
@@ -114,77 +147,128 @@ class Encoding:
     """A fitted layout of the feature vector, with the scaling of every slot."""
 
     blocks: list[Block]
+    vocabulary: DataFrame | None = None
 
     @property
     def width(self) -> int:
-        return sum(len(block.slots) for block in self.blocks)
+        return sum(block.width for block in self.blocks)
 
-    def array(self, scaled: bool) -> Column:
-        """The vector as a list of numbers without nulls."""
+    @property
+    def _starts(self) -> list[tuple[Block, int]]:
+        return list(zip(self.blocks, accumulate((b.width for b in self.blocks), initial=0)))
+
+    def with_columns(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """Add columns made by ``array`` or ``weighted_sum``, joining the places that they need."""
+        joined = {b.joined_place: b.feature for b in self.blocks if b.joined_place}
+        for name, feature in joined.items():
+            places = self.vocabulary.where(F.col("feature") == feature)
+            places = places.select("feature_value", "value_index").toDF("_value", name)
+            rows = rows.join(places, F.col(feature) == F.col("_value"), "left").drop("_value")
+        return rows.withColumns(columns).drop(*joined)
+
+    def _concatenated(self, scaled: bool, flags) -> Column:
         parts = []
         for one_hot, blocks in groupby(self.blocks, key=lambda block: block.kind == "one_hot"):
             if one_hot:
-                parts += [block.flags(scaled) for block in blocks]
+                parts += map(flags, blocks)
             else:
                 parts.append(F.array(*(block.number(scaled) for block in blocks)))
         return F.concat(*parts)
 
+    def array(self, scaled: bool) -> Column:
+        """The whole vector as a list of numbers without nulls."""
+        return self._concatenated(scaled, lambda block: block.flags(scaled))
+
     def with_arrays(self, rows: DataFrame) -> DataFrame:
         """Add the raw list as ``features`` and the scaled one as ``scaled_features``."""
-        rows = fenced(rows.withColumn("features", self.array(scaled=False)))
-        return rows.withColumn("scaled_features", self.array(scaled=True))
+        rows = fenced(self.with_columns(rows, {"features": self.array(scaled=False)}))
+        return self.with_columns(rows, {"scaled_features": self.array(scaled=True)})
 
-    def scaled_vector(self) -> Column:
-        """The scaled vector in MLlib's type."""
-        return array_to_vector(self.array(scaled=True))
+    def tree_vector(self, scaled: bool = False) -> Column:
+        """The numbers and the 0/1 slots of the listed values, for trees.
 
-    def indexed_vector(self) -> Column:
-        """One unscaled number per feature, for trees.
-
-        They split on a category's index about as well as on its 0/1 slots, and their time and
-        memory then do not grow with the number of values.
+        MLlib's tree learners keep every slot of every row in memory, however sparse the vector.
+        Values that are rarer than the listed ones thus look to a tree like unseen ones.
         """
-        return array_to_vector(F.array(*(block.value() for block in self.blocks)))
+        return array_to_vector(self._concatenated(scaled, Block.listed_flags))
+
+    def tree_slot_names(self) -> list[str]:
+        """A name for each slot of ``tree_vector``, such as 'amount' or 'merchant_category_food'."""
+        names = []
+        for block in self.blocks:
+            flags = [f"{block.feature}_{value}" for value in block.listed]
+            names += flags if block.kind == "one_hot" else [block.feature]
+        return names
+
+    def with_sparse_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the whole vector with scaled numbers and plain 0/1 slots, of which few are set."""
+        parts = {f"_part_{number}": block for number, block in enumerate(self.blocks)}
+        inputs = {n: b.place() if b.kind == "one_hot" else b.number(True) for n, b in parts.items()}
+        rows = fenced(self.with_columns(rows, inputs))
+        for part, block in parts.items():
+            if block.kind == "one_hot":
+                # With the number of places declared, fitting the encoder scans nothing.
+                places = {"ml_attr": {"type": "nominal", "num_vals": block.size + 1}}
+                rows = rows.withMetadata(part, places).withColumnRenamed(part, "_place")
+                spare = block.width > block.size
+                encoder = OneHotEncoder(inputCol="_place", outputCol=part, dropLast=not spare)
+                rows = encoder.fit(rows).transform(rows).drop("_place")
+        rows = VectorAssembler(inputCols=list(parts), outputCol=name).transform(rows)
+        return rows.drop(*parts).withMetadata(name, {"ml_attr": {"num_attrs": self.width}})
 
     def weighted_sum(self, weights: Sequence[float]) -> Column:
-        """The scaled vector's product with one weight per slot, without building the vector."""
-        rest = iter(weights)
-        return sum(b.weighted_sum(list(islice(rest, len(b.slots)))) for b in self.blocks)
-
-    def slot_rows(self) -> list[dict]:
-        """Every slot in vector order, in ``SLOT_LAYOUT``."""
-        described = (
-            {"feature": block.feature, "feature_value": value, **asdict(slot)}
-            for block in self.blocks
-            for value, slot in zip(block.slot_values(), block.slots)
-        )
-        return [{"slot": number, **row} for number, row in enumerate(described)]
-
-    def slot_names(self) -> list[str]:
-        """A name for each slot, such as 'amount' or 'merchant_category_food'."""
-        parts = ((row["feature"], row["feature_value"]) for row in self.slot_rows())
-        return [feature if value is None else f"{feature}_{value}" for feature, value in parts]
+        """The sparse vector's product with one weight per slot, without building the vector."""
+        return sum(b.weighted_sum(weights[start : start + b.width]) for b, start in self._starts)
+
+    def for_scaled_slots(self, weights: Sequence[float], intercept: float) -> tuple[list, float]:
+        """A linear model of the sparse vector, restated as one of the fully scaled vector."""
+        restated = list(weights)
+        for block, start in self._starts:
+            for place, slot in enumerate(block.slots if block.kind == "one_hot" else [], start):
+                restated[place] = weights[place] * slot.unit
+                intercept += weights[place] * slot.centre
+        return restated, intercept
 
     def describe(self, spark: SparkSession) -> DataFrame:
-        """The slots as a table."""
-        return frame_of(spark, self.slot_rows(), SLOT_LAYOUT)
+        """Every slot of an encoding by frequency, in ``SLOT_LAYOUT``."""
+        rows = [
+            {"slot": start + place, "feature": block.feature, "feature_value": value} | asdict(slot)
+            for block, start in self._starts
+            for place, value, slot in block.described()
+        ]
+        slots = frame_of(spark, rows, SLOT_LAYOUT)
+        for block, start in self._starts:
+            if block.joined_place:
+                place = F.col("value_index")
+                unlisted = (F.col("feature") == block.feature) & (place >= len(block.listed))
+                more = self.vocabulary.where(unlisted).withColumn("missing_rows", F.lit(0))
+                slots = slots.union(more.withColumn("slot", place + start).select(*slots.columns))
+        return slots
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the encoding in a model folder."""
-        files.write_document(spark, f"{folder}/encoding.json", asdict(self))
+        """Store the encoding in a new version folder."""
+        if self.vocabulary is not None:
+            self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        files.write_document(spark, f"{folder}/encoding.json", list(map(asdict, self.blocks)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encoding":
-        """The encoding saved in a model folder."""
-        files.require(spark, f"{folder}/encoding.json", "The fitted encoding")
-        blocks = files.read_document(spark, f"{folder}/encoding.json")["blocks"]
-        return cls([Block(**{**b, "slots": [Slot(**s) for s in b["slots"]]}) for b in blocks])
+        """The encoding stored in a version folder."""
+        saved = files.read_document(spark, f"{folder}/encoding.json")
+        blocks = [Block(**b | {"runs": [Slot(**slot) for slot in b["runs"]]}) for b in saved]
+        joins = any(block.joined_place for block in blocks)
+        return cls(blocks, spark.read.parquet(f"{folder}/vocabulary") if joins else None)
 
 
 class _Profile:
-    """What a training table's features look like, and the blocks that can be made of that."""
+    """What a training table's features look like, and the blocks that can be made of that.
 
-    def __init__(self, table: DataFrame, numeric: Sequence[str], categorical: Sequence[str]):
+    Values are placed by falling frequency, or else in alphabetical order.
+    """
+
+    def __init__(
+        self, table: DataFrame, numeric: Sequence[str], texts: Sequence[str], by_frequency: bool
+    ):
         value = F.col("feature_value")
         figures = {
             "rows": F.count("*"),
@@ -195,73 +279,98 @@ class _Profile:
         numbers, counts = side_by_side(
             table.sparkSession,
             feature_values(table, numeric).groupBy("feature").agg(*named(figures)).collect,
-            value_counts(table, categorical).limit(MAX_VALUES + 1).collect,
+            value_counts(table, texts).limit(LISTED_VALUES * len(texts) + 1).collect,
         )
-        if len(counts) > MAX_VALUES:
-            raise UnusableInputError(f"{categorical} have over {MAX_VALUES} values between them.")
-        self.rows = numbers[0].rows if numbers else 0
+        self.rows, self.by_frequency = numbers[0].rows if numbers else 0, by_frequency
         self.numbers = {row.feature: row for row in numbers if row.present}
-        self.counts: dict[str, dict[str, int]] = defaultdict(dict)
-        for feature, value, rows in counts:
-            self.counts[feature][value] = rows
-
-    def _slot(self, mean: float, squares: float, missing_rows: int = 0) -> Slot:
+        self.vocabulary = None
+        # Per feature: the place and count of each listed value, and how many values have a count.
+        self.listed: dict[str, dict[str, tuple[int, int]]] = defaultdict(dict)
+        self.frequencies: dict[str, Counter] = defaultdict(Counter)
+        if max(Counter(row.feature for row in counts).values(), default=0) > LISTED_VALUES:
+            self._tabulate(table, texts)
+            return
+        for feature, text, rows in sorted(counts, key=lambda row: (-row[2] * by_frequency, row[1])):
+            self.listed[feature][text] = (len(self.listed[feature]), rows)
+            self.frequencies[feature][rows] += 1
+
+    def _tabulate(self, table: DataFrame, texts: Sequence[str]) -> None:
+        """Keep all values in a table. Of n rows come at most sqrt(2n) different counts."""
+        hits = F.col("row_count").cast("double")
+        deviation = F.sqrt(hits * (self.rows - hits) / self.rows / (self.rows - 1))
+        index = frequency_index(table, texts, self.by_frequency)
+        index = index.withColumns({"mean": hits / self.rows, "deviation": deviation})
+        self.vocabulary = stored(index, "vocabulary")
+        for feature, rows, values in self.vocabulary.groupBy("feature", "row_count").count().collect():
+            self.frequencies[feature][rows] = values
+        for feature in texts:
+            own = self.vocabulary.where(F.col("feature") == feature)
+            top = own.orderBy(hits.desc(), "feature_value").take(LISTED_VALUES)
+            for row in sorted(top, key=lambda row: row.value_index):
+                self.listed[feature][row.feature_value] = (row.value_index, row.row_count)
+
+    def _slot(self, mean: float, squares: float, **more) -> Slot:
         """A slot from its mean and its sum of squared distances to the mean."""
         deviation = math.sqrt(squares / (self.rows - 1)) if self.rows > 1 else 0.0
-        return Slot(*(x if math.isfinite(x) else 0.0 for x in (mean, deviation)), missing_rows)
+        return Slot(*(x if math.isfinite(x) else 0.0 for x in (mean, deviation)), **more)
+
+    def _text_block(self, feature: str, kind: str, runs: list[Slot]) -> Block:
+        places = {value: place for value, (place, _) in self.listed[feature].items()}
+        return Block(feature, kind, runs, self.frequencies[feature].total(), places)
 
     def number(self, feature: str) -> Block:
         if found := self.numbers.get(feature):
             squares = found.present * found.deviation * found.deviation
-            slot = self._slot(found.mean, squares, self.rows - found.present)
+            slot = self._slot(found.mean, squares, missing_rows=self.rows - found.present)
         else:
             slot = self._slot(0.0, 0.0, missing_rows=self.rows)
-        return Block(feature, "number", [], [slot])
+        return Block(feature, "number", [slot])
 
-    def one_hot(self, feature: str, by_frequency: bool, spare_slot: bool = False) -> Block:
-        counts = self.counts[feature]
-        values = sorted(counts, key=lambda value: (-counts[value] if by_frequency else 0, value))
-        hits = [counts[value] for value in values] + [0] * spare_slot
-        rows = max(self.rows, 1)
-        slots = [self._slot(n / rows, n * (rows - n) / rows) for n in hits]
-        return Block(feature, "one_hot", values, slots)
+    def one_hot(self, feature: str, spare_slot: bool = False) -> Block:
+        """0/1 slots. Those in alphabetical order are never scaled, and so have no moments."""
+        counts, rows = self.frequencies[feature] + Counter({0: spare_slot}), max(self.rows, 1)
+        hits = sorted(counts.items(), reverse=True) if self.by_frequency else [(0, counts.total())]
+        runs = [self._slot(n / rows, n * (rows - n) / rows, repeats=values) for n, values in hits]
+        return self._text_block(feature, "one_hot", runs)
 
     def index(self, feature: str) -> Block:
-        values = sorted(self.counts[feature])
-        hits = [self.counts[feature][value] for value in values]
+        """The alphabetical place among the values of a feature that has only a few."""
+        values = sorted(self.listed[feature])
+        hits = [self.listed[feature][value][1] for value in values]
         mean = sum(place * n for place, n in enumerate(hits)) / max(self.rows, 1)
         squares = sum(n * (place - mean) ** 2 for place, n in enumerate(hits))
-        return Block(feature, "index", values, [self._slot(mean, squares)])
+        places = {value: place for place, value in enumerate(values)}
+        return Block(feature, "index", [self._slot(mean, squares)], len(values), places)
 
 
 def fit_card_encoding(cards: DataFrame) -> Encoding:
     """For the three card models: values by frequency plus a slot for unseen ones, standardised."""
-    profile = _Profile(cards, features.CARD_NUMERIC, features.CARD_CATEGORICAL)
+    profile = _Profile(cards, features.CARD_NUMERIC, features.CARD_CATEGORICAL, True)
     blocks = [
         *map(profile.number, features.CARD_NUMERIC),
-        *(profile.one_hot(name, True, spare_slot=True) for name in features.CARD_CATEGORICAL),
+        *(profile.one_hot(name, spare_slot=True) for name in features.CARD_CATEGORICAL),
     ]
-    return Encoding([block.rescaled(centred=True) for block in blocks])
+    return Encoding([block.rescaled(centred=True) for block in blocks], profile.vocabulary)
 
 
 def fit_forest_encoding(payments: DataFrame) -> Encoding:
     """For the payment forest: categories by frequency and the bucket's index, not centred."""
-    profile = _Profile(payments, features.PAYMENT_NUMERIC, features.PAYMENT_CATEGORICAL)
+    profile = _Profile(payments, features.PAYMENT_NUMERIC, features.PAYMENT_CATEGORICAL, True)
     blocks = [
         *map(profile.number, features.PAYMENT_NUMERIC),
-        profile.one_hot("merchant_category", by_frequency=True),
+        profile.one_hot("merchant_category"),
         profile.index("amount_bucket"),
     ]
-    return Encoding([block.rescaled(centred=False) for block in blocks])
+    return Encoding([block.rescaled(centred=False) for block in blocks], profile.vocabulary)
 
 
 def fit_boosted_encoding(payments: DataFrame) -> Encoding:
     """For the boosted payment models: z-scores, then plain 0/1 slots in alphabetical order."""
-    profile = _Profile(payments, features.PAYMENT_NUMERIC, features.PAYMENT_CATEGORICAL)
+    profile = _Profile(payments, features.PAYMENT_NUMERIC, features.PAYMENT_CATEGORICAL, False)
     to_population = math.sqrt(1 - 1 / max(profile.rows, 1))
     numbers = (
         profile.number(name).rescaled(True, lambda slot: slot.deviation * to_population or 1.0)
         for name in features.PAYMENT_NUMERIC
     )
-    flags = (profile.one_hot(name, by_frequency=False) for name in features.PAYMENT_CATEGORICAL)
-    return Encoding([*numbers, *flags])
+    flags = map(profile.one_hot, features.PAYMENT_CATEGORICAL)
+    return Encoding([*numbers, *flags], profile.vocabulary)

@@ -1,6 +1,7 @@
 """The three MLlib learners, their settings, and the training set they read."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.errors import UnusableInputError
+from cardsieve.models.encoding import Encoding
 from cardsieve.operators.balance import Balance, class_weight, labelled
 from cardsieve.operators.frames import fenced
 from cardsieve.operators.sampling import SEED
@@ -22,9 +24,9 @@ from cardsieve.session import checkpointed
 
 TreeModel = GBTClassificationModel | RandomForestClassificationModel
 
-# Tree learners run a job per tree level. Below the first size, tasks would be all overhead;
-# above the second, their binned rows would no longer fit in memory.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 500_000
+# Tree learners run a job per tree level, so small tasks would be all overhead. Tasks therefore
+# grow with the root of the rows, up to a size whose binned rows still fit in memory.
+FIRST_TASK_ROWS, MAX_ROWS_PER_TASK = 2_500, 500_000
 
 # Declaring both classes saves MLlib a scan and gives two probabilities even if one is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -47,20 +49,25 @@ class TrainingSet:
         return cls(fenced(rows), balance)
 
     @classmethod
-    def of(cls, table: DataFrame, label: str, features: tuple[str, ...]) -> "TrainingSet":
+    def of(
+        cls, table: DataFrame, label: str, features: tuple[str, ...], identity: Sequence[str]
+    ) -> "TrainingSet":
         """The rows evenly spread, in a fixed order and safe from lost executors.
 
-        MLlib draws each tree's rows by their position, so the order is part of the model. The
-        checkpoint fixes it, and spares the learners' repeated passes from deriving features.
+        MLlib draws each tree's rows by their position, so partitions and order are part of the
+        model. Both follow from the rows alone, with ``identity`` telling copies apart, and not
+        from the cluster. The checkpoint spares the learners' passes from deriving features.
         """
-        stored = cls.as_stored(table, label, features)
-        rows, count = stored.rows, stored.balance.labelled_rows
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(math.ceil(count / MIN_ROWS_PER_TASK), cores), math.ceil(count / MAX_ROWS_PER_TASK)
-        )
-        spread = rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
-        return cls(checkpointed(spread), stored.balance)
+        stored = cls.as_stored(table, label, (*features, *identity))
+        lot = F.xxhash64(*stored.rows.columns)
+        spread = stored.rows.repartition(stored.partitions, lot).sortWithinPartitions(lot)
+        return cls(checkpointed(spread.drop(*identity)), stored.balance)
+
+    @property
+    def partitions(self) -> int:
+        """Into how many parts ``of`` cuts the rows."""
+        rows = self.balance.labelled_rows
+        return math.ceil(max(math.sqrt(rows / FIRST_TASK_ROWS), rows / MAX_ROWS_PER_TASK))
 
     def examples(self, vector: Column, fraud_weight: float, legit_weight: float = 1.0) -> DataFrame:
         """The columns ``features``, ``label`` and ``weight`` that MLlib reads."""
@@ -78,9 +85,16 @@ class Linear:
     penalty: float = 0.001
     max_iterations: int = 20
 
-    def fit(self, training: TrainingSet, vector: Column) -> LinearRegressionModel:
-        learner = LinearRegression(regParam=self.penalty, maxIter=self.max_iterations)
-        return learner.fit(training.examples(vector, fraud_weight=1.0))
+    def fit(self, training: TrainingSet, encoding: Encoding) -> LinearRegressionModel:
+        """Fit on the sparse vector by L-BFGS, whatever its width.
+
+        The learner standardises the slots itself, without making them dense.
+        """
+        learner = LinearRegression(
+            regParam=self.penalty, maxIter=self.max_iterations, solver="l-bfgs"
+        )
+        examples = encoding.with_sparse_vector(training.rows, "features")
+        return learner.fit(examples.select("features", "label"))
 
 
 @dataclass(frozen=True)

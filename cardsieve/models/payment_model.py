@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import EVEN_ODDS
+from cardsieve.models import versions
 from cardsieve.models.encoding import Encoding, fit_boosted_encoding, fit_forest_encoding
 from cardsieve.models.learners import Boosting, Forest, TrainingSet, TreeModel, with_probability
 from cardsieve.sources import files
@@ -28,7 +29,7 @@ class PaymentModel:
     def fit_forest(cls, training: TrainingSet, forest: Forest) -> "PaymentModel":
         """Fit the encoding and a class-weighted forest."""
         encoding = fit_forest_encoding(training.rows)
-        return cls("forest", encoding, forest.fit(training, encoding.scaled_vector()))
+        return cls("forest", encoding, forest.fit(training, encoding.tree_vector(scaled=True)))
 
     @classmethod
     def fit_boosted(
@@ -36,29 +37,31 @@ class PaymentModel:
     ) -> "PaymentModel":
         """Fit the encoding and boosted trees in which a fraud counts ``fraud_weight`` times."""
         encoding = fit_boosted_encoding(training.rows)
-        trees = boosting.fit(training, encoding.scaled_vector(), fraud_weight)
+        trees = boosting.fit(training, encoding.tree_vector(scaled=True), fraud_weight)
         return cls("boosted", encoding, trees)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the fraud probability, and ``prediction`` to rows with their features."""
-        vectors = rows.withColumn("_vector", self.encoding.scaled_vector())
+        vectors = rows.withColumn("_vector", self.encoding.tree_vector(scaled=True))
         scored = with_probability(vectors, self.trees, "_vector", "score").drop("_vector")
         return scored.withColumn("prediction", (F.col("score") > EVEN_ODDS).cast("int"))
 
     def top_features(self, count: int) -> list[tuple[str, float]]:
         """The inputs with the largest share of all splits' gain; ties go by name."""
-        shares = zip(self.encoding.slot_names(), self.trees.featureImportances.toArray().tolist())
+        gains = self.trees.featureImportances.toArray().tolist()
+        shares = zip(self.encoding.tree_slot_names(), gains)
         return sorted(shares, key=lambda share: (-share[1], share[0]))[:count]
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the model in a folder. Its description comes last, so it marks a complete one."""
-        self.trees.write().overwrite().save(f"{folder}/trees")
-        self.encoding.save(spark, folder)
-        files.write_document(spark, f"{folder}/{MODEL_FILE}", {"kind": self.kind})
+        """Replace the model in a folder, all at once."""
+        with versions.new_version(spark, folder) as version:
+            self.trees.save(f"{version}/trees")
+            self.encoding.save(spark, version)
+            files.write_document(spark, f"{version}/{MODEL_FILE}", {"kind": self.kind})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PaymentModel":
         """The model saved in a folder."""
-        files.require(spark, f"{folder}/{MODEL_FILE}", "A trained payment model")
+        folder = versions.current(spark, folder, "A trained payment model")
         kind = files.read_document(spark, f"{folder}/{MODEL_FILE}")["kind"]
         return cls(kind, Encoding.load(spark, folder), _MODEL_CLASSES[kind].load(f"{folder}/trees"))

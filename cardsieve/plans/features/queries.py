@@ -61,8 +61,9 @@ def payment_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's input vector of each complete payment."""
     complete = features.complete_payments(Catalog(spark, data_dir).payments())
     rows = features.with_payment_features(complete)
-    vector = fit_forest_encoding(rows).array(scaled=True)
-    return rows.select("transaction_id", "label", vector.alias("features"))
+    encoding = fit_forest_encoding(rows)
+    vectors = encoding.with_columns(rows, {"features": encoding.array(scaled=True)})
+    return vectors.select("transaction_id", "label", "features")
 
 
 def flat_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def flat_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = catalog.category_map()
     encoding = fit_boosted_encoding(features.cards_as_payments(catalog.cards(), groups))
     held_out = features.cards_as_payments(catalog.cards("card_test"), groups)
-    return held_out.select("row_id", "label", encoding.array(scaled=True).alias("features"))
+    vectors = encoding.with_columns(held_out, {"features": encoding.array(scaled=True)})
+    return vectors.select("row_id", "label", "features")
 
 
 def ledger_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:

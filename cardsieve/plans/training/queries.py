@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import COUNTS, STANDARD_RATES
-from cardsieve.jobs import card_models, end_to_end, payment_models
-from cardsieve.models.card_models import METADATA_FILE, CardModels, split_cards
-from cardsieve.models.payment_model import MODEL_FILE, PaymentModel
+from cardsieve.jobs import card_models, end_to_end, payment_models, reports
+from cardsieve.models import versions
+from cardsieve.models.card_models import CardModels, split_cards
+from cardsieve.models.payment_model import PaymentModel
 from cardsieve.operators.evaluation import AREAS
 from cardsieve.operators.frames import frame_of
 from cardsieve.operators.monitoring import SCORES
 from cardsieve.plans.catalog import Catalog
-from cardsieve.plans.ingest.queries import CARD_RUN_TIME
+from cardsieve.plans.ingest.queries import CARD_RUN_TIME, PAYMENT_RUN_TIME
 from cardsieve.schemas import FLAG, INT, NUMBER, TEXT, layout
 from cardsieve.session import work_folder
 from cardsieve.sources import files
@@ -37,6 +38,10 @@ def _flat_folder(catalog: Catalog) -> str:
     return catalog.model_folder("cards-as-payments", "card_train", "category_map")
 
 
+def _comparison_report(catalog: Catalog) -> str:
+    return f"{catalog.model_folder('report', 'card_train', 'card_test')}/{reports.COMPARISON_FILE}"
+
+
 def _train_cards(catalog: Catalog) -> CardModels:
     return card_models.train(catalog.spark, catalog.path("card_train"), _card_folder(catalog))
 
@@ -55,7 +60,7 @@ def _train_flat(catalog: Catalog, held_out: str | None) -> payment_models.Traine
 def saved_card_models(catalog: Catalog) -> str:
     """The folder of the three card models."""
     folder = _card_folder(catalog)
-    if not files.exists(catalog.spark, f"{folder}/{METADATA_FILE}"):
+    if not versions.is_saved(catalog.spark, folder):
         _train_cards(catalog)
     return folder
 
@@ -63,7 +68,7 @@ def saved_card_models(catalog: Catalog) -> str:
 def saved_payment_model(catalog: Catalog) -> str:
     """The folder of the boosted model of stored payments."""
     folder = _payment_folder(catalog)
-    if not files.exists(catalog.spark, f"{folder}/{MODEL_FILE}"):
+    if not versions.is_saved(catalog.spark, folder):
         _train_payments(catalog)
     return folder
 
@@ -71,7 +76,7 @@ def saved_payment_model(catalog: Catalog) -> str:
 def saved_flat_model(catalog: Catalog) -> str:
     """The folder of the boosted model of cards mapped onto payment features."""
     folder = _flat_folder(catalog)
-    if not files.exists(catalog.spark, f"{folder}/{MODEL_FILE}"):
+    if not versions.is_saved(catalog.spark, folder):
         _train_flat(catalog, held_out=None)
     return folder
 
@@ -92,13 +97,21 @@ def train_three_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_three_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each saved card model does on the held-out export."""
-    catalog, report = Catalog(spark, data_dir), f"{work_folder(spark, 'report')}/comparison.json"
-    models = saved_card_models(catalog)
+    catalog = Catalog(spark, data_dir)
+    models, report = saved_card_models(catalog), _comparison_report(catalog)
     rows = card_models.evaluate(spark, catalog.path("card_test"), models, report)
     sizes = ("test_rows", "test_fraud_rows")
     return rows.select("model", *sizes, "threshold", *COUNTS, *STANDARD_RATES, *AREAS)
 
 
+def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last evaluation's report as the dashboard shows it, with training and scoring times."""
+    report = _comparison_report(Catalog(spark, data_dir))
+    if not files.exists(spark, report):
+        evaluate_three_models(spark, data_dir)
+    return reports.read_comparison(spark, report)
+
+
 def score_held_out_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved card models' scores and predictions for every held-out card."""
     catalog, table = Catalog(spark, data_dir), work_folder(spark, "scores")
@@ -170,3 +183,11 @@ def files_to_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.withColumnRenamed("message_id", "line_id").select(
         "line_id", "transaction_id", "amt", "actual_is_fraud", *SCORES, "fraud_votes", "agreement"
     )
+
+
+def files_to_flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live verdicts on the held-out records as payments, after every stage from raw lines."""
+    catalog, output = Catalog(spark, data_dir), work_folder(spark, "payment-system")
+    lines, groups = catalog.path("card_csv_lines"), catalog.path("category_map")
+    scores = end_to_end.run_payments(spark, lines, output, PAYMENT_RUN_TIME, groups)
+    return scores.withColumnRenamed("message_id", "line_id")

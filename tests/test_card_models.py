@@ -2,14 +2,17 @@
 
 import json
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel
 
-from cardsieve.errors import MissingInputError, UnusableInputError
+from cardsieve.errors import JobError, MissingInputError, UnusableInputError
 from cardsieve.functions.verdicts import MODELS, Thresholds
 from cardsieve.jobs import card_models
+from cardsieve.models import versions
 from cardsieve.models.card_models import (
     METADATA_FILE,
     CardData,
@@ -18,15 +21,15 @@ from cardsieve.models.card_models import (
     split_cards,
 )
 from cardsieve.models.early_stopping import EarlyStopping, first_trees, staged_pr_areas
-from cardsieve.models.encoding import fit_card_encoding
-from cardsieve.models.learners import Boosting, Forest, with_probability
-from cardsieve.operators.features import CARD_FEATURES, with_card_features
+from cardsieve.models.encoding import Encoding, fit_card_encoding
+from cardsieve.models.learners import Boosting, Forest, TrainingSet, with_probability
+from cardsieve.operators.features import CARD_CATEGORICAL, CARD_FEATURES, with_card_features
 from cardsieve.operators.monitoring import PREDICTIONS, SCORES
 from cardsieve.operators.thresholds import GRID
 from cardsieve.plans.catalog import Catalog
 from cardsieve.plans.training.queries import fit_linear_scorer
 from cardsieve.streaming import scoring
-from cardsieve.streaming.running import Schedule, Totals
+from cardsieve.streaming.running import DRAIN, Schedule, Totals
 from tests.support import (
     assert_same_rows,
     average_precision,
@@ -35,6 +38,7 @@ from tests.support import (
     roc_area,
     rows_of,
 )
+from tests.test_streams import run_with_a_crash
 
 SMALL = CardSettings(
     forest=Forest(trees=10, depth=5),
@@ -81,9 +85,9 @@ def test_reloaded_models_score_as_before_and_ignore_ids_and_labels(catalog, mode
     assert_same_rows(models.score(anonymous).select("row_id", *SCORES), expected)
 
 
-def test_the_linear_score_equals_that_of_the_scaled_vector(catalog, models):
+def test_the_linear_score_equals_that_of_the_sparse_vector(catalog, models):
     scored = models.score(catalog.cards("card_test"))
-    vectors = scored.withColumn("features", models.encoding.scaled_vector())
+    vectors = models.encoding.with_sparse_vector(scored, "features")
     both = models.models["lr"].transform(vectors)
     rows = rows_of(both.select("lr_score", "prediction"))
     assert column(rows, "lr_score") == pytest.approx(column(rows, "prediction"))
@@ -97,7 +101,8 @@ def test_thresholds_come_from_validation_rows_and_counts_from_train_rows(catalog
         assert models.thresholds.of(model) == GRID[merits.index(max(merits))]
     assert models.metadata["train_rows"] == len(rows) - len(validation)
     assert models.metadata["feature_count"] == models.models["lr"].numFeatures
-    assert models.models["rf"].numFeatures == models.models["xgb"].numFeatures == len(CARD_FEATURES)
+    seen_slots = models.encoding.width - len(CARD_CATEGORICAL)
+    assert models.models["rf"].numFeatures == models.models["xgb"].numFeatures == seen_slots
 
 
 def test_the_comparison_report_describes_the_scores(spark, catalog, folder, backfilled, tmp_path):
@@ -171,10 +176,10 @@ def test_the_linear_fit_is_close_to_exact_least_squares(spark, catalog):
 
 def test_staged_areas_equal_those_of_the_cut_models(spark, catalog):
     data = CardData.of(catalog.cards())
-    vector = data.encoding.indexed_vector()
+    vector = data.encoding.tree_vector()
     model = Boosting(trees=4, depth=3).fit(data.training, vector, fraud_weight=4.0)
     examples = data.validation.select(vector.alias("features"), "label")
-    for trees, area in enumerate(staged_pr_areas(model, examples), start=1):
+    for trees, area in enumerate(staged_pr_areas(model, examples, at_once=3), start=1):
         scored = with_probability(examples, first_trees(spark, model, trees), "features", "score")
         rows = rows_of(scored.drop("features"))
         expected = average_precision(column(rows, "score"), column(rows, "label"))
@@ -185,14 +190,54 @@ def test_only_the_trees_up_to_the_best_round_are_saved(spark, catalog, tmp_path)
     curve = card_models.train_boosted(spark, catalog.path("card_train"), str(tmp_path), SMALL)
     last = curve[-1]
     assert last.round_no == min(last.best_round + SMALL.stopping.patience, SMALL.boosting.trees)
-    assert GBTClassificationModel.load(f"{tmp_path}/xgb").getNumTrees == last.best_round
-
-
-@pytest.mark.parametrize(
-    ("frauds", "attempts"), [(100, [36, 72, 144, 300]), (2500, [96, 300]), (10_000, [300])]
-)
-def test_only_small_data_gets_short_attempts(frauds, attempts):
-    assert EarlyStopping().horizons(frauds, most=300) == attempts
+    version = versions.current(spark, str(tmp_path), "The model")
+    assert GBTClassificationModel.load(f"{version}/xgb").getNumTrees == last.best_round
+
+
+@pytest.mark.parametrize(("most", "attempts"), [(300, [60, 300]), (60, [60]), (8, [8])])
+def test_one_short_attempt_precedes_the_full_model(most, attempts):
+    assert EarlyStopping().horizons(most) == attempts
+
+
+def test_no_round_is_measured_after_the_stop():
+    areas = iter([0.5, 0.4, 0.3, 0.9])
+    EarlyStopping(patience=2).learning_curve(areas)
+    assert list(areas) == [0.9]
+
+
+def test_the_trees_depend_neither_on_cores_nor_on_input_partitions(spark, data_dir, monkeypatch):
+    cards, trees = with_card_features(Catalog(spark, data_dir).cards()), []
+    vector = fit_card_encoding(cards).tree_vector()
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        training = TrainingSet.of(cards.repartition(cores), "is_fraud", CARD_FEATURES, ["row_id"])
+        assert training.rows.rdd.getNumPartitions() == training.partitions == 2
+        model = Boosting(trees=3, depth=3, row_share=0.5).fit(training, vector, fraud_weight=8.0)
+        scored = with_probability(cards.withColumn("vector", vector), model, "vector", "score")
+        trees.append(rows_of(scored.select("row_id", "score")))
+    assert_same_rows(*trees)
+
+
+def test_an_interrupted_save_leaves_the_old_models_whole(spark, folder, models, monkeypatch):
+    shorter = models.models | {"xgb": first_trees(spark, models.models["xgb"], 1)}
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Encoding, "save")
+        replace(models, models=shorter).save(spark, folder)
+    assert CardModels.load(spark, folder).models["xgb"].getNumTrees == models.metadata["boosted_trees"] > 1
+
+
+def test_live_scoring_survives_a_crash_and_refuses_a_new_checkpoint(
+    spark, catalog, folder, models, tmp_path
+):
+    def start(topic: str, table: str, schedule: Schedule = DRAIN):
+        return scoring.score_cards(spark, topic, folder, table, schedule)
+
+    table = run_with_a_crash(start, catalog.folder, "card_messages", tmp_path)
+    sent = rows_of(catalog.card_messages().select("message_id"))
+    assert_same_rows(spark.read.parquet(table).select("message_id"), sent)
+    assert Totals(spark, table).current()["processed"] == len(sent)
+    with pytest.raises(JobError, match="another checkpoint"):
+        start(catalog.path("card_messages"), table, Schedule(checkpoint=f"{tmp_path}/new"))
 
 
 @pytest.mark.parametrize(

@@ -16,6 +16,7 @@ CHAINS = (
         "train_three_models",
         "score_held_out_cards",
         "evaluate_three_models",
+        "saved_model_comparison",
         "inference_latency",
         "stream_score_three_models",
     ),
@@ -66,6 +67,21 @@ def test_evaluation_uses_the_saved_models_and_thresholds(results):
         assert row["threshold"] == trained.get(f"{row['model']}_threshold", 0.5)
 
 
+def test_the_saved_comparison_repeats_the_evaluation(results):
+    saved = {row["model"]: row for row in results["saved_model_comparison"]}
+    for row in results["evaluate_three_models"]:
+        assert row.items() <= saved[row["model"]].items()
+        assert None not in saved[row["model"]].values()
+
+
+@pytest.mark.parametrize("name", ["train_three_models", "train_forest_nested"])
+def test_models_of_the_given_tables_tell_held_out_frauds_apart(spark, data_dir, name):
+    label, scores = LABEL_AND_SCORES[name]
+    held_out = rows_of(named_queries()[name](spark, data_dir).where("split != 'train'"))
+    for score in scores:
+        assert roc_area(column(held_out, score), column(held_out, label)) > 0.65
+
+
 def test_latencies_cover_all_rows_and_are_ranked(results):
     rows = sorted(results["inference_latency"], key=lambda row: row["seconds"])
     assert column(rows, "place") == [1, 2, 3]

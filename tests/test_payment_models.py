@@ -9,15 +9,17 @@ import pytest
 
 from cardsieve import schemas
 from cardsieve.errors import MissingInputError, UnusableInputError
-from cardsieve.jobs import payment_models
+from cardsieve.jobs import end_to_end, payment_models
 from cardsieve.jobs.payment_models import PAYMENT_BOOSTING, SUMMARY_FILE, Trained
 from cardsieve.models.learners import Forest
 from cardsieve.models.payment_model import PaymentModel
 from cardsieve.operators.features import PAYMENT_FEATURES, foreign_as_payments
+from cardsieve.operators.messages import read_payment_messages
 from cardsieve.plans.catalog import Catalog
 from cardsieve.streaming import scoring
 from cardsieve.streaming.running import DRAIN, Schedule, Totals
 from tests.support import column, confusion, frame, roc_area, rows_of, write_rows
+from tests.test_streams import run_with_a_crash
 
 FEW_TREES = replace(PAYMENT_BOOSTING, trees=6, depth=3)
 
@@ -147,3 +149,27 @@ def test_live_payments_are_logged_and_flagged_once(spark, catalog, folder, boost
     assert sum("[FRAUD]" in line for line in lines) == len(likely)
     totals = Totals(spark, str(tmp_path)).current()
     assert totals == {"processed": len(scores), "flagged": len(likely)}
+
+
+def test_live_payment_scoring_survives_a_crash(spark, catalog, folder, boosted, tmp_path):
+    def start(topic: str, output: str):
+        return scoring.score_payments(spark, topic, folder, output, DRAIN)
+
+    output = run_with_a_crash(start, catalog.folder, "payment_messages", tmp_path)
+    sent = rows_of(read_payment_messages(spark.read.parquet(catalog.path("payment_messages"))))
+    scores = rows_of(spark.read.parquet(f"{output}/scores"))
+    assert sorted(column(scores, "message_id")) == sorted(column(sent, "message_id"))
+    flagged = spark.read.parquet(f"{output}/flagged").count()
+    assert Totals(spark, output).current() == {"processed": len(sent), "flagged": flagged}
+
+
+def test_raw_files_become_stored_alerts_once(spark, catalog, tmp_path):
+    lines, output = catalog.path("card_csv_lines"), str(tmp_path)
+    for retrain in (True, False):
+        result = end_to_end.run_payments(spark, lines, output, boosting=FEW_TREES, retrain=retrain)
+    rows, alerts = rows_of(result), rows_of(spark.read.parquet(f"{output}/live/flagged"))
+    assert len(set(column(rows, "message_id"))) == len(rows) == 401
+    likely = [row["message_id"] for row in rows if row["fraud_probability"] > 0.5]
+    assert sorted(column(alerts, "message_id")) == sorted(likely)
+    assert roc_area(column(rows, "fraud_probability"), column(rows, "is_fraud")) > 0.88
+    assert json.loads((tmp_path / "model" / SUMMARY_FILE).read_text())["test_rows"] > 0

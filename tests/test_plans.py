@@ -47,6 +47,9 @@ SHUFFLES = {
     "scoring_delay_quantiles": 2,
     "service_log_tails": 2,
     "threshold_backtest": 3,
+    "roc_pr_curve": 3,
+    "roc_auc_exact": 5,
+    "average_precision": 5,
 }
 
 
@@ -87,6 +90,12 @@ def test_long_orders_are_sorted_band_by_band(spark, awkward_dir, explain, name):
     assert all("_band" in window for window in windows if " ASC " in window or " DESC " in window)
 
 
+@pytest.mark.parametrize("name", ["roc_pr_curve", "roc_auc_exact", "average_precision"])
+def test_curves_count_the_scores_only_once(spark, awkward_dir, name):
+    files = named_queries()[name](spark, awkward_dir).inputFiles()
+    assert files and all("score-counts" in path for path in files)
+
+
 def test_columns_and_filters_reach_the_scan(spark, awkward_dir, explain):
     metrics = explain(named_queries()["confusion_metrics"](spark, awkward_dir), "formatted")
     assert "struct<actual_is_fraud:int,lr_score:double,rf_score:double,xgb_score:double>" in metrics
@@ -123,19 +132,20 @@ def test_encoding_and_scoring_run_as_compiled_code(spark, awkward_dir, explain):
     cards = features.with_card_features(catalog.cards())
     training = TrainingSet.as_stored(cards, "is_fraud", features.CARD_FEATURES)
     encoding = fit_card_encoding(training.rows)
-    raw, scaled = encoding.indexed_vector(), encoding.scaled_vector()
+    raw = encoding.tree_vector()
     fitted = {
-        "lr": Linear().fit(training, scaled),
+        "lr": Linear().fit(training, encoding),
         "rf": Forest(trees=1, depth=1).fit(training, raw),
         "xgb": stump.fit(training, raw, fraud_weight=1.0),
     }
     models = CardModels(encoding, fitted)
     payments = features.with_payment_features(catalog.payments())
-    examples = TrainingSet.of(payments, "label", features.PAYMENT_FEATURES)
+    examples = TrainingSet.of(payments, "label", features.PAYMENT_FEATURES, ["transaction_id"])
     model = PaymentModel.fit_boosted(examples, stump, fraud_weight=1.0)
     live_payments = messages.read_payment_messages(catalog.card_envelopes())
     steps = {
-        "training": training.examples(scaled, fraud_weight=1.0),
+        "tree training": training.examples(raw, fraud_weight=1.0),
+        "linear training": encoding.with_sparse_vector(training.rows, "features"),
         "staging": encoding.with_arrays(cards),
         "stored cards": models.score(catalog.cards()),
         "live cards": monitoring.with_verdicts(models.score(catalog.card_messages())),
