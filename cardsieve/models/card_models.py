@@ -149,7 +149,7 @@ class CardModels:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the models in a folder, all at once."""
         with versions.new_version(spark, folder) as version:
-            saves = (partial(model.save, f"{version}/{name}") for name, model in self.models.items())
+            saves = (partial(self.models[name].save, f"{version}/{name}") for name in MODELS)
             side_by_side(spark, *saves)
             self.encoding.save(spark, version)
             files.write_document(spark, f"{version}/{METADATA_FILE}", self.metadata)

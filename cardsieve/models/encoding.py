@@ -58,7 +58,8 @@ class Slot:
 
 def _flags(place: Column, width: int) -> Column:
     """``width`` zeros with a 1 at a place, cut out of a constant: the code does not grow."""
-    return F.slice(constant([0.0] * width + [1.0] + [0.0] * width, _NUMBERS), width + 1 - place, width)
+    ruler = constant([0.0] * width + [1.0] + [0.0] * width, _NUMBERS)
+    return F.slice(ruler, width + 1 - place, width)
 
 
 @dataclass(frozen=True)
@@ -301,7 +302,8 @@ class _Profile:
         index = frequency_index(table, texts, self.by_frequency)
         index = index.withColumns({"mean": hits / self.rows, "deviation": deviation})
         self.vocabulary = stored(index, "vocabulary")
-        for feature, rows, values in self.vocabulary.groupBy("feature", "row_count").count().collect():
+        frequencies = self.vocabulary.groupBy("feature", "row_count").count()
+        for feature, rows, values in frequencies.collect():
             self.frequencies[feature][rows] = values
         for feature in texts:
             own = self.vocabulary.where(F.col("feature") == feature)

@@ -91,7 +91,7 @@ def value_counts(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 def frequency_index(
     frame: DataFrame, features: Sequence[str], commonest_first: bool = True
 ) -> DataFrame:
-    """Number each feature's values from 0, ties by code point; the next index is for unseen ones."""
+    """Number each feature's values from 0, ties by code point; the next number is for unseen."""
     order = [F.col("row_count").desc()] * commonest_first + [F.col("feature_value").asc()]
     banded = with_range_band(value_counts(frame, features), order)
     ranked = with_running_totals(banded, {"rank": F.lit(1)}, order, ["feature"], {"values": "rank"})

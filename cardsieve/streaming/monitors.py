@@ -52,7 +52,7 @@ def _keep_current(figures: DataFrame, upsert, table: str, schedule: Schedule) ->
 def count_traffic(
     spark: SparkSession, log_source: tables.LineSource, folder: str, schedule: Schedule = ENDLESS
 ) -> StreamingQuery:
-    """Publish the counts of sent, fraud and legit transactions as the producer's log gains files."""
+    """Publish the counts of sent, fraud and legit transactions as log files are rolled."""
     lines = tables.stream_log_lines(spark, log_source, schedule.files_per_batch).frame
     return _publish(logs.traffic_counters(lines), folder, schedule)
 

@@ -95,7 +95,11 @@ def _admitted(arrivals: DataFrame, horizon_ms: int) -> DataFrame:
         .withWatermark("arrival", f"{horizon_ms} milliseconds")
         .groupBy("transaction_id")
         .applyInPandasWithState(
-            judge, "message_id long", "arrival_ms long", "append", GroupStateTimeout.EventTimeTimeout
+            judge,
+            outputStructType="message_id long",
+            stateStructType="arrival_ms long",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
 

@@ -15,7 +15,8 @@ STORED = schemas.layout(**{f.name: f.dataType for f in schemas.SCORED if f.name
 
 def batch(number: int) -> list[dict]:
     """A repeated row and one of the next day, with nulls, NaN and empty text."""
-    row = dict.fromkeys(schemas.SCORED.names) | {"batch_id": number, "amt": float("nan"), "city": ""}
+    row = dict.fromkeys(schemas.SCORED.names)
+    row |= {"batch_id": number, "amt": float("nan"), "city": ""}
     times = (awkward.START + timedelta(days=number + days) for days in (0, 0, 1))
     return [row | {"prediction_timestamp": time} for time in times]
 

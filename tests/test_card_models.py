@@ -223,7 +223,8 @@ def test_an_interrupted_save_leaves_the_old_models_whole(spark, folder, models,
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Encoding, "save")
         replace(models, models=shorter).save(spark, folder)
-    assert CardModels.load(spark, folder).models["xgb"].getNumTrees == models.metadata["boosted_trees"] > 1
+    loaded = CardModels.load(spark, folder)
+    assert loaded.models["xgb"].getNumTrees == models.metadata["boosted_trees"] > 1
 
 
 def test_live_scoring_survives_a_crash_and_refuses_a_new_checkpoint(

@@ -63,7 +63,7 @@ def test_no_band_holds_much_of_a_lopsided_column(spark):
 
 
 @pytest.mark.parametrize(("key", "most_scans"), [("xxhash64(id)", 2), ("id", 9), ("-id", 9)])
-def test_hashed_keys_take_two_scans_and_a_wrong_guess_only_more(spark, monkeypatch, key, most_scans):
+def test_hashed_keys_take_two_scans_and_other_keys_only_more(spark, monkeypatch, key, most_scans):
     scans, narrow = [], ordering._Cut.narrow
     monkeypatch.setattr(ordering._Cut, "narrow", lambda *both: scans.append(narrow(*both)))
     table = spark.range(30_000_000)

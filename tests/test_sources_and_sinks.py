@@ -66,7 +66,8 @@ def test_no_line_is_lost_if_the_split_size_changes_before_the_lines_are_used(spa
         table = lines.read_log_files(spark, {"producer": path})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         rows = rows_of(table)
-    assert sorted((row["line_id"], row["line"]) for row in rows) == [(n, str(n)) for n in range(3000)]
+    assert sorted(column(rows, "line_id")) == list(range(3000))
+    assert all(row["line"] == str(row["line_id"]) for row in rows)
 
 
 def test_files_are_ordered_by_the_value_of_their_numbers(spark, tmp_path):
@@ -239,7 +240,8 @@ def test_the_dashboard_opens_only_the_newest_batch_folders(spark, tmp_path):
 def test_empty_batch_folders_do_not_shorten_the_newest_batches(spark, tmp_path):
     stored = schemas.layout(transaction_id=schemas.TEXT)
     for batch_id in range(9):
-        write_rows(tmp_path / f"batch_id={batch_id}" / "rows.parquet", [{}] * (batch_id < 6), stored)
+        rows = [{}] if batch_id < 6 else []
+        write_rows(tmp_path / f"batch_id={batch_id}" / "rows.parquet", rows, stored)
     (tmp_path / "batch_id=9" / "_temporary").mkdir(parents=True)
     newest = tables.read_newest_scores(spark, str(tmp_path), batches=5)
     assert sorted(column(rows_of(newest), "batch_id")) == [1, 2, 3, 4, 5]
@@ -296,7 +298,8 @@ def test_the_dashboard_shows_the_last_stored_comparison(spark, tmp_path):
 def test_kafka_gets_its_options_and_keyed_records(spark):
     topic = topic_at("kafka://broker:9092/cards?startingOffsets=latest")
     both = {"kafka.bootstrap.servers": "broker:9092", "startingOffsets": "latest"}
-    assert (topic._reading, topic._writing) == (both | {"subscribe": "cards"}, both | {"topic": "cards"})
+    assert topic._reading == both | {"subscribe": "cards"}
+    assert topic._writing == both | {"topic": "cards"}
     envelopes = frame(spark, [{"message_id": 7, "payload": "{}"}], schemas.ENVELOPE)
     assert rows_of(topic.records(envelopes)) == [{"key": "7", "value": "{}"}]
 

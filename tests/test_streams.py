@@ -137,7 +137,8 @@ def test_the_replay_sends_logs_and_counts_each_record_once(spark, learnable_dir,
     assert sorted(column(logged, "transaction_id")) == sorted(column(expected, "transaction_id"))
     assert sorted(column(logged, "amount")) == sorted(column(expected, "amt"))
     frauds = sum(column(expected, "actual_is_fraud"))
-    assert Totals(spark, log).current() == {"sent": len(expected), "frauds": frauds, "unread_lines": 0}
+    totals = {"sent": len(expected), "frauds": frauds, "unread_lines": 0}
+    assert Totals(spark, log).current() == totals
 
 
 def card_file(folder: Path, cards: list[dict]) -> dict[str, str]:
@@ -157,7 +158,8 @@ def test_the_replay_logs_refunds_as_they_are_and_counts_unreadable_lines(spark,
 
 
 def test_a_topic_takes_the_messages_of_several_producers(spark, tmp_path):
-    source, topic = card_file(tmp_path, learnable.clean_cards(seed=1, count=10)), f"{tmp_path}/topic"
+    source = card_file(tmp_path, learnable.clean_cards(seed=1, count=10))
+    topic = f"{tmp_path}/topic"
     for log in ("first", "second", "second"):
         replay.replay_cards(spark, source, topic, f"{tmp_path}/{log}").awaitTermination()
         forget_last_commit(f"{tmp_path}/{log}")
@@ -183,7 +185,8 @@ def test_a_table_refuses_a_stream_with_another_checkpoint(spark, awkward_dir, tm
 
 def test_a_payload_cannot_pass_for_an_object_by_closing_brackets(spark):
     # Deliberately broken payloads, made up for this test.
-    endings = ["]}", "]} junk", '],"x":[1', '],"items":[{"transaction_id":"b"}', ",{}", ",{}]}", " "]
+    reopened = ['],"x":[1', '],"items":[{"transaction_id":"b"}']
+    endings = ["]}", "]} junk", *reopened, ",{}", ",{}]}", " "]
     payloads = ['{"transaction_id":"a"}' + ending for ending in endings]
     rows = [{"message_id": n, "payload": payload} for n, payload in enumerate(payloads)]
     envelopes = frame(spark, rows, schemas.ENVELOPE)

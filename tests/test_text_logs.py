@@ -33,7 +33,8 @@ def test_lines_keep_their_numbers_across_files_batches_and_a_crash(spark, tmp_pa
     follow_logs(spark, source, table, DRAIN).awaitTermination()
     rows = spark.read.parquet(table).select("service", "line_no", "message").collect()
     produced = [(1, "one"), (3, "three"), (5, "five"), (6, FRAUD), (7, FRAUD)]
-    assert sorted(rows) == [("a b+c", 1, "x"), ("a b+c", 2, "y")] + [("producer", *p) for p in produced]
+    others = [("a b+c", 1, "x"), ("a b+c", 2, "y")]
+    assert sorted(rows) == others + [("producer", *line) for line in produced]
 
 
 def test_a_file_that_comes_late_or_grows_stops_the_stream(spark, tmp_path):

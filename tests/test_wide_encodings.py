@@ -40,13 +40,21 @@ def wide(spark, learnable_dir, tmp_path_factory) -> Catalog:
 
 def test_every_value_gets_its_slot(spark, wide):
     slots = rows_of(named_queries()["scaler_statistics"](spark, wide.folder))
-    assert len(slots) > STATES
-    assert_same_rows(slots, stated_rows(wide.folder, "scaler_statistics"))
+    assert sorted(column(slots, "slot")) == list(range(len(slots)))
+    slots.sort(key=lambda row: row["slot"])
+    *states, unseen = (row for row in slots if row["feature"] == "state")
+    values = column(rows_of(wide.cards().select("state")), "state")
+    assert column(states, "feature_value") == sorted(set(values)) and len(states) > STATES
+    flags = np.equal(values, values[0])
+    assert np.allclose(column(states, "mean"), flags.mean(), atol=0)
+    assert np.allclose(column(states, "deviation"), flags.std(ddof=1), atol=0)
+    assert (unseen["feature_value"], unseen["mean"], unseen["deviation"]) == (None, 0, 0)
 
 
 def test_the_linear_fit_on_a_wide_vector_uses_every_value(spark, wide):
     fitted = rows_of(named_queries()["fit_linear_scorer"](spark, wide.folder))
-    weights = {row["feature_value"]: row["coefficient"] for row in fitted if row["feature"] == "state"}
+    states = [row for row in fitted if row["feature"] == "state"]
+    weights = {row["feature_value"]: row["coefficient"] for row in states}
     assert weights.pop(None) == 0
     assert len(weights) > STATES and np.isfinite(list(weights.values())).all()
     assert np.count_nonzero(list(weights.values())) == len(weights)

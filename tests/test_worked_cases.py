@@ -19,7 +19,8 @@ def run(spark, tmp_path):
     def run_query(name: str, where: str = "true", **tables: list[dict]) -> list[tuple]:
         for table, rows in tables.items():
             write_rows(tmp_path / f"{table}.parquet", rows, awkward.LAYOUTS[table])
-        return sorted(map(tuple, named_queries()[name](spark, str(tmp_path)).where(where).collect()))
+        result = named_queries()[name](spark, str(tmp_path))
+        return sorted(map(tuple, result.where(where).collect()))
 
     return run_query
 
@@ -47,7 +48,8 @@ def test_the_lowest_of_equally_good_scores_is_the_best_threshold(run):
     scored = rows("lr_score actual_is_fraud", (0.9, 1), *[(0.8, 0)] * 2, (0.7, 0), (0.7, 1))
     scored += rows("lr_score actual_is_fraud", (0.6, 0), (nan, 1), (0.95, None))
     # F1 is 2/4 at 0.9 and 4/8 at 0.7; the whole grid also flags the legit row at 0.6.
-    assert run("best_threshold_full_range", scored_txns=scored) == [("lr", 0.7, 2, 3, 1, 0.5, 4 / 9)]
+    (best,) = run("best_threshold_full_range", scored_txns=scored)
+    assert best == ("lr", 0.7, 2, 3, 1, 0.5, 4 / 9)
 
 
 def test_segments_by_amount_and_votes_on_the_threshold(run):
@@ -72,8 +74,8 @@ def test_segments_by_amount_and_votes_on_the_threshold(run):
 def test_sent_and_scored_counts_are_compared_by_exact_id(run):
     sent = [*(("producer", name) for name in "ok a b c c d_e".split()), ("consumer", "ok")]
     logs = [
-        {"line_id": n, "service": service, "line": f"[Producer] Sent [legit] transaction {name} — $1"}
-        for n, (service, name) in enumerate(sent)
+        {"line_id": n, "service": service, "line": f"[Producer] Sent [legit] transaction {i} — $1"}
+        for n, (service, i) in enumerate(sent)
     ]
     scored = [{"transaction_id": name} for name in "ok A b b c d_e".split()]
     assert run("delivery_reconciliation", service_logs=logs, scored_txns=scored) == [
