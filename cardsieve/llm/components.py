@@ -17,7 +17,8 @@ def _downward(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node that it sees."""
     lowest = per_key(edges, "node", lowest=F.min("root")).withColumnRenamed("node", "root")
-    return _downward(edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root")))
+    tied = edges.join(lowest, "root", "left")
+    return _downward(tied.select("node", F.coalesce("lowest", "root")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def _shapes(words: arrays.Words, hashes: np.ndarray, rows: np.ndarray) -> np.nda
 
 
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (row, feature) pairs of texts: 1- and 2-grams of words, 1- to 3-grams of shapes."""
+    """The distinct (row, feature) pairs: 1- and 2-grams of words, and 1- to 3-grams of shapes."""
     words = arrays.split_words(texts, lower=False)
     hashes, rows = words.hashes(), arrays.owners(words.sizes)
     streams = (

@@ -163,7 +163,7 @@ def _any(*names: str) -> list[Column]:
 
 
 def _edges(spans: DataFrame) -> DataFrame:
-    """The stored start, end, start, end, ... of each text's disjoint spans, touching ones merged."""
+    """Start, end, start, end, ... of each text's disjoint spans, with touching ones merged."""
     starts, ends = F.collect_list("start"), F.collect_list("end")
     edges = F.sort_array(F.concat(F.array_except(starts, ends), F.array_except(ends, starts)))
     return stored(spans.groupBy(*_KEY).agg(edges.alias("unique_edges")), "passage-edges")

@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
     fingerprint = F.aggregate(
         F.array(*map(F.expr, reversed(in_favour))),
         F.lit(0).cast("long"),
-        lambda bits, weight: F.shiftleft(bits, 1) + F.when(2 * weight > voted.total, 1).otherwise(0),
+        lambda bits, ayes: F.shiftleft(bits, 1) + F.when(2 * ayes > voted.total, 1).otherwise(0),
     )
     return voted.select(*keys, fingerprint).toDF(*keep, "fingerprint")
 

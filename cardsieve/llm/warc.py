@@ -143,7 +143,7 @@ def scan_archives(
     Tasks stream their files through Arrow's file systems and hold one record at a time. For a
     store that only Spark can open, ``stream=False`` lets Spark load each file whole.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
 
     def scan(batches: Iterator[pa.RecordBatch]):
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):

@@ -77,7 +77,8 @@ def test_scores_are_transitions_times_emissions_and_these_sum_to_one(spark, gram
     for own, count in map(known.get, tokens(text)):
         emission = (count + 0.1) / model.class_mass[own]
         expected, previous = expected + math.log10(model.transitions[previous, own] * emission), own
-    assert score_texts(documents(spark, [(1, text)]), model).first().score == pytest.approx(expected)
+    (scored,) = score_texts(documents(spark, [(1, text)]), model).collect()
+    assert scored.score == pytest.approx(expected)
 
 
 def test_an_exchange_gains_what_the_likelihood_gains():

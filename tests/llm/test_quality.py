@@ -84,7 +84,8 @@ def test_odd_rows_are_scored_by_their_text_alone_also_after_reloading(spark, mod
     assert (reloaded.weights == model.weights).all() and reloaded.bias == model.bias
     scored = rows_of(with_quality(documents(spark, odd_rows()), reloaded))
     assert len(scored) == len(odd_rows())
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in scored)
+    assert all(0 <= score <= 1 for score in column(scored, "score"))
+    assert all(row["predicted"] == (row["score"] >= 0.5) for row in scored)
     assert all(len(set(column(same, "score"))) == 1 for same in grouped(scored, "text").values())
     assert len({row["score"] for row in scored if not (row["text"] or "").strip()}) == 1
 

@@ -70,7 +70,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
         ids[name] = Counter(column(rows_of(docs), "doc_id"))
 
     labels = stored_rows(data_dir, "labels")
-    assert sum(row["quality"] == ids["quality"][row["doc_id"]] for row in labels) > 0.98 * len(labels)
+    as_labelled = sum(row["quality"] == ids["quality"][row["doc_id"]] for row in labels)
+    assert as_labelled > 0.98 * len(labels)
     groups = sql_rows(tmp_path / "quality", statements.NEAR_DUPLICATES)
     assert ids["near_dedup"] == Counter(row["doc_id"] for row in groups if row["kept"])
     overlaps = sql_rows(data_dir, statements.BENCHMARK_OVERLAP)

@@ -19,7 +19,8 @@ def test_every_two_positions_meet_in_the_cover():
         assert {(i + int(SHIFTS[i, j])) % PERIOD, (j + int(SHIFTS[i, j])) % PERIOD} <= set(COVER)
 
 
-REPEATS = st.tuples(st.sampled_from([b"\x00", b"a", b"ab", b"\xff\x00a", b"abaab"]), st.integers(1, 150))
+UNITS = st.sampled_from([b"\x00", b"a", b"ab", b"\xff\x00a", b"abaab"])
+REPEATS = st.tuples(UNITS, st.integers(1, 150))
 
 
 @settings(deadline=None, database=None, max_examples=200)

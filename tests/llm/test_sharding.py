@@ -11,7 +11,7 @@ from tests.support import column, grouped, rows_of
 
 def loads(slot_map: SlotMap, sizes: list[int]) -> list[int]:
     pairs = list(zip(slot_map.owners, sizes))
-    return [sum(size for owner, size in pairs if owner == shard) for shard in range(slot_map.shards)]
+    return [sum(size for owner, size in pairs if owner == n) for n in range(slot_map.shards)]
 
 
 def moved_share(old: SlotMap, new: SlotMap, sizes: list[int]) -> float:
@@ -57,7 +57,8 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark, tmp_pat
     rows = [(i, "é" * chance.randint(0, 300) if i % 3 else "copy" * 70) for i in range(5000)]
     slotted, maps = with_slot(documents(spark, rows)), str(tmp_path / "maps")
     first = rows_of(assign_shards(slotted, 16, maps))
-    assert {row["doc_id"]: row["size"] for row in first} == {i: len(t.encode()) + 1 for i, t in rows}
+    assert sorted(column(first, "doc_id")) == list(range(len(rows)))
+    assert all(row["size"] == len(rows[row["doc_id"]][1].encode()) + 1 for row in first)
     sizes = [sum(column(members, "size")) for members in grouped(first, "shard").values()]
     assert len(sizes) == 16 and max(sizes) < 1.01 * min(sizes)
     assert_gapless(first)
@@ -77,7 +78,8 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark, tmp_pat
 def test_odd_rows_all_get_a_place(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     rows = rows_of(assign_shards(with_slot(docs), 3, str(tmp_path)))
-    assert sorted(column(rows, "size")) == sorted(len((t or "").encode()) + 1 for _, t in odd_rows())
+    sizes = (len((text or "").encode()) + 1 for _, text in odd_rows())
+    assert sorted(column(rows, "size")) == sorted(sizes)
     assert set(column(rows, "a.b")) == {"mine"}
     assert_gapless(rows)
 

@@ -120,7 +120,7 @@ def test_damaged_files_give_their_records_and_a_log_of_gaps(spark, tmp_path):
     (tmp_path / "b.warc").write_bytes(b"junk" + record(4))
     scanned = warc.scan_archives(spark, str(tmp_path))
     assert sorted(row["page_id"] for row in rows_of(warc.page_index(scanned))) == [0, 1, 4]
-    gaps = {(gap.archive.rsplit("/", 1)[1], *gap[1:]) for gap in warc.quarantined(scanned).collect()}
+    gaps = {(gap.archive.split("/")[-1], *gap[1:]) for gap in warc.quarantined(scanned).collect()}
     start = len(whole[0] + whole[1])
     assert gaps == {
         ("a.warc.gz", start, start + len(whole[2]) - 9, "truncated gzip member"),
