@@ -149,7 +149,9 @@ class Boosting:
             seed=self.seed,
         )
         # Without legit rows the ratio of the classes is 0, which would leave nothing to learn.
-        return learner.fit(training.examples(vector, fraud_weight or 1.0))
+        examples = training.examples(vector, fraud_weight or 1.0)
+        # Each of the many short jobs ships its lineage, which is far smaller from a checkpoint.
+        return learner.fit(checkpointed(examples))
 
 
 def with_probability(frame: DataFrame, model: TreeModel, vector: str, into: str) -> DataFrame:
