@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from cardsieve.errors import MissingInputError
 from cardsieve.operators.frames import one_per_key
-from cardsieve.sinks.tables import COMMIT_MARKER, batch_folder, batch_of, overwrite_table
+from cardsieve.sinks.tables import append_batch, batch_folder, batch_of, overwrite_table
 from cardsieve.sources import files
 
 UPDATED_IN = "updated_in_batch"
 
+_INDEX_FILE = "_index.json"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -23,7 +25,8 @@ class KeyedTable:
     folded into a new snapshot only once they weigh half as much as the old one.
 
     ``merge`` reduces rows to one per key, and must give the same result however the rows
-    were grouped before. Each batch owns one folder, so applying it again changes nothing.
+    were grouped before. Each batch owns one folder, so applying it again changes nothing. A small
+    index names the current folders, so readers never list the superseded ones.
     """
 
     spark: SparkSession
@@ -48,17 +51,25 @@ class KeyedTable:
         """Fold all changes into a new snapshot, which readers then use without a shuffle."""
         _, changes = self._current_folders()
         if changes:
-            folder = batch_folder(f"{self.path}/snapshots", batch_of(changes[-1]))
-            overwrite_table(KeyedTable.read(self), folder)
+            newest = batch_of(changes[-1])
+            append_batch(KeyedTable.read(self), f"{self.path}/snapshots", newest)
+            self._write_index({"snapshots": [newest], "changes": []})
 
     def superseded_folders(self) -> list[str]:
         """The folders that readers no longer open. The table itself deletes nothing."""
-        snapshot, changes = self._current_folders()
-        stored = self._complete("snapshots") + self._complete("changes")
-        return sorted(set(stored) - {*snapshot, *changes})
+        return sorted(
+            folder
+            for part, current in self._index().items()
+            for folder in files.matching(self.spark, f"{self.path}/{part}/batch_id=*")
+            if batch_of(folder) < min(current, default=self._covered() + 1)
+        )
 
     def _store_changes(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        # A repeated batch is written again: an aggregate commits its state only if it is computed.
         stored = overwrite_table(changes, batch_folder(f"{self.path}/changes", batch_id))
+        if batch_id > self._covered():
+            index = self._index()
+            self._write_index(index | {"changes": sorted({*index["changes"], batch_id})})
         if (batch_id + 1) % self.compact_every == 0 and self._worth_compacting():
             self.compact()
         return stored
@@ -70,14 +81,25 @@ class KeyedTable:
         old, new = (sum(files.bytes_under(self.spark, f) for f in fs) for fs in (snapshot, changes))
         return 2 * new >= old
 
-    def _complete(self, part: str) -> list[str]:
-        markers = files.matching(self.spark, f"{self.path}/{part}/batch_id=*/{COMMIT_MARKER}")
-        return sorted((marker.rsplit("/", 1)[0] for marker in markers), key=batch_of)
+    def _index(self) -> dict[str, list[int]]:
+        if files.exists(self.spark, f"{self.path}/{_INDEX_FILE}"):
+            return files.read_document(self.spark, f"{self.path}/{_INDEX_FILE}")
+        return {"snapshots": [], "changes": []}
+
+    def _write_index(self, index: dict[str, list[int]]) -> None:
+        files.write_document(self.spark, f"{self.path}/{_INDEX_FILE}", index)
+
+    def _covered(self) -> int:
+        """The last batch that the snapshot includes."""
+        return max(self._index()["snapshots"], default=-1)
 
     def _current_folders(self) -> tuple[list[str], list[str]]:
-        snapshot = self._complete("snapshots")[-1:]
-        covered = batch_of(snapshot[0]) if snapshot else -1
-        return snapshot, [f for f in self._complete("changes") if batch_of(f) > covered]
+        index = self._index()
+        snapshot, changes = (
+            [batch_folder(f"{self.path}/{part}", batch_id) for batch_id in index[part]]
+            for part in ("snapshots", "changes")
+        )
+        return snapshot, changes
 
 
 class LatestValues(KeyedTable):

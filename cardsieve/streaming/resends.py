@@ -69,7 +69,7 @@ def _admitted(arrivals: DataFrame, horizon_ms: int) -> DataFrame:
     gets round to evicting an id's entry.
     """
 
-    def judge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState):
+    def decide(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState):
         if state.hasTimedOut:
             state.remove()
             return
@@ -95,7 +95,7 @@ def _admitted(arrivals: DataFrame, horizon_ms: int) -> DataFrame:
         .withWatermark("arrival", f"{horizon_ms} milliseconds")
         .groupBy("transaction_id")
         .applyInPandasWithState(
-            judge,
+            decide,
             outputStructType="message_id long",
             stateStructType="arrival_ms long",
             outputMode="append",

@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassificationModel
 
 from cardsieve.errors import JobError, MissingInputError, UnusableInputError
 from cardsieve.functions.verdicts import MODELS, Thresholds
-from cardsieve.jobs import card_models
+from cardsieve.jobs import card_models, end_to_end
 from cardsieve.models import versions
 from cardsieve.models.card_models import (
     METADATA_FILE,
@@ -38,7 +38,7 @@ from tests.support import (
     roc_area,
     rows_of,
 )
-from tests.test_streams import run_with_a_crash
+from tests.test_streams import forget_last_commit, run_with_a_crash
 
 SMALL = CardSettings(
     forest=Forest(trees=10, depth=5),
@@ -138,6 +138,16 @@ def test_live_scores_equal_backfilled_ones(spark, catalog, folder, backfilled, t
         assert [row[name] for row, _ in pairs] == pytest.approx([row[name] for _, row in pairs])
 
 
+def test_the_whole_system_resumes_after_a_crash(spark, catalog, folder, models, tmp_path):
+    shutil.copytree(folder, tmp_path / "models")
+    for _ in ("first run", "restart"):
+        scores = end_to_end.run(spark, catalog.path("card_csv_lines"), str(tmp_path), retrain=False)
+        for stream in ("producer_log", "predictions"):
+            forget_last_commit(f"{tmp_path}/{stream}")
+    ids = column(rows_of(scores), "message_id")
+    assert len(ids) == len(set(ids)) == 401
+
+
 def test_without_metadata_only_live_scoring_goes_on(spark, catalog, folder, models, tmp_path):
     bare = str(shutil.copytree(folder, tmp_path / "m", ignore=lambda *_: [METADATA_FILE]))
     assert CardModels.load(spark, bare, need_metadata=False).thresholds == Thresholds(0.5, 0.5, 0.5)

@@ -4,9 +4,11 @@ import json
 import os
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve import schemas
 from cardsieve.errors import JobError, MissingInputError
@@ -291,3 +293,15 @@ def test_a_stream_needs_its_input(spark, tmp_path):
         replay.replay_cards(spark, {"test": f"{tmp_path}/absent.csv"}, "topic", "log")
     with pytest.raises(MissingInputError, match="absent"):
         routing.land_cards(spark, f"{tmp_path}/absent", f"{tmp_path}/table")
+
+
+@pytest.mark.parametrize(
+    ("name", "seconds"), [("stream_rule_flags", 10), ("stream_model_agreement", 3)]
+)
+def test_an_endless_stream_has_its_default_interval(
+    spark, awkward_dir, tmp_path, monkeypatch, name, seconds
+):
+    job, table, _ = JOBS[name]
+    monkeypatch.setattr(DataStreamWriter, "trigger", trigger := Mock())
+    job(spark, f"{awkward_dir}/{table}.parquet", str(tmp_path))
+    trigger.assert_called_once_with(processingTime=f"{1000 * seconds} milliseconds")
