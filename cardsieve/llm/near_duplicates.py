@@ -20,7 +20,8 @@ from cardsieve.llm.components import smallest_reachable
 from cardsieve.llm.frames import join_side, map_batches, per_key, utf8, with_fields
 from cardsieve.session import stored
 
-_CENTRE_GROWTH = 8
+_CENTRE_GROWTH = 16
+_PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -131,12 +132,16 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _in_divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets that hold several components.
 
-    Adds the bucket's largest component as ``main`` and its other members' number as ``others``.
+    Adds the bucket's largest component as ``main``, the number of its other members as
+    ``others``, and the size of its ``smallest`` set.
     """
     labelled = _with_component(members, roots)
-    parts, size = labelled.groupBy("bucket", "component_id").count(), F.col("count")
-    main = F.max(F.struct(size, "component_id"))["component_id"]
-    buckets = per_key(parts, "bucket", main=main, others=F.sum(size) - F.max(size))
+    parts = labelled.groupBy("bucket", "component_id").agg(
+        F.count("*").alias("size"), F.min("n_shingles").alias("smallest")
+    )
+    main = F.max(F.struct("size", "component_id"))["component_id"]
+    others = F.sum("size") - F.max("size")
+    buckets = per_key(parts, "bucket", main=main, others=others, smallest=F.min("smallest"))
     return stored(labelled.join(buckets.where("others > 0"), "bucket"), "minhash-divided")
 
 
@@ -149,19 +154,34 @@ def _unpack_sets(batches):
 
 
 def _hopeful(members: DataFrame, sets: DataFrame, roots: DataFrame, method: MinHash) -> DataFrame:
-    """The members that could still link, with ``shared``: their shingles in other components.
+    """The members that could still link, judged by their shingles that other components have.
 
-    That number bounds every overlap. It rules out, without comparing any pair, the crowds that
-    meet in a bucket only because they quote the same passage.
+    Only those can be common to a new link. Their number, ``shared``, rules out the crowds that
+    merely quote one passage without comparing any pair. ``parity`` has a bit for each of 2,048
+    classes of hashes, set if an odd number of the shared shingles falls into it.
     """
     labelled = _with_component(_only(sets, members), roots)
     shingles = map_batches(labelled, _unpack_sets, "doc_id long, component long, shingle long")
     spread = per_key(shingles, "shingle", shared=F.min("component") < F.max("component"))
-    counts = shingles.join(spread.where("shared"), "shingle").groupBy("doc_id").count()
-    hopeful = members.join(counts.toDF("doc_id", "shared"), "doc_id").where(
-        100 * F.col("shared") >= method.min_percent * F.col("n_shingles")
+    word, bit = F.expr(f"pmod(shingle >> 6, {_PARITY_WORDS})"), F.expr("1L << int(shingle & 63)")
+    parity = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS))
+    summaries = (
+        shingles.join(spread.where("shared"), "shingle")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("shared"), F.array(*parity).alias("parity"))
     )
-    return stored(hopeful.select("bucket", "doc_id", "n_shingles", "shared"), "minhash-hopeful")
+    at_best = method.links(F.col("shared"), F.col("n_shingles"), F.greatest("shared", "smallest"))
+    hopeful = members.join(summaries, "doc_id").where(at_best)
+    return stored(hopeful.select("bucket", "n_shingles", *summaries.columns), "minhash-hopeful")
+
+
+def _most_in_common() -> Column:
+    """An upper bound on a member's overlap with a hub.
+
+    Each parity bit in which they differ proves a shared shingle that only one of them has.
+    """
+    apart = " + ".join(f"bit_count(parity[{n}] ^ hub.parity[{n}])" for n in range(_PARITY_WORDS))
+    return F.least("shared", "hub.shared", F.expr(f"(shared + hub.shared - ({apart})) DIV 2"))
 
 
 def _with_further_stars(
@@ -181,10 +201,9 @@ def _with_further_stars(
         turn = F.pmod(F.xxhash64("doc_id", F.lit(centres)), "others")
         is_centre = (F.col("component_id") != F.col("main")) & (turn < centres)
         hubs = members.where(is_centre).select("bucket", F.struct("*").alias("hub"))
-        size, hub_size = F.col("n_shingles"), F.col("hub.n_shingles")
         candidates = members.join(hubs, "bucket").where(
             (F.col("component_id") != F.col("hub.component_id"))
-            & method.links(F.least("shared", "hub.shared"), size, hub_size)
+            & method.links(_most_in_common(), F.col("n_shingles"), F.col("hub.n_shingles"))
         )
         links = _confirmed(candidates.withColumn("centre", F.col("hub.doc_id")), sets, method)
         roots = smallest_reachable(roots.union(links))
