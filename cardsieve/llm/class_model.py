@@ -66,6 +66,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]):
             yield counts["word"], counts["n_sum"]
 
 
+def _most_frequent(counts: DataFrame, wanted: int) -> tuple[pa.Array, np.ndarray]:
+    """The commonest short words and their counts.
+
+    A plain top-k would send ``wanted`` words of every partition to one task, so the lowest count
+    that qualifies is found first. Of n tokens come at most sqrt(2n) different counts.
+    """
+    short, least, found = counts.where(F.length("word") <= _MAX_HEAD_WORD_BYTES), 0, 0
+    levels = short.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(wanted)
+    for least, words in levels:
+        if (found := found + words) >= wanted:
+            break
+    top = short.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(wanted)
+    words, frequencies = top.toArrow().columns
+    return words.combine_chunks().cast(pa.large_binary()), frequencies.to_numpy()
+
+
 def _look_up(head: Broadcast, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's unit, and its count if it is a head word or else 0."""
     head_words, head_counts = head.value
@@ -73,7 +89,8 @@ def _look_up(head: Broadcast, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndar
     counts = np.append(head_counts, 0)[ranks]
     data, bounds = arrays.flat_bytes(vocabulary)
     first, last = bounds[:-1], bounds[1:] - 1
-    places = np.column_stack([first, np.minimum(first + 1, last), np.maximum(last - 1, first), last])
+    inner = np.minimum(first + 1, last), np.maximum(last - 1, first)
+    places = np.column_stack([first, *inner, last])
     affixes = arrays.scrambled(data[places].ravel().view("<u4").astype(np.uint64))
     units = _FIRST_WORD_UNIT + ranks
     own = (units < _UNITS) & (counts >= _MIN_OWN_COUNT)
@@ -229,10 +246,7 @@ def fit_class_model(
     texts = docs.select(utf8().alias("text"))
     counted = map_batches(texts, _count_words, "word binary, count long")
     counts = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    short = counts.where(F.length("word") <= _MAX_HEAD_WORD_BYTES)
-    top = short.orderBy(F.desc("count"), "word").limit(head_words).toArrow()
-    top_words = top["word"].combine_chunks().cast(pa.large_binary())
-    head = docs.sparkSession.sparkContext.broadcast((top_words, top["count"].to_numpy()))
+    head = docs.sparkSession.sparkContext.broadcast(_most_frequent(counts, head_words))
 
     sequences = stored(map_batches(texts, partial(_encode, head), "units binary"), "word-units")
     class_of_unit, pairs = _cluster(sequences, classes, steps)
