@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.frames import per_key
-from cardsieve.session import stored
+from cardsieve.llm.frames import per_key, stored_narrow
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     ``root`` is the smallest id that a node reaches; roots themselves have no row. The number of
     steps grows with the logarithm of the largest component, and no neighbours are ever gathered.
     """
-    edges = stored(_downward(links), "components")
+    edges = stored_narrow(_downward(links), "components")
     while not _are_stars(edges):
-        edges = stored(_large_star(_small_star(edges)), "components")
+        edges = stored_narrow(_large_star(_small_star(edges)), "components")
     return edges

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve.llm.arrays import row_slices
+from cardsieve.session import stored
 
 BROADCAST_BYTES = 32 << 20
 
@@ -60,6 +61,20 @@ def map_batches(
     return frame.mapInArrow(run, declared)
 
 
+def few_tasks(frame: DataFrame) -> DataFrame:
+    """The frame in two tasks per core at most, each working through its partitions in turn.
+
+    Shuffle partitions are sized for texts. For a table of ids, opening a file or calling Python
+    for each of them would cost more than its rows.
+    """
+    return frame.coalesce(2 * frame.sparkSession.sparkContext.defaultParallelism)
+
+
+def stored_narrow(frame: DataFrame, purpose: str) -> DataFrame:
+    """``stored`` in few files, for tables that are much smaller than the corpus."""
+    return stored(few_tasks(frame), purpose)
+
+
 def join_side(table: DataFrame, row_bytes: Column | int = 48) -> DataFrame:
     """A stored table, marked for broadcast if its rows add up to ``BROADCAST_BYTES`` at most.
 

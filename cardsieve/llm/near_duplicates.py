@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm import arrays
 from cardsieve.llm.components import smallest_reachable
-from cardsieve.llm.frames import join_side, map_batches, per_key, utf8, with_fields
+from cardsieve.llm.frames import (
+    few_tasks,
+    join_side,
+    map_batches,
+    per_key,
+    stored_narrow,
+    utf8,
+    with_fields,
+)
 from cardsieve.session import stored
 
 _CENTRE_GROWTH = 16
@@ -107,7 +115,7 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, method: MinHash) -> DataF
 
     The centre's set joins last, so that a hot centre shows as a large partition and is split.
     """
-    paired = (
+    paired = few_tasks(
         candidates.select("doc_id", "centre")
         .distinct()
         .join(sets, "doc_id")
@@ -120,7 +128,7 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, method: MinHash) -> DataF
 
 def _only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose doc_id is among the chosen."""
-    ids = stored(chosen.select("doc_id").distinct(), "minhash-ids")
+    ids = stored_narrow(chosen.select("doc_id").distinct(), "minhash-ids")
     return rows.join(join_side(ids, 16), "doc_id", "left_semi")
 
 
@@ -142,7 +150,7 @@ def _in_divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     main = F.max(F.struct("size", "component_id"))["component_id"]
     others = F.sum("size") - F.max("size")
     buckets = per_key(parts, "bucket", main=main, others=others, smallest=F.min("smallest"))
-    return stored(labelled.join(buckets.where("others > 0"), "bucket"), "minhash-divided")
+    return stored_narrow(labelled.join(buckets.where("others > 0"), "bucket"), "minhash-divided")
 
 
 def _unpack_sets(batches):
@@ -172,7 +180,8 @@ def _hopeful(members: DataFrame, sets: DataFrame, roots: DataFrame, method: MinH
     )
     at_best = method.links(F.col("shared"), F.col("n_shingles"), F.greatest("shared", "smallest"))
     hopeful = members.join(summaries, "doc_id").where(at_best)
-    return stored(hopeful.select("bucket", "n_shingles", *summaries.columns), "minhash-hopeful")
+    columns = ["bucket", "n_shingles", *summaries.columns]
+    return stored_narrow(hopeful.select(*columns), "minhash-hopeful")
 
 
 def _most_in_common() -> Column:
@@ -196,7 +205,7 @@ def _with_further_stars(
     if members.isEmpty():
         return roots
     waiting = _hopeful(members, sets, roots, method)
-    sets, centres = stored(_only(sets, waiting), "minhash-sets"), _CENTRE_GROWTH
+    sets, centres = stored_narrow(_only(sets, waiting), "minhash-sets"), _CENTRE_GROWTH
     while not (members := _in_divided_buckets(waiting, roots)).isEmpty():
         turn = F.pmod(F.xxhash64("doc_id", F.lit(centres)), "others")
         is_centre = (F.col("component_id") != F.col("main")) & (turn < centres)
@@ -227,17 +236,18 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     # Equal sets are linked by their digest, and only the first of them enters the buckets.
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = usable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    firsts = stored(firsts.where("n > 1").drop("n"), "minhash-copies")
+    firsts = stored_narrow(firsts.where("n > 1").drop("n"), "minhash-copies")
     usable = usable.join(join_side(firsts, 64), "digest", "left")
     entries = usable.where("first IS NULL OR first = doc_id").select(
         "doc_id", "n_shingles", F.explode("buckets").alias("bucket")
     )
     centres = per_key(entries, "bucket", centre=F.min("doc_id"), last=F.max("doc_id"))
-    centres = stored(centres.where("centre < last").drop("last"), "minhash-centres")
-    members = stored(entries.join(join_side(centres), "bucket").distinct(), "minhash-members")
+    centres = stored_narrow(centres.where("centre < last").drop("last"), "minhash-centres")
+    members = entries.join(join_side(centres), "bucket").distinct()
+    members = stored_narrow(members, "minhash-members")
 
     sets = with_fields(_only(texts, members).distinct(), method.packed_sets, "set binary", "text")
-    sets = stored(sets.drop("text"), "minhash-sets")
+    sets = stored_narrow(sets.drop("text"), "minhash-sets")
     spokes = members.where("doc_id != centre")
     copies = usable.select("doc_id", "first")
     roots = smallest_reachable(_confirmed(spokes, sets, method).union(copies))
@@ -252,7 +262,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     Of kept rows that repeat both id and text, one stays. All rows without an id stay.
     """
     by_id = near_duplicate_groups(docs, method).groupBy("doc_id", "kept").count()
-    special = stored(by_id.where(~F.col("kept") | (F.col("count") > 1)), "minhash-dropped")
+    special = stored_narrow(by_id.where(~F.col("kept") | (F.col("count") > 1)), "minhash-dropped")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     plain = rows.join(join_side(special), "doc_id", "left_anti")
     repeated = rows.join(join_side(special.where("kept")), "doc_id", "left_semi")
