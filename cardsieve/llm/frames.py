@@ -62,12 +62,12 @@ def map_batches(
 
 
 def few_tasks(frame: DataFrame) -> DataFrame:
-    """The frame in two tasks per core at most, each working through its partitions in turn.
+    """The frame in four tasks per core at most, each working through its partitions in turn.
 
     Shuffle partitions are sized for texts. For a table of ids, opening a file or calling Python
     for each of them would cost more than its rows.
     """
-    return frame.coalesce(2 * frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.coalesce(4 * frame.sparkSession.sparkContext.defaultParallelism)
 
 
 def stored_narrow(frame: DataFrame, purpose: str) -> DataFrame:
