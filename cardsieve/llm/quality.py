@@ -123,8 +123,8 @@ def _log_count_ratios(examples: DataFrame, smoothing: float) -> np.ndarray:
     return ratios
 
 
-def _bounded_sample(examples: DataFrame, max_values: int) -> pa.Table:
-    """The examples with the lowest hashes that together hold ``max_values`` at most."""
+def _bounded_sample(examples: DataFrame, max_values: int) -> list[tuple[int, np.ndarray]]:
+    """Label and features of the examples with the lowest hashes, ``max_values`` in all at most."""
     level = F.floor(F.log2(F.col("draw") + 1.0) * (_SAMPLE_LEVELS / 64))
     loads = examples.groupBy(level).agg(F.sum(F.col("n_features") + _ROW_OVERHEAD))
     highest, values = -1, 0
@@ -132,7 +132,9 @@ def _bounded_sample(examples: DataFrame, max_values: int) -> pa.Table:
         if (values := values + load) <= max_values:
             highest = number
     sample = examples.where(level <= highest).toArrow()
-    return sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+    labels, features = sample["label"].to_pylist(), sample["features"]
+    order = np.lexsort([labels, sample["draw"].to_numpy()]).tolist()
+    return [(labels[row], features[row].values.to_numpy()) for row in order]
 
 
 def dual_coordinate_descent(
@@ -165,6 +167,13 @@ def dual_coordinate_descent(
     return weights, float(bias)
 
 
+def _hinge_model(sample: list[tuple], ratios: np.ndarray, cost: float) -> QualityModel:
+    signs, rows = [2 * mark - 1 for mark, _ in sample], [features for _, features in sample]
+    if len(set(signs)) < 2:
+        return QualityModel(ratios, np.zeros(FEATURES), 0.0)
+    return QualityModel(ratios, *dual_coordinate_descent(rows, signs, ratios, cost))
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -194,12 +203,10 @@ def fit_quality(
     examples = stored(featured.select(draw, "label", "features", "n_features"), "quality-examples")
 
     ratios = _log_count_ratios(examples.select("label", "features"), smoothing)
-    sample = _bounded_sample(examples, max_sample_values)
-    signs = [2 * mark - 1 for mark in sample["label"].to_pylist()]
-    if len(set(signs)) < 2:
-        return QualityModel(ratios, np.zeros(FEATURES), 0.0)
-    rows = [features.values.to_numpy() for features in sample["features"]]
-    return QualityModel(ratios, *dual_coordinate_descent(rows, signs, ratios, cost))
+    model = _hinge_model(_bounded_sample(examples, max_sample_values), ratios, cost)
+    # Arrow would otherwise hold on to the sample's memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
