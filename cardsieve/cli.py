@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -101,6 +101,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(option)
     elif parameter.annotation in (int, int | None):
         parser.add_argument(option, type=int)
+    elif parameter.annotation is float:
+        parser.add_argument(option, type=float)
     elif parameter.annotation is bool:
         parser.add_argument(option, action=argparse.BooleanOptionalAction)
     elif parameter.annotation is timedelta:
@@ -120,10 +122,10 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument("--checkpoint", help="default: inside the output")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("cardsieve", description="Fraud analytics jobs on Spark.")
+def _parser(program: str, purpose: str, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -131,9 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status. A stream runs until it stops or fails."""
-    given = vars(_parser().parse_args(arguments))
+def run_job(
+    program: str, purpose: str, jobs: Mapping[str, Callable], arguments: Sequence[str] | None
+) -> int:
+    """Run one of some jobs and return the exit status. A stream runs until it stops or fails."""
+    given = vars(_parser(program, purpose, jobs).parse_args(arguments))
     name = given.pop("job")
     if "drain" in given:
         timing = {key: given.pop(key) for key in Schedule.__dataclass_fields__}
@@ -142,19 +146,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardsieve").setLevel(logging.INFO)
-    spark = build_session(f"cardsieve {name}")
+    spark = build_session(f"{program} {name}")
     try:
         if "thresholds" in given:
             given["thresholds"] = saved_thresholds(spark, given["thresholds"])
-        outcome = JOBS[name](spark, **given)
+        outcome = jobs[name](spark, **given)
         if isinstance(outcome, StreamingQuery):
             outcome.awaitTermination()
         elif isinstance(outcome, DataFrame):
             outcome.show(truncate=60)
     except JobError as error:
-        print(f"cardsieve {name}: {error}", file=sys.stderr)
+        print(f"{program} {name}: {error}", file=sys.stderr)
         return BAD_INPUT
     except StreamingQueryException as error:
-        print(f"cardsieve {name}: the stream failed: {error}", file=sys.stderr)
+        print(f"{program} {name}: the stream failed: {error}", file=sys.stderr)
         return STREAM_FAILED
     return 0
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one fraud analytics job and return the exit status."""
+    return run_job("cardsieve", "Fraud analytics jobs on Spark.", JOBS, arguments)
