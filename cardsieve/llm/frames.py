@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from cardsieve.llm.arrays import row_slices
 from cardsieve.session import stored
 
 BROADCAST_BYTES = 32 << 20
+# A sieve has 180,000 rows of 16 words at most, which stays within BROADCAST_BYTES.
+SIEVE_ROWS, _SIEVE_WORDS = 180_000, 16
 
 
 def utf8(column: Column | str = "text") -> Column:
@@ -75,13 +78,60 @@ def stored_narrow(frame: DataFrame, purpose: str) -> DataFrame:
     return stored(few_tasks(frame), purpose)
 
 
+def _fits_broadcast(table: DataFrame, row_bytes: Column | int) -> bool:
+    return (table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def join_side(table: DataFrame, row_bytes: Column | int = 48) -> DataFrame:
     """A stored table, marked for broadcast if its rows add up to ``BROADCAST_BYTES`` at most.
 
     A larger one is joined by shuffle, in which adaptive execution splits hot keys.
     """
-    total = table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
-    return F.broadcast(table) if total <= BROADCAST_BYTES else table
+    return F.broadcast(table) if _fits_broadcast(table, row_bytes) else table
+
+
+def sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in a table, and those whose keys are not, without moving any.
+
+    The sieve is a blocked Bloom filter: each key sets three bits of one word. Its size is bounded
+    whatever the table holds; more keys only let more rows through.
+    """
+    values = [F.col(key).try_cast(table.schema[key].dataType) for key in keys]
+    spot = F.xxhash64(*values)
+    block = F.pmod(F.shiftright(spot, 24), F.lit(SIEVE_ROWS))
+    word = F.pmod(F.shiftright(spot, 18), F.lit(_SIEVE_WORDS)).cast("int")
+    places = (F.pmod(F.shiftright(spot, 6 * n), F.lit(64)).cast("int") for n in range(3))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+
+    marks = table.select(block.alias("_block"), word.alias("word"), mask.alias("mask"))
+    words = (F.expr(f"bit_or(if(word = {n}, mask, 0))") for n in range(_SIEVE_WORDS))
+    sieve = F.broadcast(marks.groupBy("_block").agg(F.array(*words).alias("_words")))
+    passes = (block == sieve["_block"]) & (F.get(sieve["_words"], word).bitwiseAND(mask) == mask)
+    for value in values:
+        passes &= value.isNotNull()
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
+def join_few(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_bytes: Column | int = 48,
+) -> DataFrame:
+    """An inner or left join of heavy rows with a stored table that concerns only some of them.
+
+    A table of ``BROADCAST_BYTES`` at most is broadcast. Of a larger one only a sieve is, so that
+    the rows which cannot match stay out of the shuffle.
+    """
+    if _fits_broadcast(table, row_bytes):
+        return rows.join(F.broadcast(table), list(keys), how)
+    likely, unmatched = sieved(rows, table, keys)
+    joined = likely.join(table, list(keys), how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def per_key(frame: DataFrame, key: str, **aggregates: Column) -> DataFrame:

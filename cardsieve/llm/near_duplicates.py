@@ -19,6 +19,7 @@ from cardsieve.llm import arrays
 from cardsieve.llm.components import smallest_reachable
 from cardsieve.llm.frames import (
     few_tasks,
+    join_few,
     join_side,
     map_batches,
     per_key,
@@ -129,7 +130,7 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, method: MinHash) -> DataF
 def _only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose doc_id is among the chosen."""
     ids = stored_narrow(chosen.select("doc_id").distinct(), "minhash-ids")
-    return rows.join(join_side(ids, 16), "doc_id", "left_semi")
+    return join_few(rows, ids, ["doc_id"], "left_semi", 16)
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -264,7 +265,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     by_id = near_duplicate_groups(docs, method).groupBy("doc_id", "kept").count()
     special = stored_narrow(by_id.where(~F.col("kept") | (F.col("count") > 1)), "minhash-dropped")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    plain = rows.join(join_side(special), "doc_id", "left_anti")
-    repeated = rows.join(join_side(special.where("kept")), "doc_id", "left_semi")
+    plain = join_few(rows, special, ["doc_id"], "left_anti")
+    repeated = join_few(rows, special.where("kept"), ["doc_id"], "left_semi")
     once = repeated.groupBy("doc_id", "row.text").agg(F.first("row").alias("row"))
     return plain.select("row.*").union(once.select("row.*"))

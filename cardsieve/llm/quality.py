@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm import arrays
-from cardsieve.llm.frames import join_side, map_batches, utf8, with_fields
+from cardsieve.llm.frames import join_few, map_batches, utf8, with_fields
 from cardsieve.session import stored
 
 FEATURE_BITS = 18
@@ -197,7 +197,7 @@ def fit_quality(
         .where("label = highest")
     )
     texts = docs.select("doc_id", utf8().alias("text"))
-    labelled = texts.join(join_side(stored(marks, "quality-labels")), "doc_id")
+    labelled = join_few(texts, stored(marks, "quality-labels"), ["doc_id"])
     featured = with_fields(labelled, _feature_lists, "features array<int>, n_features long", "text")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "n_features"), 1).alias("draw")
     examples = stored(featured.select(draw, "label", "features", "n_features"), "quality-examples")

@@ -98,7 +98,7 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark):
     assert_same_rows(smallest_reachable(table), expected)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_plan):
     copies = [(7, prose(80, 1)), (3, prose(80, 1) + " end"), (9, prose(80, 1))]
     docs = with_clashing_columns(documents(spark, copies + odd_rows()))
     kept = drop_near_duplicates(docs)

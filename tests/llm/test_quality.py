@@ -56,7 +56,7 @@ def test_ratios_count_all_examples_however_small_the_sample(spark, docs, model):
     assert 0 < np.count_nonzero(sampled.weights) < np.count_nonzero(model.weights)
 
 
-def test_unusable_labels_and_partitions_do_not_change_the_model(spark, docs, model):
+def test_unusable_labels_and_partitions_do_not_change_the_model(spark, docs, model, either_plan):
     odd = [(None, 0), (500, None), (501, 7), (502, 0), (502, 1), (9999, 0), *LABELS[:50]]
     again = fit_quality(docs.repartition(7), labels(spark, LABELS + odd))
     assert (again.weights == model.weights).all() and again.bias == model.bias
