@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.errors import JobError
 from cardsieve.llm import warc_format
-from cardsieve.llm.frames import join_side, map_batches, utf8
+from cardsieve.llm.frames import join_few, map_batches, utf8
 from cardsieve.session import stored
 from cardsieve.sources import files
 
@@ -72,7 +72,7 @@ def _with_original(pages: DataFrame) -> DataFrame:
         .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
         .where(F.col("first_id") < F.col("last_id"))
     )
-    joined = keyed.join(join_side(stored(repeated, "warc-originals"), 96), "content", "left")
+    joined = join_few(keyed, stored(repeated, "warc-originals"), ["content"], "left", 96)
     original = F.when(F.col("first_id") < F.col("page_id"), F.col("first_id"))
     return joined.select(*pages.columns, original.alias("original_id"))
 
@@ -113,7 +113,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = EPOCH) -> D
 def _scan_rows(archive: str, source: pa.NativeFile, max_record_bytes: int) -> Iterator[list]:
     """The columns of an archive's records and gaps, a few megabytes at a time."""
     rows, held = [], 0
-    for found in warc_format.salvage(source, max_record_bytes):
+    for found in warc_format.salvage(warc_format.ReadAhead(source), max_record_bytes):
         if isinstance(found, warc_format.Gap):
             logging.getLogger(__name__).warning("Quarantined %s [%d, %d): %s", archive, *found)
             rows.append((archive, *found, None, None, None))

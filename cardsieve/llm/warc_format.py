@@ -16,6 +16,7 @@ _ANY_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _START_BYTES = len(b"WARC/1.1\r\n")
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _READ_BYTES = 1 << 14
+_FETCH_BYTES = 4 << 20
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
 
@@ -47,6 +48,28 @@ class _Damaged(Exception):
     """A check failed; the message names it."""
 
 
+class ReadAhead:
+    """A file that is fetched megabytes at a time, since on a remote store a read is a request."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._start, self._held = file, file.size(), 0, b""
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, count: int, start: int) -> bytes:
+        stop = min(start + count, self._size)
+        if start < self._start or stop > self._start + len(self._held):
+            if count < _READ_BYTES:
+                # A glance at where a record claims to end must not cost the bytes that are held.
+                return self._file.read_at(count, start)
+            self._start, self._held = start, self._file.read_at(max(count, _FETCH_BYTES), start)
+        return self._held[start - self._start : stop - self._start]
+
+
+Source = pa.NativeFile | ReadAhead
+
+
 def digest_of(content: bytes) -> str:
     """The SHA-1 of some bytes in upper-case base32."""
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -68,11 +91,11 @@ def gzip_member(content: bytes) -> bytes:
     return zlib.compress(content, level=4, wbits=_GZIP_WINDOW)
 
 
-def _read(source: pa.NativeFile, start: int, count: int) -> bytes:
+def _read(source: Source, start: int, count: int) -> bytes:
     return source.read_at(count, start) if start < source.size() else b""
 
 
-def _inflate(source: pa.NativeFile, start: int, max_bytes: int) -> tuple[bytes, int]:
+def _inflate(source: Source, start: int, max_bytes: int) -> tuple[bytes, int]:
     """The content and the end of the gzip member at ``start``; zlib checks its CRC and length."""
     inflater, content, position = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
     while not inflater.eof:
@@ -88,7 +111,7 @@ def _inflate(source: pa.NativeFile, start: int, max_bytes: int) -> tuple[bytes,
     return bytes(content), position - len(inflater.unused_data)
 
 
-def _read_head(source: pa.NativeFile, start: int, max_bytes: int) -> bytes:
+def _read_head(source: Source, start: int, max_bytes: int) -> bytes:
     wanted = _READ_BYTES
     while True:
         head, ended, _ = _read(source, start, wanted).partition(BLANK_LINE)
@@ -120,7 +143,7 @@ def _check_digest(stated: str | None, content: bytes, what: str) -> None:
             raise _Damaged(f"{what} digest mismatch")
 
 
-def _read_record(source: pa.NativeFile, start: int, max_bytes: int) -> Record:
+def _read_record(source: Source, start: int, max_bytes: int) -> Record:
     head = _read_head(source, start, max_bytes)
     headers = _parse_headers(head)
     if not re.fullmatch(r"[0-9]{1,18}", headers["content-length"]):
@@ -139,7 +162,7 @@ def _read_record(source: pa.NativeFile, start: int, max_bytes: int) -> Record:
     return record
 
 
-def _next_start(source: pa.NativeFile, position: int) -> int:
+def _next_start(source: Source, position: int) -> int:
     """The first gzip magic or version line from ``position`` on, or the end of the file."""
     while chunk := _read(source, position, _READ_BYTES + _START_BYTES):
         if found := _ANY_START.search(chunk):
@@ -148,7 +171,7 @@ def _next_start(source: pa.NativeFile, position: int) -> int:
     return source.size()
 
 
-def salvage(source: pa.NativeFile, max_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(source: Source, max_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
     """Every valid record of a plain or gzipped archive, and the gaps between them.
 
     After a failed check the scan tries each later gzip magic or version line until one begins

@@ -10,7 +10,7 @@ import pytest
 
 from cardsieve.errors import JobError
 from cardsieve.llm import warc
-from cardsieve.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage
+from cardsieve.llm.warc_format import Gap, ReadAhead, Record, gzip_member, record_bytes, salvage
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -74,7 +74,26 @@ def test_one_member_may_hold_many_records_and_an_empty_file_none():
     assert scan(b"") == ([], [])
 
 
-def test_pages_come_back_with_revisits_resolved(spark, tmp_path):
+@pytest.mark.parametrize("pack", [bytes, gzip_member])
+def test_reading_ahead_finds_the_same_with_few_requests(pack):
+    class Counted(pa.BufferReader):
+        requests = 0
+
+        def read_at(self, count, start):
+            self.requests += 1
+            return super().read_at(count, start)
+
+    chance = random.Random(2)
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test>", "WARC-Date": "x"}
+    sizes = [*chance.choices(range(40_000), k=500), 5 << 20, 10]
+    parts = [pack(record_bytes(headers, chance.randbytes(size))) for size in sizes]
+    parts[200] = parts[200][:-40]
+    direct, buffered = Counted(b"".join(parts)), Counted(b"".join(parts))
+    assert list(salvage(ReadAhead(buffered), 8 << 20)) == list(salvage(direct, 8 << 20))
+    assert buffered.requests < 15 and direct.requests > 1000
+
+
+def test_pages_come_back_with_revisits_resolved(spark, tmp_path, either_plan):
     nested = record(7).decode()
     pages = [
         (5, "http://a.example/", "<p>é</p>"),
