@@ -19,12 +19,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm import arrays
 from cardsieve.llm.frames import map_batches, utf8, with_fields
 from cardsieve.session import stored
+from cardsieve.sinks.tables import create_table
+from cardsieve.sources import files
 
 CLASSES = 32
 EXCHANGE_STEPS = 6
@@ -33,6 +35,7 @@ HEAD_WORDS = 1 << 17
 _MAX_HEAD_WORD_BYTES = 64
 _MIN_OWN_COUNT = 20
 _MOVED_AT_ONCE = 64
+_MODEL_FILE, _COUNTS_TABLE = "model.json", "word_counts"
 
 # Unit 0, alone in class 0, is the end of a text and also the context of the first word.
 _AFFIX_UNITS = 4096
@@ -54,6 +57,34 @@ class ClassModel:
     distinct_tokens: int
     smoothing: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder. It can be loaded only once it is complete."""
+        create_table(self.word_counts, f"{folder}/{_COUNTS_TABLE}")
+        totals = ("texts", "tokens", "distinct_tokens", "smoothing")
+        content = {
+            "head_words": len(self.head.value[0]),
+            "class_of_unit": self.class_of_unit.tolist(),
+            "transitions": self.transitions.tolist(),
+            "class_mass": self.class_mass.tolist(),
+            "totals": {name: getattr(self, name) for name in totals},
+        }
+        files.write_document(spark, f"{folder}/{_MODEL_FILE}", content)
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "ClassModel":
+        """A model that ``save`` stored."""
+        files.require(spark, f"{folder}/{_MODEL_FILE}", "A trained language model")
+        content = files.read_document(spark, f"{folder}/{_MODEL_FILE}")
+        counts = spark.read.parquet(f"{folder}/{_COUNTS_TABLE}")
+        return ClassModel(
+            counts,
+            spark.sparkContext.broadcast(_most_frequent(counts, content["head_words"])),
+            np.array(content["class_of_unit"], np.int16),
+            np.array(content["transitions"]),
+            np.array(content["class_mass"]),
+            **content["totals"],
+        )
+
 
 def _count_words(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
