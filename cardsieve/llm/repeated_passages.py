@@ -11,7 +11,8 @@ share theirs in *runs*. The anchor decides which task sorts a suffix:
    (see ``suffix_sorting``), which puts equal windows side by side.
 
 Each step reports the windows that are *unique*. Those have one place each, so nothing is ever
-joined back to the many places of a popular passage. Hashes only route; bytes decide.
+joined back to the many places of a popular passage, and a text that is unique throughout takes
+no further part. Hashes only route; bytes decide.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm import arrays, suffix_sorting
-from cardsieve.llm.frames import join_side, map_batches, utf8, with_fields
+from cardsieve.llm.frames import join_few, join_side, map_batches, utf8, with_fields
 from cardsieve.session import stored
 
 WINDOW_BYTES = 200
@@ -162,21 +163,31 @@ def _any(*names: str) -> list[Column]:
     return [F.min(name).alias(name) for name in names]
 
 
-def _edges(spans: DataFrame) -> DataFrame:
-    """Start, end, start, end, ... of each text's disjoint spans, with touching ones merged."""
+def _affected(texts: DataFrame, unique: DataFrame) -> DataFrame:
+    """The stored keys of the texts that have ``windows`` outside their disjoint ``unique`` spans.
+
+    ``unique_edges`` holds start, end, start, end, ... of those spans, with touching ones merged.
+    """
     starts, ends = F.collect_list("start"), F.collect_list("end")
     edges = F.sort_array(F.concat(F.array_except(starts, ends), F.array_except(ends, starts)))
-    return stored(spans.groupBy(*_KEY).agg(edges.alias("unique_edges")), "passage-edges")
+    merged = (
+        unique.select(*_KEY, "start", "end")
+        .unionByName(texts.select(*_KEY, "windows"), allowMissingColumns=True)
+        .groupBy(*_KEY)
+        .agg(F.max("windows").alias("windows"), edges.alias("unique_edges"))
+    )
+    affected = merged.where("windows > 0 AND unique_edges != array(0, windows)")
+    return stored(affected, "passage-edges")
 
 
 def _spans(edges: DataFrame) -> DataFrame:
     pair = "named_struct('start', unique_edges[i], 'end', unique_edges[i + 1])"
     pairs = f"transform(sequence(0, size(unique_edges) - 1, 2), i -> {pair})"
-    return edges.selectExpr(*_KEY, f"inline({pairs})")
+    return edges.where("size(unique_edges) > 0").selectExpr(*_KEY, f"inline({pairs})")
 
 
-def _with_edges(texts: DataFrame, edges: DataFrame) -> DataFrame:
-    return texts.join(join_side(edges, 64 + 8 * F.size("unique_edges")), list(_KEY), "left")
+def _with_edges(texts: DataFrame, affected: DataFrame, how: str) -> DataFrame:
+    return join_few(texts, affected.drop("windows"), _KEY, how, 64 + 8 * F.size("unique_edges"))
 
 
 def _distinct_runs(
@@ -203,21 +214,60 @@ def _distinct_runs(
     return reduce(DataFrame.unionByName, settled, runs)
 
 
-def _cut_out(window: int, texts: pa.Array, unique_edges: pa.Array):
+def _with_unique_edges(
+    docs: DataFrame, carried: Column, window: int, max_anchor_runs: int
+) -> DataFrame:
+    """Every row's ``carried`` value, its ``text`` as bytes, and the edges of its unique windows."""
+    if not 2 <= window <= _PACK_BYTES:
+        raise ValueError(f"The window must have 2 to {_PACK_BYTES} bytes.")
+    grams = sorted({max(window // 4, 1), window * 7 // 8, window})
+    id_key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(utf8()))
+    rows = docs.select(carried, id_key, F.hash(utf8()), utf8()).toDF("carried", *_KEY, "text")
+    texts, windows = rows.drop("carried"), F.length("text").cast("long") - window + 1
+
+    anchors = map_batches(texts, partial(_list_anchors, window, grams[0]), f"{_SPANS}, anchor long")
+    counted = anchors.groupBy("anchor").agg(F.count("*").alias("n"), *_any(*_KEY, "start", "end"))
+    suspects = _affected(texts.withColumn("windows", windows), counted.where("n = 1"))
+
+    whole_once = {"start": F.lit(0), "copies": F.lit(1)}
+    stretches = _with_edges(texts, suspects, "inner").withColumns(whole_once)
+    runs = _distinct_runs(stretches, window, grams, max_anchor_runs)
+    dealt = runs.repartition("anchor").sortWithinPartitions("anchor")
+    unique = map_batches(dealt, partial(_sort_blocks, window), _SPANS)
+
+    marked = _with_edges(rows, _affected(suspects, unique.union(_spans(suspects))), "left")
+    return marked.withColumn("unique_edges", F.coalesce("unique_edges", F.array(F.lit(0), windows)))
+
+
+def _divided(text: bytes, unique_edges: list[int], window: int) -> tuple[list[tuple], list[bytes]]:
+    """The maximal spans that repeated windows cover, and the pieces of text around them."""
+    edges = []
+    for start, end in _other_windows(len(text), unique_edges, window):
+        if edges and start <= edges[-1]:
+            edges[-1] = end
+        else:
+            edges += [start, end]
+    cuts = [0, *edges, len(text)]
+    return list(zip(edges[::2], edges[1::2])), [text[a:b] for a, b in zip(cuts[::2], cuts[1::2])]
+
+
+def _cut_bytes(window: int, texts: pa.Array, unique_edges: pa.Array):
     rows = []
     for text, unique in zip(texts.to_pylist(), unique_edges.to_pylist()):
-        edges = []
-        for start, end in _other_windows(len(text), unique, window):
-            if edges and start <= edges[-1]:
-                edges[-1] = end
-            else:
-                edges += [start, end]
-        cuts = [0, *edges, len(text)]
-        kept = b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
-        rows.append((len(text), list(zip(edges[::2], edges[1::2])), kept))
+        removed, pieces = _divided(text, unique, window)
+        rows.append((len(text), removed, b"".join(pieces)))
     return list(zip(*rows))
 
 
+def _cut_characters(window: int, texts: pa.Array, unique_edges: pa.Array):
+    rests = []
+    for text, unique in zip(texts.to_pylist(), unique_edges.to_pylist()):
+        removed, pieces = _divided(text, unique, window)
+        whole_characters = (piece.decode(errors="ignore").encode() for piece in pieces)
+        rests.append(b"".join(whole_characters) if removed else text)
+    return [rests]
+
+
 def remove_repeated_passages(
     docs: DataFrame, window: int = WINDOW_BYTES, max_anchor_runs: int = MAX_ANCHOR_RUNS
 ) -> DataFrame:
@@ -231,28 +281,20 @@ def remove_repeated_passages(
     whatever its id, so repeated rows remove each other. ``max_anchor_runs`` bounds what a task
     sorts at once and cannot change the result.
     """
-    if not 2 <= window <= _PACK_BYTES:
-        raise ValueError(f"The window must have 2 to {_PACK_BYTES} bytes.")
-    grams = sorted({max(window // 4, 1), window * 7 // 8, window})
-    id_key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(utf8()))
-    texts = docs.select("doc_id", id_key, F.hash(utf8()), utf8()).toDF("doc_id", *_KEY, "text")
+    marked = _with_unique_edges(docs, F.col("doc_id"), window, max_anchor_runs)
+    fields = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    cut = with_fields(marked, partial(_cut_bytes, window), fields, "text", "unique_edges")
+    return cut.select(F.col("carried").alias("doc_id"), "n_bytes", "removed", "kept")
 
-    list_anchors = partial(_list_anchors, window, grams[0])
-    anchors = map_batches(texts.drop("doc_id"), list_anchors, f"{_SPANS}, anchor long")
-    counted = anchors.groupBy("anchor").agg(F.count("*").alias("n"), *_any(*_KEY, "start", "end"))
-    alone = _edges(counted.where("n = 1"))
 
-    all_unique = F.array(F.lit(0), F.length("text") - window + 1).cast("array<long>")
-    stretches = (
-        _with_edges(texts.drop("doc_id"), alone)
-        .where(~F.col("unique_edges").eqNullSafe(all_unique))
-        .withColumns({"start": F.lit(0), "copies": F.lit(1)})
-    )
-    runs = _distinct_runs(stretches, window, grams, max_anchor_runs)
-    dealt = runs.repartition("anchor").sortWithinPartitions("anchor")
-    unique = map_batches(dealt, partial(_sort_blocks, window), _SPANS)
+def without_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+    """All rows with their own columns, and ``text`` cut as by ``remove_repeated_passages``.
 
-    marked = _with_edges(texts, _edges(unique.union(_spans(alone))))
-    fields = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    cut = with_fields(marked, partial(_cut_out, window), fields, "text", "unique_edges")
-    return cut.select("doc_id", "n_bytes", "removed", "kept")
+    A character that loses a byte goes as a whole, so texts stay valid. A null text stays null.
+    """
+    row = F.struct("*").withField("text", F.when(F.isnotnull("text"), ""))
+    marked = _with_unique_edges(docs, row, window, MAX_ANCHOR_RUNS)
+    cut = partial(_cut_characters, window)
+    rests = with_fields(marked, cut, "rest binary", "text", "unique_edges")
+    text = F.when(F.isnotnull("carried.text"), F.col("rest").cast("string"))
+    return rests.select(F.col("carried").withField("text", text).alias("row")).select("row.*")

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardsieve.llm import suffix_sorting
-from cardsieve.llm.repeated_passages import remove_repeated_passages
+from cardsieve.llm.repeated_passages import remove_repeated_passages, without_repeated_passages
 from cardsieve.llm.suffix_sorting import COVER, PERIOD, SHIFTS
 from tests.llm.corpus import documents, numbered, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -48,7 +48,7 @@ def brute_force(rows: list[tuple], window: int) -> list[dict]:
     return results
 
 
-def test_removal_matches_brute_force(spark):
+def test_removal_matches_brute_force(spark, either_plan):
     def digits(count: int, seed: int) -> str:
         return "".join(random.Random(seed).choices("0123456789", k=count))
 
@@ -72,5 +72,16 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, window, ma
     assert_same_rows(result, brute_force(rows, window))
 
 
+def test_cleaned_rows_keep_their_columns_and_whole_characters(spark):
+    # é and ũ end in the same byte, and ñ and ö begin with the same.
+    passage = prose(60, 1)
+    texts = [f"aé{passage}ñb", f"cũ{passage}öd", None, "", prose(60, 2)]
+    docs = with_clashing_columns(documents(spark, numbered(texts)))
+    cleaned = without_repeated_passages(docs)
+    assert cleaned.columns == docs.columns
+    expected = [{"doc_id": i, "text": text} for i, text in numbered(["ab", "cd", *texts[2:]])]
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
