@@ -17,6 +17,8 @@ MAX_ACTIONS_AT_ONCE = 8
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Every broadcast allocates a whole block, and boosting makes thousands of small ones.
+    "spark.broadcast.blockSize": "512k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
