@@ -4,9 +4,12 @@
 
 Classes come from exchange clustering, distributed as by Uszkoreit and Brants (2008): Spark counts
 the classes around each word over the whole corpus, and then half of the words move to the class
-that raises the likelihood most. What moves is a *unit*: a frequent word, or all rarer words with
-the same first and last bytes. So every word has a class, even one that training never saw, and
-the clustering's tables have a fixed size. Every word keeps its own count for the emissions.
+that raises the likelihood most. What moves is a *unit*: any word that occurs 20 times or more, or
+all rarer words with the same first and last bytes. So every word has a class, even one that
+training never saw. Every word keeps its own count for the emissions.
+
+There may be any number of units. Their contexts and classes are tables with one row per block of
+units, and tasks choose each block's moves against the counts of class pairs.
 
 Tokens are words between ASCII white space, with A-Z folded, and one end token per text.
 """
@@ -23,7 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm import arrays
-from cardsieve.llm.frames import map_batches, utf8, with_fields
+from cardsieve.llm.frames import join_few, map_batches, utf8, with_fields
+from cardsieve.llm.neighbours import (
+    AFTER,
+    BEFORE,
+    BLOCK_UNITS,
+    REPEAT,
+    SIDES,
+    Shards,
+    packed,
+    packed_counts,
+    unpacked,
+    unpacked_counts,
+)
 from cardsieve.session import stored
 from cardsieve.sinks.tables import create_table
 from cardsieve.sources import files
@@ -33,23 +48,26 @@ EXCHANGE_STEPS = 6
 SMOOTHING = 0.1
 HEAD_WORDS = 1 << 17
 _MAX_HEAD_WORD_BYTES = 64
+_MAX_CLASSES = 256
 _MIN_OWN_COUNT = 20
 _MOVED_AT_ONCE = 64
 _MODEL_FILE, _COUNTS_TABLE = "model.json", "word_counts"
+_WORD_FIELDS = "word binary, count long, own_class int"
 
 # Unit 0, alone in class 0, is the end of a text and also the context of the first word.
 _AFFIX_UNITS = 4096
 _FIRST_WORD_UNIT = 1 + _AFFIX_UNITS
-_UNITS = _FIRST_WORD_UNIT + 8192
+# These have too many neighbours for one task each, so all tasks share the counting.
+_HOT_UNITS = _FIRST_WORD_UNIT + 1024
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model. Only ``word_counts`` grows with the corpus, and it stays a table."""
 
-    word_counts: DataFrame  # word, count
+    word_counts: DataFrame  # word, count, own_class (null for a word of an affix unit)
     head: Broadcast  # the most frequent words and their counts
-    class_of_unit: np.ndarray
+    class_of_unit: np.ndarray  # of the end, the affix units and the words of the head
     transitions: np.ndarray  # P(class | previous class), by previous class
     class_mass: np.ndarray  # P(word | class) is (count + smoothing) / class_mass
     texts: int
@@ -75,7 +93,7 @@ class ClassModel:
         """A model that ``save`` stored."""
         files.require(spark, f"{folder}/{_MODEL_FILE}", "A trained language model")
         content = files.read_document(spark, f"{folder}/{_MODEL_FILE}")
-        counts = spark.read.parquet(f"{folder}/{_COUNTS_TABLE}")
+        counts = spark.read.schema(_WORD_FIELDS).parquet(f"{folder}/{_COUNTS_TABLE}")
         return ClassModel(
             counts,
             spark.sparkContext.broadcast(_most_frequent(counts, content["head_words"])),
@@ -109,12 +127,31 @@ def _most_frequent(counts: DataFrame, wanted: int) -> tuple[pa.Array, np.ndarray
         if (found := found + words) >= wanted:
             break
     top = short.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(wanted)
-    words, frequencies = top.toArrow().columns
+    words, frequencies = top.select("word", "count").toArrow().columns
     return words.combine_chunks().cast(pa.large_binary()), frequencies.to_numpy()
 
 
-def _look_up(head: Broadcast, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's unit, and its count if it is a head word or else 0."""
+def _own_units(counts: DataFrame) -> tuple[DataFrame, int]:
+    """The words that are units, as (word, count, unit), and the number of all units.
+
+    They are numbered in the order of the head, so a head word's unit follows from its rank.
+    """
+    order = F.length("word") > _MAX_HEAD_WORD_BYTES, F.desc("count"), "word"
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    own = counts.where(F.col("count") >= _MIN_OWN_COUNT).orderBy(*order).withColumns(places)
+    own, shifts, units = stored(own, "own-words"), {}, _FIRST_WORD_UNIT
+    parts = own.groupBy("part").agg(F.min("place"), F.count("*"))
+    for part, first, words in sorted(parts.collect()):
+        shifts[part], units = units - first, units + words
+    shift = np.array([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])
+    unit = F.col("place") + F.get(F.lit(shift), "part")
+    return own.select("word", "count", unit.alias("unit")), units
+
+
+def _look_up(
+    head: Broadcast, head_units: int, vocabulary: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each head word's unit and count. Until a join says more, others get their affix's and 0."""
     head_words, head_counts = head.value
     ranks = pc.index_in(vocabulary, head_words).fill_null(len(head_words)).to_numpy()
     counts = np.append(head_counts, 0)[ranks]
@@ -124,36 +161,54 @@ def _look_up(head: Broadcast, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndar
     places = np.column_stack([first, *inner, last])
     affixes = arrays.scrambled(data[places].ravel().view("<u4").astype(np.uint64))
     units = _FIRST_WORD_UNIT + ranks
-    own = (units < _UNITS) & (counts >= _MIN_OWN_COUNT)
+    own = (units < head_units) & (counts >= _MIN_OWN_COUNT)
     return np.where(own, units, 1 + (affixes % _AFFIX_UNITS).astype(np.int32)), counts
 
 
 def _unit_sequence(words: arrays.Words, units: np.ndarray) -> np.ndarray:
     """The units of all texts in a row, with unit 0 before the first text and after each."""
-    return np.insert(units.astype(np.uint16)[words.ids], words.bounds, 0)
+    return np.insert(units[words.ids], words.bounds, 0)
 
 
-def _encode(head: Broadcast, batches: Iterator[pa.RecordBatch]):
+def _encode(head: Broadcast, head_units: int, batches: Iterator[pa.RecordBatch]):
+    """Sequences of units, in which ``head_units + n`` stands for word n of the row's tail."""
     for batch in batches:
         for rows in arrays.row_slices(batch["text"]):
             words = arrays.split_words(batch["text"][rows])
-            yield [[_unit_sequence(words, _look_up(head, words.vocabulary)[0]).tobytes()]]
+            units, counts = _look_up(head, head_units, words.vocabulary)
+            tail = np.flatnonzero(counts == 0)
+            affixes, units[tail] = packed(units[tail]), head_units + np.arange(len(tail))
+            tail_words = arrays.lists(words.vocabulary.take(tail), [len(tail)])
+            yield [packed(_unit_sequence(words, units))], [affixes], tail_words
+
+
+def _neighbours(
+    texts: DataFrame, head: Broadcast, head_units: int, own: DataFrame, shards: Shards
+) -> DataFrame:
+    """The pairs of units in all texts. Words beyond the head find their unit by a join."""
+    fields = "units binary, affixes binary, tail array<binary>"
+    encoded = map_batches(texts, partial(_encode, head, head_units), fields)
+    encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "word-units")
+    tails = encoded.select("row", F.posexplode("tail").alias("place", "word"))
+    beyond = own.where(F.col("unit") >= head_units).select("word", "unit")
+    found = (
+        join_few(tails, beyond, ["word"], row_bytes=F.length("word") + 48)
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("place", "unit")).alias("found"))
+    )
 
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for units, affixes, joined in zip(batch["units"], batch["affixes"], batch["found"]):
+                tail = unpacked(affixes.as_py())
+                if joined.is_valid:
+                    places, own_units = joined.values.flatten()
+                    tail[places.to_numpy()] = own_units.to_numpy()
+                yield np.concatenate([np.arange(head_units), tail])[unpacked(units.as_py())]
 
-def _count_contexts(class_of_unit: np.ndarray, classes: int, batches: Iterator[pa.RecordBatch]):
-    width = 2 * classes + 1
-    counts = np.zeros(_UNITS * width, np.int64)
-    for batch in batches:
-        for packed in batch["units"]:
-            units = np.frombuffer(packed.as_buffer(), np.uint16).astype(np.intp)
-            same = units[:-1] == units[1:]
-            left, right = units[:-1][~same], units[1:][~same]
-            np.add.at(counts, right * width + class_of_unit[left], 1)
-            np.add.at(counts, left * width + classes + class_of_unit[right], 1)
-            np.add.at(counts, units[1:][same] * width + 2 * classes, 1)
-    counts = counts.reshape(_UNITS, width)
-    seen = np.flatnonzero(counts.any(axis=1))
-    yield seen, *counts[seen].T
+    rows = encoded.drop("tail").join(found, "row", "left")
+    fields = "shard long, counts array<binary>"
+    return shards.neighbours(map_batches(rows, lambda part: shards.deal(sequences(part)), fields))
 
 
 @dataclass(frozen=True)
@@ -164,6 +219,13 @@ class Contexts:
     after: np.ndarray
     repeats: np.ndarray
 
+    @classmethod
+    def of(cls, cells: np.ndarray, counts: np.ndarray, units: int, classes: int) -> "Contexts":
+        """From the counts of a block by unit, side and class."""
+        table = np.zeros((units, SIDES, classes))
+        table.ravel()[cells] = counts
+        return cls(table[:, BEFORE], table[:, AFTER], table[:, REPEAT].sum(axis=1))
+
     def class_pairs(self, class_of_unit: np.ndarray) -> np.ndarray:
         """How often each class is followed by each class."""
         classes = self.after.shape[1]
@@ -188,12 +250,14 @@ class Contexts:
         grown = _x_log_x(sizes + (after.sum(axis=1) + repeats)[:, None]) - _x_log_x(sizes)
         return as_first.sum(axis=2) + as_second.sum(axis=1) + as_both - 2 * grown
 
-    def exchanged(self, class_of_unit: np.ndarray, movable: np.ndarray) -> np.ndarray:
-        """The classes after each of some units has moved to its best one.
+    def exchanged(
+        self, class_of_unit: np.ndarray, pairs: np.ndarray, movable: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The classes and their pairs after each of some units has moved to its best class.
 
         The heaviest move first and one by one, and later ones see the class pairs that result.
         """
-        pairs, moved = self.class_pairs(class_of_unit), class_of_unit.copy()
+        pairs, moved = pairs.copy(), class_of_unit.copy()
         movable = movable[np.argsort(-self.after[movable].sum(axis=1), kind="stable")]
         cuts = [*range(1, _MOVED_AT_ONCE), *range(_MOVED_AT_ONCE, len(movable), _MOVED_AT_ONCE)]
         for units in filter(len, np.split(movable, cuts)):
@@ -203,7 +267,7 @@ class Contexts:
                 np.add.at(pairs.T, own, sign * self.before[units])
                 np.add.at(pairs, (own, own), sign * self.repeats[units])
             moved[units] = best
-        return moved
+        return moved, pairs
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -214,41 +278,98 @@ def _likelihood(pairs: np.ndarray) -> float:
     return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
 
 
-def _contexts(sequences: DataFrame, class_of_unit: np.ndarray, classes: int) -> Contexts:
-    names = [f"n{column}" for column in range(2 * classes + 1)]
-    fields = ", ".join(f"{name} long" for name in ["unit", *names])
-    parts = map_batches(sequences, partial(_count_contexts, class_of_unit, classes), fields)
-    units, *columns = parts.groupBy("unit").sum(*names).toArrow().columns
-    counts = np.zeros((_UNITS, len(names)))
-    counts[units.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
-    return Contexts(counts[:, :classes], counts[:, classes:-1], counts[:, -1])
-
+def _contexts(
+    shards: Shards, neighbours: DataFrame, assignment: DataFrame, classes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """A table of each block's classes and context counts, and the counts of all class pairs."""
+    fields = "block long, classes binary, counts array<binary>, pairs array<long>"
+
+    def add_up(parts: pa.Table, block: pa.Table) -> pa.Table:
+        own = np.frombuffer(block["classes"][0].as_py(), np.uint8)
+        counts = np.zeros(len(own) * SIDES * classes, np.int64)
+        for part in parts["counts"]:
+            np.add.at(counts, *unpacked_counts(part.as_py()))
+        cells = np.flatnonzero(counts)
+        pairs = Contexts.of(cells, counts[cells], len(own), classes).class_pairs(own)
+        block = block.append_column("counts", pa.array([packed_counts(cells, counts[cells])]))
+        return block.append_column("pairs", pa.array([pairs.ravel().astype(np.int64)]))
+
+    parts = shards.contexts(neighbours, assignment, classes).groupBy("block")
+    summed = parts.cogroup(assignment.groupBy("block")).applyInArrow(add_up, fields)
+    contexts, pairs = stored(summed, "contexts"), np.zeros((classes, classes))
+    cells = contexts.select(F.posexplode("pairs").alias("cell", "n"))
+    for cell, count in cells.groupBy("cell").sum("n").collect():
+        pairs.flat[cell] = count
+    return contexts.drop("pairs"), pairs
+
+
+def _exchange(contexts: DataFrame, pairs: np.ndarray, turn: slice) -> DataFrame:
+    """Each block's classes after the units whose turn it is have moved, and whether any has.
+
+    The first block, with the commonest words, shapes the classes. So it goes ahead, and all
+    others move side by side against the class pairs that it leaves.
+    """
 
-def _cluster(sequences: DataFrame, classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit's class, and the counts of class pairs under that assignment."""
-    class_of_unit = (1 + np.arange(_UNITS) % (classes - 1)).astype(np.int16)
-    class_of_unit[0] = 0
-    contexts, turns = _contexts(sequences, class_of_unit, classes), 2
-    pairs = contexts.class_pairs(class_of_unit)
-    seen = np.flatnonzero(contexts.after[1:].any(axis=1)) + 1
+    def moved(content: bytes, counts: list[bytes], start: np.ndarray):
+        own = np.frombuffer(content, np.uint8)
+        block = Contexts.of(*unpacked_counts(counts), len(own), len(start))
+        seen = np.flatnonzero(block.after.any(axis=1) & (own > 0))
+        return block.exchanged(own, start, seen[turn])
+
+    (first,) = contexts.where(F.col("block") == 0).collect()
+    leading, shaped = moved(first["classes"], first["counts"], pairs)
+
+    def move(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for row in zip(batch["block"], batch["classes"], batch["counts"]):
+                block, old, counts = (value.as_py() for value in row)
+                new = (moved(old, counts, shaped)[0] if block else leading).tobytes()
+                yield [block], [new], [new != old]
+
+    fields = "block long, classes binary, changed boolean"
+    return stored(map_batches(contexts, move, fields), "classes")
+
+
+def _cluster(
+    shards: Shards, neighbours: DataFrame, classes: int, steps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """A table of (unit, own_class), and the counts of class pairs under that assignment."""
+
+    def in_turn(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for block in batch["id"].to_pylist():
+                units = np.arange(block * BLOCK_UNITS, min((block + 1) * BLOCK_UNITS, shards.units))
+                own = np.where(units > 0, 1 + units % (classes - 1), 0)
+                yield [block], [own.astype(np.uint8).tobytes()]
+
+    def by_unit(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for block, content in zip(batch["block"].to_pylist(), batch["classes"]):
+                own = np.frombuffer(content.as_py(), np.uint8)
+                yield block * BLOCK_UNITS + np.arange(len(own)), own
+
+    blocks = neighbours.sparkSession.range(shards.blocks)
+    start = stored(map_batches(blocks, in_turn, "block long, classes binary"), "classes")
+    (contexts, pairs), turns = _contexts(shards, neighbours, start, classes), 2
     for step in range(steps):
-        moved = contexts.exchanged(class_of_unit, seen[step % turns :: turns])
-        if (moved == class_of_unit).all():
+        moved = _exchange(contexts, pairs, slice(step % turns, None, turns))
+        if moved.where("changed").isEmpty():
             continue
-        recounted = _contexts(sequences, moved, classes)
-        if _likelihood(new_pairs := recounted.class_pairs(moved)) > _likelihood(pairs):
-            class_of_unit, contexts, pairs = moved, recounted, new_pairs
+        recounted, new_pairs = _contexts(shards, neighbours, moved.drop("changed"), classes)
+        if _likelihood(new_pairs) > _likelihood(pairs):
+            contexts, pairs = recounted, new_pairs
         else:
             # Neighbours that moved together spoiled each other's gain, so fewer move at once.
             turns *= 2
-    return class_of_unit, pairs
+    return map_batches(contexts.drop("counts"), by_unit, "unit long, own_class int"), pairs
 
 
 def _with_class(words: DataFrame, head: Broadcast, class_of_unit: np.ndarray) -> DataFrame:
     def classify(vocabulary: pa.Array):
-        return [class_of_unit[_look_up(head, vocabulary)[0]]]
+        return [class_of_unit[_look_up(head, len(class_of_unit), vocabulary)[0]]]
 
-    return with_fields(words, classify, "word_class int", "word")
+    words = with_fields(words, classify, "word_class int", "word")
+    return words.withColumn("word_class", F.coalesce("own_class", "word_class")).drop("own_class")
 
 
 def word_classes(model: ClassModel) -> DataFrame:
@@ -268,19 +389,28 @@ def fit_class_model(
 
     Emissions add ``smoothing`` to each count and to one unknown word per class. Transitions lean
     towards the classes' overall shares by one observation per class. ``head_words`` bounds the
-    counts that are broadcast; the others are joined, so it loses nothing.
+    counts and classes that are broadcast; the others are joined, so it loses nothing.
 
     A null text is empty and repeated rows count each time. No rows give a model that knows no word.
     """
-    if not 2 <= classes <= 256:
-        raise ValueError("There must be 2 to 256 classes.")
+    if not 2 <= classes <= _MAX_CLASSES:
+        raise ValueError(f"There must be 2 to {_MAX_CLASSES} classes.")
     texts = docs.select(utf8().alias("text"))
     counted = map_batches(texts, _count_words, "word binary, count long")
     counts = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     head = docs.sparkSession.sparkContext.broadcast(_most_frequent(counts, head_words))
 
-    sequences = stored(map_batches(texts, partial(_encode, head), "units binary"), "word-units")
-    class_of_unit, pairs = _cluster(sequences, classes, steps)
+    head_units = _FIRST_WORD_UNIT + int((head.value[1] >= _MIN_OWN_COUNT).sum())
+    own, units = _own_units(counts)
+    shards = Shards(units, _HOT_UNITS, counts.agg(F.sum("count")).first()[0] or 0)
+    neighbours = _neighbours(texts, head, head_units, own, shards)
+    assignment, pairs = _cluster(shards, neighbours, classes, steps)
+
+    listed = assignment.where(F.col("unit") < head_units).toArrow().sort_by("unit")
+    class_of_unit = listed["own_class"].to_numpy().astype(np.int16)
+    classified = stored(own.join(assignment, "unit").drop("unit"), "word-classes")
+    rare = counts.where(F.col("count") < _MIN_OWN_COUNT)
+    counts = classified.unionByName(rare, allowMissingColumns=True)
 
     words = np.zeros(classes)
     by_class = _with_class(counts, head, class_of_unit).groupBy("word_class").count()
@@ -296,24 +426,50 @@ def fit_class_model(
     return ClassModel(counts, head, class_of_unit, transitions, mass, *totals, smoothing)
 
 
+def _byte_strings(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(arrays.bounds_of(sizes)), pa.py_buffer(values.astype(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
 def _score_head(model: ClassModel):
-    """A function for the part of each text's score that needs no join, and its other words."""
+    """A function for the part of each text's score that needs no join, and its other words.
+
+    It also gives a byte per token for its class as far as known, and one for being such a word.
+    """
     head, class_of_unit, smoothing = model.head, model.class_of_unit, model.smoothing
-    used = model.class_mass > 0
-    steps = np.zeros_like(model.transitions)
-    steps[:, used] = np.log10(model.transitions[:, used] / model.class_mass[used])
 
     def score(texts: pa.Array):
         words = arrays.split_words(texts)
-        units, counts = _look_up(head, words.vocabulary)
-        path = class_of_unit[_unit_sequence(words, units)]
-        class_part = np.bincount(arrays.owners(words.sizes + 1), steps[path[:-1], path[1:]])
+        units, counts = _look_up(head, len(class_of_unit), words.vocabulary)
+        path, marks = (
+            _byte_strings(_unit_sequence(words, values)[1:], words.sizes + 1)
+            for values in (class_of_unit[units], counts == 0)
+        )
         rows, in_tail = arrays.owners(words.sizes), (counts == 0)[words.ids]
         logs = np.where(counts > 0, np.log10(counts + smoothing), 0.0)[words.ids]
         tails = np.bincount(rows[in_tail], minlength=len(texts))
         tail = arrays.lists(words.vocabulary.take(words.ids[in_tail]), tails)
         head_part = np.bincount(rows, logs, len(texts))
-        return words.sizes + 1, words.sizes - tails, class_part, head_part, tail
+        return words.sizes + 1, words.sizes - tails, head_part, tail, path, marks
+
+    return score
+
+
+def _score_classes(model: ClassModel):
+    """A function for the classes' part of each text's score, once its tail has been joined."""
+    used = model.class_mass > 0
+    steps = np.zeros_like(model.transitions)
+    steps[:, used] = np.log10(model.transitions[:, used] / model.class_mass[used])
+
+    def score(paths: pa.Array, marks: pa.Array, joined: pa.Array):
+        known, bounds = arrays.flat_bytes(paths)
+        path, tail = known.copy(), np.flatnonzero(arrays.flat_bytes(marks)[0])
+        firsts = np.searchsorted(tail, bounds[:-1])
+        sizes = pc.list_value_length(joined).fill_null(0).to_numpy()
+        places, own = np.divmod(joined.flatten().to_numpy(), _MAX_CLASSES)
+        path[tail[np.repeat(firsts, sizes) + places]] = own
+        # Every text ends in class 0, which is also the context of the next one's first word.
+        return [np.bincount(arrays.owners(np.diff(bounds)), steps[np.roll(path, 1), path])]
 
     return score
 
@@ -325,19 +481,26 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     unigram model with the same smoothing. ``n_known`` counts the tokens that training saw.
     Every row is scored on its own, whatever its id. A null text is just the end token.
     """
-    fields = "n_tokens long, n_head long, class_part double, head_part double, tail array<binary>"
+    fields = "n_tokens long, n_head long, head_part double, tail array<binary>"
+    fields += ", path binary, marks binary"
     parts = with_fields(docs.select("doc_id", "text"), _score_head(model), fields, utf8())
     parts = stored(parts.drop("text").withColumn("row", F.monotonically_increasing_id()), "scores")
     # Frequent words never reach this join. Sums of whole numbers do not depend on their order.
     scale = float(1 << 28)
     log_count = F.rint(F.log10(F.col("count") + model.smoothing) * scale).cast("long")
+    placed_class = F.col("place").cast("long") * _MAX_CLASSES + F.col("own_class")
     tails = (
-        parts.select("row", F.explode("tail").alias("word"))
+        parts.select("row", F.posexplode("tail").alias("place", "word"))
         .join(model.word_counts, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("n_tail"), (F.sum(log_count) / scale).alias("tail_part"))
+        .agg(
+            F.count("*").alias("n_tail"),
+            (F.sum(log_count) / scale).alias("tail_part"),
+            F.collect_list(placed_class).alias("own"),
+        )
     )
-    joined = parts.join(tails, "row", "left").fillna(0, ["n_tail", "tail_part"])
+    joined = parts.drop("tail").join(tails, "row", "left").fillna(0, ["n_tail", "tail_part"])
+    joined = with_fields(joined, _score_classes(model), "class_part double", "path", "marks", "own")
     n_tokens, known_words = F.col("n_tokens"), F.col("n_head") + F.col("n_tail")
     word_part = (
         F.col("head_part")

@@ -5,7 +5,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cardsieve.llm.class_model import Contexts, fit_class_model, score_texts, word_classes
+from cardsieve.llm.class_model import (
+    ClassModel,
+    Contexts,
+    fit_class_model,
+    score_texts,
+    word_classes,
+)
 from tests.llm.corpus import documents, numbered, odd_rows, with_clashing_columns, words
 from tests.support import assert_same_rows, column, rows_of
 
@@ -81,6 +87,33 @@ def test_scores_are_transitions_times_emissions_and_these_sum_to_one(spark, gram
     assert scored.score == pytest.approx(expected)
 
 
+def test_every_frequent_word_is_classed_by_its_own_contexts(spark, tmp_path, either_plan):
+    # All these words have the same first and last bytes, so only contexts tell the kinds apart.
+    kinds = [[f"aa{n}zz" for n in range(kind, 18_000, 2)] for kind in (0, 1)]
+    kinds[1].append("aa" + "long" * 20 + "zz")
+    phrases = [f"the {word} runs" for word in kinds[0]] + [f"we {word} it" for word in kinds[1]]
+    texts = [" ".join(phrases[start::100]) for start in range(100)] * 20 + ["aa8zz aa8zz once"]
+    fitted = fit_class_model(documents(spark, numbered(texts)), 16, 8, head_words=10_000)
+    fitted.save(spark, f"{tmp_path}/model")
+    model = ClassModel.load(spark, f"{tmp_path}/model")
+    listed = rows_of(word_classes(model))
+    known = {row["word"].encode(): (row["word_class"], row["count"]) for row in listed}
+    one, other = ({known[word.encode()][0] for word in kind} for kind in kinds)
+    assert not one & other
+
+    known[END], pairs = (0, len(texts)), np.zeros((16, 16))
+    path = [0, *(known[token][0] for text in texts for token in tokens(text))]
+    np.add.at(pairs, (path[:-1], path[1:]), 1)
+    leaning = pairs + 16 * model.class_mass / model.class_mass.sum()
+    assert model.transitions == pytest.approx(leaning / leaning.sum(axis=1, keepdims=True))
+
+    new = [texts[0], None, f"aa998zz aa999zz once aa999zz aa999zz {kinds[1][-1]}", texts[99]]
+    for row in score_texts(documents(spark, numbered(new)), model).collect():
+        own, counts = np.array([known[token] for token in tokens(new[row.doc_id])]).T
+        chances = model.transitions[np.roll(own, 1), own] * (counts + 0.1) / model.class_mass[own]
+        assert row.score == pytest.approx(np.log10(chances).sum())
+
+
 def test_an_exchange_gains_what_the_likelihood_gains():
     chance = np.random.default_rng(5)
     units, class_of = chance.integers(0, 9, 400), chance.integers(0, 4, 9)
