@@ -1,8 +1,8 @@
 """Passing each card transaction on once, although replays and retries send it again.
 
 Streaming deduplication shuffles every row to its id's task. A retry loop can make one id a
-third of the traffic, so each task first thins out the copies that it reads together. That step
-has no state and no shuffle; the state store keeps one entry per id.
+third of the traffic, so each task first makes one row of the copies that it reads together. That
+step has no state and no shuffle; the state store keeps one entry per id.
 """
 
 import logging
@@ -39,26 +39,44 @@ PASSED = StructType(
 )
 
 
-def _thinned(messages: DataFrame, order: list[str], ends: list[str]) -> DataFrame:
-    """Of the copies of an id in each run of rows, only the 'min' or 'max' in an order."""
+def _thinned(messages: DataFrame) -> DataFrame:
+    """Of the copies of an id in each run of rows, only the earliest."""
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by([(name, "ascending") for name in order])
+            batch = batch.sort_by("received_at")
             places = pa.table({"id": batch["transaction_id"], "place": range(len(batch))})
-            picked = places.group_by("id").aggregate([("place", end) for end in ends])
-            for end in ends:
-                yield batch.take(picked[f"place_{end}"].combine_chunks())
+            picked = places.group_by("id").aggregate([("place", "min")])
+            yield batch.take(picked["place_min"].combine_chunks())
 
     return messages.mapInArrow(thin, messages.schema)
 
 
+def _bundled(arrivals: DataFrame) -> DataFrame:
+    """One row per id in each run of rows, with its arrival times and the first message of each.
+
+    Only the stateful step knows the watermark, so any of these may be the earliest one after it.
+    """
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times = pa.table(batch).drop_null().group_by(["transaction_id", "arrival_ms"])
+            firsts = times.aggregate([("message_id", "min")])
+            ids = firsts.group_by("transaction_id", use_threads=False)
+            lists = ids.aggregate([("arrival_ms", "list"), ("message_id_min", "list")])
+            lists = lists.select(["transaction_id", "arrival_ms_list", "message_id_min_list"])
+            yield from lists.rename_columns(["transaction_id", "times", "messages"]).to_batches()
+
+    fields = "transaction_id string, times array<long>, messages array<long>"
+    return arrivals.mapInArrow(bundle, fields)
+
+
 def pass_once(
     spark: SparkSession, topic: str, table: str, schedule: Schedule = ENDLESS
 ) -> StreamingQuery:
     """Append the first copy of each transaction to a table, remembering every id for good."""
     messages = card_stream(spark, topic, schedule, *PASSED.names).select(*PASSED.names)
-    first = _thinned(messages, ["received_at"], ["min"]).dropDuplicates(["transaction_id"])
+    first = _thinned(messages).dropDuplicates(["transaction_id"])
     return schedule.append(first, table, LANDING_SECONDS)
 
 
@@ -77,12 +95,15 @@ def _admitted(arrivals: DataFrame, horizon_ms: int) -> DataFrame:
         if state.exists and state.get[0] > watermark:
             state.setTimeoutTimestamp(state.get[0])
             return
-        ends = []
-        for part in parts:
-            copies = [*ends, *zip(part["arrival_ms"].tolist(), part["message_id"].tolist())]
-            ends = [min(copies), max(copies)]
-        if on_time := [copy for copy in ends if copy[0] > watermark]:
-            arrival_ms, message_id = on_time[0]
+        on_time = (
+            copy
+            for part in parts
+            for times, messages in zip(part["times"], part["messages"])
+            for copy in zip(times, messages)
+            if copy[0] > watermark
+        )
+        if earliest := min(on_time, default=None):
+            arrival_ms, message_id = map(int, earliest)
             state.update((arrival_ms,))
             state.setTimeoutTimestamp(arrival_ms)
             yield pd.DataFrame({"message_id": [message_id]})
@@ -90,8 +111,8 @@ def _admitted(arrivals: DataFrame, horizon_ms: int) -> DataFrame:
             state.remove()
 
     return (
-        _thinned(arrivals, ["arrival_ms", "message_id"], ["min", "max"])
-        .withColumn("arrival", F.timestamp_millis("arrival_ms"))
+        _bundled(arrivals)
+        .withColumn("arrival", F.timestamp_millis(F.array_max("times")))
         .withWatermark("arrival", f"{horizon_ms} milliseconds")
         .groupBy("transaction_id")
         .applyInPandasWithState(
@@ -116,7 +137,7 @@ def pass_once_within(
     One watermark decides everything: the newest arrival of all earlier batches, less the horizon.
     An id is remembered while its passed copy lies after it. A message at or before it can no longer
     be judged, and is set aside in ``output/late``. Of an unremembered id, a batch passes the
-    earliest copy, or the newest if that one is late.
+    earliest copy that is not late.
     """
     horizon_ms = horizon // timedelta(milliseconds=1)
     arrival_ms = F.unix_millis(as_instant(F.col("received_at")))

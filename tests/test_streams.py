@@ -259,6 +259,28 @@ def test_ids_are_forgotten_and_late_messages_are_set_aside(spark, tmp_path, rest
     assert sorted(column(late, "message_id")) == [7, 8]
 
 
+def test_the_earliest_copy_on_time_passes_and_starts_the_horizon(spark, tmp_path):
+    deliveries = [
+        {1: ("a", 100)},
+        {2: ("b", 70), 3: ("b", 90), 4: ("b", 80), 5: ("b", 99), 6: ("c", 105)},
+        {7: ("b", 106)},
+    ]
+    topic, output = tmp_path / "topic", f"{tmp_path}/output"
+    for number, delivery in enumerate(deliveries):
+        envelopes = [
+            {
+                "message_id": message_id,
+                "received_at": awkward.START + timedelta(hours=hour),
+                "payload": json.dumps({"transaction_id": transaction}),
+            }
+            for message_id, (transaction, hour) in delivery.items()
+        ]
+        write_rows(topic / f"{number}.parquet", envelopes, schemas.ENVELOPE)
+        resends.pass_once_within(spark, str(topic), output, DRAIN).awaitTermination()
+    outcomes = resends.read_outcomes(spark, output).select("message_id", "outcome").collect()
+    assert dict(outcomes) == {2: "late"} | dict.fromkeys([1, 4, 6, 7], "passed")
+
+
 def test_figures_follow_batch_folders_while_the_stream_runs(spark, tmp_path):
     scored, output = tmp_path / "scored", f"{tmp_path}/output"
     stored = schemas.layout(**{f.name: f.dataType for f in schemas.SCORED if f.name != "batch_id"})
