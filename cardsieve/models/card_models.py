@@ -72,7 +72,9 @@ class CardData:
     def boost(self, settings: CardSettings) -> tuple[GBTClassificationModel, list[Round]]:
         """The boosted model of the best validation round, and its learning curve."""
         vector = self.encoding.tree_vector()
-        return settings.stopping.fit(settings.boosting, self.training, self.validation, vector)
+        training = self.training.with_places(self.encoding)
+        validation = self.encoding.with_places(self.validation)
+        return settings.stopping.fit(settings.boosting, training, validation, vector)
 
 
 def split_cards(cards: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ class CardModels:
         training, encoding = data.training, data.encoding
         steps = (
             lambda: settings.linear.fit(training, encoding),
-            lambda: settings.forest.fit(training, encoding.tree_vector()),
+            lambda: settings.forest.fit(training.with_places(encoding), encoding.tree_vector()),
             lambda: data.boost(settings)[0],
         )
         timed_steps = (partial(timed, step) for step in steps)
@@ -135,7 +137,7 @@ class CardModels:
 
     def score_features(self, rows: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
         """Add ``<model>_score`` to rows that have their features already."""
-        rows = fenced(rows.withColumn("_vector", self.encoding.tree_vector()))
+        rows = fenced(self.encoding.with_columns(rows, {"_vector": self.encoding.tree_vector()}))
         for name in models:
             model = self.models[name]
             if isinstance(model, LinearRegressionModel):

@@ -123,6 +123,14 @@ class Block:
         """A 0/1 slot for each listed value."""
         return _flags(self._place_in_list(), len(self.listed))
 
+    def digits(self) -> list[Column]:
+        """0/1 slots that spell an unlisted training value's place, from 1; all 0 for any other."""
+        if not self.joined_place:
+            return []
+        unlisted = self._place_in_list() == len(self.listed)
+        code = F.coalesce(F.when(unlisted, F.col(self.joined_place) + 1), F.lit(0))
+        return [F.getbit(code, F.lit(n)).cast("double") for n in range(self.size.bit_length())]
+
     def weighted_sum(self, weights: Sequence[float]) -> Column:
         """The block's part of the sparse vector, times its weights."""
         if self.kind != "one_hot":
@@ -158,14 +166,22 @@ class Encoding:
     def _starts(self) -> list[tuple[Block, int]]:
         return list(zip(self.blocks, accumulate((b.width for b in self.blocks), initial=0)))
 
-    def with_columns(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        """Add columns made by ``array`` or ``weighted_sum``, joining the places that they need."""
-        joined = {b.joined_place: b.feature for b in self.blocks if b.joined_place}
-        for name, feature in joined.items():
+    @property
+    def joined_places(self) -> dict[str, str]:
+        """The columns that ``with_places`` adds, each with its feature."""
+        return {b.joined_place: b.feature for b in self.blocks if b.joined_place}
+
+    def with_places(self, rows: DataFrame) -> DataFrame:
+        """Join each row's place for the features that have more values than are listed."""
+        for name, feature in self.joined_places.items():
             places = self.vocabulary.where(F.col("feature") == feature)
             places = places.select("feature_value", "value_index").toDF("_value", name)
             rows = rows.join(places, F.col(feature) == F.col("_value"), "left").drop("_value")
-        return rows.withColumns(columns).drop(*joined)
+        return rows
+
+    def with_columns(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """Add columns made by this encoding, joining the places that they need."""
+        return self.with_places(rows).withColumns(columns).drop(*self.joined_places)
 
     def _concatenated(self, scaled: bool, flags) -> Column:
         parts = []
@@ -186,20 +202,26 @@ class Encoding:
         return self.with_columns(rows, {"scaled_features": self.array(scaled=True)})
 
     def tree_vector(self, scaled: bool = False) -> Column:
-        """The numbers and the 0/1 slots of the listed values, for trees.
+        """The vector that trees read, for rows ``with_places``.
 
         MLlib's tree learners keep every slot of every row in memory, however sparse the vector.
-        Values that are rarer than the listed ones thus look to a tree like unseen ones.
+        So listed values have a 0/1 slot each, and rarer ones a pattern of binary digits each, at
+        the end. Unlike a single number, digits stay distinct when the learner bins its inputs.
         """
-        return array_to_vector(self._concatenated(scaled, Block.listed_flags))
+        slots = self._concatenated(scaled, Block.listed_flags)
+        digits = [digit for block in self.blocks for digit in block.digits()]
+        return array_to_vector(F.concat(slots, F.array(*digits)) if digits else slots)
 
     def tree_slot_names(self) -> list[str]:
-        """A name for each slot of ``tree_vector``, such as 'amount' or 'merchant_category_food'."""
+        """A name for each slot of ``tree_vector``, such as 'amount' or 'merchant_category_food'.
+
+        The digits of one feature share a name.
+        """
         names = []
         for block in self.blocks:
             flags = [f"{block.feature}_{value}" for value in block.listed]
             names += flags if block.kind == "one_hot" else [block.feature]
-        return names
+        return names + [f"{b.feature} (rarer values)" for b in self.blocks for _ in b.digits()]
 
     def with_sparse_vector(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the whole vector with scaled numbers and plain 0/1 slots, of which few are set."""

@@ -69,6 +69,13 @@ class TrainingSet:
         rows = self.balance.labelled_rows
         return math.ceil(max(math.sqrt(rows / FIRST_TASK_ROWS), rows / MAX_ROWS_PER_TASK))
 
+    def with_places(self, encoding: Encoding) -> "TrainingSet":
+        """The rows of ``of`` with the places that a tree vector needs, again in a fixed order."""
+        if not encoding.joined_places:
+            return self
+        rows = encoding.with_places(self.rows.withColumn("_row", F.monotonically_increasing_id()))
+        return self.of(rows, "label", tuple(rows.drop("label", "_row").columns), ["_row"])
+
     def examples(self, vector: Column, fraud_weight: float, legit_weight: float = 1.0) -> DataFrame:
         """The columns ``features``, ``label`` and ``weight`` that MLlib reads."""
         return self.rows.select(

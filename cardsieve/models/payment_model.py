@@ -1,5 +1,6 @@
 """A single tree model on the eight payment features, saved as one unit with its encoding."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -29,6 +30,7 @@ class PaymentModel:
     def fit_forest(cls, training: TrainingSet, forest: Forest) -> "PaymentModel":
         """Fit the encoding and a class-weighted forest."""
         encoding = fit_forest_encoding(training.rows)
+        training = training.with_places(encoding)
         return cls("forest", encoding, forest.fit(training, encoding.tree_vector(scaled=True)))
 
     @classmethod
@@ -37,20 +39,23 @@ class PaymentModel:
     ) -> "PaymentModel":
         """Fit the encoding and boosted trees in which a fraud counts ``fraud_weight`` times."""
         encoding = fit_boosted_encoding(training.rows)
+        training = training.with_places(encoding)
         trees = boosting.fit(training, encoding.tree_vector(scaled=True), fraud_weight)
         return cls("boosted", encoding, trees)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the fraud probability, and ``prediction`` to rows with their features."""
-        vectors = rows.withColumn("_vector", self.encoding.tree_vector(scaled=True))
+        vector = self.encoding.tree_vector(scaled=True)
+        vectors = self.encoding.with_columns(rows, {"_vector": vector})
         scored = with_probability(vectors, self.trees, "_vector", "score").drop("_vector")
         return scored.withColumn("prediction", (F.col("score") > EVEN_ODDS).cast("int"))
 
     def top_features(self, count: int) -> list[tuple[str, float]]:
         """The inputs with the largest share of all splits' gain; ties go by name."""
-        gains = self.trees.featureImportances.toArray().tolist()
-        shares = zip(self.encoding.tree_slot_names(), gains)
-        return sorted(shares, key=lambda share: (-share[1], share[0]))[:count]
+        gains, shares = self.trees.featureImportances.toArray().tolist(), Counter()
+        for name, gain in zip(self.encoding.tree_slot_names(), gains):
+            shares[name] += gain
+        return sorted(shares.items(), key=lambda share: (-share[1], share[0]))[:count]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the model in a folder, all at once."""

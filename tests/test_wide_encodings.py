@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from cardsieve.jobs import card_models
 from cardsieve.models import encoding
 from cardsieve.models.card_models import CardModels, split_cards
+from cardsieve.models.learners import Boosting, Forest, TrainingSet
+from cardsieve.models.payment_model import PaymentModel
+from cardsieve.operators.features import PAYMENT_FEATURES, PAYMENT_NUMERIC
 from cardsieve.operators.monitoring import SCORES
 from cardsieve.plans.catalog import Catalog
 from cardsieve.plans.registry import named_queries
@@ -25,6 +28,25 @@ def test_joined_values_give_the_same_vectors_as_listed_ones(spark, awkward_dir,
     assert_same_rows(result, stated_rows(awkward_dir, name))
 
 
+@pytest.mark.parametrize("kind", ["forest", "boosted"])
+def test_trees_tell_unlisted_values_from_each_other_and_from_unseen_ones(spark, monkeypatch, kind):
+    def payments(categories: list[str]):
+        rows = spark.range(1).select(F.explode(F.lit(categories)).alias("merchant_category"))
+        label = (F.col("merchant_category") == "d").cast("int")
+        same = dict.fromkeys(PAYMENT_NUMERIC, F.lit(1.0)) | {"amount_bucket": F.lit("low")}
+        return rows.withColumns(same | {"label": label})
+
+    monkeypatch.setattr(encoding, "LISTED_VALUES", 2)
+    training = TrainingSet.of(payments(list("aabbcde" * 25)), "label", PAYMENT_FEATURES, [])
+    if kind == "forest":
+        model = PaymentModel.fit_forest(training, Forest(trees=1, depth=3))
+    else:
+        model = PaymentModel.fit_boosted(training, Boosting(trees=1, depth=3), 1.0)
+    flagged = model.score(payments([*"abcde", "unseen"])).where("prediction = 1")
+    assert column(rows_of(flagged), "merchant_category") == ["d"]
+    assert model.top_features(1) == [("merchant_category (rarer values)", pytest.approx(1))]
+
+
 @pytest.fixture(scope="module")
 def wide(spark, learnable_dir, tmp_path_factory) -> Catalog:
     """Copies of the training cards, in which each state belongs to two equal rows."""
