@@ -138,7 +138,7 @@ def scan_archives(
     a length that ends at a blank line, and a matching digest. After a failed check the reader
     searches for the next member or version line that passes, so later records are recovered.
     The bytes in between are logged and returned with the failed check as ``problem``; so is a
-    record or member beyond ``max_record_bytes``.
+    record beyond ``max_record_bytes``. A gzip member of many records may have any size.
 
     Tasks stream their files through Arrow's file systems and hold one record at a time. For a
     store that only Spark can open, ``stream=False`` lets Spark load each file whole.

@@ -4,7 +4,9 @@ import base64
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,6 +19,7 @@ _START_BYTES = len(b"WARC/1.1\r\n")
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _READ_BYTES = 1 << 14
 _FETCH_BYTES = 4 << 20
+_MARK_BYTES, _MAX_MARKS, _RECENT_MARKS = 1 << 20, 512, 16
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
 
@@ -51,7 +54,7 @@ class _Damaged(Exception):
 class ReadAhead:
     """A file that is fetched megabytes at a time, since on a remote store a read is a request."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: "pa.NativeFile | _LargeMember"):
         self._file, self._size, self._start, self._held = file, file.size(), 0, b""
 
     def size(self) -> int:
@@ -95,20 +98,62 @@ def _read(source: Source, start: int, count: int) -> bytes:
     return source.read_at(count, start) if start < source.size() else b""
 
 
-def _inflate(source: Source, start: int, max_bytes: int) -> tuple[bytes, int]:
-    """The content and the end of the gzip member at ``start``; zlib checks its CRC and length."""
-    inflater, content, position = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
+def _pieces(source: Source, position: int, inflater) -> Iterator[tuple[bytes, int]]:
+    """The rest of a gzip member, and where each piece ends in the file; zlib checks its CRC."""
     while not inflater.eof:
         if not (chunk := _read(source, position, _READ_BYTES)):
             raise _Damaged("truncated gzip member")
-        position += len(chunk)
         try:
-            content += inflater.decompress(chunk)
+            piece = inflater.decompress(chunk)
         except zlib.error:
             raise _Damaged("corrupt gzip member") from None
+        position += len(chunk) - len(inflater.unused_data)
+        yield piece, position
+
+
+class _LargeMember:
+    """The content of a gzip member of any size, inflated again wherever it is read.
+
+    A first pass checks the member and leaves marks from which to resume: an offset in the content,
+    its place in the file and the inflater's state. They lie further apart in a larger member.
+    """
+
+    def __init__(self, source: Source, start: int):
+        inflater, spacing = zlib.decompressobj(_GZIP_WINDOW), _MARK_BYTES
+        self._source, self._size = source, 0
+        self._marks, self._recent = [(0, start, inflater.copy())], deque(maxlen=_RECENT_MARKS)
+        for piece, position in _pieces(source, start, inflater):
+            self._size, self.end = self._size + len(piece), position
+            if self._size >= self._marks[-1][0] + spacing:
+                self._marks.append((self._size, position, inflater.copy()))
+            if len(self._marks) > _MAX_MARKS:
+                self._marks, spacing = self._marks[::2], 2 * spacing
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, count: int, start: int) -> bytes:
+        earlier = (mark for mark in chain(self._marks, self._recent) if mark[0] <= start)
+        offset, place, state = max(earlier, key=lambda mark: mark[0])
+        inflater, marked, parts = state.copy(), offset, []
+        for piece, position in _pieces(self._source, place, inflater):
+            parts.append(piece[max(start - offset, 0) : start + count - offset])
+            if (offset := offset + len(piece)) >= start + count:
+                break
+            if offset >= marked + _MARK_BYTES:
+                self._recent.append((marked := offset, position, inflater.copy()))
+        return b"".join(parts)
+
+
+def _inflate(source: Source, start: int, max_bytes: int) -> tuple[Source, int]:
+    """The content and the end of the gzip member at ``start``. Beyond ``max_bytes`` it streams."""
+    content, end = bytearray(), start
+    for piece, end in _pieces(source, start, zlib.decompressobj(_GZIP_WINDOW)):
+        content += piece
         if len(content) > max_bytes:
-            raise _Damaged("record too large")
-    return bytes(content), position - len(inflater.unused_data)
+            member = _LargeMember(source, start)
+            return ReadAhead(member), member.end
+    return pa.BufferReader(bytes(content)), end
 
 
 def _read_head(source: Source, start: int, max_bytes: int) -> bytes:
@@ -182,19 +227,24 @@ def salvage(source: Source, max_bytes: int, inflate: bool = True) -> Iterator[Re
         try:
             if inflate and _read(source, position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
                 content, end = _inflate(source, position, max_bytes)
-                inner = salvage(pa.BufferReader(content), max_bytes, inflate=False)
-                found = [item._replace(start=position, end=end) for item in inner]
-                if not any(isinstance(item, Record) for item in found):
-                    raise _Damaged(found[0].reason if found else "empty gzip member")
+                inner = salvage(content, max_bytes, inflate=False)
+                # Gaps never follow each other, so the first two items tell if there is a record.
+                first = list(islice(inner, 2))
+                if not any(isinstance(item, Record) for item in first):
+                    if content.size() > max_bytes:
+                        raise _Damaged("record too large")
+                    raise _Damaged(first[0].reason if first else "empty gzip member")
+                found = chain(first, inner)
             else:
-                found = [_read_record(source, position, max_bytes)]
+                record = _read_record(source, position, max_bytes)
+                found, end = [record], record.end
         except _Damaged as failed:
             damage = damage or Gap(position, source.size(), str(failed))
             position = _next_start(source, position + 1)
             continue
         if damage:
             yield damage._replace(end=position)
-        yield from found
-        position, damage = found[-1].end, None
+        yield from (item._replace(start=position, end=end) for item in found)
+        position, damage = end, None
     if damage:
         yield damage

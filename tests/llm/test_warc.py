@@ -74,6 +74,18 @@ def test_one_member_may_hold_many_records_and_an_empty_file_none():
     assert scan(b"") == ([], [])
 
 
+def test_the_size_limit_holds_for_a_record_and_not_for_its_member():
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test>", "WARC-Date": "x"}
+    chance = random.Random(3)
+    parts = [record_bytes(headers | {"Page-ID": n}, chance.randbytes(30_000)) for n in range(400)]
+    assert scan(gzip_member(b"".join(parts)) + gzip_member(record(400))) == (list(range(401)), [])
+    parts[200] = record_bytes(headers, bytes(6 << 20))
+    member = gzip_member(b"".join(parts))
+    others = [n for n in range(400) if n != 200]
+    assert scan(member) == (others, [Gap(0, len(member), "record too large")])
+    assert scan(flipped(gzip_member(record(0) * 5000), -6))[0] == []
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip_member])
 def test_reading_ahead_finds_the_same_with_few_requests(pack):
     class Counted(pa.BufferReader):
