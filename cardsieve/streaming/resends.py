@@ -92,21 +92,24 @@ def _admitted(arrivals: DataFrame, horizon_ms: int) -> DataFrame:
             state.remove()
             return
         watermark = state.getCurrentWatermarkMs()
+        expiry = state.get[0] + horizon_ms if state.exists else 0
         if state.exists and state.get[0] > watermark:
-            state.setTimeoutTimestamp(state.get[0])
+            state.setTimeoutTimestamp(expiry)
             return
         on_time = (
             copy
             for part in parts
             for times, messages in zip(part["times"], part["messages"])
             for copy in zip(times, messages)
-            if copy[0] > watermark
+            if copy[0] > watermark and copy[0] >= expiry
         )
         if earliest := min(on_time, default=None):
             arrival_ms, message_id = map(int, earliest)
             state.update((arrival_ms,))
-            state.setTimeoutTimestamp(arrival_ms)
+            state.setTimeoutTimestamp(arrival_ms + horizon_ms)
             yield pd.DataFrame({"message_id": [message_id]})
+        elif expiry > watermark:
+            state.setTimeoutTimestamp(expiry)
         else:
             state.remove()
 
@@ -137,7 +140,7 @@ def pass_once_within(
     One watermark decides everything: the newest arrival of all earlier batches, less the horizon.
     An id is remembered while its passed copy lies after it. A message at or before it can no longer
     be judged, and is set aside in ``output/late``. Of an unremembered id, a batch passes the
-    earliest copy that is not late.
+    earliest copy that is not late and lies at least the horizon after the last one that passed.
     """
     horizon_ms = horizon // timedelta(milliseconds=1)
     arrival_ms = F.unix_millis(as_instant(F.col("received_at")))
