@@ -71,10 +71,9 @@ class CardData:
 
     def boost(self, settings: CardSettings) -> tuple[GBTClassificationModel, list[Round]]:
         """The boosted model of the best validation round, and its learning curve."""
-        vector = self.encoding.tree_vector()
         training = self.training.with_places(self.encoding)
         validation = self.encoding.with_places(self.validation)
-        return settings.stopping.fit(settings.boosting, training, validation, vector)
+        return settings.stopping.fit(settings.boosting, training, validation, self.encoding)
 
 
 def split_cards(cards: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Boosting until the validation precision-recall area stops improving.
 
 MLlib can only stop on the loss, at its first setback, and cannot continue a finished model.
-So a short model is grown first, and the full one only if the curve has not stopped by its end.
-Prefixes of the trees are measured on the validation rows, a few at a time and no further than
-the stop. The result is cut at its best round.
+So trees are grown and measured a few at a time by ``stepwise.Booster``, until the curve stops.
+The result is cut at its best round.
+
+Small training sets, and trees that draw a share of the rows or features, are left to MLlib. Then
+a short model is grown first, and the full one only if the curve has not stopped by its end.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
@@ -15,7 +18,9 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.models.encoding import Encoding
 from cardsieve.models.learners import Boosting, TrainingSet
+from cardsieve.models.stepwise import Booster
 from cardsieve.operators.curves import exact_areas
 from cardsieve.session import stored
 
@@ -36,15 +41,26 @@ class EarlyStopping:
 
     patience: int = 20
     first_horizon: int = 60
+    small_rows: int = 10_000
 
     def horizons(self, most: int) -> list[int]:
-        """How many trees each attempt grows, on data of any size."""
+        """How many trees each attempt of MLlib grows, on data of any size."""
         return sorted({min(self.first_horizon, most), most})
 
     def fit(
-        self, boosting: Boosting, training: TrainingSet, validation: DataFrame, vector: Column
+        self, boosting: Boosting, training: TrainingSet, validation: DataFrame, encoding: Encoding
     ) -> tuple[GBTClassificationModel, list[Round]]:
         """The model of the best round, and the learning curve. ``validation`` needs a label."""
+        draws = (boosting.row_share, boosting.feature_share) != (1, 1)
+        if draws or training.balance.labelled_rows <= self.small_rows:
+            return self._fit_in_attempts(boosting, training, validation, encoding.tree_vector())
+        with closing(Booster(boosting, training, validation, encoding)) as booster:
+            curve = self.learning_curve(booster.pr_areas())
+            return booster.model(curve[-1].best_round), curve
+
+    def _fit_in_attempts(
+        self, boosting: Boosting, training: TrainingSet, validation: DataFrame, vector: Column
+    ) -> tuple[GBTClassificationModel, list[Round]]:
         examples = validation.select(vector.alias("features"), "label")
         fraud_weight = training.balance.pos_weight
         for trees in self.horizons(boosting.trees):

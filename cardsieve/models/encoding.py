@@ -91,7 +91,8 @@ class Block:
         """The column into which a row's place is joined, unless all values are listed."""
         return f"_place_of_{self.feature}" if self.size > len(self.listed) else None
 
-    def _place_in_list(self) -> Column:
+    def place_in_list(self) -> Column:
+        """The place of a row's value among the listed ones; any other value comes after them."""
         found = F.array_position(constant(list(self.listed), "array<string>"), F.col(self.feature))
         return F.pmod(found.cast("int") - 1, F.lit(len(self.listed) + 1))
 
@@ -99,7 +100,7 @@ class Block:
         """The place of a row's value."""
         if self.joined_place:
             return F.coalesce(self.joined_place, F.lit(self.size))
-        return self._place_in_list()
+        return self.place_in_list()
 
     def number(self, scaled: bool) -> Column:
         """The single slot of a 'number' or an 'index'."""
@@ -121,13 +122,13 @@ class Block:
 
     def listed_flags(self) -> Column:
         """A 0/1 slot for each listed value."""
-        return _flags(self._place_in_list(), len(self.listed))
+        return _flags(self.place_in_list(), len(self.listed))
 
     def digits(self) -> list[Column]:
         """0/1 slots that spell an unlisted training value's place, from 1; all 0 for any other."""
         if not self.joined_place:
             return []
-        unlisted = self._place_in_list() == len(self.listed)
+        unlisted = self.place_in_list() == len(self.listed)
         code = F.coalesce(F.when(unlisted, F.col(self.joined_place) + 1), F.lit(0))
         return [F.getbit(code, F.lit(n)).cast("double") for n in range(self.size.bit_length())]
 
@@ -212,6 +213,17 @@ class Encoding:
         digits = [digit for block in self.blocks for digit in block.digits()]
         return array_to_vector(F.concat(slots, F.array(*digits)) if digits else slots)
 
+    def tree_inputs(self) -> list[tuple[Column, int | None]]:
+        """``tree_vector`` with one column per feature, and one per digit.
+
+        A run of 0/1 slots is the place of its 1, with its length. A single slot has no length.
+        """
+        inputs = [
+            (b.place_in_list(), len(b.listed)) if b.kind == "one_hot" else (b.number(False), None)
+            for b in self.blocks
+        ]
+        return inputs + [(digit, None) for block in self.blocks for digit in block.digits()]
+
     def tree_slot_names(self) -> list[str]:
         """A name for each slot of ``tree_vector``, such as 'amount' or 'merchant_category_food'.
 
