@@ -2,7 +2,7 @@
 
 Streaming deduplication shuffles every row to its id's task. A retry loop can make one id a
 third of the traffic, so each task first makes one row of the copies that it reads together. That
-step has no state and no shuffle; the state store keeps one entry per id.
+step has no state and no shuffle; the state store remembers each id once.
 """
 
 import logging
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_HORIZON = timedelta(hours=24)
 
+# Part of a checkpoint's layout: under another number, remembered ids would not be found.
+STATE_BUCKETS = 1024
+
 # What is passed on of a message: nothing that identifies the cardholder.
 PASSED = StructType(
     [
@@ -84,7 +87,8 @@ def _admitted(arrivals: DataFrame, horizon_ms: int) -> DataFrame:
     """The message_id of each copy that passes.
 
     The watermark is compared with arrival times directly, so it makes no difference when Spark
-    gets round to evicting an id's entry.
+    gets round to evicting an entry. A call of ``decide`` costs far more than judging an id, so an
+    entry holds all remembered ids of a hash bucket, each with the time of its passed copy.
     """
 
     def decide(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState):
@@ -92,36 +96,37 @@ def _admitted(arrivals: DataFrame, horizon_ms: int) -> DataFrame:
             state.remove()
             return
         watermark = state.getCurrentWatermarkMs()
-        expiry = state.get[0] + horizon_ms if state.exists else 0
-        if state.exists and state.get[0] > watermark:
-            state.setTimeoutTimestamp(expiry)
-            return
-        on_time = (
-            copy
-            for part in parts
-            for times, messages in zip(part["times"], part["messages"])
-            for copy in zip(times, messages)
-            if copy[0] > watermark and copy[0] >= expiry
-        )
-        if earliest := min(on_time, default=None):
-            arrival_ms, message_id = map(int, earliest)
-            state.update((arrival_ms,))
-            state.setTimeoutTimestamp(arrival_ms + horizon_ms)
-            yield pd.DataFrame({"message_id": [message_id]})
-        elif expiry > watermark:
-            state.setTimeoutTimestamp(expiry)
+        entries = zip(*state.get) if state.exists else ()
+        passed = {name: time for name, time in entries if time + horizon_ms > watermark}
+        earliest = {}
+        for part in parts:
+            for name, times, ids in zip(part["transaction_id"], part["times"], part["messages"]):
+                last = passed.get(name)
+                if last is not None and last > watermark:
+                    continue
+                start = watermark + 1 if last is None else last + horizon_ms
+                for copy in zip(times.tolist(), ids.tolist()):
+                    if copy[0] >= start:
+                        earliest[name] = min(copy, earliest.get(name, copy))
+        passed |= {name: time for name, (time, _) in earliest.items()}
+        if passed:
+            state.update((list(passed), list(passed.values())))
+            state.setTimeoutTimestamp(max(passed.values()) + horizon_ms)
         else:
             state.remove()
+        if earliest:
+            yield pd.DataFrame({"message_id": [message for _, message in earliest.values()]})
 
     return (
         _bundled(arrivals)
         .withColumn("arrival", F.timestamp_millis(F.array_max("times")))
+        .withColumn("bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(STATE_BUCKETS)))
         .withWatermark("arrival", f"{horizon_ms} milliseconds")
-        .groupBy("transaction_id")
+        .groupBy("bucket")
         .applyInPandasWithState(
             decide,
             outputStructType="message_id long",
-            stateStructType="arrival_ms long",
+            stateStructType="transaction_ids array<string>, arrivals_ms array<long>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )

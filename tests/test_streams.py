@@ -281,6 +281,26 @@ def test_the_earliest_copy_on_time_passes_and_starts_the_horizon(spark, tmp_path
     assert dict(outcomes) == {2: "late"} | dict.fromkeys([1, 4, 6, 7], "passed")
 
 
+def test_ids_share_state_entries_and_are_still_judged_one_by_one(spark, tmp_path):
+    count, topic, output = 3000, tmp_path / "topic", f"{tmp_path}/output"
+    # Of the second copies, only those of the ids that passed at hour 0 are beyond the horizon.
+    for number, hours in enumerate([(0, 30), (31, 31)]):
+        envelopes = [
+            {
+                "message_id": number * count + n,
+                "received_at": awkward.START + timedelta(hours=hours[n % 2]),
+                "payload": json.dumps({"transaction_id": f"t{n}"}),
+            }
+            for n in range(count)
+        ]
+        write_rows(topic / f"{number}.parquet", envelopes, schemas.ENVELOPE)
+        stream = resends.pass_once_within(spark, str(topic), output, DRAIN)
+        stream.awaitTermination()
+        assert 0 < stream.lastProgress.stateOperators[0].numRowsTotal < count / 2
+    outcomes = resends.read_outcomes(spark, output).select("message_id", "outcome").collect()
+    assert sorted(outcomes) == [(n, "passed") for n in (*range(count), *range(count, 2 * count, 2))]
+
+
 def test_figures_follow_batch_folders_while_the_stream_runs(spark, tmp_path):
     scored, output = tmp_path / "scored", f"{tmp_path}/output"
     stored = schemas.layout(**{f.name: f.dataType for f in schemas.SCORED if f.name != "batch_id"})
