@@ -16,16 +16,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.models.encoding import Encoding
-from cardsieve.models.learners import Boosting, TrainingSet
+from cardsieve.models.learners import Boosting, Forest, TrainingSet
 from cardsieve.session import shared_folder
 
 EDGE_SAMPLE_ROWS = 10_000
 BATCHES_PER_BLOCK = 12
 STEPS_PER_CHECKPOINT = 40
 
+# Binned rows are small, so one task takes several partitions of the training set.
+PARTITIONS_PER_TASK = 5
+
+# A gain of this share of the highest counts as equal to it.
+TIE = 1 - 1e-9
+
 # Bin numbers by input and row, whether each row is a fraud, and each row's margin so far.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# The input and the bins that lead to the right, by node. Node n has the children 2n and 2n + 1.
+Routes = dict[int, tuple[int, int, int]]
+
 
 class Split(NamedTuple):
     """Rows go right if ``low <= bin < high``, which is where their slot exceeds the threshold."""
@@ -48,18 +57,22 @@ class Bins:
 
     @classmethod
     def fit(
-        cls, training: TrainingSet, encoding: Encoding, boosting: Boosting, fraud_weight: float
+        cls,
+        training: TrainingSet,
+        encoding: Encoding,
+        learner: Boosting | Forest,
+        fraud_weight: float,
     ) -> "Bins":
         """A bin for each listed text value, and bins of about equal weight for each number."""
         columns, flag_counts = zip(*encoding.tree_inputs())
         inputs = [column.cast("double").alias(f"input_{n}") for n, column in enumerate(columns)]
         balance = training.balance
-        share = min(max(boosting.bins**2, EDGE_SAMPLE_ROWS) / balance.labelled_rows, 1.0)
-        sample = _sample(training.rows.select("label", *inputs), share, boosting.seed)
+        share = min(max(learner.bins**2, EDGE_SAMPLE_ROWS) / balance.labelled_rows, 1.0)
+        sample = _sample(training.rows.select("label", *inputs), share, learner.seed)
         labels, *values = np.array(sample.collect(), dtype=float).T
         weights = np.where(labels == 1, fraud_weight, 1.0)
         total = share * (balance.fraud_rows * fraud_weight + balance.legit_rows)
-        bins, edges, splits, slot = min(boosting.bins, balance.labelled_rows), [], [], 0
+        bins, edges, splits, slot = min(learner.bins, balance.labelled_rows), [], [], 0
         for number, flags in enumerate(flag_counts):
             if flags is None:
                 cuts = _edges(values[number], weights, total, bins)
@@ -76,6 +89,19 @@ class Bins:
     def widths(self) -> list[int]:
         return [len(cuts) + 1 for cuts in self.edges]
 
+    @property
+    def places(self) -> np.ndarray:
+        """Each split's four places in a row of the bins of all inputs.
+
+        They are the start of its input, the start and end of its right side, and its input's end.
+        """
+        starts = np.cumsum([0, *self.widths])
+        places = [
+            (starts[n], starts[n] + low, starts[n] + high, starts[n + 1])
+            for n, low, high, *_ in self.splits
+        ]
+        return np.array(places, dtype=int).reshape(-1, 4)
+
     def blocks(self, rows: DataFrame, partitions: int) -> RDD[Block]:
         """All rows with a margin of 0. Blocks are dealt out in the order of the rows."""
         edges, kind = self.edges, np.min_scalar_type(max(self.widths))
@@ -118,6 +144,17 @@ class CachedBlocks:
             blocks.unpersist()
 
 
+def members(routes: Routes, codes: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    """The places of some rows of a block, by the leaf that they reach."""
+    reached = {1: rows}
+    for number, (column, low, high) in sorted(routes.items()):
+        rows = reached.pop(number)
+        bins = codes[column].take(rows)
+        right = (bins >= low) & (bins < high)
+        reached[2 * number], reached[2 * number + 1] = rows.compress(~right), rows.compress(right)
+    return reached
+
+
 def _sample(rows: DataFrame, share: float, seed: int) -> DataFrame:
     """The rows from which MLlib takes its bin edges. PySpark's own samplers draw other ones."""
     if share == 1:

@@ -14,6 +14,7 @@ from cardsieve.functions.verdicts import EVEN_ODDS, MODELS, Thresholds
 from cardsieve.models import versions
 from cardsieve.models.early_stopping import EarlyStopping, Round
 from cardsieve.models.encoding import Encoding, fit_card_encoding
+from cardsieve.models.forest import fit_forest
 from cardsieve.models.learners import Boosting, Forest, Linear, TrainingSet, with_probability
 from cardsieve.operators.balance import labelled
 from cardsieve.operators.features import (
@@ -102,7 +103,7 @@ class CardModels:
         training, encoding = data.training, data.encoding
         steps = (
             lambda: settings.linear.fit(training, encoding),
-            lambda: settings.forest.fit(training.with_places(encoding), encoding.tree_vector()),
+            lambda: fit_forest(settings.forest, training, encoding),
             lambda: data.boost(settings)[0],
         )
         timed_steps = (partial(timed, step) for step in steps)

@@ -112,12 +112,14 @@ class Forest:
     depth: int = 10
     row_share: float = 1.0
     seed: int = SEED
+    bins: int = 32
 
     def fit(self, training: TrainingSet, vector: Column) -> RandomForestClassificationModel:
         learner = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             subsamplingRate=self.row_share,
+            maxBins=self.bins,
             weightCol="weight",
             seed=self.seed,
         )

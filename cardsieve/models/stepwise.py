@@ -8,7 +8,6 @@ Bins, loss and gains are MLlib's. But of two splits with equal gains the first i
 in MLlib the one that rounding errors favour. From such a tie on, the two models can differ.
 """
 
-import json
 import math
 import operator
 from collections.abc import Iterable, Iterator, Sequence
@@ -20,26 +19,23 @@ from pyspark import RDD
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 
-from cardsieve.models.binned import Bins, Block, CachedBlocks, Split
+from cardsieve.models.binned import (
+    PARTITIONS_PER_TASK,
+    TIE,
+    Bins,
+    Block,
+    CachedBlocks,
+    Routes,
+    Split,
+    members,
+)
 from cardsieve.models.encoding import Encoding
+from cardsieve.models.ensembles import as_model, routes_of
 from cardsieve.models.learners import Boosting, TrainingSet
-from cardsieve.session import work_folder
 
 ROUNDS_AT_ONCE = 10
 
-# Binned rows are small, so one task takes several partitions of the training set.
-PARTITIONS_PER_TASK = 5
-
 _EPSILON = float(np.finfo(float).eps)
-_TIE = 1 - 1e-9
-
-_SAVED_NODES = """treeID int, nodeData struct<
-    id int, prediction double, impurity double, impurityStats array<double>, rawCount long,
-    gain double, leftChild int, rightChild int,
-    split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"""
-
-# The input and the bins that lead to the right, by node. Node n has the children 2n and 2n + 1.
-Routes = dict[int, tuple[int, int, int]]
 
 # A tree as tasks apply it: its routes, and what each leaf adds to the margin.
 Step = tuple[Routes, dict[int, float]]
@@ -64,6 +60,9 @@ class Node:
     def variance(self) -> float:
         return max(self.squares / self.weight - self.value**2, 0.0)
 
+    def summary(self) -> tuple[float, float, list[float], int]:
+        return self.value, self.variance, [self.weight, self.total, self.squares], int(self.rows)
+
 
 Tree = dict[int, Node]
 
@@ -81,14 +80,7 @@ class Booster:
         tasks = math.ceil(training.partitions / PARTITIONS_PER_TASK)
         self.training = CachedBlocks(self.bins, training.rows, tasks)
         self.validation = CachedBlocks(self.bins, validation, tasks)
-        # A node's sums list the bins of all inputs in a row. Each split has four places in it:
-        # the start of its input, the start and end of its right side, and the end of its input.
-        starts = np.cumsum([0, *self.bins.widths])
-        places = [
-            (starts[n], starts[n] + low, starts[n] + high, starts[n + 1])
-            for n, low, high, *_ in self.bins.splits
-        ]
-        self._places = np.array(places, dtype=int).reshape(-1, 4)
+        self._places = self.bins.places
 
     def close(self) -> None:
         self.training.close()
@@ -106,7 +98,8 @@ class Booster:
 
     def _add_tree(self) -> Step:
         tree, weight = self._grow(), self._weight_of(len(self.trees))
-        step = _routes(tree), {n: node.value * weight for n, node in tree.items() if not node.split}
+        leaves = {n: node.value * weight for n, node in tree.items() if not node.split}
+        step = routes_of(tree), leaves
         self.trees.append(tree)
         self.training.advance(partial(_after, [step]))
         return step
@@ -121,7 +114,7 @@ class Booster:
             smaller = [2 * n + (tree[2 * n].rows > tree[n].rows / 2) for n in parents]
             if not smaller or depth == self.boosting.depth:
                 break
-            summed = self._sums(_routes(tree), smaller)
+            summed = self._sums(routes_of(tree), smaller)
             level = summed | {n ^ 1: _without(level[n // 2], part) for n, part in summed.items()}
         return tree
 
@@ -145,26 +138,13 @@ class Booster:
         if gains.max() <= _EPSILON * node.squares / node.weight:
             return ()
         # The first of equal gains wins, so that rounding errors do not choose among them.
-        best = np.flatnonzero(enough)[np.argmax(gains >= _TIE * gains.max())]
+        best = np.flatnonzero(enough)[np.argmax(gains >= TIE * gains.max())]
         node.split, node.gain = self.bins.splits[best], float(gains.max())
         start, low, high, end = self._places[best]
         return _node(np.vstack([sums[start:low], sums[high:end]])), _node(sums[low:high])
 
     def model(self, count: int) -> GBTClassificationModel:
-        """The first ``count`` trees as an MLlib model, by way of MLlib's storage format."""
-        spark, folder, trees = self.spark, work_folder(self.spark, "trees"), self.trees[:count]
-        nodes = [(n, node) for n, tree in enumerate(trees) for node in _saved_nodes(tree)]
-        spark.createDataFrame(nodes, _SAVED_NODES).write.parquet(f"{folder}/data")
-        member = self._metadata("regression.DecisionTreeRegressionModel")
-        members = [(n, member, self._weight_of(n)) for n in range(len(trees))]
-        described = spark.createDataFrame(members, "treeID int, metadata string, weights double")
-        described.write.parquet(f"{folder}/treesMetadata")
-        whole = self._metadata("classification.GBTClassificationModel", numTrees=len(trees))
-        line = spark.createDataFrame([(whole,)], "value string").repartition(1)
-        line.write.text(f"{folder}/metadata")
-        return GBTClassificationModel.load(folder)
-
-    def _metadata(self, kind: str, **more) -> str:
+        """The first ``count`` trees as an MLlib model."""
         settings = {
             "impurity": "variance",
             "maxDepth": self.boosting.depth,
@@ -172,16 +152,9 @@ class Booster:
             "minInstancesPerNode": self.boosting.min_leaf_rows,
             "seed": self.boosting.seed,
         }
-        document = {
-            "class": f"org.apache.spark.ml.{kind}",
-            "timestamp": 0,
-            "sparkVersion": self.spark.version,
-            "uid": kind.split(".")[-1],
-            "paramMap": settings,
-            "defaultParamMap": {},
-            "numFeatures": self.bins.slots,
-        }
-        return json.dumps(document | more)
+        kind, trees = GBTClassificationModel, self.trees[:count]
+        weights = list(map(self._weight_of, range(len(trees))))
+        return as_model(self.spark, kind, trees, weights, self.bins.slots, settings, {})
 
 
 def _node(sums: np.ndarray) -> Node:
@@ -193,36 +166,11 @@ def _without(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
     return np.where(rest[:, :1] > 0, rest, 0.0)
 
 
-def _routes(tree: Tree) -> Routes:
-    return {number: node.split[:3] for number, node in tree.items() if node.split}
-
-
-def _saved_nodes(tree: Tree) -> Iterator[tuple]:
-    """MLlib numbers nodes depth first, which is the order of their paths from the root."""
-    ids = {number: place for place, number in enumerate(sorted(tree, key=bin))}
-    for number, node in tree.items():
-        split = (node.split.slot, [node.split.threshold], -1) if node.split else (-1, [], -1)
-        sums, rows = [node.weight, node.total, node.squares], int(node.rows)
-        children = ids.get(2 * number, -1), ids.get(2 * number + 1, -1)
-        yield ids[number], node.value, node.variance, sums, rows, node.gain, *children, split
-
-
-def _members(routes: Routes, codes: np.ndarray) -> dict[int, np.ndarray]:
-    """The places of a block's rows, by the leaf that they reach."""
-    members = {1: np.arange(codes.shape[1])}
-    for number, (column, low, high) in sorted(routes.items()):
-        rows = members.pop(number)
-        bins = codes[column].take(rows)
-        right = (bins >= low) & (bins < high)
-        members[2 * number], members[2 * number + 1] = rows.compress(~right), rows.compress(right)
-    return members
-
-
 def _after(steps: Sequence[Step], block: Block) -> Block:
     codes, fraud, margins = block
     margins = margins.copy()
     for routes, leaves in steps:
-        for leaf, rows in _members(routes, codes).items():
+        for leaf, rows in members(routes, codes, np.arange(len(fraud))).items():
             margins[rows] += leaves[leaf]
     return codes, fraud, margins
 
@@ -235,9 +183,9 @@ def _bin_sums(
     The first tree learns the label as -1 or 1, and later ones the slope of the logistic loss.
     """
     codes, fraud, margins = block
-    members = _members(routes, codes)
-    rows = np.concatenate([members[number] for number in nodes])
-    places = np.repeat(np.arange(len(nodes)), [len(members[number]) for number in nodes])
+    reached = members(routes, codes, np.arange(len(fraud)))
+    rows = np.concatenate([reached[number] for number in nodes])
+    places = np.repeat(np.arange(len(nodes)), [len(reached[number]) for number in nodes])
     groups, signs = 2 * places + fraud[rows], 2.0 * fraud[rows] - 1
     targets = signs if first else 4 * signs / (1 + np.exp(2 * signs * margins[rows]))
     terms, count, sums = (None, targets, targets**2), np.intp(2 * len(nodes)), []
