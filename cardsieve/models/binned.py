@@ -136,7 +136,8 @@ class CachedBlocks:
             self._previous.unpersist()
         self._previous, self.steps = self.current, self.steps + 1
         self.current = self.current.map(step).persist(StorageLevel.MEMORY_AND_DISK)
-        if self.steps % STEPS_PER_CHECKPOINT == 0:
+        # The first checkpoint comes at once: until then, every task carries the rows' whole plan.
+        if (self.steps - 1) % STEPS_PER_CHECKPOINT == 0:
             self.current.checkpoint()
 
     def close(self) -> None:
@@ -144,17 +145,6 @@ class CachedBlocks:
             blocks.unpersist()
 
 
-def members(routes: Routes, codes: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
-    """The places of some rows of a block, by the leaf that they reach."""
-    reached = {1: rows}
-    for number, (column, low, high) in sorted(routes.items()):
-        rows = reached.pop(number)
-        bins = codes[column].take(rows)
-        right = (bins >= low) & (bins < high)
-        reached[2 * number], reached[2 * number + 1] = rows.compress(~right), rows.compress(right)
-    return reached
-
-
 def _sample(rows: DataFrame, share: float, seed: int) -> DataFrame:
     """The rows from which MLlib takes its bin edges. PySpark's own samplers draw other ones."""
     if share == 1:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel
 
-from cardsieve.models.binned import PARTITIONS_PER_TASK, TIE, Bins, Block, Routes, Split, members
+from cardsieve.models.binned import PARTITIONS_PER_TASK, TIE, Bins, Block, Routes, Split
 from cardsieve.models.encoding import Encoding
 from cardsieve.models.ensembles import as_model, routes_of
 from cardsieve.models.learners import Forest, TrainingSet
@@ -130,7 +130,7 @@ class _Rules:
         cells = 2 * codes.astype(np.min_scalar_type(2 * max(self.widths))) + fraud
         for tree_no, (routes, nodes) in growing.items():
             draws, counts = self.draws(tree_no, part, len(fraud)), [np.zeros(0)]
-            reached = members(routes, codes, np.flatnonzero(draws > 0))
+            reached = _members(routes, codes, np.flatnonzero(draws > 0))
             for number, needed in zip(nodes, self.offers(tree_no, nodes)[2]):
                 rows = reached[number]
                 times = draws.take(rows).astype(float)
@@ -167,6 +167,17 @@ class _Rules:
         return np.concatenate([rows, classes * self.weights], axis=-1).tolist()
 
 
+def _members(routes: Routes, codes: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    """The places of some rows of a block, by the leaf that they reach."""
+    reached = {1: rows}
+    for number, (column, low, high) in sorted(routes.items()):
+        rows = reached.pop(number)
+        bins = codes[column].take(rows)
+        right = (bins >= low) & (bins < high)
+        reached[2 * number], reached[2 * number + 1] = rows.compress(~right), rows.compress(right)
+    return reached
+
+
 def _gains(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How far each split lowers the Gini impurity; 0 if one of its sides is empty."""
     on_left, on_right = left.sum(axis=1), right.sum(axis=1)

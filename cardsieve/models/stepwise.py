@@ -8,11 +8,13 @@ Bins, loss and gains are MLlib's. But of two splits with equal gains the first i
 in MLlib the one that rounding errors favour. From such a tie on, the two models can differ.
 """
 
+import gc
 import math
 import operator
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 from pyspark import RDD
@@ -27,7 +29,6 @@ from cardsieve.models.binned import (
     CachedBlocks,
     Routes,
     Split,
-    members,
 )
 from cardsieve.models.encoding import Encoding
 from cardsieve.models.ensembles import as_model, routes_of
@@ -36,6 +37,7 @@ from cardsieve.models.learners import Boosting, TrainingSet
 ROUNDS_AT_ONCE = 10
 
 _EPSILON = float(np.finfo(float).eps)
+_MANY_OBJECTS = 20_000
 
 # A tree as tasks apply it: its routes, and what each leaf adds to the margin.
 Step = tuple[Routes, dict[int, float]]
@@ -166,15 +168,40 @@ def _without(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
     return np.where(rest[:, :1] > 0, rest, 0.0)
 
 
+def _rows_at(routes: Routes, codes: np.ndarray, nodes: Collection[int]) -> dict[int, np.ndarray]:
+    """The places of a block's rows that reach some nodes, none of which lies below another.
+
+    Boosted trees are shallow, so comparing whole columns is quicker than picking rows at each fork.
+    """
+    on_the_way = {number >> up for number in nodes for up in range(number.bit_length())}
+    found, waiting = {}, [(1, np.ones(codes.shape[1], dtype=bool))]
+    while waiting:
+        number, here = waiting.pop()
+        if number in nodes:
+            found[number] = np.flatnonzero(here)
+        elif number in on_the_way:
+            column, low, high = routes[number]
+            right = (codes[column] >= low) & (codes[column] < high) & here
+            waiting += (2 * number, here ^ right), (2 * number + 1, right)
+    return found
+
+
 def _after(steps: Sequence[Step], block: Block) -> Block:
     codes, fraud, margins = block
     margins = margins.copy()
     for routes, leaves in steps:
-        for leaf, rows in members(routes, codes, np.arange(len(fraud))).items():
+        for leaf, rows in _rows_at(routes, codes, leaves).items():
             margins[rows] += leaves[leaf]
     return codes, fraud, margins
 
 
+def _spare_imports() -> None:
+    """Keep a reused worker from searching its imported modules for garbage after every task."""
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def _bin_sums(
     routes: Routes, nodes: list[int], widths: list[int], first: bool, block: Block
 ) -> np.ndarray:
@@ -183,20 +210,27 @@ def _bin_sums(
     The first tree learns the label as -1 or 1, and later ones the slope of the logistic loss.
     """
     codes, fraud, margins = block
-    reached = members(routes, codes, np.arange(len(fraud)))
-    rows = np.concatenate([reached[number] for number in nodes])
-    places = np.repeat(np.arange(len(nodes)), [len(reached[number]) for number in nodes])
-    groups, signs = 2 * places + fraud[rows], 2.0 * fraud[rows] - 1
-    targets = signs if first else 4 * signs / (1 + np.exp(2 * signs * margins[rows]))
-    terms, count, sums = (None, targets, targets**2), np.intp(2 * len(nodes)), []
-    for column, width in zip(codes, widths):
-        keys = column.take(rows) * count + groups
-        sums.append([np.bincount(keys, term, width * count) for term in terms])
-    return np.concatenate(sums, axis=1).reshape(len(terms), -1, len(nodes), 2)
+    groups = fraud.astype(np.min_scalar_type(2 * len(nodes) * max(widths)))
+    if routes:
+        reached = _rows_at(routes, codes, nodes)
+        rows = np.concatenate([reached[number] for number in nodes])
+        places = np.arange(len(nodes), dtype=groups.dtype).repeat([len(reached[n]) for n in nodes])
+        codes, fraud, margins = codes.take(rows, axis=1), fraud.take(rows), margins.take(rows)
+        groups = 2 * places + fraud
+    signs = 2.0 * fraud - 1
+    targets = signs if first else 4 * signs / (1 + np.exp(2 * signs * margins))
+    terms, count = (None, targets, targets**2), 2 * len(nodes)
+    keys, sums = np.empty(len(fraud), dtype=np.intp), np.empty((len(terms), sum(widths) * count))
+    for column, width, start in zip(codes, widths, accumulate(widths, initial=0)):
+        keys[:] = column * groups.dtype.type(count) + groups
+        for term, cells in zip(terms, sums[:, start * count : (start + width) * count]):
+            cells[:] = np.bincount(keys, term, len(cells))
+    return sums.reshape(len(terms), -1, len(nodes), 2)
 
 
 def _weighted(fraud_weight: float, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """The sums of a task's blocks, by node and bin, with the two classes weighed together."""
+    _spare_imports()
     sums = sum(blocks)
     if np.ndim(sums):
         legit, fraud = np.moveaxis(sums, -1, 0)

@@ -1,8 +1,10 @@
 """Boosting tree by tree on binned rows, set against MLlib and against brute force."""
 
+import gc
 from contextlib import closing
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
@@ -69,6 +71,37 @@ def test_a_large_set_grows_each_tree_once_and_stops_with_the_curve(data, monkeyp
     assert (model.getNumTrees, len(curve), len(grown)) == (1, 3, stepwise.ROUNDS_AT_ONCE)
 
 
+def test_later_tasks_carry_no_plan_and_search_no_imports_for_garbage(data):
+    encoding, training = data.encoding, data.training.with_places(data.encoding)
+    validation = encoding.with_places(data.validation)
+    with closing(Booster(replace(FEW, trees=2), training, validation, encoding)) as booster:
+        list(booster.pr_areas())
+        assert b"ShuffledRowRDD" not in booster.training.current.toDebugString()
+        weighted = stepwise._weighted
+        task = booster.training.current.mapPartitions(
+            lambda _: [gc.unfreeze(), *weighted(1.0, []), gc.get_freeze_count()][1:]
+        )
+        assert min(task.collect()) > 10_000
+
+
+def test_the_sums_of_some_nodes_equal_those_made_row_by_row():
+    chance, widths, nodes = np.random.default_rng(0), [200, 5], [7, 4]
+    codes = chance.integers(0, widths, (500, 2)).T.astype(np.uint8)
+    fraud, margins = chance.random(500) < 0.3, chance.normal(size=500)
+    routes = {1: (0, 90, 200), 2: (1, 2, 3), 3: (0, 150, 200)}
+    expected = np.zeros((3, sum(widths), len(nodes), 2))
+    for bins, label, margin in zip(codes.T.tolist(), fraud.astype(int), margins):
+        number, sign = 1, 2 * label - 1
+        while number in routes:
+            place, low, high = routes[number]
+            number = 2 * number + (low <= bins[place] < high)
+        slope = 4 * sign / (1 + np.exp(2 * sign * margin))
+        for cell in (bins[0], widths[0] + bins[1]) if number in nodes else ():
+            expected[:, cell, nodes.index(number), label] += 1, slope, slope**2
+    sums = stepwise._bin_sums(routes, nodes, widths, False, (codes, fraud, margins))
+    assert sums == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_and_no_validation_rows_give_one_leaf(spark, awkward_dir, label):
     data = CardData.of(Catalog(spark, awkward_dir).cards().where(F.col("is_fraud") == label))
