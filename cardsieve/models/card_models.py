@@ -15,7 +15,8 @@ from cardsieve.models import versions
 from cardsieve.models.early_stopping import EarlyStopping, Round
 from cardsieve.models.encoding import Encoding, fit_card_encoding
 from cardsieve.models.forest import fit_forest
-from cardsieve.models.learners import Boosting, Forest, Linear, TrainingSet, with_probability
+from cardsieve.models.learners import Boosting, Forest, Linear, TrainingSet, TreeModel
+from cardsieve.models.node_tables import NodeTable
 from cardsieve.operators.balance import labelled
 from cardsieve.operators.features import (
     CARD_CATEGORICAL,
@@ -25,7 +26,7 @@ from cardsieve.operators.features import (
 )
 from cardsieve.operators.frames import fenced
 from cardsieve.operators.sampling import split_by_transaction
-from cardsieve.operators.thresholds import calibrated_thresholds
+from cardsieve.operators.thresholds import CALIBRATED_MODELS, calibrated_thresholds
 from cardsieve.session import checkpointed, side_by_side
 from cardsieve.sources import files
 
@@ -95,6 +96,7 @@ class CardModels:
     encoding: Encoding
     models: dict
     metadata: dict = field(default_factory=dict)
+    node_tables: dict[TreeModel, NodeTable] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def fit(cls, cards: DataFrame, settings: CardSettings = CardSettings()) -> "CardModels":
@@ -109,7 +111,8 @@ class CardModels:
         timed_steps = (partial(timed, step) for step in steps)
         models, seconds = zip(*side_by_side(cards.sparkSession, *timed_steps))
         fitted = cls(encoding, dict(zip(MODELS, models)))
-        thresholds = calibrated_thresholds(fitted.score_features(data.validation), "label")
+        scored = fitted.score_features(data.validation, CALIBRATED_MODELS)
+        thresholds = calibrated_thresholds(scored, "label")
         metadata = {
             "lr_threshold": thresholds.lr,
             "xgb_threshold": thresholds.xgb,
@@ -137,7 +140,8 @@ class CardModels:
 
     def score_features(self, rows: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
         """Add ``<model>_score`` to rows that have their features already."""
-        rows = fenced(self.encoding.with_columns(rows, {"_vector": self.encoding.tree_vector()}))
+        inputs, flag_counts = zip(*self.encoding.tree_inputs())
+        rows = fenced(self.encoding.with_columns(rows, {"_inputs": F.array(*inputs)}))
         for name in models:
             model = self.models[name]
             if isinstance(model, LinearRegressionModel):
@@ -145,8 +149,11 @@ class CardModels:
                 score = {f"{name}_score": product + model.intercept}
                 rows = self.encoding.with_columns(rows, score)
             else:
-                rows = with_probability(rows, model, "_vector", f"{name}_score")
-        return rows.drop("_vector")
+                if model not in self.node_tables:
+                    self.node_tables[model] = NodeTable.of(rows.sparkSession, model)
+                probability = self.node_tables[model].probability("_inputs", flag_counts)
+                rows = rows.withColumn(f"{name}_score", probability)
+        return rows.drop("_inputs")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the models in a folder, all at once."""
