@@ -21,7 +21,10 @@ from cardsieve.session import shared_folder
 
 EDGE_SAMPLE_ROWS = 10_000
 BATCHES_PER_BLOCK = 12
-STEPS_PER_CHECKPOINT = 40
+STEPS_PER_CHECKPOINT = 10
+
+# Blocks are pickled already. A serialized level would make the JVM copy them on every pass.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 # Binned rows are small, so one task takes several partitions of the training set.
 PARTITIONS_PER_TASK = 5
@@ -46,6 +49,11 @@ class Split(NamedTuple):
     threshold: float
 
 
+def goes_right(bins: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Which rows a split sends right. Its right side is one bin, or all bins from one on."""
+    return bins == low if high == low + 1 else bins >= low
+
+
 @dataclass(frozen=True)
 class Bins:
     """The inputs of a tree vector, the edges of their bins, and every split that these allow."""
@@ -127,7 +135,7 @@ class CachedBlocks:
 
     def __init__(self, bins: Bins, rows: DataFrame, partitions: int):
         shared_folder(rows.sparkSession)
-        self.current = bins.blocks(rows, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        self.current = bins.blocks(rows, partitions).persist(BLOCK_STORAGE)
         self._previous, self.steps = None, 0
 
     def advance(self, step: Callable[[Block], Block]) -> None:
@@ -135,7 +143,7 @@ class CachedBlocks:
         if self._previous:
             self._previous.unpersist()
         self._previous, self.steps = self.current, self.steps + 1
-        self.current = self.current.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+        self.current = self.current.map(step).persist(BLOCK_STORAGE)
         # The first checkpoint comes at once: until then, every task carries the rows' whole plan.
         if (self.steps - 1) % STEPS_PER_CHECKPOINT == 0:
             self.current.checkpoint()

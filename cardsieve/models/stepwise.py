@@ -29,6 +29,7 @@ from cardsieve.models.binned import (
     CachedBlocks,
     Routes,
     Split,
+    goes_right,
 )
 from cardsieve.models.encoding import Encoding
 from cardsieve.models.ensembles import as_model, routes_of
@@ -36,6 +37,9 @@ from cardsieve.models.learners import Boosting, TrainingSet
 
 ROUNDS_AT_ONCE = 10
 
+# Caching the rows anew costs far more than taking them through the last few trees again.
+TREES_PER_REWRITE = 4
+
 _EPSILON = float(np.finfo(float).eps)
 _MANY_OBJECTS = 20_000
 
@@ -83,6 +87,7 @@ class Booster:
         self.training = CachedBlocks(self.bins, training.rows, tasks)
         self.validation = CachedBlocks(self.bins, validation, tasks)
         self._places = self.bins.places
+        self._pending: list[Step] = []
 
     def close(self) -> None:
         self.training.close()
@@ -102,8 +107,11 @@ class Booster:
         tree, weight = self._grow(), self._weight_of(len(self.trees))
         leaves = {n: node.value * weight for n, node in tree.items() if not node.split}
         step = routes_of(tree), leaves
+        self._pending.append(step)
+        if len(self.trees) % TREES_PER_REWRITE == 0:
+            self.training.advance(partial(_after, self._pending))
+            self._pending = []
         self.trees.append(tree)
-        self.training.advance(partial(_after, [step]))
         return step
 
     def _grow(self) -> Tree:
@@ -122,7 +130,8 @@ class Booster:
 
     def _sums(self, routes: Routes, nodes: list[int]) -> dict[int, np.ndarray]:
         """The four sums of a ``Node`` for every bin of some nodes, over all training rows."""
-        of_block = partial(_bin_sums, routes, nodes, self.bins.widths, not self.trees)
+        widths, first = self.bins.widths, not self.trees
+        of_block = partial(_bin_sums, routes, nodes, widths, first, pending=self._pending)
         of_task = partial(_weighted, self.fraud_weight)
         sums = self.training.current.map(of_block).mapPartitions(of_task).reduce(operator.add)
         return dict(zip(nodes, sums))
@@ -181,17 +190,30 @@ def _rows_at(routes: Routes, codes: np.ndarray, nodes: Collection[int]) -> dict[
             found[number] = np.flatnonzero(here)
         elif number in on_the_way:
             column, low, high = routes[number]
-            right = (codes[column] >= low) & (codes[column] < high) & here
+            right = goes_right(codes[column], low, high) & here
             waiting += (2 * number, here ^ right), (2 * number + 1, right)
     return found
 
 
+def _leaf_numbers(routes: Routes, codes: np.ndarray, number: np.unsignedinteger) -> np.ndarray:
+    """The leaf below a node that each row would reach, chosen for all rows at once at each fork."""
+    if number not in routes:
+        return number
+    column, low, high = routes[number]
+    left, right = (_leaf_numbers(routes, codes, 2 * number + side) for side in (0, 1))
+    # A negative difference wraps around, and comes right again in the sum.
+    reached = np.subtract(right, left) * goes_right(codes[column], low, high).view(np.uint8)
+    reached += left
+    return reached
+
+
 def _after(steps: Sequence[Step], block: Block) -> Block:
     codes, fraud, margins = block
-    margins = margins.copy()
     for routes, leaves in steps:
-        for leaf, rows in _rows_at(routes, codes, leaves).items():
-            margins[rows] += leaves[leaf]
+        values = np.zeros(max(leaves) + 1)
+        values[list(leaves)] = list(leaves.values())
+        root = np.min_scalar_type(max(leaves)).type(1)
+        margins = margins + values.take(_leaf_numbers(routes, codes, root), mode="wrap")
     return codes, fraud, margins
 
 
@@ -203,11 +225,17 @@ def _spare_imports() -> None:
 
 
 def _bin_sums(
-    routes: Routes, nodes: list[int], widths: list[int], first: bool, block: Block
+    routes: Routes,
+    nodes: list[int],
+    widths: list[int],
+    first: bool,
+    block: Block,
+    pending: Sequence[Step] = (),
 ) -> np.ndarray:
     """A block's rows, targets and squared targets, summed by bin, node and class.
 
     The first tree learns the label as -1 or 1, and later ones the slope of the logistic loss.
+    ``pending`` are the trees that the block's margins do not include yet.
     """
     codes, fraud, margins = block
     groups = fraud.astype(np.min_scalar_type(2 * len(nodes) * max(widths)))
@@ -215,8 +243,9 @@ def _bin_sums(
         reached = _rows_at(routes, codes, nodes)
         rows = np.concatenate([reached[number] for number in nodes])
         places = np.arange(len(nodes), dtype=groups.dtype).repeat([len(reached[n]) for n in nodes])
-        codes, fraud, margins = codes.take(rows, axis=1), fraud.take(rows), margins.take(rows)
+        codes, fraud, margins = (part.take(rows, axis=-1, mode="wrap") for part in block)
         groups = 2 * places + fraud
+    *_, margins = _after(pending, (codes, fraud, margins))
     signs = 2.0 * fraud - 1
     targets = signs if first else 4 * signs / (1 + np.exp(2 * signs * margins))
     terms, count = (None, targets, targets**2), 2 * len(nodes)

@@ -110,3 +110,32 @@ def test_one_class_and_no_validation_rows_give_one_leaf(spark, awkward_dir, labe
     assert model.totalNumNodes == 1
     scores, _ = scored(replace(data, validation=data.training.rows), model)
     assert {round(score) for score in scores} == {label}
+
+
+def test_rows_cached_anew_only_now_and_then_give_the_same_trees(data, monkeypatch):
+    encoding, training = data.encoding, data.training.with_places(data.encoding)
+    validation, boosting = encoding.with_places(data.validation), Boosting(trees=7, depth=2)
+    with closing(Booster(boosting, training, validation, encoding)) as seldom:
+        areas = list(seldom.pr_areas())
+    assert seldom.training.steps == 2
+    monkeypatch.setattr(stepwise, "TREES_PER_REWRITE", 1)
+    with closing(Booster(boosting, training, validation, encoding)) as always:
+        assert list(always.pr_areas()) == areas
+    assert (always.training.steps, always.trees) == (7, seldom.trees)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 7, 9])
+def test_a_tree_adds_the_value_of_each_rows_leaf(depth):
+    chance = np.random.default_rng(depth)
+    codes, margins = chance.integers(0, 8, (5, 300), dtype=np.uint8), chance.normal(size=300)
+    lows = enumerate(chance.integers(1, 7, 2**depth - 1).tolist(), start=1)
+    routes = {n: (n % 5, low, 8 if n % 3 else low + 1) for n, low in lows}
+    leaves = {n: chance.normal() for n in range(2**depth, 2 ** (depth + 1))}
+    expected = []
+    for bins, margin in zip(codes.T.tolist(), margins):
+        number = 1
+        while number in routes:
+            place, low, high = routes[number]
+            number = 2 * number + (low <= bins[place] < high)
+        expected.append(margin + leaves[number])
+    assert stepwise._after([(routes, leaves)], (codes, None, margins))[2].tolist() == expected
