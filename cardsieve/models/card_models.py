@@ -171,7 +171,13 @@ class CardModels:
         metadata = _metadata(spark, folder) if has_metadata else {}
         encoding = Encoding.load(spark, folder)
         loaders = (partial(_MODEL_CLASSES[model].load, f"{folder}/{model}") for model in MODELS)
-        return cls(encoding, dict(zip(MODELS, side_by_side(spark, *loaders))), metadata)
+        models = dict(zip(MODELS, side_by_side(spark, *loaders)))
+        node_tables = {
+            model: NodeTable.read(spark, model, f"{folder}/{name}")
+            for name, model in models.items()
+            if isinstance(model, TreeModel)
+        }
+        return cls(encoding, models, metadata, node_tables)
 
 
 def _metadata(spark: SparkSession, folder: str) -> dict:

@@ -63,3 +63,13 @@ def test_batches_get_the_scores_that_mllib_gives_row_by_row(cards, models, monke
     scored = scores_of(models, cards)
     assert column(scored, "rf_score") == column(expected, "rf")
     assert column(scored, "xgb_score") == pytest.approx(column(expected, "xgb"), abs=1e-14, rel=0)
+
+
+def test_reloaded_models_score_alike_from_their_saved_nodes(
+    spark, cards, models, tmp_path, monkeypatch
+):
+    expected = scores_of(models, cards)
+    models.save(spark, str(tmp_path))
+    monkeypatch.delattr(JavaTransformer, "_transform")
+    monkeypatch.delattr("cardsieve.models.node_tables.work_folder")
+    assert scores_of(CardModels.load(spark, str(tmp_path)), cards) == expected
