@@ -9,7 +9,7 @@ from cardsieve.models.card_models import CardModels
 from cardsieve.models.encoding import fit_card_encoding
 from cardsieve.models.learners import Boosting, Forest, Linear, TrainingSet, with_probability
 from cardsieve.operators.features import CARD_CATEGORICAL, CARD_FEATURES, CARD_NUMERIC
-from tests.support import column, rows_of
+from tests.support import column, rows_of, settings
 
 TREES = ("rf", "xgb")
 SCORED = ("id", "lr_score", "rf_score", "xgb_score")
@@ -73,3 +73,15 @@ def test_reloaded_models_score_alike_from_their_saved_nodes(
     monkeypatch.delattr(JavaTransformer, "_transform")
     monkeypatch.delattr("cardsieve.models.node_tables.work_folder")
     assert scores_of(CardModels.load(spark, str(tmp_path)), cards) == expected
+
+
+def test_a_stream_in_tiny_batches_scores_as_the_stored_table(
+    spark, cards, models, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(JavaTransformer, "_transform")
+    cards.write.parquet(f"{tmp_path}/cards")
+    stream = spark.readStream.schema(cards.schema).parquet(f"{tmp_path}/cards")
+    writer = models.score_features(stream).select(*SCORED).writeStream.trigger(availableNow=True)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        writer.start(f"{tmp_path}/live", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/live").orderBy("id")) == scores_of(models, cards)
