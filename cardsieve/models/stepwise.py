@@ -14,7 +14,6 @@ import operator
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 from pyspark import RDD
@@ -43,6 +42,9 @@ TREES_PER_REWRITE = 4
 _EPSILON = float(np.finfo(float).eps)
 _MANY_OBJECTS = 20_000
 
+# A joint table of several inputs pays if it is far smaller than the rows and fits a core's cache.
+_ROWS_PER_CELL, _MAX_CELLS = 4, 2**14
+
 # A tree as tasks apply it: its routes, and what each leaf adds to the margin.
 Step = tuple[Routes, dict[int, float]]
 
@@ -224,6 +226,18 @@ def _spare_imports() -> None:
         gc.freeze()
 
 
+def _joint_inputs(widths: list[int], cells: int) -> list[list[int]]:
+    """Runs of inputs whose bins make at most ``cells`` combinations; a wider input stays alone."""
+    runs, size = [], math.inf
+    for number, width in enumerate(widths):
+        if size * width > cells:
+            runs.append([])
+            size = 1
+        runs[-1].append(number)
+        size *= width
+    return runs
+
+
 def _bin_sums(
     routes: Routes,
     nodes: list[int],
@@ -235,10 +249,11 @@ def _bin_sums(
     """A block's rows, targets and squared targets, summed by bin, node and class.
 
     The first tree learns the label as -1 or 1, and later ones the slope of the logistic loss.
-    ``pending`` are the trees that the block's margins do not include yet.
+    ``pending`` are the trees that the block's margins do not include yet. Several inputs are summed
+    in one pass, into a joint table from which each input's own sums follow.
     """
     codes, fraud, margins = block
-    groups = fraud.astype(np.min_scalar_type(2 * len(nodes) * max(widths)))
+    groups = fraud.astype(np.min_scalar_type(max(2 * len(nodes) * max(widths), _MAX_CELLS)))
     if routes:
         reached = _rows_at(routes, codes, nodes)
         rows = np.concatenate([reached[number] for number in nodes])
@@ -249,12 +264,19 @@ def _bin_sums(
     signs = 2.0 * fraud - 1
     targets = signs if first else 4 * signs / (1 + np.exp(2 * signs * margins))
     terms, count = (None, targets, targets**2), 2 * len(nodes)
-    keys, sums = np.empty(len(fraud), dtype=np.intp), np.empty((len(terms), sum(widths) * count))
-    for column, width, start in zip(codes, widths, accumulate(widths, initial=0)):
-        keys[:] = column * groups.dtype.type(count) + groups
-        for term, cells in zip(terms, sums[:, start * count : (start + width) * count]):
-            cells[:] = np.bincount(keys, term, len(cells))
-    return sums.reshape(len(terms), -1, len(nodes), 2)
+    keys, sums = np.empty(len(fraud), dtype=np.intp), []
+    for run in _joint_inputs(widths, min(len(fraud) // _ROWS_PER_CELL, _MAX_CELLS) // count):
+        cells, shape = groups, [widths[n] for n in run]
+        for n in run:
+            cells = cells * widths[n] + codes[n]
+        keys[:] = cells
+        joint = np.array([np.bincount(keys, term, count * math.prod(shape)) for term in terms])
+        for width in shape[:-1]:
+            joint = joint.reshape(len(terms) * count, width, -1)
+            sums.append(joint.sum(axis=2))
+            joint = joint.sum(axis=1)
+        sums.append(joint.reshape(len(terms) * count, -1))
+    return np.moveaxis(np.hstack(sums, dtype=float).reshape(len(terms), len(nodes), 2, -1), -1, 1)
 
 
 def _weighted(fraud_weight: float, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -139,3 +139,20 @@ def test_a_tree_adds_the_value_of_each_rows_leaf(depth):
             number = 2 * number + (low <= bins[place] < high)
         expected.append(margin + leaves[number])
     assert stepwise._after([(routes, leaves)], (codes, None, margins))[2].tolist() == expected
+
+
+def test_many_rows_are_summed_for_several_inputs_in_one_pass(monkeypatch):
+    chance, widths = np.random.default_rng(0), [65, 65, 9, 1, 2, 255]
+    codes = chance.integers(0, widths, (70_000, len(widths))).T.astype(np.uint8)
+    fraud, margins = chance.random(70_000) < 0.3, chance.normal(size=70_000)
+    signs = 2.0 * fraud - 1
+    slopes = 4 * signs / (1 + np.exp(2 * signs * margins))
+    expected = np.zeros((3, sum(widths), 1, 2))
+    for bins, start in zip(codes, np.cumsum([0, *widths])):
+        for power in range(3):
+            np.add.at(expected[power], (start + bins, 0, fraud.astype(int)), slopes**power)
+    passes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: passes.append(1) or bincount(*given))
+    sums = stepwise._bin_sums({}, [1], widths, False, (codes, fraud, margins))
+    assert sums == pytest.approx(expected, rel=1e-10)
+    assert len(passes) == 2 * 3
