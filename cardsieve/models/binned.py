@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.models.encoding import Encoding
 from cardsieve.models.learners import Boosting, Forest, TrainingSet
+from cardsieve.models.passes import promptly
 from cardsieve.session import shared_folder
 
 EDGE_SAMPLE_ROWS = 10_000
@@ -143,7 +144,8 @@ class CachedBlocks:
         if self._previous:
             self._previous.unpersist()
         self._previous, self.steps = self.current, self.steps + 1
-        self.current = self.current.map(step).persist(BLOCK_STORAGE)
+        stepped = self.current.mapPartitions(lambda blocks: map(step, promptly(blocks)))
+        self.current = stepped.persist(BLOCK_STORAGE)
         # The first checkpoint comes at once: until then, every task carries the rows' whole plan.
         if (self.steps - 1) % STEPS_PER_CHECKPOINT == 0:
             self.current.checkpoint()

@@ -21,6 +21,7 @@ from cardsieve.models.binned import PARTITIONS_PER_TASK, TIE, Bins, Block, Route
 from cardsieve.models.encoding import Encoding
 from cardsieve.models.ensembles import as_model, routes_of
 from cardsieve.models.learners import Forest, TrainingSet
+from cardsieve.models.passes import promptly
 
 # Up to this size, MLlib's own learner is quick enough.
 SMALL_ROWS = 100_000
@@ -124,7 +125,7 @@ class _Rules:
         self, growing: dict[int, tuple[Routes, list[int]]], part: int, blocks: Iterable[Block]
     ) -> Iterator[tuple[int, np.ndarray]]:
         """For each tree, a partition's drawn rows by open node, needed input, bin and class."""
-        if not (blocks := list(blocks)):
+        if not (blocks := list(promptly(blocks))):
             return
         codes, fraud = (np.hstack([block[n] for block in blocks]) for n in (0, 1))
         cells = 2 * codes.astype(np.min_scalar_type(2 * max(self.widths))) + fraud

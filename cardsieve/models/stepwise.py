@@ -10,10 +10,10 @@ in MLlib the one that rounding errors favour. From such a tie on, the two models
 
 import gc
 import math
-import operator
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark import RDD
@@ -33,12 +33,20 @@ from cardsieve.models.binned import (
 from cardsieve.models.encoding import Encoding
 from cardsieve.models.ensembles import as_model, routes_of
 from cardsieve.models.learners import Boosting, TrainingSet
+from cardsieve.models.passes import Passes, promptly
 
 ROUNDS_AT_ONCE = 10
 
 # Caching the rows anew costs far more than taking them through the last few trees again.
 TREES_PER_REWRITE = 4
 
+# Trees often open with the same split as a recent tree. The pass over the root also sums the
+# smaller side of such splits, if that has few rows, and so mostly spares the next pass.
+OPENINGS_AHEAD, MAX_OPENING_SHARE = 3, 0.2
+
+# Bands only spread the ranking over tasks, so few of a block's rows are enough to place them.
+_ROWS_PER_BAND = 256
+
 _EPSILON = float(np.finfo(float).eps)
 _MANY_OBJECTS = 20_000
 
@@ -48,6 +56,12 @@ _ROWS_PER_CELL, _MAX_CELLS = 4, 2**14
 # A tree as tasks apply it: its routes, and what each leaf adds to the margin.
 Step = tuple[Routes, dict[int, float]]
 
+# Some nodes of one level, with the routes that lead to them.
+Level = tuple[Routes, list[int]]
+
+# A block's distinct keys in one band, and how many of its rows rank before the band and up to each.
+Ranks = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass
 class Node:
@@ -88,8 +102,10 @@ class Booster:
         tasks = math.ceil(training.partitions / PARTITIONS_PER_TASK)
         self.training = CachedBlocks(self.bins, training.rows, tasks)
         self.validation = CachedBlocks(self.bins, validation, tasks)
+        self._passes = Passes(partial(_task_sums, self.bins.widths, self.fraud_weight))
         self._places = self.bins.places
         self._pending: list[Step] = []
+        self._openings: list[Level] = []
 
     def close(self) -> None:
         self.training.close()
@@ -117,7 +133,8 @@ class Booster:
         return step
 
     def _grow(self) -> Tree:
-        level = self._sums({}, [1])
+        openings = self._openings
+        level, *ahead = self._sums(({}, [1]), *openings)
         tree = {1: _node(level[1][: self.bins.widths[0]])}
         for depth in range(1, self.boosting.depth + 1):
             for number, sums in level.items():
@@ -126,27 +143,28 @@ class Booster:
             smaller = [2 * n + (tree[2 * n].rows > tree[n].rows / 2) for n in parents]
             if not smaller or depth == self.boosting.depth:
                 break
-            summed = self._sums(routes_of(tree), smaller)
+            wanted = routes_of(tree), smaller
+            if depth == 1 and tree[smaller[0]].rows <= MAX_OPENING_SHARE * tree[1].rows:
+                self._openings = [wanted, *(o for o in openings if o != wanted)][:OPENINGS_AHEAD]
+            summed = ahead[openings.index(wanted)] if wanted in openings else self._sums(wanted)[0]
             level = summed | {n ^ 1: _without(level[n // 2], part) for n, part in summed.items()}
         return tree
 
-    def _sums(self, routes: Routes, nodes: list[int]) -> dict[int, np.ndarray]:
+    def _sums(self, *levels: Level) -> list[dict[int, np.ndarray]]:
         """The four sums of a ``Node`` for every bin of some nodes, over all training rows."""
-        widths, first = self.bins.widths, not self.trees
-        of_block = partial(_bin_sums, routes, nodes, widths, first, pending=self._pending)
-        of_task = partial(_weighted, self.fraud_weight)
-        sums = self.training.current.map(of_block).mapPartitions(of_task).reduce(operator.add)
-        return dict(zip(nodes, sums))
+        request = levels, not self.trees, self._pending
+        sums = iter(self._passes.total(self.training.current, *request))
+        return [{number: next(sums) for number in nodes} for _, nodes in levels]
 
     def _split(self, node: Node, sums: np.ndarray) -> tuple[Node, ...]:
         """Give a node the split that lowers its variance most, if any, and return its children."""
         below = np.vstack([np.zeros(4), sums.cumsum(axis=0)])
-        start, low, high, end = below[self._places.T]
+        start, low, high, end = below.take(self._places.T, axis=0)
         left, right = (low - start) + (end - high), high - low
         enough = np.minimum(left[:, 0], right[:, 0]) >= self.boosting.min_leaf_rows
         if node.variance < _EPSILON or not enough.any():
             return ()
-        left, right = left[enough].T, right[enough].T
+        left, right = left.compress(enough, axis=0).T, right.compress(enough, axis=0).T
         gains = left[1] * right[1] * ((left[2] / left[1] - right[2] / right[1]) / node.weight) ** 2
         if gains.max() <= _EPSILON * node.squares / node.weight:
             return ()
@@ -238,28 +256,34 @@ def _joint_inputs(widths: list[int], cells: int) -> list[list[int]]:
     return runs
 
 
+def _picked(routes: Routes, nodes: list[int], block: Block) -> tuple[np.ndarray, ...]:
+    """A block's rows that reach some nodes, and a number for each one's node and class."""
+    if not routes:
+        return *block, block[1]
+    reached = _rows_at(routes, block[0], nodes)
+    rows = np.concatenate([reached[number] for number in nodes])
+    places = np.arange(len(nodes), dtype=np.uint32).repeat([len(reached[n]) for n in nodes])
+    codes, fraud, margins = (part.take(rows, axis=-1, mode="wrap") for part in block)
+    return codes, fraud, margins, 2 * places + fraud
+
+
 def _bin_sums(
     routes: Routes,
     nodes: list[int],
     widths: list[int],
     first: bool,
-    block: Block,
+    *blocks: Block,
     pending: Sequence[Step] = (),
 ) -> np.ndarray:
-    """A block's rows, targets and squared targets, summed by bin, node and class.
+    """Some blocks' rows, targets and squared targets, summed by bin, node and class.
 
     The first tree learns the label as -1 or 1, and later ones the slope of the logistic loss.
     ``pending`` are the trees that the block's margins do not include yet. Several inputs are summed
     in one pass, into a joint table from which each input's own sums follow.
     """
-    codes, fraud, margins = block
-    groups = fraud.astype(np.min_scalar_type(max(2 * len(nodes) * max(widths), _MAX_CELLS)))
-    if routes:
-        reached = _rows_at(routes, codes, nodes)
-        rows = np.concatenate([reached[number] for number in nodes])
-        places = np.arange(len(nodes), dtype=groups.dtype).repeat([len(reached[n]) for n in nodes])
-        codes, fraud, margins = (part.take(rows, axis=-1, mode="wrap") for part in block)
-        groups = 2 * places + fraud
+    picked = zip(*(_picked(routes, nodes, block) for block in blocks))
+    codes, fraud, margins, groups = (np.hstack(p) if len(p) > 1 else p[0] for p in picked)
+    groups = groups.astype(np.min_scalar_type(max(2 * len(nodes) * max(widths), _MAX_CELLS)))
     *_, margins = _after(pending, (codes, fraud, margins))
     signs = 2.0 * fraud - 1
     targets = signs if first else 4 * signs / (1 + np.exp(2 * signs * margins))
@@ -288,18 +312,39 @@ def _weighted(fraud_weight: float, blocks: Iterable[np.ndarray]) -> Iterator[np.
         yield np.stack([legit[0] + fraud[0], *(legit + fraud_weight * fraud)]).T
 
 
+def _task_sums(
+    widths: list[int],
+    fraud_weight: float,
+    blocks: Iterable[Block],
+    levels: Sequence[Level],
+    first: bool,
+    pending: Sequence[Step],
+) -> Iterator[np.ndarray]:
+    """A task's sums for the nodes of some levels; nothing if it has no rows.
+
+    Below the root, a block has few of the wanted rows, so those of all blocks are summed together.
+    """
+    if not (blocks := list(blocks)):
+        return
+    sums = []
+    for routes, nodes in levels:
+        runs = [blocks] if routes else [[block] for block in blocks]
+        of_runs = (_bin_sums(routes, nodes, widths, first, *run, pending=pending) for run in runs)
+        sums += _weighted(fraud_weight, of_runs)
+    yield np.concatenate(sums)
+
+
 def _pr_areas(blocks: RDD[Block], steps: list[Step]) -> list[float]:
     """The exact average precision after each step; 0 without a fraud to find.
 
     Each step's margins are shuffled in bands, so that no task ranks more than its share.
     """
-    staged, bands = blocks.flatMap(partial(_staged, steps)), blocks.getNumPartitions()
-    levels = np.arange(1, bands) / bands
-    quantiles = staged.mapValues(lambda rows: np.quantile(rows[0], levels)).groupByKey()
+    blocks, bands = blocks.mapPartitions(promptly), blocks.getNumPartitions()
+    quantiles = blocks.flatMap(partial(_quantiles, steps, bands)).groupByKey()
     cuts = quantiles.mapValues(lambda found: np.sort(np.median(list(found), axis=0))).collectAsMap()
-    shares = staged.flatMap(partial(_banded, cuts)).groupByKey().mapValues(_band_precisions)
+    banded = blocks.flatMap(partial(_staged, steps)).flatMap(partial(_banded, cuts))
     sums = np.zeros((len(steps), 2))
-    for (step, _), share in sorted(shares.collect()):
+    for (step, _), share in sorted(banded.groupByKey().mapValues(_band_precisions).collect()):
         sums[step] += share
     # Rounded, so that the order of a distributed sum cannot pass for an improvement.
     return [round(min(part / frauds, 1.0), 12) if frauds else 0.0 for part, frauds in sums.tolist()]
@@ -312,23 +357,37 @@ def _staged(steps: list[Step], block: Block) -> Iterator[tuple]:
         yield number, (-margins, fraud)
 
 
-def _counted(keys: np.ndarray, *counts: np.ndarray | None) -> np.ndarray:
-    distinct, places = np.unique(keys, return_inverse=True)
-    return np.stack([distinct, *(np.bincount(places, count) for count in counts)])
+def _quantiles(steps: list[Step], bands: int, block: Block) -> Iterator[tuple]:
+    """For each step, the margins that would cut a block into bands of about equal size."""
+    stride = max(len(block[1]) // (_ROWS_PER_BAND * bands), 1)
+    for step, (keys, _) in _staged(steps, tuple(part[..., ::stride].copy() for part in block)):
+        yield step, np.quantile(keys, np.arange(1, bands) / bands)
+
+
+def _ranks(keys: np.ndarray, cuts: np.ndarray) -> Iterator[Ranks]:
+    """The ranks of some rows, band by band."""
+    distinct, counts = np.unique(keys, return_counts=True)
+    so_far = np.append(0, counts.cumsum()).astype(np.min_scalar_type(len(keys)))
+    for start, end in pairwise([0, *np.searchsorted(distinct, cuts), len(distinct)]):
+        yield distinct[start:end], so_far[start : end + 1]
 
 
 def _banded(cuts: dict[int, np.ndarray], staged: tuple) -> Iterator[tuple]:
-    """Per band: a block's rows and frauds at each margin, and how many rank before the band."""
+    """Per band, the ranks of a block's rows and those of its frauds."""
     step, (keys, fraud) = staged
-    counts, before = _counted(keys, None, fraud), np.zeros(2)
-    for band, part in enumerate(np.split(counts, np.searchsorted(counts[0], cuts[step]), axis=1)):
-        yield (step, band), (part, before)
-        before = before + part[1:].sum(axis=1)
+    for band, piece in enumerate(zip(_ranks(keys, cuts[step]), _ranks(keys[fraud], cuts[step]))):
+        yield (step, band), piece
+
+
+def _ranked_up_to(keys: np.ndarray, blocks: Iterable[Ranks]) -> np.ndarray:
+    """How many rows of all blocks rank before each key or equal to it."""
+    return sum(so_far[known.searchsorted(keys, "right")].astype(float) for known, so_far in blocks)
 
 
-def _band_precisions(pieces: Iterable[tuple]) -> tuple[float, float]:
+def _band_precisions(pieces: Iterable[tuple[Ranks, Ranks]]) -> tuple[float, float]:
     """The sum of the precisions at a band's frauds, and their number."""
-    parts, before = zip(*pieces)
-    (_, rows, frauds), (rows_before, frauds_before) = _counted(*np.hstack(parts)), sum(before)
-    precisions = (frauds_before + frauds.cumsum()) / (rows_before + rows.cumsum())
-    return float((frauds * precisions).sum()), float(frauds.sum())
+    rows, frauds = zip(*pieces)
+    keys = np.unique(np.concatenate([known for known, _ in frauds]))
+    found = _ranked_up_to(keys, frauds)
+    new = np.diff(found, prepend=sum(int(so_far[0]) for _, so_far in frauds))
+    return float((new * (found / _ranked_up_to(keys, rows))).sum()), float(new.sum())
